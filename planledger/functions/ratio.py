@@ -64,7 +64,7 @@ class Ratio:
     def exceeds(self, threshold: float) -> Column:
         """Whether the exact value is above `threshold`."""
         excess = f"({self.numerator}) * {self.scale}BD - ({self.denominator}) * {Decimal(str(threshold)):f}BD"
-        return F.expr(f"sign({excess}) * sign({self.denominator}) > 0")
+        return F.expr(f"sign({excess}) * sign(nullif({self.denominator}, 0)) > 0")
 
     def of_cents(self) -> Column:
         """The value from a division of whole cents, so that equal ratios give the very same double."""

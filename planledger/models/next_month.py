@@ -4,9 +4,8 @@ Every feature of a month is taken from the product's earlier months, so the held
 measures can't reach a prediction.
 """
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -52,8 +51,19 @@ def _split(months: DataFrame, features: list[Column], *kept: Column | str) -> tu
     history = (F.row_number().over(product_series()) - 1).alias("history")
     described = months.select("produto", "ano_mes", "held_out", history, F.array(*features).alias("features"), *kept)
     examples = checkpoint(described.where(f"history >= if(held_out, {MIN_HISTORY}, 1)"))
-    vectors = examples.withColumn("features", array_to_vector("features"))
-    return vectors.where("NOT held_out"), vectors.where("held_out")
+    return examples.where("NOT held_out"), examples.where("held_out")
+
+
+def _fitted(train: DataFrame, family: str) -> Column:
+    """Fit a generalised linear model of `label`, and return its prediction as a built-in expression."""
+    low, high = train.agg(F.min("label"), F.max("label")).first()
+    if low == high:
+        return F.lit(low or 0.0)
+    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_REGULARISATION, tol=1e-3)
+    model = regression.fit(train.withColumn("features", array_to_vector("features")))
+    terms = (f"features[{index}] * {weight!r}D" for index, weight in enumerate(model.coefficients.toArray().tolist()))
+    score = F.expr(" + ".join(terms)) + model.intercept
+    return 1 / (1 + F.exp(-score)) if family == "binomial" else score
 
 
 def forecast_cost_per_life(fact: DataFrame) -> Predictions:
@@ -80,12 +90,8 @@ def forecast_cost_per_life(fact: DataFrame) -> Predictions:
         _clipped(F.col("level") - F.col("base"), 1.0).alias("label"),
         F.least("lives", F.lit(_FULL_WEIGHT_LIVES)).alias("weight"),
     )
-    if train.isEmpty():
-        scored = test.withColumn("prediction", F.lit(0.0))
-    else:
-        scored = GeneralizedLinearRegression(weightCol="weight", regParam=_REGULARISATION).fit(train).transform(test)
-    forecast = F.greatest(F.expm1(F.col("base") + _clipped(F.col("prediction"), 1.0)), F.lit(0.0))
-    rows = scored.select("produto", "ano_mes", "actual", "last_known", F.round(forecast, 2).alias("forecast"))
+    forecast = F.greatest(F.expm1(F.col("base") + _clipped(_fitted(train, "gaussian"), 1.0)), F.lit(0.0))
+    rows = test.select("produto", "ano_mes", "actual", "last_known", F.round(forecast, 2).alias("forecast"))
     errors = rows.selectExpr("avg(abs(forecast - actual)) AS forecast_mae", "avg(abs(last_known - actual)) AS last_known_mae")
     return reported("cost forecast", rows, errors.first().asDict())
 
@@ -112,12 +118,8 @@ def predict_product_deficit(fact: DataFrame) -> Predictions:
         F.avg("label").over(_earlier(12)),
         *_season(),
     ]
-    train, test = _split(months, features, "label")
-    if train.isEmpty():
-        scored = test.withColumn("probability", F.lit(0.0))
-    else:
-        model = LogisticRegression(family="binomial", regParam=_REGULARISATION, tol=1e-5).fit(train)
-        scored = model.transform(test).withColumn("probability", F.round(vector_to_array("probability")[1], 6))
+    train, test = _split(months, features, "label", F.lit(1.0).alias("weight"))
+    scored = test.withColumn("probability", F.round(_fitted(train, "binomial"), 6))
     quality = scored.selectExpr("avg(label) AS deficit_share", "avg(probability) AS mean_probability").first().asDict()
     has_both_outcomes = 0 < (quality["deficit_share"] or 0) < 1
     area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored) if has_both_outcomes else None

@@ -54,14 +54,25 @@ def parse_period(sheet: DataFrame, period_format: str | None = None) -> DataFram
     return sheet.withColumn("periodo", _or_fail("periodo", text, parsed))
 
 
+def _loosely_typed_measures(sheet: DataFrame) -> list[str]:
+    kinds = {name.lower(): kind for name, kind in sheet.dtypes}
+    return [name for name in MEASURES if kinds[name] != COLUMN_TYPES[name]]
+
+
 def type_measures(sheet: DataFrame) -> DataFrame:
-    """Give the measures the fact's types. A fractional count or an oversized amount fails the job."""
-    kinds = dict(sheet.dtypes)
-    texts = {name: _filled_text(name) for name in MEASURES if kinds[name] != COLUMN_TYPES[name]}
+    """Give the measures the fact's types. A fractional count or an oversized amount fails the job that reads it."""
+    texts = {name: _filled_text(name) for name in _loosely_typed_measures(sheet)}
     typed = {name: _or_fail(name, text, parse_number(name, text)) for name, text in texts.items()}
     return sheet.withColumns(typed) if typed else sheet
 
 
+def verify_measures(sheet: DataFrame) -> None:
+    """Fail now if any measure doesn't fit the fact's types. Columns that already have them aren't read."""
+    typed = type_measures(normalize_headers(sheet))
+    if converted := _loosely_typed_measures(sheet):
+        typed.agg(*map(F.max, converted)).first()
+
+
 def conform(sheet: DataFrame, period_format: str | None = None) -> DataFrame:
     """Bring a sheet from any source to the standard names and types. Extra columns pass through."""
     return type_measures(parse_period(normalize_headers(sheet), period_format))

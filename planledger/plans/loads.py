@@ -9,13 +9,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from planledger.operators.cleaning import clean_fact, cleaning_audit, row_kpis
+from planledger.operators.cleaning import clean_fact, cleaning_audit, row_kpis, verify_measures
 from planledger.operators.constraints import PERIOD_RULES, TABLE_RULES, invalid_rows, rule_report, valid_rows
 from planledger.operators.ranking import assign_ids
 from planledger.reports import checks
 from planledger.runtime import checkpoint, map_concurrently, side_by_side
 from planledger.schema import CALENDAR_COLUMNS
-from planledger.sources import csv_import
+from planledger.sources import csv_import, csv_records
 from planledger.sources.csv_export import read_fact_csv, write_fact_csv
 from planledger.sources.staging import StagedChanges
 from planledger.sources.warehouse import TYPED_FACT_COLUMNS, Warehouse
@@ -78,7 +78,7 @@ def load_workbooks(location: str, warehouse: Warehouse) -> LoadReport:
 
 def load_csv_files(location: str, warehouse: Warehouse) -> LoadReport:
     """Recreate the typed fact from a folder of CSV files. A file with any bad record loads nothing."""
-    rows, refused = csv_import.parse_records(csv_import.read_records(warehouse.spark, location))
+    rows, refused = csv_import.parse_records(csv_records.read_records(warehouse.spark, location))
     side_by_side(
         warehouse.spark,
         lambda: warehouse.set_aside(REFUSED_CSV_FILES, refused),
@@ -100,6 +100,7 @@ def replace_fact(sheet: DataFrame, warehouse: Warehouse) -> LoadReport:
 
 def load_if_valid(sheet: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load an extract into the typed fact only if no row breaks a constraint; return the count per rule."""
+    verify_measures(sheet)
     fact = clean_fact(sheet)
     report, _ = side_by_side(
         warehouse.spark,

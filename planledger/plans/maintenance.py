@@ -24,6 +24,8 @@ REFUSED_NEW_LINES = "new_lines"
 UNDATED_ROWS = "undated_rows"
 SEGMENT_TOTALS = "totais_segmento"
 
+_SAME_LINE = "taken.linha_id = sent.linha_id"
+_SUPERSEDED = "taken.id = sent.id AND (taken.enviado_em, taken.linha_id) >= (sent.enviado_em, sent.linha_id)"
 _WINNER_KEY_BYTES = 16
 
 
@@ -34,13 +36,17 @@ class MergeCounts(NamedTuple):
 
 
 def merge_corrections(lines: DataFrame, warehouse: Warehouse) -> MergeCounts:
-    """Apply each id's latest valid correction: replace its row, insert it, or delete it if inactive."""
+    """Apply each id's latest valid correction: replace its row, insert it, or delete it if inactive.
+
+    The table remembers which corrections it has taken, so one that arrives after a newer one changes nothing.
+    """
     changes = StagedChanges(warehouse.fact)
     sent = corrections(lines)
+    newest = changes.unless_taken(latest_corrections(valid_rows(sent)), _SUPERSEDED)
     winners, _ = side_by_side(
         warehouse.spark,
-        lambda: checkpoint(latest_corrections(valid_rows(sent)).withColumn("deletes", is_inactive())),
-        lambda: warehouse.add_aside(REFUSED_CORRECTIONS, invalid_rows(sent)),
+        lambda: checkpoint(newest.withColumn("deletes", is_inactive())),
+        lambda: warehouse.add_aside(REFUSED_CORRECTIONS, invalid_rows(sent).distinct()),
     )
     summary = (F.count("*").alias("rows"), F.count_if("deletes").alias("deletions"))
     sent_for = winners.agg(*summary, F.expr("collect_set(ano_mes) FILTER (WHERE NOT deletes) AS months")).first()
@@ -48,9 +54,11 @@ def merge_corrections(lines: DataFrame, warehouse: Warehouse) -> MergeCounts:
 
     fact = warehouse.fact.read()
     found = fact.join(corrected, "id").agg(*summary, F.collect_set("ano_mes").alias("months")).first()
-    if months := {*sent_for.months, *found.months}:
+    if sent_for.rows:
+        months = {*sent_for.months, *found.months}
         untouched = fact.where(F.col("ano_mes").isin(months)).join(corrected, "id", "left_anti")
-        changes.replace_months(untouched.unionByName(winners.where("NOT deletes").select(*STORED_FACT_COLUMNS)), months)
+        merged = untouched.unionByName(winners.where("NOT deletes").select(*STORED_FACT_COLUMNS))
+        changes.replace_months(merged, months, lines=winners)
 
     updated = found.rows - found.deletions
     counts = MergeCounts(updated, sent_for.rows - sent_for.deletions - updated, found.deletions)
@@ -61,7 +69,7 @@ def merge_corrections(lines: DataFrame, warehouse: Warehouse) -> MergeCounts:
 def _unseen_valid_lines(lines: DataFrame, changes: StagedChanges, warehouse: Warehouse) -> DataFrame:
     fresh, _ = side_by_side(
         warehouse.spark,
-        lambda: checkpoint(changes.unseen(valid_rows(new_lines(lines)))),
+        lambda: checkpoint(changes.unless_taken(valid_rows(new_lines(lines)), _SAME_LINE)),
         lambda: warehouse.add_aside(REFUSED_NEW_LINES, invalid_rows(new_lines(lines))),
     )
     return fresh

@@ -10,7 +10,7 @@ from planledger.plans import loads, maintenance, publishing, star_schema
 from planledger.reports import checks
 from planledger.runtime import new_folder
 from planledger.schema import FACT_COLUMNS, SEGMENT_KEYS, STORED_FACT_COLUMNS
-from planledger.sources import csv_import, workbooks
+from planledger.sources import csv_import, csv_records, workbooks
 from planledger.sources.csv_export import read_fact_csv
 from planledger.sources.jdbc import Database
 from planledger.sources.json_datasets import read_fields
@@ -53,7 +53,7 @@ def workbooks_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV record that would stop the import."""
-    return csv_import.load_errors(csv_import.read_records(spark, table_path(data_dir, CSV_FILES)))
+    return csv_import.load_errors(csv_records.read_records(spark, table_path(data_dir, CSV_FILES)))
 
 
 def load_fact_csv(spark: SparkSession, data_dir: str) -> DataFrame:

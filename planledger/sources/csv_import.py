@@ -1,39 +1,18 @@
-"""Delivered CSV files to typed fact rows, as strictly as a database import would take them.
+"""CSV records to typed fact rows, as strictly as a database import would take them."""
 
-Spark's CSV reader repairs broken quoting and doesn't number records, so it can't tell a sender what
-to fix. Records and fields are cut with built-in regular expressions instead.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planledger.functions.parsing import parse_date, parse_number
-from planledger.runtime import checkpoint, task_count
+from planledger.runtime import checkpoint
 from planledger.schema import CALENDAR_COLUMNS, FACT_COLUMNS, TEXT_LIMITS
-from planledger.sources.files import Intake, read_files, without_refused
+from planledger.sources.csv_records import OPEN_QUOTED
+from planledger.sources.files import Intake, without_refused
 
 SHAPE = "shape"
 
-# All quantifiers are possessive, so matching is linear in the text and needs no stack.
-_OPEN_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
-_ANY_FIELD = rf'(?:{_OPEN_QUOTED}"?+)?+[^,\n]*+'
-_RECORD = rf"(?!\z){_ANY_FIELD}(?:,{_ANY_FIELD})*+\n?+"
-_SOUND_FIELD = rf'(?:{_OPEN_QUOTED}"|[^",\r\n]*+)'
-_LINE_END = r"(?:\r?\n)?\z"
-_SOUND_RECORD = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD}){{{len(FACT_COLUMNS) - 1}}}+{_LINE_END}"
-
-
-def read_records(spark: SparkSession, location: str) -> DataFrame:
-    """The records of the CSV files in a folder or an archive table."""
-    return split_records(read_files(spark, location, "csv", "string"))
-
-
-def split_records(files: DataFrame) -> DataFrame:
-    """Cut whole files into (`arquivo`, `record_no`, `record`). The header is record 0 and is left out."""
-    records = F.posexplode(F.regexp_extract_all("conteudo", F.lit(_RECORD), 0)).alias("record_no", "record")
-    numbered = files.select("arquivo", records).where("record_no > 0").withColumn("record_no", F.expr("bigint(record_no)"))
-    # Typing costs far more than cutting, so the records of a large file are shared among all tasks first.
-    return numbered.repartition(task_count(files.sparkSession), "arquivo", "record_no")
+_SOUND_FIELD = rf'(?:{OPEN_QUOTED}"|[^",\r\n]*+)'
+_SOUND_RECORD = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD}){{{len(FACT_COLUMNS) - 1}}}+\r?\n?\z"
 
 
 def _fields() -> Column:

@@ -39,14 +39,15 @@ class MonthlyTable:
     name: str
     location: str
 
-    def is_stored(self) -> bool:
-        return storage.exists(self.spark, self.location)
+    def register(self) -> None:
+        """Enter the table that an earlier session stored into the catalog, if the catalog doesn't have it."""
+        if not self.spark.catalog.tableExists(self.name):
+            if not storage.exists(self.spark, self._definition):
+                raise FileNotFoundError(f"no table has been loaded at {self.location}")
+            self._create(storage.read_text(self.spark, self._definition))
 
     def read(self) -> DataFrame:
-        """The table's rows. Files that an earlier session left are registered if the catalog forgot them."""
-        if not self.spark.catalog.tableExists(self.name):
-            storage.require(self.spark, self._definition)
-            self._register(storage.read_text(self.spark, self._definition))
+        self.register()
         return self.spark.table(self.name)
 
     def look_up(self, conditions: dict[str, str]) -> DataFrame:
@@ -62,7 +63,7 @@ class MonthlyTable:
         """Create the table with the given column definitions. Rows that it already has stay."""
         if not storage.exists(self.spark, self._definition):
             storage.write_text(self.spark, self._definition, columns)
-        self.read()
+        self.register()
 
     def replace(self, arranged: DataFrame, columns: str | None = None) -> None:
         """Replace all rows and the definition, leaving no month of the old table.
@@ -75,7 +76,7 @@ class MonthlyTable:
         writer.partitionBy(MONTH).parquet(self.location)
         storage.write_text(self.spark, self._definition, columns)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self._register(columns)
+        self._create(columns)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows by column name. Columns that `rows` lacks get their defaults."""
@@ -105,7 +106,7 @@ class MonthlyTable:
     def _definition(self) -> str:
         return f"{self.location}/_columns.sql"
 
-    def _register(self, columns: str) -> None:
+    def _create(self, columns: str) -> None:
         self.spark.sql(
             f"CREATE TABLE {self.name} ({columns}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
             f"PARTITIONED BY ({MONTH}) LOCATION {sql_string(self.location)}"

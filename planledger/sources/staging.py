@@ -12,12 +12,15 @@ import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from planledger.runtime import map_concurrently
 from planledger.schema import ddl
 from planledger.sources import storage
 from planledger.sources.monthly_table import MONTH, MonthlyTable
 
+_REMEMBERED = ("linha_id", "enviado_em", "id")
+
 
 def months_of(rows: DataFrame) -> set[str]:
     """The distinct months of `rows`; the calendar bounds their number."""
@@ -30,16 +33,17 @@ class StagedChanges:
         self._table = table
         self._spark = table.spark
         self._folder = f"{table.location}/_changes"
-        table.read()
+        table.register()
         for change in self._marked("staged") - self._marked("applied"):
             self._apply(change, resuming=True)
 
-    def unseen(self, lines: DataFrame) -> DataFrame:
-        """The `lines` whose `linha_id` no earlier change has taken in."""
+    def unless_taken(self, lines: DataFrame, condition: str) -> DataFrame:
+        """Drop each `sent` line that meets an SQL `condition` with a line `taken` in by an earlier change."""
         folders = [f"{self._folder}/lines/{change}" for change in self._marked("lines") & self._marked("staged")]
         if not folders:
             return lines
-        return lines.join(self._spark.read.schema(ddl("linha_id")).parquet(*folders), "linha_id", "left_anti")
+        taken = self._spark.read.schema(ddl(*_REMEMBERED)).parquet(*folders)
+        return lines.alias("sent").join(taken.alias("taken"), F.expr(condition), "left_anti")
 
     def append(self, rows: DataFrame, lines: DataFrame | None = None) -> None:
         """Add rows with new ids, and remember the sent `lines` that they came from."""
@@ -54,7 +58,9 @@ class StagedChanges:
 
     def _stage(self, rows: DataFrame, lines: DataFrame | None, months: list[str] | None) -> str:
         change = uuid.uuid4().hex
-        outputs = {"rows": rows} if lines is None else {"rows": rows, f"lines/{change}": lines.select("linha_id")}
+        outputs = {"rows": rows}
+        if lines is not None:
+            outputs[f"lines/{change}"] = lines.select(*(name for name in _REMEMBERED if name in lines.columns))
         map_concurrently(self._spark, lambda name: outputs[name].write.parquet(f"{self._folder}/{name}", "overwrite"), outputs)
         storage.write_text(self._spark, f"{self._folder}/months.json", json.dumps(months))
         storage.write_text(self._spark, f"{self._folder}/staged/{change}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planledger.operators.views import VIEWS
+from planledger.operators.views import VIEWS, View
 from planledger.runtime import map_concurrently, new_folder
 from planledger.schema import CALENDAR_COLUMNS, COLUMN_TYPES, FACT_COLUMNS, MEASURES, STORED_FACT_COLUMNS, TEXT_LIMITS
 from planledger.sources import storage
@@ -44,11 +44,12 @@ class Warehouse:
     def define_views(self) -> None:
         """Define or replace the three views in the catalog, and give this session their bare names."""
 
-        def define(view) -> None:
+        def define(view: View) -> None:
             stored = f"{self.database}.{view.name}"
             self.spark.sql(f"CREATE OR REPLACE VIEW {stored} AS {view.definition(self.fact.name)}")
             self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view.name} AS SELECT * FROM {stored}")
 
+        self.fact.register()
         map_concurrently(self.spark, define, VIEWS)
 
     def replace_fact(self, rows: DataFrame) -> None:
@@ -72,9 +73,11 @@ class Warehouse:
 
     def add_aside(self, name: str, rows: DataFrame) -> None:
         """Add what a partial load refused to what earlier ones did. A rerun adds nothing."""
-        if storage.exists(self.spark, self._quarantine(name)):
-            rows = rows.exceptAll(self.spark.read.schema(rows.schema).parquet(self._quarantine(name)))
-        rows.write.parquet(self._quarantine(name), mode="append")
+        folder = self._quarantine(name)
+        if storage.exists(self.spark, folder):
+            kept = self.spark.read.schema(rows.schema).parquet(folder).distinct().select(F.struct("*").alias("kept"))
+            rows = rows.join(kept, F.struct(*rows.columns) == F.col("kept"), "left_anti")
+        rows.write.parquet(folder, mode="append")
 
     def read_aside(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._quarantine(name), mergeSchema=True)

@@ -9,7 +9,7 @@ from planledger.functions.parsing import parse_date, parse_number, parse_serial_
 from planledger.runtime import checkpoint, task_count
 from planledger.schema import MEASURES, SHEET_COLUMNS
 from planledger.sources import xlsx
-from planledger.sources.files import Intake, read_files, without_refused
+from planledger.sources.files import Intake, is_archive, read_files, with_empty_files, without_refused
 
 EXTENSION = "xlsx"
 SHEET_NAME = "base"
@@ -19,7 +19,8 @@ BAD_CELL = "bad_cell"
 
 def read_workbooks(spark: SparkSession, location: str) -> DataFrame:
     """The workbook files of a folder or an archive table."""
-    return read_files(spark, location, EXTENSION)
+    files = read_files(spark, location, EXTENSION)
+    return files if is_archive(location) else with_empty_files(files)
 
 
 def _typed_cell(column: str) -> Column:
@@ -61,6 +62,14 @@ def parse_workbooks(files: DataFrame, sheet_name: str = SHEET_NAME) -> Intake:
     return without_refused(records.where("linha IS NOT NULL").select("arquivo", "linha", *SHEET_COLUMNS), refused)
 
 
+def read_sound_workbooks(spark: SparkSession, location: str) -> DataFrame:
+    """The sheet rows of workbooks that are all expected to be sound; a faulty one is an error."""
+    rows, refused = parse_workbooks(read_workbooks(spark, location))
+    if faulty := refused.first():
+        raise ValueError(f"the workbook {faulty.arquivo} can't be read: {faulty.status}")
+    return rows
+
+
 def intake_report(files: DataFrame, sheet_name: str = SHEET_NAME) -> DataFrame:
     """Tell senders which workbooks can be loaded, why the others can't, and which were sent before."""
     digests = files.select("arquivo", F.sha2("conteudo", 256).alias("digest"))

@@ -92,3 +92,11 @@ def write_tables(folder: Path, sheet_rows=(), fact_rows=(), sent_lines=()) -> st
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
+
+
+def write_files(folder: Path, files: dict[str, bytes | str]) -> str:
+    """Write loose delivered files into `folder`."""
+    folder.mkdir(exist_ok=True)
+    for name, content in files.items():
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
