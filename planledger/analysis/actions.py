@@ -32,7 +32,8 @@ def _against_peers(rows: DataFrame) -> DataFrame:
     costing more than a dental one.
     """
     month, peer_group = month_number("periodo"), F.struct("regiao", "vertical", "tipo").alias("peers")
-    cells = checkpoint(sum_measures(rows, ["produto", peer_group], F.min(month).alias("first"), F.max(month).alias("last")))
+    span = (F.min(month).alias("first"), F.max(month).alias("last"))
+    cells = checkpoint(sum_measures(rows, ["produto", peer_group], *span))
     rates = sum_measures(cells, ["peers"]).select(
         "peers",
         TOTAL.revenue_per_life.value().alias("peer_price"),
@@ -80,7 +81,8 @@ def portfolio_action_plan(fact: DataFrame, policy: ActionPolicy = ActionPolicy()
         "use_index": Ratio("total_procedimentos", "expected_procedures").percent(),
         "unit_cost_index": Ratio("total_custo", "expected_cost").percent(),
     }
-    judged = _against_peers(trailing_months(fact, months)).withColumns({name: ratio.value() for name, ratio in figures.items()})
+    totals = _against_peers(trailing_months(fact, months))
+    judged = totals.withColumns({name: ratio.value() for name, ratio in figures.items()})
     return judged.select(
         "produto",
         "regiao",

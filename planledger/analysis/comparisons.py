@@ -20,7 +20,8 @@ def regional_diagnosis(fact: DataFrame) -> DataFrame:
     Sums of nothing but nulls stay null here, and so do the indexes built on them.
     """
     month, portfolio = Window.partitionBy("ano_mes"), Indicators("month_")
-    regions = monthly_totals(fact, "regiao").withColumns({f"month_{name}": F.sum(f"total_{name}").over(month) for name in MEASURES})
+    month_totals = {f"month_{name}": F.sum(f"total_{name}").over(month) for name in MEASURES}
+    regions = monthly_totals(fact, "regiao").withColumns(month_totals)
     indexes = {
         "lives_share_pct": Ratio("total_vidas", "month_vidas"),
         "price_index": TOTAL.revenue_per_life.over(portfolio.revenue_per_life),
@@ -28,7 +29,8 @@ def regional_diagnosis(fact: DataFrame) -> DataFrame:
         "use_index": TOTAL.utilisation.over(portfolio.utilisation),
         "loss_index": TOTAL.loss_ratio.over(portfolio.loss_ratio),
     }
-    return regions.selectExpr("ano_mes", "regiao", *(f"{ratio.percent().sql()} AS {name}" for name, ratio in indexes.items()))
+    percentages = (ratio.percent().value().alias(name) for name, ratio in indexes.items())
+    return regions.select("ano_mes", "regiao", *percentages)
 
 
 def mix_adjusted_contract_comparison(fact: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from planledger.functions.indicators import PREVIOUS, TOTAL
 from planledger.functions.ratio import Ratio
 from planledger.operators.kpis import monthly_totals
-from planledger.operators.periods import is_cost_spike, product_calendar, product_series, with_previous
+from planledger.operators.periods import is_cost_spike, product_calendar, product_series, trailing_months, with_previous
 from planledger.thresholds import COST_RISE_PCT, MIN_LIVES
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -15,8 +15,8 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def cost_change_drivers(fact: DataFrame, *, rise_pct: float = COST_RISE_PCT, min_lives: int = MIN_LIVES) -> DataFrame:
     """Split each cost alert into three factors: more users, more procedures per user, dearer procedures."""
     spikes = with_previous(monthly_totals(fact, "produto", zero_fill=True)).where(is_cost_spike(rise_pct, min_lives))
-    operands = (f"{month}_{name}" for month in ("total", "previous") for name in ("vidas", "custo", "usuarios", "procedimentos"))
-    return spikes.where(" AND ".join(f"{operand} > 0" for operand in operands)).select(
+    operands = ("vidas", "custo", "usuarios", "procedimentos")
+    return spikes.where(" AND ".join(f"total_{name} > 0 AND previous_{name} > 0" for name in operands)).select(
         "produto",
         "ano_mes",
         "previous_month",
@@ -29,7 +29,8 @@ def cost_change_drivers(fact: DataFrame, *, rise_pct: float = COST_RISE_PCT, min
 
 def year_over_year_drift(fact: DataFrame, *, min_lives: int = MIN_LIVES) -> DataFrame:
     """Growth in lives, premium and cost against the same month a year earlier, which cancels the seasons."""
-    months = product_calendar(fact).where(F.col("total_vidas") >= min_lives).where("total_receita > 0 AND total_custo > 0")
+    sizeable = product_calendar(fact).where(F.col("total_vidas") >= min_lives)
+    months = sizeable.where("total_receita > 0 AND total_custo > 0")
     year_before = product_series("month").rangeBetween(-12, -12)
     paired = months.withColumns(
         {f"previous_{name}": F.max(f"total_{name}").over(year_before) for name in ("vidas", "receita", "custo")}
@@ -44,6 +45,24 @@ def year_over_year_drift(fact: DataFrame, *, min_lives: int = MIN_LIVES) -> Data
     )
 
 
+def loss_ratio_trend(fact: DataFrame, *, months: int = 12, min_months: int = 6) -> DataFrame:
+    """Whether each product's loss ratio is drifting or merely fluctuating.
+
+    `points_per_month` is the least-squares slope over its last months with revenue. The `verdict` is worsening
+    or improving where that exceeds two standard errors, and steady otherwise.
+    """
+    earning = product_calendar(trailing_months(fact, months)).where("total_receita > 0")
+    lines = earning.withColumn("ratio", TOTAL.loss_ratio.of_cents()).groupBy("produto")
+    fitted = lines.agg(
+        F.expr("int(count(*)) AS months"),
+        F.expr("regr_slope(ratio, month) AS points_per_month"),
+        F.expr("if(min(ratio) = max(ratio), 0, regr_r2(ratio, month)) AS explained"),
+    )
+    is_clear = "explained * (months - 2) > 4 * (1 - explained)"
+    verdict = f"if({is_clear}, if(points_per_month > 0, 'worsening', 'improving'), 'steady') AS verdict"
+    return fitted.where(F.col("months") >= min_months).selectExpr("produto", "months", "points_per_month", verdict)
+
+
 def approx_cost_quantiles(fact: DataFrame, *, accuracy: int = 2_000) -> DataFrame:
     """The median and upper tail of the rows' cost per life by month and region.
 

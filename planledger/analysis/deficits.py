@@ -39,9 +39,13 @@ def recurring_deficit_runs(fact: DataFrame, *, min_months: int = 3, min_lives: i
 def hidden_deficits(fact: DataFrame) -> DataFrame:
     """Loss-making product-months that the loss ratio misses, because revenue is missing, zero or negative."""
     months = sum_measures(fact, ["produto", "ano_mes"], F.count("receita").alias("revenues"), zero_fill=True)
-    cause = "CASE WHEN revenues = 0 THEN 'missing_revenue' WHEN total_receita < 0 THEN 'negative_revenue' ELSE 'zero_revenue' END"
+    cause = (
+        F.when(F.col("revenues") == 0, "missing_revenue")
+        .when(F.col("total_receita") < 0, "negative_revenue")
+        .otherwise("zero_revenue")
+    )
     hidden = months.where("total_receita <= 0 AND total_custo > total_receita")
-    return hidden.selectExpr("produto", "ano_mes", *MAIN_TOTALS, _LOSS, f"{cause} AS cause")
+    return hidden.select("produto", "ano_mes", *MAIN_TOTALS, F.expr(_LOSS), cause.alias("cause"))
 
 
 def structural_or_one_off(fact: DataFrame, *, months: int = 12) -> DataFrame:
@@ -95,7 +99,8 @@ def price_adjustment_needed(
 def loss_concentration(fact: DataFrame, *, months: int = 12) -> DataFrame:
     """Loss-making product and city pairs, largest loss first, with their cumulative share of all losses."""
     keys = ("produto", "uf", "cidade")
-    losses = sum_measures(trailing_months(fact, months), keys, zero_fill=True).selectExpr(*keys, _LOSS).where("loss > 0")
+    totals = sum_measures(trailing_months(fact, months), keys, zero_fill=True)
+    losses = totals.selectExpr(*keys, _LOSS).where("loss > 0")
     ranked = with_running_total(losses.orderBy(F.desc("loss"), *map(F.asc_nulls_last, keys)), "loss")
     return ranked.select(
         "position",

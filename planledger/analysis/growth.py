@@ -2,59 +2,75 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planledger.functions.indicators import PREVIOUS, TOTAL, Indicators
 from planledger.functions.ratio import Ratio
-from planledger.operators.kpis import monthly_totals
+from planledger.operators.kpis import MAIN_TOTALS, TOTALS, monthly_totals
+from planledger.operators.periods import is_risky_growth, product_series, with_previous
 from planledger.schema import MEASURES
 from planledger.thresholds import HIGH_LOSS_PCT
 
 PROFILE_DIMENSIONS = ("tipo", "vertical", "regiao", "uf")
 
-_SHARE_OF_GAIN = Ratio("total_vidas - previous_vidas", "product_vidas - product_previous_vidas").percent()
+_RISKY_MONTH = ("produto", "ano_mes", "previous_month", "product_vidas", "product_custo", "product_gain")
 
 
-def _risky_months_by_part(parts: DataFrame, series: Sequence[str], part: str, loss_pct: float) -> DataFrame:
-    """Each `part` of a risky product-month, with its totals then (`total_X`) and the month before (`previous_X`).
+def _product_month(ahead: int) -> Column:
+    """The whole product's totals `ahead` months present after a regional row's own, and its lives before that."""
+    month = product_series("step").rangeBetween(ahead, ahead)
+    before = product_series("step").rangeBetween(ahead - 1, ahead - 1)
+    return F.struct(
+        F.max("ano_mes").over(month).alias("ano_mes"),
+        F.max("ano_mes").over(before).alias("previous_month"),
+        *(F.sum(total).over(month).alias(total) for total in MAIN_TOTALS),
+        F.sum("total_vidas").over(before).alias("previous_vidas"),
+    )
+
+
+def growth_sources_by_region(fact: DataFrame, *, loss_pct: float = HIGH_LOSS_PCT) -> DataFrame:
+    """Each region's share of the lives that a risky product gained; a shrinking region's is negative.
 
-    `parts` holds monthly totals. Every row counts once for its own month and once as the baseline of the
-    product's next, so parts that appear or vanish need no outer join and all steps share one shuffle.
+    A regional total counts once for its own month and once as the baseline of the product's next, so regions
+    that appear or vanish need no outer join, and everything after the first sum shares one shuffle.
     """
-    stepped = parts.withColumn("step", F.dense_rank().over(Window.partitionBy(*series).orderBy("ano_mes")))
-    roles = stepped.withColumn("ahead", F.expr("explode(array(0, 1))")).withColumn("step", F.expr("step + ahead"))
-    pairs = roles.groupBy(*series, "step", part).agg(
-        F.expr("max(if(ahead = 0, ano_mes, NULL)) AS ano_mes"),
-        F.expr("max(if(ahead = 1, ano_mes, NULL)) AS previous_month"),
-        *(F.expr(f"sum(if(ahead = 0, total_{name}, 0)) AS total_{name}") for name in MEASURES),
-        *(F.expr(f"sum(if(ahead = 1, total_{name}, 0)) AS previous_{name}") for name in MEASURES),
+    regions = monthly_totals(fact, "produto", "regiao", zero_fill=True)
+    roles = regions.withColumn("step", F.dense_rank().over(product_series())).select(
+        "produto",
+        "regiao",
+        F.col("ano_mes").alias("month"),
+        F.col("total_vidas").alias("lives"),
+        F.array(_product_month(0), _product_month(1)).alias("compared_in"),
     )
-    month = Window.partitionBy(*series, "step")
-    whole = pairs.withColumns(
-        {
-            "ano_mes": F.max("ano_mes").over(month),
-            "previous_month": F.max("previous_month").over(month),
-            "product_previous_vidas": F.sum("previous_vidas").over(month),
-            **{f"product_{name}": F.sum(f"total_{name}").over(month) for name in ("vidas", "receita", "custo")},
-        }
+    risky = roles.select("*", F.inline("compared_in")).where(is_risky_growth(loss_pct))
+    pairs = risky.groupBy("produto", "ano_mes", "regiao", "previous_month").agg(
+        F.expr("sum(if(month = ano_mes, lives, 0)) AS vidas"),
+        F.expr("sum(if(month = ano_mes, 0, lives)) AS vidas_anterior"),
+        F.expr("max(total_vidas - previous_vidas) AS gain"),
     )
-    grown = whole.where("product_vidas > product_previous_vidas AND product_previous_vidas > 0")
-    return grown.where(Indicators("product_").loss_ratio.exceeds(loss_pct))
+    return pairs.withColumn("share_pct", Ratio("vidas - vidas_anterior", "gain").percent().value()).drop("gain")
 
 
-def growth_sources_by_region(fact: DataFrame, *, loss_pct: float = HIGH_LOSS_PCT) -> DataFrame:
-    """Each region's share of the lives that a risky product gained; a shrinking region's is negative."""
-    regions = monthly_totals(fact, "produto", "regiao", zero_fill=True)
-    return _risky_months_by_part(regions, ["produto"], "regiao", loss_pct).select(
+def _parts_of_risky_months(fact: DataFrame, dimensions: Sequence[str], loss_pct: float) -> DataFrame:
+    """For each risky product-month, the product's totals by `dimensions` in that `month` and in the one before.
+
+    The caller's dimensions may cut a product into any number of parts, so this joins instead of gathering
+    a product in a window.
+    """
+    risky = with_previous(monthly_totals(fact, "produto", zero_fill=True)).where(is_risky_growth(loss_pct))
+    wanted = risky.selectExpr(
         "produto",
         "ano_mes",
-        "regiao",
         "previous_month",
-        F.col("total_vidas").alias("vidas"),
-        F.col("previous_vidas").alias("vidas_anterior"),
-        _SHARE_OF_GAIN.value().alias("share_pct"),
+        "total_vidas AS product_vidas",
+        "total_custo AS product_custo",
+        "total_vidas - previous_vidas AS product_gain",
+        "explode(array(ano_mes, previous_month)) AS month",
     )
+    parts = monthly_totals(fact, "produto", *dimensions, zero_fill=True)
+    keyed = parts.withColumnsRenamed({"produto": "part_product", "ano_mes": "part_month"})
+    return wanted.join(keyed, F.expr("produto <=> part_product AND month = part_month"))
 
 
 def new_lives_risk_profile(
@@ -67,28 +83,32 @@ def new_lives_risk_profile(
     or provider. `cost_per_new_life` is the extra cost over the extra lives, and `cost_index` sets the
     group's cost per life against its product's, so above 100 the product grows where it is dearest.
     """
-    texts = fact.withColumns({name: F.col(name).cast("string") for name in dimensions})
-    long = texts.unpivot(["ano_mes", "produto", *MEASURES], list(dimensions), "dimension", "value")
-    groups = monthly_totals(long, "produto", "dimension", "value", zero_fill=True)
-    gainers = _risky_months_by_part(groups, ["produto", "dimension"], "value", loss_pct).where("total_vidas > previous_vidas")
+    parts = _parts_of_risky_months(fact, dimensions, loss_pct)
+    texts = parts.withColumns({name: F.col(name).cast("string") for name in dimensions})
+    long = texts.unpivot([*_RISKY_MONTH, "month", *TOTALS], list(dimensions), "dimension", "value")
+    both_months = long.groupBy(*_RISKY_MONTH, "dimension", "value").agg(
+        *(F.expr(f"sum(if(month = ano_mes, total_{name}, 0)) AS total_{name}") for name in MEASURES),
+        *(F.expr(f"sum(if(month = ano_mes, 0, total_{name})) AS previous_{name}") for name in MEASURES),
+    )
+    new_lives = "total_vidas - previous_vidas"
     profile = {
-        "share_pct": _SHARE_OF_GAIN,
+        "share_pct": Ratio(new_lives, "product_gain").percent(),
         "sinistralidade_pct": TOTAL.loss_ratio,
         "sinistralidade_anterior_pct": PREVIOUS.loss_ratio,
         "frequencia_utilizacao": TOTAL.utilisation,
         "procedures_per_user": TOTAL.procedures_per_user,
         "cost_per_procedure": TOTAL.cost_per_procedure,
-        "revenue_per_new_life": Ratio("total_receita - previous_receita", "total_vidas - previous_vidas"),
-        "cost_per_new_life": Ratio("total_custo - previous_custo", "total_vidas - previous_vidas"),
+        "revenue_per_new_life": Ratio("total_receita - previous_receita", new_lives),
+        "cost_per_new_life": Ratio("total_custo - previous_custo", new_lives),
         "cost_index": TOTAL.cost_per_life.over(Indicators("product_").cost_per_life).percent(),
     }
-    return gainers.selectExpr(
+    return both_months.where(f"{new_lives} > 0").selectExpr(
         "produto",
         "ano_mes",
         "previous_month",
         "dimension",
         "value",
         "total_vidas AS vidas",
-        "total_vidas - previous_vidas AS new_lives",
+        f"{new_lives} AS new_lives",
         *(f"{ratio.sql()} AS {name}" for name, ratio in profile.items()),
     )

@@ -54,7 +54,8 @@ def _credibility_constants(products: DataFrame) -> tuple[float | None, float | N
     whole = sum_measures(products, [], *counts).withColumn("mean", TOTAL.loss_ratio.of_cents()).first()
     if whole.products < 2 or whole.months == whole.products:
         return whole.mean, None
-    weight, others = F.expr("double(total_receita)"), (F.lit(whole.total_receita) - F.col("total_receita")).cast("double")
+    weight = F.col("total_receita").cast("double")
+    others = (F.lit(whole.total_receita) - F.col("total_receita")).cast("double")
     spread, overlap = products.agg(F.sum(weight * (F.col("own_pct") - whole.mean) ** 2), F.sum(weight * others)).first()
     within = whole.scatter / (whole.months - whole.products)
     between = (spread - (whole.products - 1) * within) / (overlap / float(whole.total_receita))

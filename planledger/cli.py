@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from planledger.plans import loads, maintenance, publishing, star_schema
 from planledger.queries.catalog import QUERIES
 from planledger.session import build_session
+from planledger.sources.database_schema import database_schema
 from planledger.sources.jdbc import Database
 from planledger.sources.tables import FACT
 from planledger.sources.warehouse import Warehouse
@@ -30,7 +31,9 @@ def _files(spark: SparkSession, location: str) -> str:
 
 
 def _sheet(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.parquet(location) if location.rstrip("/").endswith(".parquet") else read_sound_workbooks(spark, location)
+    if location.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(location)
+    return read_sound_workbooks(spark, location)
 
 
 def _table(spark: SparkSession, location: str) -> DataFrame:
@@ -157,7 +160,9 @@ def _parser() -> argparse.ArgumentParser:
 
     publish = add("publish", publishing.publish_to_database, _publish, _TABLE_HELP)
     publish.add_argument("--url", required=True, help="the JDBC address")
-    publish.add_argument("--properties", type=Path, help="a JSON file of connection properties, such as user and password")
+    publish.add_argument(
+        "--properties", type=Path, help="a JSON file of connection properties, such as user and password"
+    )
     publish.add_argument("--table", default=FACT, help="the table to replace")
     publish.add_argument("--connections", type=int, default=8, help="how many connections to use at once")
 
@@ -172,6 +177,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data", required=True, help="the folder of input tables")
     query.add_argument("--output", help="a new folder for the result, as Parquet")
     commands.add_parser("list", help="List the named queries.")
+    schema = commands.add_parser("database-schema", help="Print the SQL that prepares a database for publishing.")
+    schema.add_argument("--table", default=FACT, help="the name of the fact table")
     return parser
 
 
@@ -186,9 +193,10 @@ def _show(result) -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name:34}{_purpose(query)}")
-        return
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("planledger").setLevel(logging.INFO)
-    _show(options.run(build_session(), options))
+        print("\n".join(f"{name:34}{_purpose(query)}" for name, query in QUERIES.items()))
+    elif options.command == "database-schema":
+        print("\n".join(f"{statement};" for statement in database_schema(options.table)))
+    else:
+        logging.basicConfig(format="%(levelname)s %(message)s")
+        logging.getLogger("planledger").setLevel(logging.INFO)
+        _show(options.run(build_session(), options))

@@ -7,6 +7,7 @@ from planledger.schema import MONEY, MONEY_MEASURES
 
 # Spark's casts forgive padding, partial dates and trailing junk, so the text's form is checked first.
 _NUMBER = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d{1,3})?\z"
+_COUNT = r"\A[+-]?\d++(\.0*+|(\.\d*+)?[eE][+-]?\d{1,2})?\z"
 _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"[T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)?"
 
@@ -25,8 +26,8 @@ def parse_money(text: Column) -> Column:
 
 def parse_count(text: Column) -> Column:
     """A whole number within 32 bits; `12.0` is one and `12.5` is not."""
-    number = text.try_cast("decimal(38,28)")
-    return F.when(text.rlike(_NUMBER) & (number == number.try_cast("int")), number.try_cast("int"))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_COUNT) & (number % 1 == 0), number.try_cast("int"))
 
 
 def parse_number(column: str, text: Column) -> Column:
@@ -40,13 +41,11 @@ def parse_date(text: Column, *, allow_time: bool = False) -> Column:
     return F.when(text.rlike(pattern), text.try_cast("date"))
 
 
-def parse_serial_date(text: Column, is_1904: Column) -> Column:
+def serial_date(serial: Column, is_1904: Column) -> Column:
     """The day of a spreadsheet serial date in the 1900 or the 1904 system."""
-    serial = text.try_cast("double")
     days = (
         F.when(is_1904, F.when(serial >= 0, serial + _DAYS_TO_1904))
         .when(serial >= _PHANTOM_LEAP_DAY + 1, serial)
         .when((serial >= 1) & (serial < _PHANTOM_LEAP_DAY), serial + 1)
-        .try_cast("int")
     )
-    return F.when(days <= _LAST_SERIAL, F.date_add(F.expr(_ORIGIN_1900), days))
+    return F.when(days < _LAST_SERIAL + 1, F.date_add(F.expr(_ORIGIN_1900), days.cast("int")))

@@ -47,19 +47,23 @@ class Ratio:
         quotient = f"try_divide(double({self.numerator}), double({self.denominator}))"
         return quotient if self.scale == 1 else f"{quotient} * {self.scale}"
 
+    def standard_sql(self) -> str:
+        """The unrounded value as SQL text that other databases understand too."""
+        return f"CAST(({self.numerator}) * {self.scale} AS DECIMAL(31, 10)) / NULLIF({self.denominator}, 0)"
+
     def value(self) -> Column:
         """The unrounded value as a double."""
         return F.expr(self.sql())
 
     def units(self, places: int) -> Column:
         """The value as a whole number of 10^-places units, with exact halves rounded away from zero."""
-        return F.expr(self._units_sql(places))
+        return F.expr(f"bigint({self._units_sql(places)})")
 
     def rounded(self, places: int) -> Column:
         """The value to `places` decimals as a double, with exact halves rounded away from zero."""
         # A value whose units overflow 64 bits has no decimals left in a double anyway.
-        fits = f"abs({self.sql()}) < 1e{17 - places}"
-        return F.expr(f"if({fits}, ({self._units_sql(places)}) / 1e{places}, {self.sql()})")
+        has_decimals = f"abs({self.sql()}) < 1e{17 - places}"
+        return F.expr(f"if({has_decimals}, {self._units_sql(places)} / 1e{places}, {self.sql()})")
 
     def exceeds(self, threshold: float) -> Column:
         """Whether the exact value is above `threshold`."""
@@ -71,6 +75,10 @@ class Ratio:
         return Ratio(f"({self.numerator}) * 100", f"({self.denominator}) * 100", self.scale).value()
 
     def _units_sql(self, places: int) -> str:
+        """Round in doubles, and turn to slow decimal division only where their error could cross a half."""
+        units = replace(self, scale=self.scale * 10**places)
+        near_half = f"0.5 - abs({units.sql()} - rint({units.sql()})) < 1e-15 * abs({units.sql()})"
         # Cutting off after one extra digit loses nothing that decides a half-up rounding.
-        tenths = f"(({self.numerator}) * {self.scale * 10 ** (places + 1)}BD) div nullif({self.denominator}, 0)"
-        return f"round({tenths}, -1) div 10"
+        tenths = f"(({self.numerator}) * {units.scale * 10}BD) div nullif({self.denominator}, 0)"
+        # Adding 0 turns a negative zero into a plain one.
+        return f"if({near_half}, round({tenths}, -1) div 10, rint({units.sql()}) + 0)"

@@ -15,23 +15,31 @@ _PRODUCTS_PER_STEP = 1_000
 _SCHEMA = "produto string, months int, sinistralidade_pct double, low_pct double, high_pct double"
 
 
+def _draws(months: int, resamples: int) -> np.ndarray:
+    """How often each resample (a column) draws each month (a row). It depends on nothing but the two sizes."""
+    generator = np.random.default_rng(months)
+    return generator.multinomial(months, np.full(months, 1 / months), resamples).T.astype(float)
+
+
 def _bootstrap(batches: Iterator[pd.DataFrame], levels: tuple[float, float], resamples: int) -> Iterator[pd.DataFrame]:
     """Resample many products at once as a matrix product.
 
-    The draws depend only on the number of months, and sums of whole cents are exact in doubles, so the
-    result doesn't depend on which products share a task.
+    Sums of whole cents are exact in doubles, so the result doesn't depend on which products share a task.
     """
     for products in batches:
         bounds = np.empty((len(products), 2))
         for months, rows in products.groupby("months").indices.items():
-            draws = np.random.default_rng(months).multinomial(months, np.full(months, 1 / months), resamples).T.astype(float)
+            draws = _draws(months, resamples)
             for step in np.array_split(rows, len(rows) // _PRODUCTS_PER_STEP + 1):
-                costs, revenues = (np.stack(products[name].to_numpy()[step]) for name in ("costs", "revenues"))
-                bounds[step] = np.quantile(costs @ draws / (revenues @ draws) * 100, levels, axis=1, method="inverted_cdf").T
+                costs = np.stack(products["costs"].to_numpy()[step]) @ draws
+                revenues = np.stack(products["revenues"].to_numpy()[step]) @ draws
+                bounds[step] = np.quantile(costs / revenues * 100, levels, axis=1, method="inverted_cdf").T
         yield products.drop(columns=["costs", "revenues"]).assign(low_pct=bounds[:, 0], high_pct=bounds[:, 1])
 
 
-def loss_ratio_interval(fact: DataFrame, *, confidence: float = 0.9, min_months: int = 6, resamples: int = 2_000) -> DataFrame:
+def loss_ratio_interval(
+    fact: DataFrame, *, confidence: float = 0.9, min_months: int = 6, resamples: int = 2_000
+) -> DataFrame:
     """An interval for each product's loss ratio, from resampling its months with revenue.
 
     A product reaches Python as one row of monthly sums, whatever its number of fact rows.

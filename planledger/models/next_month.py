@@ -72,9 +72,12 @@ def forecast_cost_per_life(fact: DataFrame) -> Predictions:
     The base is the product's median over the last year, which one costly month can't move. A regression
     on logarithms learns how far to adjust it for recent months, the season and the age of that history.
     """
-    months = _usable_months(fact, "total_vidas > 0 AND total_custo IS NOT NULL")
-    months = months.withColumn("actual", TOTAL.cost_per_life.value()).withColumn("level", F.expr("log1p(greatest(actual, 0))"))
-    months = months.withColumns({"base": _recent_median("level", 12), "lives": F.lag("total_vidas").over(product_series())})
+    months = (
+        _usable_months(fact, "total_vidas > 0 AND total_custo IS NOT NULL")
+        .withColumn("actual", TOTAL.cost_per_life.value())
+        .withColumn("level", F.expr("log1p(greatest(actual, 0))"))
+        .withColumns({"base": _recent_median("level", 12), "lives": F.lag("total_vidas").over(product_series())})
+    )
     features = [
         *(_clipped(_recent_median("level", span) - F.col("base"), 1.0) for span in (1, 3, 6)),
         _clipped(F.col("month") - F.avg("month").over(_earlier(12)), 24.0),
@@ -92,7 +95,9 @@ def forecast_cost_per_life(fact: DataFrame) -> Predictions:
     )
     forecast = F.greatest(F.expm1(F.col("base") + _clipped(_fitted(train, "gaussian"), 1.0)), F.lit(0.0))
     rows = test.select("produto", "ano_mes", "actual", "last_known", F.round(forecast, 2).alias("forecast"))
-    errors = rows.selectExpr("avg(abs(forecast - actual)) AS forecast_mae", "avg(abs(last_known - actual)) AS last_known_mae")
+    errors = rows.selectExpr(
+        "avg(abs(forecast - actual)) AS forecast_mae", "avg(abs(last_known - actual)) AS last_known_mae"
+    )
     return reported("cost forecast", rows, errors.first().asDict())
 
 

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from planledger.operators.kpis import sum_measures
@@ -28,6 +28,7 @@ FACTORS = ("produto", "regiao", "tipo")
 _MAX_MARKETS = 400
 _MAX_ROUNDS = 500
 _MAX_LOG_STEP = 2.0
+_NOISE = 1e-12
 
 _FITTED_PER_LIFE = " * ".join(f"{name}_factor" for name in FACTORS)
 
@@ -44,79 +45,109 @@ class Relativities(NamedTuple):
     imbalance: float
 
     def fitted(self) -> DataFrame:
-        return self.cells.selectExpr(*FACTORS, "total_vidas AS member_months", "total_custo", f"{_FITTED_PER_LIFE} AS fitted_per_life")
+        """Each cell's lives and cost beside the cost per life that its factors give."""
+        fitted = f"{_FITTED_PER_LIFE} AS fitted_per_life"
+        return self.cells.selectExpr(*FACTORS, "total_vidas AS member_months", "total_custo", fitted)
 
     def factors(self) -> DataFrame:
         """One row per `dimension` and `value`, with its `factor`."""
         return _by_level(self.cells).agg(F.max("factor").alias("factor"))
 
 
-def _by_level(cells: DataFrame):
+def _by_level(cells: DataFrame) -> GroupedData:
+    """The cells grouped by each product, each region and each contract type."""
     levels = ", ".join(f"'{name}', {name}, {name}_factor" for name in FACTORS)
     return cells.selectExpr("*", f"stack(3, {levels}) AS (dimension, value, factor)").groupBy("dimension", "value")
 
 
-def _likelihood_terms(batches: Iterator[pa.RecordBatch], rates: np.ndarray, design: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _task_terms(batches: Iterator[pa.RecordBatch], rates: np.ndarray, design: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One task's part of the log-likelihood, of each market's fitted cost, and of the curvature."""
-    likelihood, fitted, overlap = 0.0, np.zeros(len(rates)), np.zeros((design.shape[1],) * 2)
-    for batch in batches:
-        cost, markets = batch["cost"].to_numpy(), batch["markets"]
-        exposure = np.zeros((len(cost), len(rates)))
-        exposure[markets.value_parent_indices().to_numpy(), markets.flatten().to_numpy()] = batch["lives"].flatten().to_numpy()
-        rated = exposure @ rates
-        shares = exposure * rates / rated[:, None]
-        likelihood -= cost @ np.log(rated)
-        fitted += cost @ shares
-        overlap += (shares @ design).T * cost @ (shares @ design)
+    markets, levels = design.shape
+    likelihood, fitted, overlap = 0.0, np.zeros(markets), np.zeros((levels, levels))
+    for products in batches:
+        cost = products["cost"].to_numpy()
+        lives = np.zeros((len(cost), markets))
+        product, market = products["markets"].value_parent_indices(), products["markets"].flatten()
+        lives[product.to_numpy(), market.to_numpy()] = products["lives"].flatten().to_numpy()
+
+        rated_lives = lives @ rates
+        market_shares = lives * rates / rated_lives[:, None]
+        level_shares = market_shares @ design
+        likelihood -= cost @ np.log(rated_lives)
+        fitted += cost @ market_shares
+        overlap += (level_shares.T * cost) @ level_shares
     terms = np.concatenate([[likelihood], fitted, overlap.ravel()])
     yield pa.record_batch({"slot": np.arange(len(terms)), "term": terms})
 
 
-def _scan(products: DataFrame, rates: np.ndarray, design: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    parts = products.mapInArrow(partial(_likelihood_terms, rates=rates, design=design), "slot bigint, term double")
-    terms = np.array([term for _, term in sorted(parts.groupBy("slot").sum("term").collect())])
-    return terms[0], terms[1 : 1 + len(rates)], terms[1 + len(rates) :].reshape(design.shape[1], -1)
+class _Point(NamedTuple):
+    """Log factors, with the log-likelihood there, its gradient (actual less fitted cost) and its curvature."""
 
+    logs: np.ndarray
+    likelihood: float
+    gap: np.ndarray
+    curvature: np.ndarray
 
-def _newton(products: DataFrame, design: np.ndarray, cost: np.ndarray, tolerance: float) -> tuple[np.ndarray, int, float]:
-    """The log factors of the columns of `design`, the scans taken, and the imbalance left."""
-    actual = cost @ design
+
+def _evaluate(products: DataFrame, design: np.ndarray, actual: np.ndarray, logs: np.ndarray) -> _Point:
+    """Scan the products once. `design` says which region and contract type (columns) each market (row) has."""
+    markets, levels = design.shape
+    task_terms = partial(_task_terms, rates=np.exp(design @ logs), design=design)
+    sums = products.mapInArrow(task_terms, "slot bigint, term double").groupBy("slot").sum("term")
+    (likelihood,), fitted, overlap = np.split([term for _, term in sorted(sums.collect())], [1, 1 + markets])
+    curvature = (design.T * fitted) @ design - overlap.reshape(levels, levels)
+    return _Point(logs, likelihood + actual @ logs, actual - fitted @ design, curvature)
+
+
+def _newton_step(point: _Point, actual: np.ndarray) -> np.ndarray:
     scale = actual**-0.5
-    best, best_likelihood, step = np.zeros(len(actual)), -np.inf, np.zeros(len(actual))
+    # Factors are fixed only up to a common scale, so the curvature is singular without a slight ridge.
+    curvature = point.curvature * np.outer(scale, scale) + _NOISE * np.eye(len(scale))
+    step = np.linalg.solve(curvature, point.gap * scale) * scale
+    return step * _MAX_LOG_STEP / max(_MAX_LOG_STEP, np.abs(step).max())
+
+
+def _newton(
+    products: DataFrame, design: np.ndarray, actual: np.ndarray, tolerance: float
+) -> tuple[np.ndarray, int, float]:
+    """The log factors that meet the `actual` costs, the scans taken, and the imbalance left."""
+    best, logs = None, np.zeros(len(actual))
     for rounds in range(1, _MAX_ROUNDS + 1):
-        trial = best + step
-        likelihood, fitted, overlap = _scan(products, np.exp(design @ trial), design)
-        likelihood += actual @ trial
-        gap = actual - fitted @ design
-        if (imbalance := np.abs(gap / actual).max()) <= tolerance:
-            return trial, rounds, float(imbalance)
-        if likelihood < best_likelihood - 1e-12 * abs(best_likelihood):
-            step = step / 2
-            continue
-        # Factors are fixed only up to a common scale, so the curvature is singular and needs least squares.
-        curvature = (design.T * fitted @ design - overlap) * np.outer(scale, scale)
-        step = np.linalg.lstsq(curvature, gap * scale, rcond=1e-10)[0] * scale
-        step *= _MAX_LOG_STEP / max(_MAX_LOG_STEP, np.abs(step).max())
-        best, best_likelihood = trial, likelihood
+        point = _evaluate(products, design, actual, logs)
+        imbalance = float(np.abs(point.gap / actual).max())
+        if imbalance <= tolerance:
+            return logs, rounds, imbalance
+        overshot = best and point.likelihood < best.likelihood - _NOISE * abs(best.likelihood)
+        if overshot:
+            logs = (best.logs + logs) / 2
+        else:
+            best, logs = point, logs + _newton_step(point, actual)
     raise NotBalancedError(f"an imbalance of {imbalance:.2g} is left after {_MAX_ROUNDS} rounds")
 
 
-def _fit_few_markets(cells: DataFrame, markets: pd.DataFrame, tolerance: float) -> Relativities:
-    def joined(**columns: np.ndarray) -> DataFrame:
-        known = cells.sparkSession.createDataFrame(pa.Table.from_pandas(markets[["regiao", "tipo"]].assign(**columns)))
-        return cells.join(F.broadcast(known), ["regiao", "tipo"])
+def _with_market_columns(cells: DataFrame, markets: pd.DataFrame, **columns: np.ndarray) -> DataFrame:
+    known = pa.Table.from_pandas(markets[["regiao", "tipo"]].assign(**columns))
+    return cells.join(F.broadcast(cells.sparkSession.createDataFrame(known)), ["regiao", "tipo"])
+
 
-    spread = F.collect_list(F.struct("market", "total_vidas")).alias("spread")
-    grouped = joined(market=np.arange(len(markets))).groupBy("produto").agg(F.expr("double(sum(total_custo)) AS cost"), spread)
+def _fit_few_markets(cells: DataFrame, markets: pd.DataFrame, tolerance: float) -> Relativities:
+    numbered = _with_market_columns(cells, markets, market=np.arange(len(markets)))
+    grouped = numbered.groupBy("produto").agg(
+        F.expr("double(sum(total_custo)) AS cost"),
+        F.expr("collect_list(struct(market, total_vidas)) AS spread"),
+    )
     products = checkpoint(grouped.selectExpr("cost", "spread.market AS markets", "spread.total_vidas AS lives"))
 
     regions, contracts = (pd.get_dummies(markets[name]).to_numpy(float) for name in ("regiao", "tipo"))
-    logs, rounds, imbalance = _newton(products, np.hstack([regions, contracts]), markets["cost"].to_numpy(), tolerance)
-    region_logs, contract_logs = np.split(logs, [regions.shape[1]])
-    rated = joined(regiao_factor=np.exp(regions @ region_logs), tipo_factor=np.exp(contracts @ contract_logs))
+    design = np.hstack([regions, contracts])
+    logs, rounds, imbalance = _newton(products, design, markets["cost"].to_numpy() @ design, tolerance)
+    by_region, by_contract = np.split(np.exp(logs), [regions.shape[1]])
+
+    rated = _with_market_columns(cells, markets, regiao_factor=regions @ by_region, tipo_factor=contracts @ by_contract)
     product = Window.partitionBy("produto")
     rated_lives = F.sum(F.expr("total_vidas * regiao_factor * tipo_factor")).over(product)
-    return Relativities(rated.withColumn("produto_factor", F.sum("total_custo").over(product) / rated_lives), rounds, imbalance)
+    balanced = rated.withColumn("produto_factor", F.sum("total_custo").over(product) / rated_lives)
+    return Relativities(balanced, rounds, imbalance)
 
 
 def _fit_in_turn(cells: DataFrame, tolerance: float) -> Relativities:
@@ -128,8 +159,9 @@ def _fit_in_turn(cells: DataFrame, tolerance: float) -> Relativities:
         if imbalance <= tolerance:
             return Relativities(cells, rounds, imbalance)
         for name in FACTORS:
-            corrected = cells.join(cells.groupBy(name).agg(correction), name)
-            cells = checkpoint(corrected.withColumn(f"{name}_factor", F.expr(f"{name}_factor * correction")).drop("correction"))
+            joined = cells.join(cells.groupBy(name).agg(correction), name)
+            corrected = joined.withColumn(f"{name}_factor", F.expr(f"{name}_factor * correction"))
+            cells = checkpoint(corrected.drop("correction"))
     raise NotBalancedError(f"an imbalance of {imbalance:.2g} is left after {_MAX_ROUNDS} rounds")
 
 
@@ -139,6 +171,9 @@ def fit_cost_relativities(fact: DataFrame, *, tolerance: float = 1e-8, max_marke
     cells = checkpoint(sum_measures(known, FACTORS).where("total_vidas > 0 AND total_custo > 0"))
     market_costs = cells.groupBy("regiao", "tipo").agg(F.expr("double(sum(total_custo)) AS cost"))
     markets = pd.DataFrame(sorted(market_costs.take(max_markets + 1)), columns=market_costs.columns)
-    fit = _fit_few_markets(cells, markets, tolerance) if 0 < len(markets) <= max_markets else _fit_in_turn(cells, tolerance)
+    if 0 < len(markets) <= max_markets:
+        fit = _fit_few_markets(cells, markets, tolerance)
+    else:
+        fit = _fit_in_turn(cells, tolerance)
     log.info("balanced the cost relativities in %d rounds, to within %.2g", fit.rounds, fit.imbalance)
     return fit

@@ -28,13 +28,14 @@ _MONTHS_FOR_SEASON = 13
 
 def _month_levels(history: DataFrame) -> tuple[dict[int, float], float | None]:
     """Each month's mean log cost per life, and the flat cost per life of all months."""
-    months = history.groupBy("month").agg(
+    by_month = history.groupBy("month").agg(
         F.expr("sum(evidence * level) / sum(evidence) FILTER (WHERE level IS NOT NULL) AS level"),
         F.sum("custo").alias("custo"),
         F.sum("vidas").alias("vidas"),
-    ).collect()
+    )
+    months = sorted(by_month.collect())
     flat = float(sum(month.custo for month in months)) / sum(month.vidas for month in months) if months else None
-    return {month.month: month.level for month in sorted(months) if month.level is not None}, flat
+    return {month.month: month.level for month in months if month.level is not None}, flat
 
 
 def _level_ahead(levels: dict[int, float]) -> Column:
@@ -42,28 +43,44 @@ def _level_ahead(levels: dict[int, float]) -> Column:
     months, last = np.array(list(levels)), max(levels)
     if len(months) < _MONTHS_FOR_SEASON:
         return F.lit(levels[last])
-    terms = np.column_stack([np.ones(len(months)), months - last, np.sin(months * MONTH_ANGLE), np.cos(months * MONTH_ANGLE)])
-    base, trend, sine, cosine = np.linalg.lstsq(terms, np.array(list(levels.values())), rcond=1e-6)[0].tolist()
-    angle, ahead = F.col("month") * MONTH_ANGLE, F.expr(f"greatest(0, least(month - {last}, 12))")
-    return base + trend * ahead + sine * F.sin(angle) + cosine * F.cos(angle)
+    angles = months * MONTH_ANGLE
+    terms = np.column_stack([np.ones(len(months)), months - last, np.sin(angles), np.cos(angles)])
+    base, trend, sine, cosine = np.linalg.lstsq(terms, list(levels.values()), rcond=1e-6)[0].tolist()
 
+    angle = F.col("month") * MONTH_ANGLE
+    months_ahead = F.expr(f"greatest(0, least(month - {last}, 12))")
+    return base + trend * months_ahead + sine * F.sin(angle) + cosine * F.cos(angle)
 
-def _cell_effects(rows: DataFrame, levels: dict[int, float]) -> DataFrame:
-    """The summed `effect` of every cell that has a row to score. Held-out rows add cells, but no evidence."""
-    weight = F.col("evidence") * F.pow(F.lit(_MONTHLY_FADE), max(levels) - F.col("month"))
-    excess = F.col("level") - F.expr(f"map({', '.join(f'{month}, {level!r}D' for month, level in levels.items())})[month]")
-    cells = checkpoint(
-        rows.groupBy(*_CELL).agg(
-            F.coalesce(F.sum(F.when(F.isnotnull("level"), weight)), F.lit(0.0)).alias("weight"),
-            F.coalesce(F.sum(weight * excess), F.lit(0.0)).alias("excess"),
-            F.bool_or("held_out").alias("scored"),
-            F.lit(0.0).alias("effect"),
-        )
+
+def _cells(rows: DataFrame, levels: dict[int, float]) -> DataFrame:
+    """Each cell's `weight` of evidence and its weighted `excess` over the month levels.
+
+    Held-out rows add their cells, marked as `scored`, but no evidence.
+    """
+    pairs = ", ".join(f"{month}, {level!r}D" for month, level in levels.items())
+    excess = F.expr(f"level - map({pairs})[month]")
+    fade = F.pow(F.lit(_MONTHLY_FADE), max(levels) - F.col("month"))
+    weight = F.when(F.isnotnull("level"), F.col("evidence") * fade)
+    return rows.groupBy(*_CELL).agg(
+        F.coalesce(F.sum(weight), F.lit(0.0)).alias("weight"),
+        F.coalesce(F.sum(weight * excess), F.lit(0.0)).alias("excess"),
+        F.bool_or("held_out").alias("scored"),
     )
+
+
+def _add_effect(cells: DataFrame, grouping: tuple[str, ...]) -> DataFrame:
+    """Add to each cell's `effect` the shrunken mean of what its group still leaves unexplained."""
+    grouped = checkpoint(cells).withColumn("members", F.struct(*grouping))
+    step = F.expr(f"sum(excess - weight * effect) / (sum(weight) + {_HALF_EVIDENCE}D) AS step")
+    stepped = grouped.join(grouped.groupBy("members").agg(step), "members")
+    return stepped.withColumn("effect", F.expr("effect + step")).drop("members", "step")
+
+
+def _cell_effects(rows: DataFrame, levels: dict[int, float]) -> DataFrame:
+    """The summed `effect`, ending with the cell's own, of every cell that has a row to score."""
+    cells = _cells(rows, levels).withColumn("effect", F.lit(0.0))
     for grouping in _GROUPINGS:
-        grouped = cells.withColumn("members", F.struct(*grouping))
-        steps = grouped.groupBy("members").agg(F.expr(f"sum(excess - weight * effect) / (sum(weight) + {_HALF_EVIDENCE}D) AS step"))
-        cells = checkpoint(grouped.join(steps, "members").withColumn("effect", F.expr("effect + step")).drop("members", "step"))
+        cells = _add_effect(cells, grouping)
     own_step = f"(excess - weight * effect) / (weight + {_HALF_EVIDENCE}D)"
     return cells.where("scored").select(F.struct(*_CELL).alias("cell"), F.expr(f"effect + {own_step} AS effect"))
 
@@ -87,5 +104,7 @@ def expected_row_cost(fact: DataFrame) -> Predictions:
     else:
         expected = F.col("flat_cost")
     result = checkpoint(scored.select("id", "vidas", "custo", "flat_cost", expected.alias("expected_cost")))
-    errors = result.selectExpr("sum(abs(expected_cost - custo)) AS expected_error", "sum(abs(flat_cost - custo)) AS flat_error")
+    errors = result.selectExpr(
+        "sum(abs(expected_cost - custo)) AS expected_error", "sum(abs(flat_cost - custo)) AS flat_error"
+    )
     return reported("row cost model", result, errors.first().asDict())

@@ -6,12 +6,13 @@ can. A product whose limit falls below its tail takes another pass under that li
 and no task holds more of a hot product than its tail.
 """
 
-from functools import partial, reduce
+from functools import reduce
 from math import isqrt
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from planledger.functions.indicators import ROW
 from planledger.runtime import broadcast_if_small, checkpoint
@@ -19,18 +20,23 @@ from planledger.schema import MONEY_TOTAL
 
 _SLICES = 64
 _TAIL_PER_SLICE = 2_000
-_OUTCOME = "ceiling bigint, rounds int, settled boolean"
+_OUTCOME = pa.struct({"ceiling": pa.int64(), "rounds": pa.int32(), "settled": pa.bool_()})
 
 
-def _trim(rows: int, total: int, squares: int, floor: int | None, values: list[int], counts: list[int], sigmas: int) -> tuple:
-    """Trim a tail of ascending `values`, below which the highest value is `floor`, in whole numbers."""
-    rounds = 0
+def _trim(sums: list, floor: int | None, values: list[int], counts: list[int], sigmas: int) -> tuple[int, int, bool]:
+    """Trim one product in whole numbers, and return the ceiling reached, the rounds taken and whether it is settled.
+
+    `sums` holds its number of rows and the sums of their values and squares. The tail's distinct `values`
+    ascend and occur `counts` times. `floor` is the highest value outside the tail, if there is one.
+    """
+    rows, total, squares = map(int, sums)
+    rounds, ceiling = 0, values[-1]
     while True:
-        ceiling = (total + isqrt(sigmas**2 * (rows * squares - total**2))) // rows
+        ceiling = min(ceiling, (total + isqrt(sigmas**2 * (rows * squares - total**2))) // rows)
         if floor is not None and floor > ceiling:
             return ceiling, rounds + 1, False
         if not values or values[-1] <= ceiling:
-            return max(value for value in (floor, *values[-1:]) if value is not None), rounds, True
+            return ceiling, rounds, True
         rounds += 1
         while values and values[-1] > ceiling:
             value, count = values.pop(), counts.pop()
@@ -38,13 +44,10 @@ def _trim(rows: int, total: int, squares: int, floor: int | None, values: list[i
 
 
 def _trim_outcome(sigmas: int) -> Column:
-    trim = partial(_trim, sigmas=sigmas)
-
-    @F.arrow_udf(_OUTCOME)
+    @F.arrow_udf(from_arrow_type(_OUTCOME))
     def outcome(sums: pa.Array, floor: pa.Array, values: pa.Array, counts: pa.Array) -> pa.Array:
-        products = zip(sums.to_pylist(), floor.to_pylist(), values, counts)
-        results = [trim(*map(int, sums), floor, values.as_py(), counts.as_py()) for sums, floor, values, counts in products]
-        return pa.array(results, pa.struct([("ceiling", pa.int64()), ("rounds", pa.int32()), ("settled", pa.bool_())]))
+        products = zip(sums, floor, values, counts)
+        return pa.array([_trim(*(part.as_py() for part in product), sigmas) for product in products], _OUTCOME)
 
     return outcome(F.array("rows", "total", "squares"), "floor", "tail.cents", "tail.rows")
 

@@ -85,7 +85,7 @@ def add_calendar(rows: DataFrame) -> DataFrame:
 
 def normalize_text(rows: DataFrame, missing_text: str | None = None) -> DataFrame:
     """Strip and upper-case the six texts. Null stays null unless `missing_text` stands in for it."""
-    texts = {name: normalized(F.expr(f"string({name})")) for name in TEXT_COLUMNS}
+    texts = {name: normalized(name) for name in TEXT_COLUMNS}
     if missing_text is not None:
         texts = {name: F.coalesce(text, F.lit(missing_text)) for name, text in texts.items()}
     return rows.withColumns(texts)

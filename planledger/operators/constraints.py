@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from planledger.functions.evaluation import computed_once
 from planledger.schema import CALENDAR_COLUMNS, TEXT_COLUMNS, TEXT_LIMITS
 
 
@@ -35,21 +36,30 @@ def _any_broken(rules: Sequence[Rule]) -> str:
     return " OR ".join(rule.broken_sql for rule in rules)
 
 
+def _where_broken(rows: DataFrame, rules: Sequence[Rule], broken: bool) -> DataFrame:
+    verdict = F.expr(_any_broken(rules))
+    if any(rule.column in TEXT_COLUMNS for rule in rules):
+        verdict = computed_once(verdict)
+    return rows.withColumn("_broken", verdict).where("_broken" if broken else "NOT _broken").drop("_broken")
+
+
 def valid_rows(rows: DataFrame, rules: Sequence[Rule] = CLEANED_ROW_RULES) -> DataFrame:
     """The rows that break no rule."""
-    return rows.where(f"NOT ({_any_broken(rules)})")
+    return _where_broken(rows, rules, False)
 
 
 def invalid_rows(rows: DataFrame, rules: Sequence[Rule] = CLEANED_ROW_RULES) -> DataFrame:
     """The rows that break a rule, with a `reason` that names every rule they break."""
     reasons = (F.when(F.expr(rule.broken_sql), rule.reason) for rule in rules)
-    return rows.where(_any_broken(rules)).withColumn("reason", F.concat_ws("; ", *reasons))
+    return _where_broken(rows, rules, True).withColumn("reason", F.concat_ws("; ", *reasons))
 
 
 def rule_report(rows: DataFrame, rules: Sequence[Rule] = CLEANED_ROW_RULES) -> DataFrame:
     """One row per rule with its number of violations, and whether the rows may be loaded. Takes one scan."""
     counts = (
-        F.struct(F.lit(rule.column).alias("rule"), F.expr(f"count_if({rule.broken_sql}) AS violations")) for rule in rules
+        F.struct(
+            F.lit(rule.column).alias("rule"), F.expr(f"count_if({rule.broken_sql}) AS violations")
+        ) for rule in rules
     )
     checked = rows.agg(
         F.array(*counts).alias("counts"),

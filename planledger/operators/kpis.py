@@ -78,6 +78,11 @@ class MonthlyGrains(NamedTuple):
     regions: DataFrame
     contracts: DataFrame
 
+    def latest(self) -> "MonthlyGrains":
+        """The same grains in the latest month only, which is looked up once for all of them."""
+        month = self.contracts.agg(F.max("ano_mes")).first()[0]
+        return MonthlyGrains(*(totals.where(F.col("ano_mes") == month) for totals in self))
+
 
 def snapshot_grains(fact: DataFrame, *, zero_fill: bool = False) -> MonthlyGrains:
     """All four grains from a single scan, so that whatever is built on them shows one state of the fact."""

@@ -43,11 +43,10 @@ def product_series(order: str = "ano_mes") -> WindowSpec:
 
 def with_previous(product_months: DataFrame) -> DataFrame:
     """Add `previous_month` and `previous_X` from the product's nearest earlier month; gaps are skipped."""
-    sources = {"month": "ano_mes"} | {name: f"total_{name}" for name in MEASURES}
+    present = [name for name in MEASURES if f"total_{name}" in product_months.columns]
+    sources = {"previous_month": "ano_mes"} | {f"previous_{name}": f"total_{name}" for name in present}
     series = product_series()
-    return product_months.withColumns(
-        {f"previous_{name}": F.lag(source).over(series) for name, source in sources.items() if source in product_months.columns}
-    )
+    return product_months.withColumns({name: F.lag(source).over(series) for name, source in sources.items()})
 
 
 def is_cost_spike(rise_pct: float = COST_RISE_PCT, min_lives: int = MIN_LIVES) -> Column:

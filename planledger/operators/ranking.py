@@ -18,8 +18,8 @@ _MAX_SLICE_BITS = 20
 _CROWDED_ROWS = 100_000
 
 
-def _before_slice(amount: str) -> Column:
-    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+def _before_slice(amount: str, *within: str) -> Column:
+    earlier = Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
 
@@ -35,16 +35,19 @@ def _sliced(ordered: DataFrame) -> DataFrame:
     A sort samples its slice boundaries anew each time it runs, so offsets and rows must both be read
     from one stored run.
     """
-    return checkpoint(ordered.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
+    places = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return checkpoint(ordered.withColumns(places))
 
 
-def with_position(ordered: DataFrame) -> DataFrame:
-    """Lead the rows of a sorted table of any size with their `position` from 1."""
-    rows = _sliced(ordered)
-    slices = rows.groupBy("_slice").agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
-    offsets = slices.select("_slice", (_before_slice("_rows") - F.col("_first") + 1).alias("_shift"))
-    position = F.col("_serial") + F.col("_shift")
-    return rows.join(F.broadcast(offsets), "_slice").select(position.alias("position"), *ordered.columns)
+def with_position(ordered: DataFrame, *within: str) -> DataFrame:
+    """Lead the rows of a sorted table of any size with their `position` from 1.
+
+    For a union of a few sorted tables, `within` names the columns that tell them apart, and each counts from 1.
+    """
+    rows, keys = _sliced(ordered), ["_slice", *within]
+    slices = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
+    offsets = slices.select(*keys, (_before_slice("_rows", *within) - F.col("_first") + 1).alias("_shift"))
+    return rows.join(F.broadcast(offsets), keys).select(F.expr("_serial + _shift AS position"), *ordered.columns)
 
 
 def with_running_total(ordered: DataFrame, amount: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The three standard views of the fact, as DataFrames and as definitions for SQL users."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -29,14 +30,15 @@ class View:
         view.createOrReplaceTempView(self.name)
         return view
 
-    def definition(self, table: str) -> str:
-        """The view's SELECT statement over a catalog table."""
+    def definition(self, table: str, *, standard: bool = False) -> str:
+        """The view's SELECT statement over a table, in Spark's SQL or in `standard` SQL for other databases."""
         keys = ", ".join(self.keys)
         sums = ", ".join(f"sum({measure}) AS {total}" for measure, total in zip(MEASURES, TOTALS))
-        return f"SELECT {', '.join(self._columns())} FROM (SELECT {keys}, {sums} FROM {table} GROUP BY {keys})"
+        columns = ", ".join(self._columns(Ratio.standard_sql if standard else Ratio.sql))
+        return f"SELECT {columns} FROM (SELECT {keys}, {sums} FROM {table} GROUP BY {keys}) totals"
 
-    def _columns(self) -> list[str]:
-        return [*self.keys, *self.totals, *(f"{ratio.sql()} AS {name}" for name, ratio in self.ratios.items())]
+    def _columns(self, to_sql: Callable[[Ratio], str] = Ratio.sql) -> list[str]:
+        return [*self.keys, *self.totals, *(f"{to_sql(ratio)} AS {name}" for name, ratio in self.ratios.items())]
 
 
 SEGMENT_VIEW = View("vw_indicadores", SEGMENT_KEYS, TOTALS, TOTAL.by_column())

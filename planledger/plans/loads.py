@@ -8,6 +8,7 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from planledger.operators.cleaning import clean_fact, cleaning_audit, row_kpis, verify_measures
 from planledger.operators.constraints import PERIOD_RULES, TABLE_RULES, invalid_rows, rule_report, valid_rows
@@ -17,7 +18,9 @@ from planledger.runtime import checkpoint, map_concurrently, side_by_side
 from planledger.schema import CALENDAR_COLUMNS
 from planledger.sources import csv_import, csv_records
 from planledger.sources.csv_export import read_fact_csv, write_fact_csv
+from planledger.sources.monthly_table import by_month
 from planledger.sources.staging import StagedChanges
+from planledger.sources.tables import SHEET, table_path
 from planledger.sources.warehouse import TYPED_FACT_COLUMNS, Warehouse
 from planledger.sources.workbooks import parse_workbooks, read_workbooks
 
@@ -53,7 +56,7 @@ def _report(warehouse: Warehouse, counts: dict[str, int], **samples: DataFrame)
 def land_workbooks(location: str, warehouse: Warehouse) -> DataFrame:
     """Store the rows of a folder of workbooks as typed, uncleaned Parquet, and return them."""
     rows, refused = parse_workbooks(read_workbooks(warehouse.spark, location))
-    folder = f"{warehouse.folder}/landed_sheets"
+    folder = table_path(warehouse.folder, SHEET)
     side_by_side(
         warehouse.spark,
         lambda: rows.write.parquet(folder, mode="overwrite"),
@@ -73,7 +76,8 @@ def load_workbooks(location: str, warehouse: Warehouse) -> LoadReport:
     )
     fact = warehouse.fact.read()
     counts = {"files_refused": refused.count(), "rows_read": audit.rows_read, "rows_removed": audit.rows_removed}
-    return _report(warehouse, counts, top_segments=checks.top_segments(fact), contract_types=checks.contract_types(fact))
+    samples = {"top_segments": checks.top_segments(fact), "contract_types": checks.contract_types(fact)}
+    return _report(warehouse, counts, **samples)
 
 
 def load_csv_files(location: str, warehouse: Warehouse) -> LoadReport:
@@ -84,7 +88,8 @@ def load_csv_files(location: str, warehouse: Warehouse) -> LoadReport:
         lambda: warehouse.set_aside(REFUSED_CSV_FILES, refused),
         lambda: warehouse.replace_typed_fact(rows),
     )
-    return _report(warehouse, {"files_refused": refused.count()}, first_months=checks.first_months(warehouse.fact.read()))
+    first_months = checks.first_months(warehouse.fact.read())
+    return _report(warehouse, {"files_refused": refused.count()}, first_months=first_months)
 
 
 def replace_fact(sheet: DataFrame, warehouse: Warehouse) -> LoadReport:
@@ -114,30 +119,41 @@ def load_if_valid(sheet: DataFrame, warehouse: Warehouse) -> DataFrame:
     return report
 
 
+def _append_without_ids(rows: DataFrame, changes: StagedChanges, warehouse: Warehouse) -> None:
+    """Number the rows and append them, unless the very same rows were appended before."""
+    count, digest = rows.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))).first()
+    changes.append(by_month(assign_ids(rows, after=warehouse.fact.max_id())), name=f"feed_{count}_{digest}")
+
+
 def load_feed(feed: DataFrame, warehouse: Warehouse) -> None:
     """Append fact rows by column name to the typed fact, which is created if absent.
 
-    A measure that the feed leaves out becomes 0, while a null that it supplies stays null. A feed without
-    ids gets the next free ones.
+    A measure that the feed leaves out becomes 0, while a null that it supplies stays null. Rows whose id is
+    already stored are skipped, and a feed without ids gets the next free ones. Loading a feed again adds nothing.
     """
     if missing := [name for name in CALENDAR_COLUMNS if name not in feed.columns]:
         raise ValueError(f"the feed lacks the columns {', '.join(missing)}")
-    warehouse.fact.create_if_absent(TYPED_FACT_COLUMNS)
-    changes = StagedChanges(warehouse.fact)
+    table = warehouse.fact
+    table.create_if_absent(TYPED_FACT_COLUMNS)
+    changes = StagedChanges(table)
     rules = [rule for rule in TABLE_RULES if rule.column in feed.columns]
     rows = valid_rows(feed, rules)
     side_by_side(
         warehouse.spark,
         lambda: warehouse.add_aside(REFUSED_FEED_ROWS, invalid_rows(feed, rules)),
-        lambda: changes.append(rows if "id" in feed.columns else assign_ids(rows, after=warehouse.fact.max_id())),
-        warehouse.define_views,
+        lambda: table.append_new_ids(rows) if "id" in feed.columns else _append_without_ids(rows, changes, warehouse),
     )
+    warehouse.define_views()
 
 
 def rebuild_serving_layer(sheet: DataFrame, warehouse: Warehouse) -> LoadReport:
     """The main route end to end: clean the sheet, export it as CSV, and load that into the typed fact."""
     spark, export = warehouse.spark, f"{warehouse.folder}/fact_csv"
-    audit, _ = side_by_side(spark, lambda: cleaning_audit(sheet).first(), lambda: write_fact_csv(clean_fact(sheet), export))
+    audit, _ = side_by_side(
+        spark,
+        lambda: cleaning_audit(sheet).first(),
+        lambda: write_fact_csv(clean_fact(sheet), export),
+    )
     exported = read_fact_csv(spark, export)
     side_by_side(
         spark,
@@ -145,7 +161,8 @@ def rebuild_serving_layer(sheet: DataFrame, warehouse: Warehouse) -> LoadReport:
         lambda: warehouse.replace_typed_fact(valid_rows(exported)),
     )
     quarantined = warehouse.read_aside(REFUSED_ROWS).count()
-    report = _report(warehouse, {"rows_read": audit.rows_read, "rows_removed": audit.rows_removed, "rows_quarantined": quarantined})
+    counts = {"rows_read": audit.rows_read, "rows_removed": audit.rows_removed, "rows_quarantined": quarantined}
+    report = _report(warehouse, counts)
     if audit.rows_read != audit.rows_removed + quarantined + report.counts["rows_stored"]:
         raise UnbalancedLoadError(f"the row counts don't add up: {report.counts}")
     return report

@@ -6,12 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planledger.operators.cleaning import drop_inactive_rows, is_inactive, standardize
+from planledger.operators.cleaning import ROW_KPI_COLUMNS, drop_inactive_rows, is_inactive, row_kpis, standardize
 from planledger.operators.constraints import PERIOD_RULES, invalid_rows, valid_rows
 from planledger.operators.kpis import segment_totals
 from planledger.operators.ranking import assign_ids
 from planledger.operators.sent_lines import corrections, latest_corrections, new_lines
-from planledger.runtime import broadcast_if_small, checkpoint, side_by_side
+from planledger.runtime import BROADCAST_LIMIT_BYTES, checkpoint, side_by_side
 from planledger.schema import FACT_COLUMNS, STORED_FACT_COLUMNS
 from planledger.sources.monthly_table import MonthlyTable, by_month
 from planledger.sources.staging import StagedChanges, months_of
@@ -50,14 +50,17 @@ def merge_corrections(lines: DataFrame, warehouse: Warehouse) -> MergeCounts:
     )
     summary = (F.count("*").alias("rows"), F.count_if("deletes").alias("deletions"))
     sent_for = winners.agg(*summary, F.expr("collect_set(ano_mes) FILTER (WHERE NOT deletes) AS months")).first()
-    corrected = broadcast_if_small(winners.select("id", "deletes"), sent_for.rows * _WINNER_KEY_BYTES)
+    few = sent_for.rows * _WINNER_KEY_BYTES <= BROADCAST_LIMIT_BYTES
+    corrected = (F.broadcast(winners) if few else winners).select("id", "deletes")
 
     fact = warehouse.fact.read()
     found = fact.join(corrected, "id").agg(*summary, F.collect_set("ano_mes").alias("months")).first()
     if sent_for.rows:
         months = {*sent_for.months, *found.months}
         untouched = fact.where(F.col("ano_mes").isin(months)).join(corrected, "id", "left_anti")
-        merged = untouched.unionByName(winners.where("NOT deletes").select(*STORED_FACT_COLUMNS))
+        replacements = winners.where("NOT deletes").select(*STORED_FACT_COLUMNS)
+        # Past a broadcast join, the untouched rows still lie by month as they were read and need no shuffle.
+        merged = untouched.unionByName(by_month(replacements)) if few else by_month(untouched.unionByName(replacements))
         changes.replace_months(merged, months, lines=winners)
 
     updated = found.rows - found.deletions
@@ -80,7 +83,7 @@ def append_new_lines(lines: DataFrame, warehouse: Warehouse) -> int:
     changes = StagedChanges(warehouse.fact)
     fresh = _unseen_valid_lines(lines, changes, warehouse)
     if added := fresh.count():
-        changes.append(assign_ids(fresh, after=warehouse.fact.max_id()).drop("linha_id"), lines=fresh)
+        changes.append(by_month(assign_ids(fresh, after=warehouse.fact.max_id()).drop("linha_id")), lines=fresh)
     log.info("appended %d lines to %s", added, warehouse.fact.name)
     return added
 
@@ -104,7 +107,9 @@ def reload_months(sheet: DataFrame, warehouse: Warehouse) -> set[str]:
     if "id" in fact.columns:
         last_kept_id = fact.where(~F.col("ano_mes").isin(months)).agg(F.max("id")).first()[0]
         replacement = assign_ids(replacement, after=last_kept_id or 0)
-    warehouse.fact.replace_months(replacement, emptied=[month.ano_mes for month in coverage if month.emptied])
+    elif set(fact.columns) == set(ROW_KPI_COLUMNS):
+        replacement = row_kpis(replacement)
+    warehouse.fact.replace_months(by_month(replacement), emptied=[month.ano_mes for month in coverage if month.emptied])
     log.info("reloaded %d months of %s", len(months), warehouse.fact.name)
     return months
 
@@ -123,6 +128,6 @@ def add_to_segment_totals(lines: DataFrame, warehouse: Warehouse) -> MonthlyTabl
     fresh = _unseen_valid_lines(lines, changes, warehouse)
     if months := months_of(fresh):
         stored = table.read().where(F.col("ano_mes").isin(months))
-        changes.replace_months(segment_totals(stored.unionByName(segment_totals(fresh))), months, lines=fresh)
+        changes.replace_months(by_month(segment_totals(stored.unionByName(segment_totals(fresh)))), months, lines=fresh)
     log.info("refreshed %d months of %s", len(months), table.name)
     return table

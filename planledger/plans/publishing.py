@@ -46,7 +46,7 @@ def export_dashboard(sheet: DataFrame, source_name: str, output: str) -> str:
     """Build all ten dashboard datasets from one scan of the sheet and publish them. Returns their folder."""
     folder = f"{output}/dashboard"
     grains = snapshot_grains(dashboard.dashboard_fact(sheet), zero_fill=True)
-    write_datasets(sheet.sparkSession, dashboard.datasets(grains, source_name), folder)
+    write_datasets(dashboard.datasets(grains, source_name), folder)
     log.info("published the dashboard to %s", folder)
     return folder
 

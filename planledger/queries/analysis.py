@@ -66,6 +66,11 @@ def year_over_year_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.year_over_year_drift(read_fact(spark, data_dir))
 
 
+def loss_ratio_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each product's loss ratio over the last year is worsening, improving or steady."""
+    return costs.loss_ratio_trend(read_fact(spark, data_dir))
+
+
 def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper tail of cost per life by month and region."""
     return costs.approx_cost_quantiles(read_fact(spark, data_dir))

@@ -13,7 +13,8 @@ _RISKY = f"""(SELECT * FROM {sql.with_prior(_PRODUCTS)}
 
 
 def _factor(amount: str, per: str) -> str:
-    return sql.quotient(sql.quotient(f"total_{amount}", f"total_{per}"), sql.quotient(f"prior_{amount}", f"prior_{per}"))
+    now, before = (sql.quotient(f"{month}_{amount}", f"{month}_{per}") for month in ("total", "prior"))
+    return sql.quotient(now, before)
 
 
 def _index(amount: str, per: str) -> str:
@@ -149,6 +150,22 @@ FROM (
 )
 """
 
+LOSS_RATIO_TREND = f"""
+SELECT produto, months, points_per_month,
+    CASE WHEN points_per_month ^ 2 * spread <= 4 * residual / (months - 2) THEN 'steady'
+        WHEN points_per_month > 0 THEN 'worsening' ELSE 'improving' END AS verdict
+FROM (
+    SELECT produto, count(*)::INT AS months, var_pop(serial) AS spread,
+        covar_pop(sinistralidade_pct, serial) / spread AS points_per_month,
+        var_pop(sinistralidade_pct) - points_per_month ^ 2 * spread AS residual
+    FROM (
+        SELECT *, {sql.rounded(*sql.LOSS_RATIO, 11)} AS sinistralidade_pct
+        FROM {sql.totals(_CALENDAR_KEYS, _LAST_YEAR, "0")} WHERE total_receita > 0
+    )
+    GROUP BY produto HAVING count(*) >= 6
+)
+"""
+
 REGIONAL_DIAGNOSIS = f"""
 SELECT ano_mes, regiao, {sql.quotient("own.total_vidas", "whole.total_vidas", 100)} AS lives_share_pct,
     {_index("receita", "vidas")} AS price_index,

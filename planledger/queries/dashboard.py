@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from planledger.operators import kpis
+from planledger.operators.periods import trailing_months
 from planledger.reports import dashboard, trends
 from planledger.sources.tables import SHEET, read_sheet
 
@@ -15,6 +16,10 @@ def _totals(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
     return dashboard.sheet_totals(read_sheet(spark, data_dir), *keys)
 
 
+def _latest_totals(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
+    return kpis.monthly_totals(trailing_months(_fact(spark, data_dir), 1), key, zero_fill=True)
+
+
 def aggregate_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals and indicators by month, state and city."""
     return kpis.aggregate_kpis(_fact(spark, data_dir), ["ano_mes", "uf", "cidade"], zero_fill=True)
@@ -62,27 +67,27 @@ def dash_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dash_product_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product of the latest month, with a deficit flag."""
-    return dashboard.product_latest(_totals(spark, data_dir, "produto"))
+    return dashboard.product_latest(_latest_totals(spark, data_dir, "produto"))
 
 
 def dash_region_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions side by side in the latest month."""
-    return dashboard.region_latest(_totals(spark, data_dir, "regiao"))
+    return dashboard.region_latest(_latest_totals(spark, data_dir, "regiao"))
 
 
 def dash_contract_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contract types side by side in the latest month."""
-    return dashboard.contract_latest(_totals(spark, data_dir, "tipo"))
+    return dashboard.contract_latest(_latest_totals(spark, data_dir, "tipo"))
 
 
 def dash_deficit_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products that lost money in the latest month."""
-    return dashboard.deficit_products(_totals(spark, data_dir, "produto"))
+    return dashboard.deficit_products(_latest_totals(spark, data_dir, "produto"))
 
 
 def dash_low_lives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten smallest products of the latest month."""
-    return dashboard.low_lives(_totals(spark, data_dir, "produto"))
+    return dashboard.low_lives(_latest_totals(spark, data_dir, "produto"))
 
 
 def dash_cost_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +102,7 @@ def dash_growth_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dash_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve worst sizeable products of the latest month, in drawing order."""
-    return dashboard.top_products(_totals(spark, data_dir, "produto"))
+    return dashboard.top_products(_latest_totals(spark, data_dir, "produto"))
 
 
 def product_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:

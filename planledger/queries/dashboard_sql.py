@@ -98,7 +98,9 @@ _SHARPEST_RISES = sql.ranked(
 
 DASH_COST_ALERTS = f"SELECT {_ALERT_COLUMNS} FROM ({_SHARPEST_RISES})"
 
-_WORST_GROWTH = sql.ranked(f"SELECT * FROM {_SERIES} WHERE {_RISKY_GROWTH}", f"{_LOSS_ORDER} DESC, ano_mes, produto", 10)
+_WORST_GROWTH = sql.ranked(
+    f"SELECT * FROM {_SERIES} WHERE {_RISKY_GROWTH}", f"{_LOSS_ORDER} DESC, ano_mes, produto", 10
+)
 
 DASH_GROWTH_ALERTS = f"""
 SELECT {_ALERT_COLUMNS}, prior_vidas AS vidas_anterior, {sql.quotient(*sql.LIVES_GROWTH)} AS crescimento_vidas_pct

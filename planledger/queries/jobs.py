@@ -15,7 +15,16 @@ from planledger.sources.csv_export import read_fact_csv
 from planledger.sources.jdbc import Database
 from planledger.sources.json_datasets import read_fields
 from planledger.sources.monthly_table import by_month, for_lookups
-from planledger.sources.tables import CSV_FILES, FACT, SHEET, WORKBOOKS, read_fact, read_sent_lines, read_sheet, table_path
+from planledger.sources.tables import (
+    CSV_FILES,
+    FACT,
+    SHEET,
+    WORKBOOKS,
+    read_fact,
+    read_sent_lines,
+    read_sheet,
+    table_path,
+)
 from planledger.sources.warehouse import Warehouse
 
 SAMPLE_LOOKUPS = {
@@ -129,7 +138,8 @@ def export_fact_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_dashboard_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's JSON datasets, read back field by field."""
-    return read_fields(spark, publishing.export_dashboard(read_sheet(spark, data_dir), SHEET, new_folder(spark, "export")))
+    folder = publishing.export_dashboard(read_sheet(spark, data_dir), SHEET, new_folder(spark, "export"))
+    return read_fields(spark, folder)
 
 
 def refresh_bi_charts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +155,8 @@ def run_indicator_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored star schema, joined back into one row per id."""
-    return star_schema.read_star(spark, star_schema.build_star_schema(read_fact(spark, data_dir), new_folder(spark, "export")))
+    folder = star_schema.build_star_schema(read_fact(spark, data_dir), new_folder(spark, "export"))
+    return star_schema.read_star(spark, folder)
 
 
 def publish_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:

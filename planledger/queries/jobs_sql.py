@@ -22,7 +22,7 @@ REBUILD_SERVING_LAYER = f"""
 SELECT sent.ano_mes, loaded_rows, quarantined_rows, total_vidas,
     {sql.rounded(*sql.LOSS_RATIO, 2)} AS sinistralidade_pct, {sql.rounded(*sql.MARGIN, 2)} AS margem_pct
 FROM (
-    SELECT ano_mes, count(*) FILTER ({sql.VALID}) AS loaded_rows, count(*) FILTER (NOT ({sql.VALID})) AS quarantined_rows
+    SELECT ano_mes, count(*) FILTER ({sql.VALID}) AS loaded_rows, count(*) - loaded_rows AS quarantined_rows
     FROM {sql.CLEANED} GROUP BY ano_mes
 ) sent LEFT JOIN {sql.totals("ano_mes", f"{sql.CLEANED} WHERE {sql.VALID}")} USING (ano_mes)
 """
@@ -46,7 +46,9 @@ _EXTENDED_FACT = f"(SELECT * FROM fato_assistencial UNION ALL BY NAME SELECT * F
 _ADDED = """ano_mes, count(id) AS rows_before, count(linha_id) AS rows_added,
     coalesce(sum(custo) FILTER (id IS NULL), 0)::DECIMAL(25, 2) AS custo_added"""
 
-APPEND_LATE_ROWS = f"SELECT * EXCLUDE (total_usuarios, total_procedimentos) FROM {sql.totals(_ADDED, _EXTENDED_FACT, '0')}"
+APPEND_LATE_ROWS = f"""
+SELECT * EXCLUDE (total_usuarios, total_procedimentos) FROM {sql.totals(_ADDED, _EXTENDED_FACT, "0")}
+"""
 
 _RELOADED_FACT = f"""(
     SELECT *, false AS reloaded FROM fato_assistencial

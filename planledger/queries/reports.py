@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from planledger.operators import kpis, periods, views
 from planledger.operators.cleaning import clean_fact, dated
-from planledger.reports import bi, checks, indicators, trends
+from planledger.reports import bi, checks, indicators, quality, trends
 from planledger.sources.tables import read_fact, read_sheet
 
 
@@ -156,3 +156,18 @@ def missing_product_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product-months that reloading the fact from the sheet would add, remove or restate."""
     return checks.reload_differences(read_fact(spark, data_dir), dated(clean_fact(read_sheet(spark, data_dir))))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product names that differ from a more frequent one only in accents or spacing."""
+    return quality.spelling_variants(read_fact(spark, data_dir))
+
+
+def region_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lives and money booked under another region than their state's usual one."""
+    return quality.region_mismatches(read_fact(spark, data_dir))
+
+
+def measure_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per month whose measures are missing, negative or at odds with each other."""
+    return quality.measure_anomalies(read_fact(spark, data_dir))

@@ -189,3 +189,29 @@ WHERE NOT coalesce(
     o.total_vidas = n.total_vidas AND o.total_receita = n.total_receita AND o.total_custo = n.total_custo, false
 )
 """
+
+SPELLING_VARIANTS = rf"""
+SELECT produto, first_value(produto) OVER same_name AS usual_produto, total_linhas, {sql.THREE_TOTALS}
+FROM {sql.totals("produto, count(*) AS total_linhas")}
+WINDOW same_name AS (
+    PARTITION BY regexp_replace(strip_accents(produto), '[\s\pZ]+', ' ', 'g') ORDER BY total_linhas DESC, produto
+)
+QUALIFY produto <> usual_produto
+"""
+
+REGION_MISMATCHES = f"""
+SELECT uf, regiao, first_value(regiao) OVER (PARTITION BY uf ORDER BY total_linhas DESC, regiao) AS usual_regiao,
+    total_linhas, {sql.THREE_TOTALS}
+FROM {sql.totals("uf, regiao, count(*) AS total_linhas")} WHERE uf IS NOT NULL AND regiao IS NOT NULL
+QUALIFY regiao <> usual_regiao
+"""
+
+MEASURE_ANOMALIES = f"""
+SELECT ano_mes, count(*) AS total_linhas,
+    count(*) FILTER (list_count([{sql.MEASURES}]) < 5) AS missing_measure,
+    count(*) FILTER (list_min([{sql.MEASURES}]) < 0) AS negative_measure,
+    count(*) FILTER (usuarios > vidas) AS more_users_than_lives,
+    count(*) FILTER (custo > 0 AND (receita IS NULL OR receita = 0)) AS cost_without_revenue,
+    count(*) FILTER (custo > 0 AND (vidas IS NULL OR vidas = 0)) AS cost_without_lives
+FROM fato_assistencial GROUP BY ano_mes
+"""

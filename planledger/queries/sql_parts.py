@@ -14,7 +14,8 @@ PERIOD_MONTH = "strftime(periodo, '%Y-%m')"
 CALENDAR = f"year(periodo)::INT AS ano, month(periodo)::INT AS mes, {PERIOD_MONTH} AS ano_mes"
 ACTIVE = "NOT coalesce(receita = 0 AND custo = 0, false)"
 TEXT_LIMITS = {"tipo": 50, "vertical": 50, "cidade": 120, "uf": 2, "regiao": 50, "produto": 120}
-VALID = " AND ".join(["periodo IS NOT NULL", *(f"coalesce(length({name}), 0) <= {n}" for name, n in TEXT_LIMITS.items())])
+_FITS = " AND ".join(f"coalesce(length({name}), 0) <= {limit}" for name, limit in TEXT_LIMITS.items())
+VALID = f"periodo IS NOT NULL AND {_FITS}"
 
 
 def standard_text(column: str) -> str:
@@ -100,7 +101,8 @@ FACT_BY_PERIOD = f"(SELECT * REPLACE ({PERIOD_MONTH} AS ano_mes) FROM fato_assis
 NEW_LINES = f"""(SELECT DISTINCT linha_id, {FACT_COLUMNS} FROM {standardized("remessas")}
     WHERE fato_id IS NULL AND {ACTIVE} AND {VALID})"""
 
-_WINNERS = f"""(SELECT fato_id AS id, {FACT_COLUMNS} FROM {standardized("remessas")} WHERE fato_id IS NOT NULL AND {VALID}
+_WINNERS = f"""(SELECT fato_id AS id, {FACT_COLUMNS} FROM {standardized("remessas")}
+    WHERE fato_id IS NOT NULL AND {VALID}
     QUALIFY row_number() OVER (PARTITION BY fato_id ORDER BY enviado_em DESC, linha_id DESC) = 1)"""
 
 CORRECTED_FACT = f"""(SELECT * FROM fato_assistencial WHERE id NOT IN (SELECT id FROM {_WINNERS})

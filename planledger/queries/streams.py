@@ -17,7 +17,8 @@ def stream_workbook_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each arriving workbook added to each month."""
     files = runner.stream_workbooks(spark, table_path(data_dir, WORKBOOKS))
     stored = ingest.ingest_workbooks(files, new_folder(spark, "stream")).result()
-    return checks.contents(stored, "arquivo", "ano_mes").select("arquivo", "ano_mes", "total_linhas", "products", *MAIN_TOTALS)
+    contents = checks.contents(stored, "arquivo", "ano_mes")
+    return contents.select("arquivo", "ano_mes", "total_linhas", "products", *MAIN_TOTALS)
 
 
 def stream_fact_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +33,14 @@ def stream_regional_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cost_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost-per-life alerts that stand once the new lines have extended the fact."""
-    return summaries.cost_alerts(_lines(spark, data_dir), read_fact(spark, data_dir), new_folder(spark, "stream")).result()
+    job = summaries.cost_alerts(_lines(spark, data_dir), read_fact(spark, data_dir), new_folder(spark, "stream"))
+    return job.result()
 
 
 def stream_corrected_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contract-type summary of the fact with all corrections applied."""
-    return summaries.corrected_totals(_lines(spark, data_dir), read_fact(spark, data_dir), new_folder(spark, "stream")).result()
+    job = summaries.corrected_totals(_lines(spark, data_dir), read_fact(spark, data_dir), new_folder(spark, "stream"))
+    return job.result()
 
 
 def stream_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planledger.functions.indicators import COST_CHANGE, TOTAL
+from planledger.functions.ratio import Ratio
 from planledger.operators.kpis import TOTALS, MonthlyGrains, is_deficit, monthly_totals, with_indicators
 from planledger.operators.periods import is_cost_spike, latest_period, with_previous
 from planledger.operators.ranking import top, with_position
@@ -50,26 +51,28 @@ def regional_latest(rows: DataFrame) -> DataFrame:
     return with_position(listing.orderBy(*_worst_first("regiao"))).withColumn("position", F.expr("int(position)"))
 
 
+def _points(chart: int, totals: DataFrame, label: str | None, value: Ratio) -> DataFrame:
+    labels = F.col(label) if label else F.lit(None).cast("string")
+    drawn = (F.lit(chart).alias("chart"), "ano_mes", labels.alias("label"), value.value().alias("value"))
+    return totals.select(*drawn, *TOTALS)
+
+
 def chart_points(grains: MonthlyGrains, *, min_lives: int = MIN_LIVES) -> DataFrame:
     """The points of all eight charts, each with the `value` drawn, its totals and its five indicators.
 
     1 the portfolio in the latest month, 2 its evolution, 3 cost per life by contract type, 4 the worst
     sizeable products, 5 regions, 6 loss-making products, 7 cost rises in any month, 8 small products.
     """
-    latest = F.col("ano_mes") == grains.contracts.agg(F.max("ano_mes")).first()[0]
-    products = grains.products.where(latest)
+    latest = grains.latest()
     charts = [
-        (grains.portfolio.where(latest), "NULL", TOTAL.loss_ratio),
-        (grains.portfolio, "NULL", TOTAL.loss_ratio),
-        (grains.contracts.where(latest), "tipo", TOTAL.cost_per_life),
-        (_worst_products(products, min_lives, TOP_PRODUCTS), "produto", TOTAL.loss_ratio),
-        (grains.regions.where(latest), "regiao", TOTAL.loss_ratio),
-        (products.where(is_deficit()), "produto", TOTAL.loss_ratio),
+        (latest.portfolio, None, TOTAL.loss_ratio),
+        (grains.portfolio, None, TOTAL.loss_ratio),
+        (latest.contracts, "tipo", TOTAL.cost_per_life),
+        (_worst_products(latest.products, min_lives, TOP_PRODUCTS), "produto", TOTAL.loss_ratio),
+        (latest.regions, "regiao", TOTAL.loss_ratio),
+        (latest.products.where(is_deficit()), "produto", TOTAL.loss_ratio),
         (with_previous(grains.products).where(is_cost_spike(min_lives=min_lives)), "produto", COST_CHANGE),
-        (products.where(F.col("total_vidas") < min_lives), "produto", TOTAL.loss_ratio),
+        (latest.products.where(F.col("total_vidas") < min_lives), "produto", TOTAL.loss_ratio),
     ]
-    points = (
-        totals.selectExpr(f"{number} AS chart", "ano_mes", f"string({label}) AS label", f"{value.sql()} AS value", *TOTALS)
-        for number, (totals, label, value) in enumerate(charts, start=1)
-    )
+    points = (_points(number, *chart) for number, chart in enumerate(charts, start=1))
     return with_indicators(reduce(DataFrame.unionByName, points))

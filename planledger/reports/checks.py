@@ -23,7 +23,8 @@ def top_segments(fact: DataFrame, *, min_lives: int = 10, count: int = 5) -> Dat
 
 def contract_types(fact: DataFrame, *, count: int = 10) -> DataFrame:
     """The first rows of the summary by month and contract type."""
-    listing = monthly_totals(fact, "tipo").select("tipo", "ano_mes", *shown("sinistralidade_pct", "receita_media_por_vida"))
+    ratios = shown("sinistralidade_pct", "receita_media_por_vida")
+    listing = monthly_totals(fact, "tipo").select("tipo", "ano_mes", *ratios)
     return top(listing, [F.asc_nulls_last("ano_mes"), F.asc_nulls_last("tipo")], count)
 
 

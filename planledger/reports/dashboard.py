@@ -12,7 +12,7 @@ from planledger.functions.indicators import COST_CHANGE, LIVES_GROWTH, PREVIOUS,
 from planledger.functions.ratio import Ratio
 from planledger.operators.cleaning import clean_fact, dated
 from planledger.operators.kpis import TOTALS, MonthlyGrains, flag_deficit, is_deficit, monthly_totals, with_indicators
-from planledger.operators.periods import is_cost_spike, is_risky_growth, latest_month, latest_period, with_previous
+from planledger.operators.periods import is_cost_spike, is_risky_growth, latest_month, with_previous
 from planledger.operators.ranking import top
 from planledger.schema import MISSING_TEXT
 from planledger.thresholds import COST_RISE_PCT, HIGH_LOSS_PCT, MIN_LIVES
@@ -86,40 +86,35 @@ def monthly(portfolio: DataFrame) -> DataFrame:
     return kpi_table(portfolio).orderBy("ano_mes")
 
 
-def region_latest(regions: DataFrame) -> DataFrame:
+def region_latest(latest_regions: DataFrame) -> DataFrame:
     """Regions in the latest month, worst first."""
-    return kpi_table(latest_period(regions)).orderBy(*_worst_first("regiao"))
+    return kpi_table(latest_regions).orderBy(*_worst_first("regiao"))
 
 
-def contract_latest(contracts: DataFrame) -> DataFrame:
+def contract_latest(latest_contracts: DataFrame) -> DataFrame:
     """Contract types in the latest month."""
-    return kpi_table(latest_period(contracts)).orderBy("tipo")
+    return kpi_table(latest_contracts).orderBy("tipo")
 
 
-def _latest_products(products: DataFrame) -> DataFrame:
-    return flag_deficit(kpi_table(latest_period(products)))
-
-
-def product_latest(products: DataFrame) -> DataFrame:
+def product_latest(latest_products: DataFrame) -> DataFrame:
     """Every product of the latest month with its deficit flag, worst first."""
-    return _latest_products(products).orderBy(*_worst_first("produto"))
+    return flag_deficit(kpi_table(latest_products)).orderBy(*_worst_first("produto"))
 
 
-def deficit_products(products: DataFrame) -> DataFrame:
+def deficit_products(latest_products: DataFrame) -> DataFrame:
     """All products that lost money in the latest month, worst first."""
-    return _latest_products(products).where("deficitario").orderBy(*_worst_first("produto"))
+    return product_latest(latest_products.where(is_deficit()))
 
 
-def low_lives(products: DataFrame, *, min_lives: int = MIN_LIVES, count: int = ALERT_ROWS) -> DataFrame:
+def low_lives(latest_products: DataFrame, *, min_lives: int = MIN_LIVES, count: int = ALERT_ROWS) -> DataFrame:
     """The smallest products of the latest month, whose loss ratio is unreliable."""
-    small = _latest_products(products).where(F.col("total_vidas") < min_lives)
+    small = flag_deficit(kpi_table(latest_products.where(F.col("total_vidas") < min_lives)))
     return top(small, [F.asc("total_vidas"), *_worst_first("produto")], count)
 
 
-def top_products(products: DataFrame, *, min_lives: int = MIN_LIVES, count: int = CHART_PRODUCTS) -> DataFrame:
+def top_products(latest_products: DataFrame, *, min_lives: int = MIN_LIVES, count: int = CHART_PRODUCTS) -> DataFrame:
     """The worst sizeable products of the latest month, worst last, as a bar chart draws them bottom-up."""
-    sizeable = _latest_products(products).where(F.col("total_vidas") >= min_lives)
-    worst = sizeable.orderBy(*_worst_first("produto")).limit(count)
+    worst = product_latest(latest_products.where(F.col("total_vidas") >= min_lives)).limit(count)
     return top(worst, [TOTAL.loss_ratio.or_zero().of_cents(), F.desc("produto")], count)
 
 
@@ -175,15 +170,16 @@ def watchlist(products: DataFrame, *, min_lives: int = MIN_LIVES) -> DataFrame:
 
 def datasets(grains: MonthlyGrains, source_name: str) -> dict[str, DataFrame]:
     """All ten datasets, each in display order, under the names that the page asks for."""
+    latest = grains.latest()
     return {
-        "meta": meta(grains.portfolio, source_name),
-        "cards": cards(grains.portfolio),
+        "meta": meta(latest.portfolio, source_name),
+        "cards": cards(latest.portfolio),
         "monthly": monthly(grains.portfolio),
-        "productLatest": product_latest(grains.products),
-        "regionLatest": region_latest(grains.regions),
-        "typeLatest": contract_latest(grains.contracts),
-        "deficitProducts": deficit_products(grains.products),
-        "lowLives": low_lives(grains.products),
+        "productLatest": product_latest(latest.products),
+        "regionLatest": region_latest(latest.regions),
+        "typeLatest": contract_latest(latest.contracts),
+        "deficitProducts": deficit_products(latest.products),
+        "lowLives": low_lives(latest.products),
         "costAlerts": cost_alerts(grains.products),
         "growthAlerts": growth_alerts(grains.products),
     }

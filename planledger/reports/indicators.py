@@ -117,10 +117,11 @@ def _with_preceding_lives(segments: DataFrame) -> DataFrame:
             "closing_lives": F.last("total_vidas").over(whole_month),
         }
     )
-    own_month_unless_opening = F.when(~F.col("opens_month"), F.col("ano_mes"))
-    across_months = Window.partitionBy("produto", "opens_month", own_month_unless_opening).orderBy(F.asc_nulls_last("ano_mes"))
-    carried = F.lag("closing_lives").over(across_months)
-    return lined_up.withColumn("previous_vidas", F.when(F.col("opens_month"), carried).otherwise(F.col("lives_before")))
+    # The opening segments of a product meet in one partition; all others stay apart by month.
+    own_month = F.when(~F.col("opens_month"), F.col("ano_mes"))
+    across_months = Window.partitionBy("produto", "opens_month", own_month).orderBy(F.asc_nulls_last("ano_mes"))
+    carried = F.when(F.col("opens_month"), F.lag("closing_lives").over(across_months))
+    return lined_up.withColumn("previous_vidas", carried.otherwise(F.col("lives_before")))
 
 
 def growth_with_high_loss(segments: DataFrame, *, loss_pct: float = HIGH_LOSS_PCT) -> DataFrame:

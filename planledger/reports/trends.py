@@ -23,7 +23,8 @@ def cost_trend(rows: DataFrame) -> DataFrame:
 def cost_spikes(rows: DataFrame, *, rise_pct: float = COST_RISE_PCT, min_lives: int = MIN_LIVES) -> DataFrame:
     """Every month in which a sizeable product's cost per life rose sharply. Missing measures count as 0."""
     series = with_previous(monthly_totals(rows, "produto", zero_fill=True))
-    return series.where(is_cost_spike(rise_pct, min_lives)).selectExpr("produto", "ano_mes", "total_vidas", *_COST_COLUMNS)
+    spikes = series.where(is_cost_spike(rise_pct, min_lives))
+    return spikes.selectExpr("produto", "ano_mes", "total_vidas", *_COST_COLUMNS)
 
 
 def lives_trend(rows: DataFrame) -> DataFrame:

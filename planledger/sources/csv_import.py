@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from planledger.functions.evaluation import computed_once
 from planledger.functions.parsing import parse_date, parse_number
 from planledger.runtime import checkpoint
 from planledger.schema import CALENDAR_COLUMNS, FACT_COLUMNS, TEXT_LIMITS
@@ -13,39 +14,34 @@ SHAPE = "shape"
 
 _SOUND_FIELD = rf'(?:{OPEN_QUOTED}"|[^",\r\n]*+)'
 _SOUND_RECORD = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD}){{{len(FACT_COLUMNS) - 1}}}+\r?\n?\z"
+_FIELD_CONTENT = r',"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^,\r\n]*+)"?+'
 
 
 def _fields() -> Column:
-    """A record's fields with their quotes, or null if its quoting or field count is wrong."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({_SOUND_FIELD})"), 1)
-    return F.when(F.col("record").rlike(_SOUND_RECORD), fields)
-
-
-def _unquoted(index: int) -> Column:
-    field = f"fields[{index}]"
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return F.expr(f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN startswith({field}, '"') THEN {inner} ELSE {field} END""")
+    """A record's fields without their outer quotes, or null if its quoting or field count is wrong."""
+    record = F.col("record")
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_CONTENT), 1)
+    plain = F.split(F.rtrim(record, F.lit("\r\n")), ",")
+    return F.when(record.rlike(_SOUND_RECORD), F.when(record.contains('"'), quoted).otherwise(plain))
 
 
 def _typed(column: str) -> Column:
-    text = F.col(f"{column}_text")
+    field = f"fields[{FACT_COLUMNS.index(column)}]"
     if column in TEXT_LIMITS:
-        return F.when(F.length(text) <= TEXT_LIMITS[column], text)
-    return parse_date(text) if column == "periodo" else parse_number(column, text)
+        text = f"""replace({field}, '""', '"')"""
+        return F.expr(f"if(length({text}) BETWEEN 1 AND {TEXT_LIMITS[column]}, {text}, NULL)")
+    return parse_date(F.expr(field)) if column == "periodo" else parse_number(column, F.expr(field))
 
 
 def _checked(records: DataFrame) -> DataFrame:
     """Each record's typed fields and its `problem`: `shape`, the first offending column, or null."""
-    # Passing the fields through a generator keeps later filters from cutting the record again for each one.
-    cut = records.select("arquivo", "record_no", F.explode(F.array(_fields())).alias("fields"))
-    texts = cut.withColumns({f"{column}_text": _unquoted(index) for index, column in enumerate(FACT_COLUMNS)})
-    typed = texts.withColumns({column: _typed(column) for column in FACT_COLUMNS})
+    typed = records.withColumn("fields", _fields()).withColumns({column: _typed(column) for column in FACT_COLUMNS})
     offences = " ".join(
-        f"WHEN {column} IS NULL AND ({column in CALENDAR_COLUMNS} OR {column}_text IS NOT NULL) THEN '{column}'"
-        for column in FACT_COLUMNS
+        f"WHEN {column} IS NULL AND ({column in CALENDAR_COLUMNS} OR fields[{index}] <> '') THEN '{column}'"
+        for index, column in enumerate(FACT_COLUMNS)
     )
-    problem = f"CASE WHEN fields IS NULL THEN '{SHAPE}' {offences} END AS problem"
-    return typed.selectExpr("arquivo", "record_no", *FACT_COLUMNS, problem)
+    problem = F.expr(f"CASE WHEN fields IS NULL THEN '{SHAPE}' {offences} END")
+    return typed.select("arquivo", "record_no", *FACT_COLUMNS, computed_once(problem).alias("problem"))
 
 
 def load_errors(records: DataFrame) -> DataFrame:

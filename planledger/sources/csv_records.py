@@ -58,8 +58,12 @@ def _chained(pieces: DataFrame, order: WindowSpec) -> DataFrame:
     """
     flipped = pieces.withColumn("flipped", F.expr("count_if(open_if_closed AND NOT open_if_open)").over(order) % 2 == 1)
     set_state = F.last(F.expr("if(open_if_closed = open_if_open, open_if_open != flipped, NULL)"), True).over(order)
-    states = {"open_if_closed": False, "open_if_open": True}
-    return flipped.withColumns({name: F.coalesce(set_state, F.lit(start)) != F.col("flipped") for name, start in states.items()})
+    return flipped.withColumns(
+        {
+            "open_if_closed": F.coalesce(set_state, F.lit(False)) != F.col("flipped"),
+            "open_if_open": F.coalesce(set_state, F.lit(True)) != F.col("flipped"),
+        }
+    )
 
 
 def _before(amount: Column, order: WindowSpec) -> Column:
@@ -72,7 +76,8 @@ def _numbered_lines(lines: DataFrame) -> DataFrame:
     Each block is worked out for both states that it might start in. One row per block then settles which
     applies, and how many records the earlier blocks hold.
     """
-    in_block, in_file = Window.partitionBy("arquivo", "block").orderBy("serial"), Window.partitionBy("arquivo").orderBy("block")
+    in_block = Window.partitionBy("arquivo", "block").orderBy("serial")
+    in_file = Window.partitionBy("arquivo").orderBy("block")
     flagged = lines.withColumns(
         {
             "open_if_closed": F.col("line").rlike(_ENDS_IN_QUOTES),
@@ -88,7 +93,8 @@ def _numbered_lines(lines: DataFrame) -> DataFrame:
     ends = F.expr("if(starts_open, ends_if_open, ends_if_closed)")
     offsets = starts.select("arquivo", "block", "starts_open", _before(ends, in_file).alias("offset"))
 
-    settled = chained.join(offsets, ["arquivo", "block"]).withColumn("open", F.expr("if(starts_open, open_if_open, open_if_closed)"))
+    is_open = F.expr("if(starts_open, open_if_open, open_if_closed)")
+    settled = chained.join(offsets, ["arquivo", "block"]).withColumn("open", is_open)
     return settled.withColumns(
         {
             "record_no": F.col("offset") + _before(F.expr("int(NOT open)"), in_block),

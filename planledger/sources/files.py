@@ -9,7 +9,7 @@ from typing import NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -41,12 +41,8 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return folder + slash + "{" + re.sub(r"([^\w.-])", r"\\\1", name) + "}"
 
 
-def _load(reader, location: str, path: str, extension: str, content_type: str, max_bytes: int | None = None) -> DataFrame:
-    if is_archive(location):
-        return reader.schema(f"arquivo string, conteudo {content_type}").parquet(path)
-    loose = reader.format("binaryFile").schema(_LOOSE_SCHEMA).option("pathGlobFilter", name_filter(extension)).load(path)
-    chosen = loose if max_bytes is None else loose.where(F.col("length") <= max_bytes)
-    return chosen.select(file_name(), F.col("content").cast(content_type).alias("conteudo"))
+def _loose_files(reader: DataFrameReader | DataStreamReader, path: str, extension: str) -> DataFrame:
+    return reader.load(path, format="binaryFile", schema=_LOOSE_SCHEMA, pathGlobFilter=name_filter(extension))
 
 
 def read_files(
@@ -54,20 +50,29 @@ def read_files(
 ) -> DataFrame:
     """The files at `location`, except loose ones above `max_bytes`. Fails at once if `location` is missing."""
     storage.require(spark, location)
-    return _load(spark.read, location, location, extension, content_type, max_bytes)
+    if is_archive(location):
+        return spark.read.schema(f"arquivo string, conteudo {content_type}").parquet(location)
+    loose = _loose_files(spark.read, location, extension)
+    if max_bytes is not None:
+        loose = loose.where(F.col("length") <= max_bytes)
+    return loose.select(file_name(), F.col("content").cast(content_type).alias("conteudo"))
 
 
 def with_empty_files(loose: DataFrame) -> DataFrame:
     """Add the files of no bytes, which Spark lists but doesn't read, so that a failed upload gets noticed."""
     names = [unquote(path.rpartition("/")[2]) for path in loose.inputFiles()]
     listed = loose.sparkSession.createDataFrame(pa.table({"arquivo": pa.array(names, pa.string())}))
-    return loose.unionByName(listed.join(loose.select("arquivo"), "arquivo", "left_anti").withColumn("conteudo", F.lit(b"")))
+    empty = listed.join(loose.select("arquivo"), "arquivo", "left_anti")
+    return loose.unionByName(empty.withColumn("conteudo", F.lit(b"")))
 
 
 def stream_files(spark: SparkSession, reader: DataStreamReader, location: str, extension: str) -> DataFrame:
     """The files at `location` as they arrive. A file stream passes over loose files of no bytes."""
     storage.require(spark, location)
-    return _load(reader, location, stream_path(spark, location), extension, "binary")
+    path = stream_path(spark, location)
+    if is_archive(location):
+        return reader.schema("arquivo string, conteudo binary").parquet(path)
+    return _loose_files(reader, path, extension).select(file_name(), F.col("content").alias("conteudo"))
 
 
 class Intake(NamedTuple):

@@ -44,6 +44,11 @@ class Database:
         counted = spark.read.jdbc(self.url, f"(SELECT COUNT(*) AS n FROM {table}) counted", properties=self.properties)
         return int(counted.first()[0])
 
+    def read(self, spark: SparkSession, table: str, first_id: int, last_id: int) -> DataFrame:
+        """All of `table`, read in one range of ids per connection."""
+        reader = spark.read.option("fetchsize", _ROWS_PER_REQUEST)
+        return reader.jdbc(self.url, table, "id", first_id, last_id, self.connections, properties=self.properties)
+
 
 def _overwrite(fact: DataFrame, database: Database, table: str) -> None:
     # Truncating instead of dropping keeps the indexes, views and grants that hang on the table.
@@ -52,7 +57,7 @@ def _overwrite(fact: DataFrame, database: Database, table: str) -> None:
 
 
 def copy_fact(fact: DataFrame, database: Database, table: str) -> DataFrame:
-    """Replace the rows of `table` with `fact` and return the copy, to be read in parallel id ranges.
+    """Replace the rows of `table` with `fact` and return the copy.
 
     Each task writes in one transaction, but a task whose executor is lost just after its commit is run
     again and doubles its rows. The row count shows that, and the copy is then made afresh. A database
@@ -65,7 +70,6 @@ def copy_fact(fact: DataFrame, database: Database, table: str) -> DataFrame:
         copied = database.count(spark, table)
         if copied == rows:
             log.info("published %d rows to %s", rows, table)
-            reader = spark.read.option("fetchsize", _ROWS_PER_REQUEST)
-            return reader.jdbc(database.url, table, "id", low or 0, high or 0, database.connections, properties=database.properties)
+            return database.read(spark, table, low or 0, high or 0)
         log.warning("%s holds %d rows instead of %d", table, copied, rows)
     raise IncompleteCopyError(f"{table} holds {copied} rows instead of {rows}")

@@ -6,25 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planledger.operators.ranking import with_position
-from planledger.runtime import map_concurrently
 
 
-def _json_lines(dataset: tuple[str, DataFrame]) -> DataFrame:
-    name, ordered = dataset
-    numbered = ordered if "position" in ordered.columns else with_position(ordered)
-    line = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    return numbered.select(F.lit(name).alias("dataset"), "position", line.alias("value"))
+def _json_objects(name: str, ordered: DataFrame) -> DataFrame:
+    fields = [column for column in ordered.columns if column != "position"]
+    record = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    return ordered.select(F.lit(name).alias("dataset"), record.alias("record"))
 
 
-def write_datasets(spark: SparkSession, datasets: dict[str, DataFrame], folder: str) -> None:
+def write_datasets(datasets: dict[str, DataFrame], folder: str) -> None:
     """Replace the snapshot in `folder`, keeping accents unescaped and null fields present.
 
-    One write commits all datasets together. A long dataset spans several files, so each record carries
+    One write commits all datasets together. A long dataset spans several files, so each record is led by
     its `position`.
     """
-    lines = reduce(DataFrame.unionByName, map_concurrently(spark, _json_lines, datasets.items()))
-    in_order = lines.sortWithinPartitions("dataset", "position").drop("position")
-    in_order.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("dataset").text(folder)
+    records = reduce(DataFrame.unionByName, (_json_objects(name, rows) for name, rows in datasets.items()))
+    numbered = with_position(records, "dataset").sortWithinPartitions("dataset", "position")
+    lines = numbered.selectExpr("dataset", """concat('{"position":', position, ',', substring(record, 2))""")
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("dataset").text(folder)
 
 
 def read_fields(spark: SparkSession, folder: str) -> DataFrame:

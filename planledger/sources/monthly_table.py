@@ -33,11 +33,24 @@ def sql_string(text: str) -> str:
 
 @dataclass(frozen=True)
 class MonthlyTable:
-    """One job at a time may write to a table."""
+    """A table called `table` in the catalog's `database`, stored under that name in the database's `folder`.
+
+    Writes take rows that are already arranged by month, such as those from `by_month`; otherwise every task
+    would write a file for every month. One job at a time may write to a table.
+    """
 
     spark: SparkSession
-    name: str
-    location: str
+    folder: str
+    database: str
+    table: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.database}.{self.table}"
+
+    @property
+    def location(self) -> str:
+        return f"{self.folder}/{self.table}"
 
     def register(self) -> None:
         """Enter the table that an earlier session stored into the catalog, if the catalog doesn't have it."""
@@ -68,8 +81,8 @@ class MonthlyTable:
     def replace(self, arranged: DataFrame, columns: str | None = None) -> None:
         """Replace all rows and the definition, leaving no month of the old table.
 
-        `arranged` comes from `by_month` or `for_lookups`. Their shuffle reads all input before the write
-        starts, so input that fails leaves the old table as it was.
+        The shuffle that arranges the rows reads all input before the write starts, so input that fails leaves
+        the old table as it was.
         """
         columns = columns or ", ".join(f"{name} {kind}" for name, kind in arranged.dtypes)
         writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -78,26 +91,28 @@ class MonthlyTable:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self._create(columns)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows by column name. Columns that `rows` lacks get their defaults."""
-        self.spark.sql(f"INSERT INTO {self.name} BY NAME SELECT * FROM {{rows}}", rows=by_month(rows))
+    def append(self, arranged: DataFrame) -> None:
+        """Add rows by column name. Columns that they lack get their defaults."""
+        self.spark.sql(f"INSERT INTO {self.name} BY NAME SELECT * FROM {{rows}}", rows=arranged)
 
-    def replace_months(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
-        """Replace the months that `rows` has, and leave those in `emptied` without rows. Others aren't touched."""
+    def replace_months(self, arranged: DataFrame, emptied: Collection[str] = ()) -> None:
+        """Replace the months that have rows in `arranged`, and empty those in `emptied`. Others aren't touched."""
         columns = self.read().columns
-        by_month(rows).select(*columns).write.insertInto(self.name, overwrite=True)
+        arranged.select(*columns).write.insertInto(self.name, overwrite=True)
         nothing = ", ".join("NULL" for name in columns if name != MONTH)
         for month in emptied:
-            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({MONTH} = {sql_string(month)}) SELECT {nothing} LIMIT 0")
-
-    def settle(self) -> None:
-        """Bring what a stopped append left behind into view.
-
-        Its finished tasks' files wait for the next commit to the table, and its new months may be missing
-        from the catalog. Both would otherwise surface later, as doubled rows.
-        """
-        self.append(self.read().limit(0))
+            partition = f"{MONTH} = {sql_string(month)}"
+            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT {nothing} LIMIT 0")
+
+    def append_new_ids(self, rows: DataFrame) -> None:
+        """Add the rows whose `id` the table lacks, which is safe to repeat after a stop."""
+        # A stopped append's finished tasks leave files that the next commit picks up, and its new months may
+        # be missing from the catalog. Both must come into view first, or their rows would be added again.
+        if storage.exists(self.spark, f"{self.location}/_temporary"):
+            self.append(self.read().limit(0))
         self.spark.catalog.recoverPartitions(self.name)
+        stored = self.read()
+        self.append(by_month(rows if stored.isEmpty() else rows.join(stored, "id", "left_anti")))
 
     def max_id(self) -> int:
         return self.read().agg(F.max("id")).first()[0] or 0
@@ -107,6 +122,7 @@ class MonthlyTable:
         return f"{self.location}/_columns.sql"
 
     def _create(self, columns: str) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_string(self.folder)}")
         self.spark.sql(
             f"CREATE TABLE {self.name} ({columns}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
             f"PARTITIONED BY ({MONTH}) LOCATION {sql_string(self.location)}"

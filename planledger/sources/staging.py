@@ -45,26 +45,32 @@ class StagedChanges:
         taken = self._spark.read.schema(ddl(*_REMEMBERED)).parquet(*folders)
         return lines.alias("sent").join(taken.alias("taken"), F.expr(condition), "left_anti")
 
-    def append(self, rows: DataFrame, lines: DataFrame | None = None) -> None:
-        """Add rows with new ids, and remember the sent `lines` that they came from."""
-        self._apply(self._stage(rows, lines, months=None))
-
-    def replace_months(self, rows: DataFrame, months: Collection[str], lines: DataFrame | None = None) -> None:
-        """Make `rows` the whole content of `months`, and remember the sent `lines` that went into them."""
-        self._apply(self._stage(rows, lines, sorted(months)))
+    def append(self, arranged: DataFrame, lines: DataFrame | None = None, *, name: str | None = None) -> None:
+        """Add rows with new ids, and remember the sent `lines` that they came from. A `name` is appended once."""
+        change = name or uuid.uuid4().hex
+        if change not in self._marked("staged"):
+            self._stage(change, arranged, lines, months=None)
+            self._apply(change)
+
+    def replace_months(self, arranged: DataFrame, months: Collection[str], lines: DataFrame | None = None) -> None:
+        """Make the rows the whole content of `months`, and remember the sent `lines` that went into them."""
+        change = uuid.uuid4().hex
+        self._stage(change, arranged, lines, sorted(months))
+        self._apply(change)
 
     def _marked(self, state: str) -> set[str]:
         return set(storage.children(self._spark, f"{self._folder}/{state}"))
 
-    def _stage(self, rows: DataFrame, lines: DataFrame | None, months: list[str] | None) -> str:
-        change = uuid.uuid4().hex
+    def _stage(self, change: str, rows: DataFrame, lines: DataFrame | None, months: list[str] | None) -> None:
+        def write(name: str) -> None:
+            outputs[name].write.parquet(f"{self._folder}/{name}", mode="overwrite")
+
         outputs = {"rows": rows}
         if lines is not None:
             outputs[f"lines/{change}"] = lines.select(*(name for name in _REMEMBERED if name in lines.columns))
-        map_concurrently(self._spark, lambda name: outputs[name].write.parquet(f"{self._folder}/{name}", "overwrite"), outputs)
+        map_concurrently(self._spark, write, outputs)
         storage.write_text(self._spark, f"{self._folder}/months.json", json.dumps(months))
         storage.write_text(self._spark, f"{self._folder}/staged/{change}")
-        return change
 
     def _apply(self, change: str, resuming: bool = False) -> None:
         rows = self._spark.read.parquet(f"{self._folder}/rows")
@@ -72,8 +78,7 @@ class StagedChanges:
         if months is not None:
             self._table.replace_months(rows, emptied=set(months) - months_of(rows))
         elif resuming:
-            self._table.settle()
-            self._table.append(rows.join(self._table.read(), "id", "left_anti"))
+            self._table.append_new_ids(rows)
         else:
             self._table.append(rows)
         storage.write_text(self._spark, f"{self._folder}/applied/{change}")

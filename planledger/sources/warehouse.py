@@ -9,7 +9,7 @@ from planledger.operators.views import VIEWS, View
 from planledger.runtime import map_concurrently, new_folder
 from planledger.schema import CALENDAR_COLUMNS, COLUMN_TYPES, FACT_COLUMNS, MEASURES, STORED_FACT_COLUMNS, TEXT_LIMITS
 from planledger.sources import storage
-from planledger.sources.monthly_table import MonthlyTable, by_month, sql_string
+from planledger.sources.monthly_table import MonthlyTable, by_month
 from planledger.sources.tables import FACT
 
 
@@ -29,7 +29,6 @@ class Warehouse:
         self.spark = spark
         self.folder = storage.absolute(spark, folder)
         self.database = database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_string(self.folder)}")
         self.fact = self.table(fact_table)
 
     @classmethod
@@ -39,7 +38,7 @@ class Warehouse:
         return cls(spark, folder, database=folder.rpartition("/")[2])
 
     def table(self, name: str) -> MonthlyTable:
-        return MonthlyTable(self.spark, f"{self.database}.{name}", f"{self.folder}/{name}")
+        return MonthlyTable(self.spark, self.folder, self.database, name)
 
     def define_views(self) -> None:
         """Define or replace the three views in the catalog, and give this session their bare names."""
@@ -63,7 +62,7 @@ class Warehouse:
         Ids are unique but have gaps. They are drawn in the writing tasks, which costs no shuffle and
         stays unique if a task is run again.
         """
-        numbered = by_month(valid_rows.select(*FACT_COLUMNS)).select((F.monotonically_increasing_id() + 1).alias("id"), "*")
+        numbered = by_month(valid_rows.select(*FACT_COLUMNS)).selectExpr("monotonically_increasing_id() + 1 AS id", "*")
         self.fact.replace(numbered, TYPED_FACT_COLUMNS)
         self.define_views()
 

@@ -4,8 +4,9 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from planledger.functions.parsing import parse_date, parse_number, parse_serial_date
+from planledger.functions.parsing import parse_date, parse_number, serial_date
 from planledger.runtime import checkpoint, task_count
 from planledger.schema import MEASURES, SHEET_COLUMNS
 from planledger.sources import xlsx
@@ -15,6 +16,7 @@ EXTENSION = "xlsx"
 SHEET_NAME = "base"
 OK = "ok"
 BAD_CELL = "bad_cell"
+REFUSAL_COLUMNS = "arquivo string, status string, first_bad_row int"
 
 
 def read_workbooks(spark: SparkSession, location: str) -> DataFrame:
@@ -24,10 +26,10 @@ def read_workbooks(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _typed_cell(column: str) -> Column:
-    index = SHEET_COLUMNS.index(column)
-    text, is_number = F.expr(f"cells[{index}]"), F.expr(f"getbit(numeric, {index}) = 1")
+    text, is_number = F.col(f"{column}_cell"), F.expr(f"numeric & {1 << SHEET_COLUMNS.index(column)} <> 0")
     if column == "periodo":
-        return F.when(is_number, parse_serial_date(text, F.col("is_1904"))).otherwise(parse_date(text, allow_time=True))
+        from_serial = serial_date(text.try_cast("double"), F.col("is_1904"))
+        return F.when(is_number, from_serial).otherwise(parse_date(text, allow_time=True))
     return F.when(is_number, parse_number(column, text)) if column in MEASURES else text
 
 
@@ -35,10 +37,11 @@ def _records(files: DataFrame, sheet_name: str) -> DataFrame:
     """Every data row, typed and marked if a cell doesn't fit, plus a closing record for each file."""
     # Unzipping costs far more than moving the zipped bytes, so the files are first dealt out to all tasks.
     dealt = files.select("arquivo", "conteudo").repartition(task_count(files.sparkSession), "arquivo")
-    cells = dealt.mapInArrow(partial(xlsx.unzip_sheets, sheet_name=sheet_name, headers=SHEET_COLUMNS), xlsx.RECORD_DDL)
+    unzip = partial(xlsx.unzip_sheets, sheet_name=sheet_name, headers=SHEET_COLUMNS)
+    cells = dealt.mapInArrow(unzip, from_arrow_schema(xlsx.record_schema(SHEET_COLUMNS)))
     typed = cells.withColumns({column: _typed_cell(column) for column in SHEET_COLUMNS})
-    misfits = (f"(cells[{SHEET_COLUMNS.index(column)}] <> '' AND {column} IS NULL)" for column in ("periodo", *MEASURES))
-    return typed.selectExpr("arquivo", "linha", *SHEET_COLUMNS, "fault", f"{' OR '.join(misfits)} AS has_bad_cell")
+    misfits = " OR ".join(f"({column}_cell <> '' AND {column} IS NULL)" for column in ("periodo", *MEASURES))
+    return typed.selectExpr("arquivo", "linha", *SHEET_COLUMNS, "fault", f"{misfits} AS has_bad_cell")
 
 
 def _verdicts(records: DataFrame) -> DataFrame:

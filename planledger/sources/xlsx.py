@@ -9,7 +9,8 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from itertools import islice, zip_longest
+from string import digits
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -18,14 +19,21 @@ UNREADABLE = "unreadable"
 NO_SHEET = "no_sheet"
 MISSING_COLUMN = "missing_column"
 
-# One record per data row, then one per file with a null `linha` that says whether the file had a `fault`.
-# Bit i of `numeric` is set where cell i is a number.
-RECORD_DDL = "arquivo string, linha int, cells array<string>, numeric int, is_1904 boolean, fault string"
-_RECORD_TYPES = (pa.string(), pa.int32(), pa.list_(pa.string()), pa.int32(), pa.bool_(), pa.string())
-_RECORD_NAMES = ("arquivo", "linha", "cells", "numeric", "is_1904", "fault")
+_LAST_ROW = 2**31 - 1
 _RECORDS_PER_BATCH = 10_000
 
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError, OSError)
+
+# What a truncated, encrypted or inconsistent file raises while it is read.
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    ValueError,
+    RuntimeError,
+    OSError,
+)
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
 
@@ -33,6 +41,15 @@ class _Refused(Exception):
     """A workbook that opens but doesn't hold the table."""
 
 
+def record_schema(headers: Sequence[str]) -> pa.Schema:
+    """One record per data row, then one per file with a null `linha` that says whether it had a `fault`.
+
+    Bit i of `numeric` is set where the cell under header i is a number.
+    """
+    origin = {"arquivo": pa.string(), "fault": pa.string(), "linha": pa.int32(), "is_1904": pa.bool_()}
+    return pa.schema(origin | {"numeric": pa.int32()} | {f"{header}_cell": pa.string() for header in headers})
+
+
 def _elements(package: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
     """The elements called `name`, one at a time, so that a large part is never held whole."""
     suffix = "}" + name
@@ -50,9 +67,9 @@ def _text(item: ElementTree.Element) -> str:
     return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 
@@ -62,7 +79,7 @@ def _cells(row: ElementTree.Element, shared: list[str]) -> dict[int, tuple[str,
     cells, column = {}, 0
     for cell in row:
         address, kind = cell.get("r"), cell.get("t", "n")
-        column = _column_number(address) if address else column + 1
+        column = _column_number(address.rstrip(digits)) if address else column + 1
         for child in cell:
             if child.tag.endswith("}v") and child.text:
                 cells[column] = (shared[int(child.text)] if kind == "s" else child.text, kind == "n")
@@ -81,27 +98,39 @@ def _links(package: zipfile.ZipFile, part: str) -> dict[str, str]:
     return links
 
 
-def _data_rows(content: bytes, sheet_name: str, headers: Sequence[str]) -> Iterator[tuple]:
-    package = zipfile.ZipFile(io.BytesIO(content))
+def _open_sheet(package: zipfile.ZipFile, sheet_name: str) -> tuple[str, list[str], bool]:
+    """The named sheet's part, the workbook's shared strings, and whether its dates count from 1904."""
     book_part = _links(package, "")["officeDocument"]
     book, links = ElementTree.fromstring(package.read(book_part)), _links(package, book_part)
     sheets = [sheet for sheet in book.iterfind("{*}sheets/{*}sheet") if sheet.get("name") == sheet_name]
     if not sheets:
         raise _Refused(NO_SHEET)
-    sheet_part = [links[value] for key, value in sheets[0].items() if key.endswith("}id")][0]
+    (sheet_link,) = (value for key, value in sheets[0].items() if key.endswith("}id"))
+    items = _elements(package, links["sharedStrings"], "si") if "sharedStrings" in links else ()
     is_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.iterfind("{*}workbookPr"))
-    shared = [_text(item) for item in _elements(package, links["sharedStrings"], "si")] if "sharedStrings" in links else []
+    return links[sheet_link], [_text(item) for item in items], is_1904
 
+
+def _header_columns(cells: dict[int, tuple[str, bool]], headers: Sequence[str]) -> list[int] | None:
+    """The first column under each of `headers`, whatever its case; None if one is missing."""
+    found = {text.lower(): column for column, (text, _) in reversed(cells.items())}
+    return [found[header] for header in headers] if found.keys() >= set(headers) else None
+
+
+def _data_rows(content: bytes, sheet_name: str, headers: Sequence[str]) -> Iterator[tuple]:
+    package = zipfile.ZipFile(io.BytesIO(content))
+    sheet_part, shared, is_1904 = _open_sheet(package, sheet_name)
     number, columns = 0, None
     for row in _elements(package, sheet_part, "row"):
         number, cells = int(row.get("r", number + 1)), _cells(row, shared)
+        if not 1 <= number <= _LAST_ROW:
+            raise ValueError(f"no sheet has a row {number}")
         if number == 1:
-            found = {text.lower(): column for column, (text, _) in reversed(cells.items())}
-            columns = [found[header] for header in headers] if found.keys() >= set(headers) else None
+            columns = _header_columns(cells, headers)
         elif columns:
             texts, numeric = zip(*(cells.get(column, (None, False)) for column in columns))
             if any(texts):
-                yield number, texts, sum(flag << index for index, flag in enumerate(numeric)), is_1904
+                yield number, is_1904, sum(flag << index for index, flag in enumerate(numeric)), *texts
     if not columns:
         raise _Refused(MISSING_COLUMN)
 
@@ -110,12 +139,12 @@ def _file_records(name: str, content: bytes, sheet_name: str, headers: Sequence[
     fault = None
     try:
         for row in _data_rows(content, sheet_name, headers):
-            yield name, *row, None
+            yield name, None, *row
     except _Refused as refusal:
         fault = str(refusal)
     except _DAMAGE:
         fault = UNREADABLE
-    yield name, None, None, None, None, fault
+    yield name, fault
 
 
 def unzip_sheets(files: Iterator[pa.RecordBatch], sheet_name: str, headers: Sequence[str]) -> Iterator[pa.RecordBatch]:
@@ -126,6 +155,7 @@ def unzip_sheets(files: Iterator[pa.RecordBatch], sheet_name: str, headers: Sequ
         for name, content in zip(*batch.columns)
         for record in _file_records(name.as_py(), content.as_py(), sheet_name, headers)
     )
+    schema = record_schema(headers)
     while chunk := list(islice(records, _RECORDS_PER_BATCH)):
-        arrays = [pa.array(values, kind) for values, kind in zip(zip(*chunk), _RECORD_TYPES)]
-        yield pa.record_batch(arrays, names=_RECORD_NAMES)
+        columns = {name: values for name, *values in zip_longest(schema.names, *chunk)}
+        yield pa.RecordBatch.from_pydict(columns, schema)

@@ -8,7 +8,7 @@ from planledger.operators.constraints import invalid_rows, valid_rows
 from planledger.operators.sent_lines import new_lines
 from planledger.runtime import side_by_side
 from planledger.schema import FACT_COLUMNS, ddl
-from planledger.sources.workbooks import parse_workbooks
+from planledger.sources.workbooks import REFUSAL_COLUMNS, parse_workbooks
 from planledger.streaming.runner import RunningJob, start
 from planledger.streaming.sinks import BatchLog
 
@@ -17,7 +17,7 @@ def ingest_workbooks(files: DataFrame, folder: str, *, every: str | None = None)
     """Append the cleaned rows of arriving workbooks to `rows`. Faulty ones are listed in `quarantine`."""
     spark, columns = files.sparkSession, ("arquivo", "linha", *FACT_COLUMNS)
     table = BatchLog(spark, f"{folder}/rows", StructType.fromDDL(ddl(*columns)), ("ano_mes",))
-    quarantine = BatchLog(spark, f"{folder}/quarantine", StructType.fromDDL("arquivo string, status string, first_bad_row int"))
+    quarantine = BatchLog(spark, f"{folder}/quarantine", StructType.fromDDL(REFUSAL_COLUMNS))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         rows, refused = parse_workbooks(batch)

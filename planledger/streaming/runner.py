@@ -50,7 +50,11 @@ def stream_workbooks(spark: SparkSession, location: str, files_per_batch: int |
 
 
 def start(
-    stream: DataFrame, store: Callable[[DataFrame, int], None], folder: str, every: str | None, output_mode: str = "append"
+    stream: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    folder: str,
+    every: str | None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each batch of `stream` to `store`: at intervals such as `1 minute`, or until the backlog is done."""
 

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from planledger.sources import storage
@@ -11,7 +12,7 @@ BEFORE_FIRST_BATCH = -1
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).selectExpr(*(f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema))
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
 
 @dataclass(frozen=True)

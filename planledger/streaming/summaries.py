@@ -71,7 +71,8 @@ def cost_alerts(lines: DataFrame, fact: DataFrame, folder: str, *, every: str |
     """
 
     def product_totals(rows: DataFrame) -> DataFrame:
-        return monthly_totals(rows.select(month_label("periodo").alias("ano_mes"), "produto", "vidas", "custo"), "produto")
+        needed = rows.select(month_label("periodo").alias("ano_mes"), "produto", "vidas", "custo")
+        return monthly_totals(needed, "produto")
 
     spark, history = lines.sparkSession, product_totals(fact)
     totals = BatchLog(spark, f"{folder}/totals", history.schema)

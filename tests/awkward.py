@@ -9,14 +9,17 @@ from pathlib import Path
 
 from tests.builders import line, row, write_tables
 
-_MONTHS = [f"{year}-{month:02d}" for year in (2023, 2024) for month in (1, 2, 3, 4, 10, 11, 12)] + ["2024-03-10", "2025-02"]
+_MONTHS = [
+    f"{year}-{month:02d}" for year in (2023, 2024) for month in (1, 2, 3, 4, 10, 11, 12)
+] + ["2024-03-10", "2025-02"]
 _PRODUCTS = [None, "", "NAN", "007", "TAVURÃ ESSENCIAL", 'A "B", C\\', "LINHA\r\nDUPLA", "\U0001d400", "Ａ", "WEIß"]
+_MISSPELT = ["TAVURA ESSENCIAL", "TAVURA\N{COMBINING TILDE}\xa0 ESSENCIAL"]
 _PADDING = ["", "", " ", "\t", "\n", "\xa0", "\N{EM SPACE}"]
 
 
 def _stored_row(pick) -> dict:
     return row(
-        pick([*_PRODUCTS, *(f"P{number}" for number in range(40))]),
+        pick([*_PRODUCTS, *_MISSPELT, *(f"P{number}" for number in range(40))]),
         pick(_MONTHS),
         pick([None, -1, 0, 0, 8, 10, 29, 30, 30, 40, 100, 2000]),
         pick([None, -200, 0, 0, 100.10, 400, 1000, 1000, 2000, 10000, 10000]),

@@ -32,7 +32,9 @@ _ORDINARY = {
 def row(produto="ALFA", periodo="2024-01", vidas=50, receita=1000, custo=800, **others) -> dict:
     """A sheet row. `periodo` may be a month, which stands for its first day."""
     day = date.fromisoformat((periodo + "-01")[:10]) if periodo else None
-    amounts = {name: None if value is None else Decimal(str(value)) for name, value in (("receita", receita), ("custo", custo))}
+    amounts = {
+        name: None if value is None else Decimal(str(value)) for name, value in (("receita", receita), ("custo", custo))
+    }
     return _ORDINARY | {"produto": produto, "periodo": day, "vidas": vidas} | amounts | others
 
 
@@ -65,7 +67,9 @@ def fact_table(rows) -> pa.Table:
 
 
 def files_table(files: dict, content_type: pa.DataType) -> pa.Table:
-    return pa.table({"arquivo": pa.array(list(files), pa.string()), "conteudo": pa.array(list(files.values()), content_type)})
+    return pa.table(
+        {"arquivo": pa.array(list(files), pa.string()), "conteudo": pa.array(list(files.values()), content_type)}
+    )
 
 
 def sheet(spark, *rows):

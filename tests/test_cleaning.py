@@ -55,7 +55,9 @@ def test_loosely_typed_columns_are_converted(spark, column, sql, expected):
     assert values(clean_fact(sheet(spark, row()).withColumn(column, F.expr(sql))), column) == [(expected,)]
 
 
-@pytest.mark.parametrize(("column", "sql"), [("periodo", "'soon'"), ("vidas", "12.5"), ("vidas", "3000000000"), ("custo", "1e13")])
+@pytest.mark.parametrize(
+    ("column", "sql"), [("periodo", "'soon'"), ("vidas", "12.5"), ("vidas", "3000000000"), ("custo", "1e13")]
+)
 def test_a_value_that_does_not_fit_fails_the_job(spark, column, sql):
     with pytest.raises(PySparkException, match=f"{column} does not fit"):
         clean_fact(sheet(spark, row()).withColumn(column, F.expr(sql))).collect()

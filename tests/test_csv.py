@@ -70,7 +70,9 @@ def checked_by_hand(fields: list[str]) -> tuple | str:
 def test_the_sample_files_are_judged_as_python_judges_them(spark, data_dir):
     errors, loaded = [], []
     for file in pq.read_table(f"{data_dir}/arquivos_csv.parquet").to_pylist():
-        outcomes = [checked_by_hand(fields) for fields in list(csv.reader(io.StringIO(file["conteudo"], newline="")))[1:]]
+        outcomes = [
+            checked_by_hand(fields) for fields in list(csv.reader(io.StringIO(file["conteudo"], newline="")))[1:]
+        ]
         problems = [(file["arquivo"], n, outcome) for n, outcome in enumerate(outcomes, 1) if isinstance(outcome, str)]
         errors += problems
         loaded += [] if problems else outcomes
@@ -86,7 +88,10 @@ def test_every_bad_record_is_found_and_spoils_no_other(spark):
         ("", "shape"),
         (record(produto='STRAY " QUOTE'), "shape"),
         (record(produto='"CLOSED" EARLY'), "shape"),
-        *((record(periodo=text), "periodo") for text in ("", "2025-02-30", "2025-1-1", "2025-01-01 00:00:00", "0000-01-01")),
+        *(
+            (record(periodo=text), "periodo")
+            for text in ("", "2025-02-30", "2025-1-1", "2025-01-01 00:00:00", "0000-01-01")
+        ),
         (record(ano='""'), "ano"),
         (record(ano_mes="2025-011"), "ano_mes"),
         (record(uf="SP ", vidas="x"), "uf"),
@@ -102,7 +107,9 @@ def test_every_bad_record_is_found_and_spoils_no_other(spark):
 
 def test_fields_load_as_written(spark):
     files = {
-        "crlf": csv_file(record(produto='" A, ""B""\r\n\\"', vidas="12.0", receita="0.005", custo="-0.005"), end="\r\n"),
+        "crlf": csv_file(
+            record(produto='" A, ""B""\r\n\\"', vidas="12.0", receita="0.005", custo="-0.005"), end="\r\n"
+        ),
         "unended": csv_file(record(produto="007", vidas="", receita='""', custo='"1.5"')).rstrip(),
         "header only": HEADER,
         "empty": "",
@@ -117,7 +124,9 @@ def test_fields_load_as_written(spark):
 
 def test_large_files_are_cut_in_blocks_exactly_as_small_ones_are_cut_whole(spark, tmp_path):
     generator = random.Random(3)
-    files = {f"{n}.csv": "".join(generator.choices(['"', ",", "\n", "\r\n", "ã", '"\n', ',"'], k=1500)) for n in range(6)}
+    files = {
+        f"{n}.csv": "".join(generator.choices(['"', ",", "\n", "\r\n", "ã", '"\n', ',"'], k=1500)) for n in range(6)
+    }
     files["long field.csv"] = csv_file(record(), record(produto='"' + "line\n" * 300 + '"'), record())
     folder = write_files(tmp_path, files)
 
@@ -138,7 +147,9 @@ def test_a_quote_that_swallows_a_large_file_is_one_bad_record(spark, tmp_path):
 
 def test_a_load_refuses_bad_files_whole_and_loads_none_twice(tmp_path, warehouse):
     sound = csv_file(record(), record())
-    folder = write_files(tmp_path, {"a.csv": sound, "a cópia.csv": sound, "b.csv": csv_file(record(), record(uf="XYZ"), "?")})
+    folder = write_files(
+        tmp_path, {"a.csv": sound, "a cópia.csv": sound, "b.csv": csv_file(record(), record(uf="XYZ"), "?")}
+    )
     loads.load_csv_files(folder, warehouse)
     report = loads.load_csv_files(folder, warehouse)
 
@@ -169,6 +180,8 @@ def test_an_export_is_plain_csv_and_replaces_only_the_last_export(spark, tmp_pat
     folder, written = publishing.export_csv(sheet(spark, row('a "b", ç', vidas=None, uf=" ", tipo=None)), str(tmp_path))
 
     text = "".join(path.read_text(encoding="utf-8") for path in Path(folder).glob("*.csv"))
-    assert text == csv_file('2024-01-01,2024,1,2024-01,NAN,HOSPITALAR,VILA NOVA,,SUDESTE,"A ""B"", Ç",,1000.00,800.00,10,20')
+    assert text == csv_file(
+        '2024-01-01,2024,1,2024-01,NAN,HOSPITALAR,VILA NOVA,,SUDESTE,"A ""B"", Ç",,1000.00,800.00,10,20'
+    )
     assert written == 1
     assert (tmp_path / "keep.txt").exists()

@@ -120,7 +120,10 @@ def test_trimming_equals_brute_force(spark, request, tables, options):
 def test_a_row_exactly_three_deviations_out_stays(spark):
     ordinary = [row(name, vidas=1, custo=0.1) for name in ["ON"] * 9 + ["OVER"] * 10]
     rows = fact(spark, *ordinary, row("ON", vidas=1, custo=7.7), row("OVER", vidas=1, custo=7.7))
-    assert sorted(values(trimmed_cost_level(rows), "produto", "rounds", "rows_removed")) == [("ON", 0, 0), ("OVER", 1, 1)]
+    assert sorted(values(trimmed_cost_level(rows), "produto", "rounds", "rows_removed")) == [
+        ("ON", 0, 0),
+        ("OVER", 1, 1),
+    ]
 
 
 def balanced_by_hand(cells: pd.DataFrame) -> np.ndarray:
@@ -138,14 +141,24 @@ def test_relativities_equal_the_balanced_solution_and_their_stored_factors(spark
     assert cells["fitted_per_life"].to_numpy() == pytest.approx(balanced_by_hand(cells), rel=1e-6)
     assert fit.rounds < 10 and fit.imbalance <= 1e-8
 
-    factors = {(name, value): factor for name, value, factor in values(spark.read.parquet(str(tmp_path / "cost_factors")))}
+    factors = {
+        (name, value): factor for name, value, factor in values(spark.read.parquet(str(tmp_path / "cost_factors")))
+    }
     products = [np.prod([factors[name, cell[name]] for name in FACTORS]) for cell in cells.to_dict("records")]
     assert cells["fitted_per_life"].to_numpy() == pytest.approx(products)
 
 
 def test_relativities_cope_with_unconnected_and_very_unequal_cells(spark):
-    cells = [("A", "SUL", 1, 9e9), ("A", "NORTE", 10**6, 1), ("B", "SUL", 10**6, 1), ("B", "NORTE", 5, 7), ("C", "ILHA", 3, 30)]
-    rows = fact(spark, *(row(product, vidas=lives, custo=cost, regiao=region) for product, region, lives, cost in cells))
+    cells = [
+        ("A", "SUL", 1, 9e9),
+        ("A", "NORTE", 10**6, 1),
+        ("B", "SUL", 10**6, 1),
+        ("B", "NORTE", 5, 7),
+        ("C", "ILHA", 3, 30),
+    ]
+    rows = fact(
+        spark, *(row(product, vidas=lives, custo=cost, regiao=region) for product, region, lives, cost in cells)
+    )
     fitted = fit_cost_relativities(rows).fitted().toPandas()
     fitted["cost"] = fitted["fitted_per_life"] * fitted["member_months"]
     for name in FACTORS:
@@ -155,7 +168,9 @@ def test_relativities_cope_with_unconnected_and_very_unequal_cells(spark):
 
 def test_too_many_markets_are_fitted_without_collecting_them(spark):
     cells = [(product, region, tipo) for product in "AB" for region in ("SUL", "NORTE") for tipo in "XY"]
-    rows = fact(spark, *(row(p, vidas=50 + n, custo=100 + n * n, regiao=r, tipo=t) for n, (p, r, t) in enumerate(cells)))
+    rows = fact(
+        spark, *(row(p, vidas=50 + n, custo=100 + n * n, regiao=r, tipo=t) for n, (p, r, t) in enumerate(cells))
+    )
     fitted = fit_cost_relativities(rows, tolerance=1e-6, max_markets=3).fitted().toPandas()
     assert fitted["fitted_per_life"].to_numpy() == pytest.approx(balanced_by_hand(fitted), rel=1e-5)
 

@@ -27,13 +27,19 @@ def half_away_from_zero(value: Fraction, places: int) -> float:
 
 def test_rounding_and_thresholds_agree_with_exact_fractions(spark):
     generator = random.Random(2)
-    divisors = [sign * Decimal(text) for text in ("0.08", "0.40", "1.60", "100.10", "2000", "7", "31415926535.89") for sign in (1, -1)]
+    divisors = [
+        sign * Decimal(text)
+        for text in ("0.08", "0.40", "1.60", "100.10", "2000", "7", "31415926535.89")
+        for sign in (1, -1)
+    ]
     pairs = [(Decimal(generator.randint(-(10**5), 10**5)) / 100, generator.choice(divisors)) for _ in range(3000)]
     pairs += [(Decimal("90.09"), Decimal("100.10")), (Decimal("1004999999999999999.99"), Decimal(10**20))]
     table = pa.table({name: pa.array(side, MONEY_TOTAL) for name, side in zip("nd", zip(*pairs))})
     ratio = Ratio("n", "d").percent()
 
-    got = values(spark.createDataFrame(table), ratio.rounded(1), ratio.rounded(2), ratio.exceeds(90), ratio.exceeds(12.5))
+    got = values(
+        spark.createDataFrame(table), ratio.rounded(1), ratio.rounded(2), ratio.exceeds(90), ratio.exceeds(12.5)
+    )
     exact = [Fraction(n) / Fraction(d) * 100 for n, d in pairs]
     assert got == [(half_away_from_zero(x, 1), half_away_from_zero(x, 2), x > 90, x > Fraction(25, 2)) for x in exact]
 
@@ -66,7 +72,9 @@ def test_white_space_is_what_python_strips_but_for_the_separator_controls():
 
 def test_text_is_stripped_and_upper_cased_but_otherwise_kept(spark):
     texts = [f"{WHITE_SPACE}são  paulo{WHITE_SPACE}", "weiß", "a\N{COMBINING TILDE}", "a\xa0b", " \t", "", "007"]
-    assert values(column_of(spark, [*texts, None]), normalized("x")) == [(text.strip().upper(),) for text in texts] + [(None,)]
+    assert values(column_of(spark, [*texts, None]), normalized("x")) == [
+        (text.strip().upper(),) for text in texts
+    ] + [(None,)]
 
 
 def test_ratios_are_formatted_as_python_formats_them(spark):
@@ -76,6 +84,13 @@ def test_ratios_are_formatted_as_python_formats_them(spark):
 
 
 def test_money_and_counts_are_grouped_the_brazilian_way(spark):
-    amounts = column_of(spark, [Decimal("1234.56"), Decimal("-0.50"), Decimal("12345678901234567.89"), None], MONEY_TOTAL)
-    assert values(amounts, format_money("x")) == [("R$ 1.234,56",), ("R$ -0,50",), ("R$ 12.345.678.901.234.567,89",), ("R$ 0,00",)]
+    amounts = column_of(
+        spark, [Decimal("1234.56"), Decimal("-0.50"), Decimal("12345678901234567.89"), None], MONEY_TOTAL
+    )
+    assert values(amounts, format_money("x")) == [
+        ("R$ 1.234,56",),
+        ("R$ -0,50",),
+        ("R$ 12.345.678.901.234.567,89",),
+        ("R$ 0,00",),
+    ]
     assert values(column_of(spark, [1234, -1234567, None]), format_count("x")) == [("1.234",), ("-1.234.567",), ("0",)]

@@ -2,10 +2,13 @@
 
 import uuid
 
+import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from planledger.operators.views import VIEWS
 from planledger.sources import jdbc
+from planledger.sources.database_schema import database_schema
 from planledger.sources.tables import read_fact
 from tests.builders import fact, row
 from tests.compare import assert_same_rows, values
@@ -25,7 +28,9 @@ def test_the_copy_equals_the_source_and_replaces_what_was_there(spark, awkward_d
 @pytest.mark.parametrize("doubled_attempts", [1, 3])
 def test_rows_doubled_by_a_repeated_task_are_never_left_unnoticed(spark, database, monkeypatch, doubled_attempts):
     overwrite, doubling = jdbc._overwrite, iter([True] * doubled_attempts + [False])
-    monkeypatch.setattr(jdbc, "_overwrite", lambda rows, *rest: overwrite(rows.union(rows) if next(doubling) else rows, *rest))
+    monkeypatch.setattr(
+        jdbc, "_overwrite", lambda rows, *rest: overwrite(rows.union(rows) if next(doubling) else rows, *rest)
+    )
     if doubled_attempts == 1:
         assert jdbc.copy_fact(fact(spark, row()), database, "fato").count() == 1
     else:
@@ -41,3 +46,12 @@ def test_a_database_error_stops_the_job(spark):
 def test_credentials_stay_out_of_logs():
     # The address and password are made up for the test.
     assert "made-up" not in repr(jdbc.Database("jdbc:x://host?password=made-up", {"password": "made-up"}))
+
+
+def test_the_database_schema_gives_another_engine_the_same_views(spark, awkward_dir):
+    with duckdb.connect() as connection:
+        for statement in database_schema("fato"):
+            connection.execute(statement)
+        connection.read_parquet(f"{awkward_dir}/fato_assistencial.parquet").insert_into("fato")
+        for view in VIEWS:
+            assert_same_rows(values(view.of(read_fact(spark, awkward_dir))), connection.table(view.name).fetchall())

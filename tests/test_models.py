@@ -39,14 +39,17 @@ def test_the_right_products_and_rows_are_scored(spark, request, tables):
     rows = read_fact(spark, folder)
 
     forecasts = values(forecast_cost_per_life(rows).rows)
-    assert_same_rows([item[:4] for item in forecasts], run_sql(folder, held_out_sql("sum(custo) / sum(vidas)", "sum(vidas) > 0"))[1])
+    assert_same_rows(
+        [item[:4] for item in forecasts], run_sql(folder, held_out_sql("sum(custo) / sum(vidas)", "sum(vidas) > 0"))[1]
+    )
     deficits = values(predict_product_deficit(rows).rows)
     outcomes = run_sql(folder, held_out_sql("sum(custo) > sum(receita)", "sum(receita) > 0"))[1]
     assert_same_rows([item[:3] for item in deficits], [item[:3] for item in outcomes])
     costs = values(expected_row_cost(rows).rows)
     flat = """WITH usable AS (SELECT *, ano_mes = (SELECT max(ano_mes) FROM fato_assistencial) AS scored
             FROM fato_assistencial WHERE vidas > 0 AND custo >= 0)
-        SELECT id, vidas, custo, vidas * (SELECT sum(custo) / sum(vidas) FROM usable WHERE NOT scored) FROM usable WHERE scored"""
+        SELECT id, vidas, custo, vidas * (SELECT sum(custo) / sum(vidas) FROM usable WHERE NOT scored)
+        FROM usable WHERE scored"""
     assert_same_rows([item[:4] for item in costs], run_sql(folder, flat)[1])
 
     assert all(0 <= item[-1] < np.inf for item in forecasts + costs)
@@ -56,7 +59,9 @@ def test_the_right_products_and_rows_are_scored(spark, request, tables):
 def test_the_forecast_beats_the_last_known_value(spark, data_dir):
     rows, quality = forecast_cost_per_life(read_fact(spark, data_dir))
     actual, last_known, forecast = np.array(values(rows, "actual", "last_known", "forecast")).T
-    assert quality == pytest.approx({"forecast_mae": abs(forecast - actual).mean(), "last_known_mae": abs(last_known - actual).mean()})
+    assert quality == pytest.approx(
+        {"forecast_mae": abs(forecast - actual).mean(), "last_known_mae": abs(last_known - actual).mean()}
+    )
     assert quality["forecast_mae"] < 0.85 * quality["last_known_mae"]
 
 
@@ -71,7 +76,9 @@ def test_deficit_probabilities_rank_well_and_are_calibrated(spark, data_dir):
 def test_expected_row_costs_beat_a_flat_cost_per_life(spark, data_dir):
     rows, quality = expected_row_cost(read_fact(spark, data_dir))
     cost, flat, expected = np.array(values(rows, "custo", "flat_cost", "expected_cost"), float).T
-    assert quality == pytest.approx({"expected_error": abs(expected - cost).sum(), "flat_error": abs(flat - cost).sum()})
+    assert quality == pytest.approx(
+        {"expected_error": abs(expected - cost).sum(), "flat_error": abs(flat - cost).sum()}
+    )
     assert quality["expected_error"] < 0.5 * quality["flat_error"]
 
 
@@ -79,13 +86,19 @@ def test_expected_row_costs_beat_a_flat_cost_per_life(spark, data_dir):
     ("model", "prediction", "unseen"),
     [
         (forecast_cost_per_life, ("produto", "forecast"), ("vidas", "receita", "custo", "usuarios", "procedimentos")),
-        (predict_product_deficit, ("produto", "probability"), ("vidas", "receita", "custo", "usuarios", "procedimentos")),
+        (
+            predict_product_deficit,
+            ("produto", "probability"),
+            ("vidas", "receita", "custo", "usuarios", "procedimentos"),
+        ),
         (expected_row_cost, ("id", "expected_cost"), ("receita", "custo", "usuarios", "procedimentos")),
     ],
 )
 def test_the_held_out_measures_reach_no_prediction(spark, data_dir, model, prediction, unseen):
     rows = read_fact(spark, data_dir)
-    assert_same_rows(values(model(with_latest_month_changed(rows, *unseen)).rows, *prediction), values(model(rows).rows, *prediction))
+    assert_same_rows(
+        values(model(with_latest_month_changed(rows, *unseen)).rows, *prediction), values(model(rows).rows, *prediction)
+    )
 
 
 def test_a_constant_history_is_simply_continued(spark):
@@ -96,9 +109,14 @@ def test_a_constant_history_is_simply_continued(spark):
 
 
 def test_row_costs_cover_unseen_text_and_need_training_rows(spark):
-    strangers = [row("NEW", "2024-06", cidade="ELSEWHERE"), row(None, "2024-06", tipo=None, vertical=None, uf=None, cidade=None)]
+    strangers = [
+        row("NEW", "2024-06", cidade="ELSEWHERE"),
+        row(None, "2024-06", tipo=None, vertical=None, uf=None, cidade=None),
+    ]
     assert values(expected_row_cost(fact(spark, *steady("A"), *strangers)).rows, "expected_cost") == [(800.0,)] * 3
-    assert values(expected_row_cost(fact(spark, *steady("A", custo=0))).rows, "flat_cost", "expected_cost") == [(0.0, 0.0)]
+    assert values(
+        expected_row_cost(fact(spark, *steady("A", custo=0))).rows, "flat_cost", "expected_cost"
+    ) == [(0.0, 0.0)]
     assert values(expected_row_cost(fact(spark, row())).rows, "flat_cost", "expected_cost") == [(None, None)]
 
 
@@ -107,7 +125,8 @@ def test_peer_groups_are_tight_and_stored(spark, data_dir, tmp_path):
     traits = """SELECT produto, sum(vidas) / count(DISTINCT ano_mes), sum(receita) / sum(vidas),
             sum(custo) / sum(receita) * 100, sum(usuarios) / sum(vidas)
         FROM fato_assistencial WHERE produto IS NOT NULL GROUP BY produto
-        HAVING count(DISTINCT ano_mes) >= 6 AND sum(vidas) > 0 AND sum(receita) > 0 AND sum(custo) > 0 AND sum(usuarios) > 0"""
+        HAVING count(DISTINCT ano_mes) >= 6
+            AND sum(vidas) > 0 AND sum(receita) > 0 AND sum(custo) > 0 AND sum(usuarios) > 0"""
     assert_same_rows([item[:5] for item in products], run_sql(data_dir, traits)[1])
 
     logs, clusters = np.log([item[1:5] for item in products]), np.array([item[5] for item in products])
@@ -120,7 +139,11 @@ def test_peer_groups_are_tight_and_stored(spark, data_dir, tmp_path):
     assert_same_rows(values(spark.read.parquet(str(tmp_path / "peer_groups"))), expected)
 
 
-@pytest.mark.parametrize(("sizes", "groups"), [([50], 1), ([50] * 7, 1), ([10, 20, 20], 2), ([1000] * 20 + [1001, 1002, 1, 10**6], 5)])
+@pytest.mark.parametrize(
+    ("sizes", "groups"), [([50], 1), ([50] * 7, 1), ([10, 20, 20], 2), ([1000] * 20 + [1001, 1002, 1, 10**6], 5)]
+)
 def test_few_distinct_profiles_get_a_group_each(spark, sizes, groups):
     rows = [item for n, lives in enumerate(sizes) for item in steady(f"P{n}", vidas=lives)]
-    assert {cluster for (cluster,) in values(cluster_products(fact(spark, *rows)).products, "cluster_id")} == set(range(groups))
+    assert {
+        cluster for (cluster,) in values(cluster_products(fact(spark, *rows)).products, "cluster_id")
+    } == set(range(groups))

@@ -11,7 +11,11 @@ from planledger.runtime import BROADCAST_LIMIT_BYTES, broadcast_if_small, sessio
 from planledger.sources.monthly_table import for_lookups
 from planledger.sources.tables import read_fact, read_sheet
 
-REPORTS = [name for name, query in QUERIES.items() if query.__module__.endswith(("cleaning", "reports", "dashboard", "analysis"))]
+REPORTS = [
+    name
+    for name, query in QUERIES.items()
+    if query.__module__.endswith(("cleaning", "reports", "dashboard", "analysis"))
+]
 
 
 @pytest.fixture
@@ -35,7 +39,13 @@ def test_reports_use_no_python_and_no_all_pairs_join(spark, awkward_dir, plan_of
 
 @pytest.mark.parametrize(
     ("name", "expected"),
-    [("row_kpis", 0), ("view_indicators", 1), ("reload_differences", 1), ("cost_trend", 2), ("growth_sources_by_region", 2)],
+    [
+        ("row_kpis", 0),
+        ("view_indicators", 1),
+        ("reload_differences", 1),
+        ("cost_trend", 2),
+        ("growth_sources_by_region", 2),
+    ],
 )
 def test_shuffle_counts(spark, awkward_dir, plan_of, name, expected):
     assert shuffles(plan_of(QUERIES[name](spark, awkward_dir))) == expected
@@ -69,10 +79,14 @@ def test_lookups_prune_months_and_push_filters_into_the_files(spark, awkward_dir
     plan = plan_of(warehouse.fact.look_up({"month": "ano_mes = '2025-02'", "region": "regiao = 'SUL'"}))
     assert re.search(r"PartitionFilters: \[[^]]*ano_mes#\d+ = 2025-02", plan)
     assert "EqualTo(regiao,SUL)" in plan
-    assert re.search(r"PartitionFilters: \[[^]]*ano_mes#\d+ = Subquery", plan_of(bi.top_products(warehouse.fact.read())))
+    assert re.search(
+        r"PartitionFilters: \[[^]]*ano_mes#\d+ = Subquery", plan_of(bi.top_products(warehouse.fact.read()))
+    )
 
 
 def test_only_small_sides_are_broadcast(spark, plan_of):
     rows = spark.range(10**9)
     assert "Broadcast" in plan_of(rows.join(broadcast_if_small(spark.range(10**8), BROADCAST_LIMIT_BYTES), "id"))
-    assert "Broadcast" not in plan_of(rows.join(broadcast_if_small(spark.range(10**8), BROADCAST_LIMIT_BYTES + 1), "id"))
+    assert "Broadcast" not in plan_of(
+        rows.join(broadcast_if_small(spark.range(10**8), BROADCAST_LIMIT_BYTES + 1), "id")
+    )

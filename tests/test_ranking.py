@@ -11,7 +11,9 @@ from tests.compare import assert_same_rows, values
 
 @pytest.fixture
 def many_slices(spark):
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "13"}):
+    with session_settings(
+        spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "13"}
+    ):
         yield
 
 
@@ -23,7 +25,9 @@ def rows_with_a_mass_of_copies(spark, awkward_dir):
 
 
 def test_positions_and_running_totals_continue_across_slices(spark, many_slices):
-    ordered = spark.range(1000).selectExpr("id", "greatest(id * 37 % 100, 40) AS amount").orderBy(F.desc("amount"), "id")
+    ordered = spark.range(1000).selectExpr(
+        "id", "greatest(id * 37 % 100, 40) AS amount"
+    ).orderBy(F.desc("amount"), "id")
     expected = values(ordered)
     running = list(accumulate(amount for _, amount in expected))
 

@@ -31,7 +31,8 @@ def test_the_cause_of_a_high_loss_ratio_decides_the_action(spark):
 
 def test_every_recent_product_and_region_gets_one_action(spark, awkward_dir):
     plan = portfolio_action_plan(read_fact(spark, awkward_dir))
-    recent = """SELECT produto, regiao, coalesce(sum(custo), 0) FROM fato_assistencial WHERE ano_mes > '2024-02' GROUP BY ALL"""
+    recent = """SELECT produto, regiao, coalesce(sum(custo), 0) FROM fato_assistencial
+        WHERE ano_mes > '2024-02' GROUP BY ALL"""
     assert_same_rows(values(plan, "produto", "regiao", "total_custo"), run_sql(awkward_dir, recent)[1])
     assert plan.where("action IS NULL").isEmpty()
 

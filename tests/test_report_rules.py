@@ -8,6 +8,7 @@ import pytest
 
 from planledger.operators import kpis, views
 from planledger.operators.cleaning import clean_fact
+from planledger.operators.periods import latest_period
 from planledger.plans import publishing
 from planledger.queries import dashboard_sql, jobs
 from planledger.reports import bi, checks, dashboard, indicators
@@ -70,12 +71,17 @@ def test_a_loss_ratio_is_a_ratio_of_sums(cleaned):
 
 def test_deficits_are_judged_at_each_reports_own_grain(cleaned, products):
     segments = indicators.deficit_segments(kpis.segment_totals(cleaned))
-    assert values(segments, "produto", "ano_mes", "sinistralidade_pct") == [("ALFA", "2024-01", 250.0), ("ALFA", "2024-03", 132.0)]
-    assert values(dashboard.deficit_products(products), "produto") == [("ALFA",)]
+    assert values(segments, "produto", "ano_mes", "sinistralidade_pct") == [
+        ("ALFA", "2024-01", 250.0),
+        ("ALFA", "2024-03", 132.0),
+    ]
+    assert values(dashboard.deficit_products(latest_period(products)), "produto") == [("ALFA",)]
 
 
 def test_a_deficit_too_small_to_show_is_still_listed(spark):
-    segments = kpis.segment_totals(fact(spark, row("OVER", receita=10000, custo=10004), row("EVEN", receita=100.10, custo=100.10)))
+    segments = kpis.segment_totals(
+        fact(spark, row("OVER", receita=10000, custo=10004), row("EVEN", receita=100.10, custo=100.10))
+    )
     assert values(indicators.deficit_segments(segments), "produto", "sinistralidade_pct") == [("OVER", 100.0)]
 
 
@@ -88,7 +94,10 @@ def test_cost_rises_skip_gaps_and_leave_out_exactly_ten_percent(cleaned, product
 
 def test_growth_from_no_lives_counts_for_segments_but_not_on_the_dashboard(cleaned, products):
     shown = ("produto", "vidas_anterior", "crescimento_vidas_pct")
-    assert values(indicators.growth_with_high_loss(kpis.segment_totals(cleaned)), *shown) == [("GAMA", 0, None), ("ALFA", 10, 400.0)]
+    assert values(indicators.growth_with_high_loss(kpis.segment_totals(cleaned)), *shown) == [
+        ("GAMA", 0, None),
+        ("ALFA", 10, 400.0),
+    ]
     assert values(dashboard.growth_alerts(products), *shown) == [("ALFA", 40, 25.0)]
 
 
@@ -102,13 +111,22 @@ def test_undefined_values_are_null_or_zero_as_asked(cleaned):
 
 
 def test_the_bi_ranking_puts_undefined_ratios_first_and_breaks_ties_by_name(spark, cleaned):
-    assert values(bi.top_products(cleaned), "produto", "sinistralidade_pct") == [("DELTA", None), ("ALFA", 132.0), ("GAMA", 95.0)]
+    assert values(bi.top_products(cleaned), "produto", "sinistralidade_pct") == [
+        ("DELTA", None),
+        ("ALFA", 132.0),
+        ("GAMA", 95.0),
+    ]
     tied = fact(spark, *(row(name) for name in "MLKJIHGFEDCBA"))
     assert [name for (name,) in values(bi.top_products(tied), "produto")] == list("ABCDEFGHIJKL")
 
 
 def test_small_products_and_cards(typed, products):
-    assert values(dashboard.low_lives(products), "produto", "total_vidas") == [("ÉPSILON", 5), ("ZETA", 8), ("ETA", 24), ("BETA", 29)]
+    assert values(dashboard.low_lives(latest_period(products)), "produto", "total_vidas") == [
+        ("ÉPSILON", 5),
+        ("ZETA", 8),
+        ("ETA", 24),
+        ("BETA", 29),
+    ]
     shown = [value for (value,) in values(dashboard.cards(dashboard.sheet_totals(typed)), "value")]
     assert shown == ["171", "R$ 7.300,00", "R$ 8.420,00", "115,3%", "-15,3%", "0.164"]
 

@@ -7,7 +7,9 @@ from planledger import runtime
 
 def session_without_a_shared_folder(master: str) -> SimpleNamespace:
     chosen = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(conf={}, sparkContext=context)
 
 
@@ -25,7 +27,9 @@ def test_only_a_local_session_may_fall_back_on_a_temporary_folder():
 
 
 def test_session_settings_are_put_back(spark):
-    with pytest.raises(KeyError), runtime.session_settings(spark, {"spark.sql.shuffle.partitions": "99", "made.up": "x"}):
+    with pytest.raises(KeyError), runtime.session_settings(
+        spark, {"spark.sql.shuffle.partitions": "99", "made.up": "x"}
+    ):
         raise KeyError
     assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("made.up", None)) == ("4", None)
 

@@ -65,7 +65,9 @@ def test_batches_a_restart_and_a_replay_give_the_batch_answer(spark, awkward_dir
 
 
 def test_an_alert_is_raised_revised_and_withdrawn(spark, feed, tmp_path):
-    history = fact(spark, row("A", "2024-01", 100, custo=1000), row(None, "2024-01", custo=100), row(None, "2024-02", custo=200))
+    history = fact(
+        spark, row("A", "2024-01", 100, custo=1000), row(None, "2024-01", custo=100), row(None, "2024-02", custo=200)
+    )
 
     def alerts_after(sent: dict) -> dict:
         job = summaries.cost_alerts(feed.deliver(lines_table([sent])), history, str(tmp_path / "out"))
@@ -121,5 +123,7 @@ def test_each_workbook_loads_once_and_a_faulty_one_stops_nothing(spark, tmp_path
     stored = deliver({"first cópia.xlsx": content})
 
     names = ("first cópia.xlsx", "first.xlsx")
-    assert sorted(values(stored, "arquivo", "produto")) == [(name, product) for name in names for product in ("A", "UNDATED")]
+    assert sorted(values(stored, "arquivo", "produto")) == [
+        (name, product) for name in names for product in ("A", "UNDATED")
+    ]
     assert values(spark.read.parquet(str(output / "quarantine")), "arquivo", "status") == [("faulty.xlsx", "bad_cell")]

@@ -80,11 +80,13 @@ def test_a_checked_load_verifies_the_measures_even_when_it_is_blocked(spark, war
         loads.load_if_valid(spark.read.parquet(str(tmp_path / "sheet")), warehouse)
 
 
-def test_feeds_default_omitted_measures_but_keep_supplied_nulls(spark, warehouse):
-    loads.load_feed(fact(spark, row("FULL", usuarios=None), row("LONG", uf="XYZ"), row("UNDATED", None)), warehouse)
+def test_feeds_load_once_and_default_omitted_measures_but_keep_supplied_nulls(spark, warehouse):
+    full = fact(spark, row("FULL", usuarios=None), row("LONG", uf="XYZ"), row("UNDATED", None))
+    loads.load_feed(full, warehouse)
     later = in_a_new_session(warehouse)
     partial = fact(spark, row("PARTIAL", "2024-02", vidas=None)).drop("id", "usuarios", "cidade")
-    loads.load_feed(partial.select(*reversed(partial.columns)), later)
+    for feed in (full, *[partial.select(*reversed(partial.columns))] * 2):
+        loads.load_feed(feed, later)
 
     assert stored(later, "id", "produto", "vidas", "usuarios") == [(1, "FULL", 50, None), (2, "PARTIAL", None, 0)]
     assert sorted(values(later.read_aside(loads.REFUSED_FEED_ROWS), "produto")) == [("LONG",), ("UNDATED",)]
@@ -127,7 +129,12 @@ CORRECTIONS = [
     line(6, row("never there", "2024-01", receita=0, custo=0), replaces=88),
     line(7, row("a new line", "2024-03")),
 ]
-CORRECTED = [(1, "2024-04", "MOVED", None), (2, "2024-01", "B", 50), (4, "2024-03", "D", 50), (77, "2024-01", "INSERTED", 50)]
+CORRECTED = [
+    (1, "2024-04", "MOVED", None),
+    (2, "2024-01", "B", 50),
+    (4, "2024-03", "D", 50),
+    (77, "2024-01", "INSERTED", 50),
+]
 
 
 def test_corrections_rewrite_only_their_months_and_can_empty_one(spark, loaded):
@@ -137,7 +144,9 @@ def test_corrections_rewrite_only_their_months_and_can_empty_one(spark, loaded):
 
     assert stored(in_a_new_session(loaded), "id", "ano_mes", "produto", "vidas") == CORRECTED
     assert files_of(loaded.fact, "2024-03") == march
-    assert values(loaded.read_aside(maintenance.REFUSED_CORRECTIONS), "linha_id", "reason") == [(3, "periodo is missing")]
+    assert values(loaded.read_aside(maintenance.REFUSED_CORRECTIONS), "linha_id", "reason") == [
+        (3, "periodo is missing")
+    ]
     assert spark.table("vw_indicadores").count() == len(CORRECTED)
 
 
@@ -180,7 +189,9 @@ def assert_lines_were_appended_once(warehouse: Warehouse) -> None:
 
 def test_overlapping_deliveries_append_each_line_once(spark, loaded):
     january = files_of(loaded.fact, "2024-01")
-    added = [maintenance.append_new_lines(lines(spark, *sent), loaded) for sent in (NEW_LINES[:2], NEW_LINES, NEW_LINES)]
+    added = [
+        maintenance.append_new_lines(lines(spark, *sent), loaded) for sent in (NEW_LINES[:2], NEW_LINES, NEW_LINES)
+    ]
     assert added == [1, 2, 0]
     assert_lines_were_appended_once(loaded)
     assert january < files_of(loaded.fact, "2024-01")
@@ -205,7 +216,9 @@ def test_an_append_that_stops_adds_no_line_twice(spark, loaded, monkeypatch, pro
 
 def test_reloading_months_empties_a_covered_month_and_keeps_the_rest(spark, loaded):
     january = files_of(loaded.fact, "2024-01")
-    extract = sheet(spark, row("idle", "2024-02", receita=0, custo=0), *[row("new", "2024-03-09")] * 2, row("undated", None))
+    extract = sheet(
+        spark, row("idle", "2024-02", receita=0, custo=0), *[row("new", "2024-03-09")] * 2, row("undated", None)
+    )
     for _ in range(2):
         assert maintenance.reload_months(extract, loaded) == {"2024-02", "2024-03"}
         assert stored(loaded, "id", "produto") == [(1, "A"), (2, "B"), (3, "NEW"), (4, "NEW")]

@@ -48,7 +48,12 @@ def test_loading_twice_leaves_one_cleaned_table_with_views_and_checks(spark, awk
     columns, expected = run_sql(awkward_dir, cleaning_sql.ROW_KPIS)
     assert_same_rows(values(warehouse.fact.read(), *columns), expected)
     removed = 1260 - len(expected)
-    assert report.counts == {"files_refused": 1, "rows_read": 1260, "rows_removed": removed, "rows_stored": len(expected)}
+    assert report.counts == {
+        "files_refused": 1,
+        "rows_read": 1260,
+        "rows_removed": removed,
+        "rows_stored": len(expected),
+    }
     assert {name: check.count() for name, check in report.checks.items()} == {"top_segments": 5, "contract_types": 10}
     lives = warehouse.fact.read().selectExpr("sum(vidas)").first()[0]
     for view in ("vw_indicadores", "vw_resumo_regional", f"{warehouse.database}.vw_tipo_contrato"):
@@ -64,7 +69,11 @@ def test_cells_are_typed(spark):
         ("periodo", Xml('s="1">'), None),
         ("produto", 40016, "40016"),
         ("produto", " 007\t", " 007\t"),
-        ("produto", Xml('t="inlineStr"><is><r><rPr/><t>TAV</t></r><r><t>URÃ</t></r><rPh><t>x</t></rPh></is>'), "TAVURÃ"),
+        (
+            "produto",
+            Xml('t="inlineStr"><is><r><rPr/><t>TAV</t></r><r><t>URÃ</t></r><rPh><t>x</t></rPh></is>'),
+            "TAVURÃ",
+        ),
         ("produto", Xml('t="str"><f>A1</f><v>FORMULA</v>'), "FORMULA"),
         ("produto", "A_x000D_B", "A\rB"),
         ("vidas", 12.0, 12),
@@ -85,7 +94,10 @@ def test_cells_are_typed(spark):
 
 def test_each_misfit_refuses_its_workbook(spark):
     misfits = [
-        *(("periodo", cell) for cell in ("2025-02-30", "01/02/2025", "2025-1-1", "2025-01-01 x", "45292", 60, -1, 1e12)),
+        *(
+            ("periodo", cell)
+            for cell in ("2025-02-30", "01/02/2025", "2025-1-1", "2025-01-01 x", "45292", 60, -1, 1e12)
+        ),
         *(("vidas", cell) for cell in (12.5, "12", 2**31, Xml('t="b"><v>1</v>'))),
         *(("receita", cell) for cell in ("n/d", 1e13, Xml("><v>9999999999999.995</v>"), Xml('t="e"><v>#DIV/0!</v>'))),
     ]

@@ -35,7 +35,10 @@ def _cell(address: str, value, shared: list[str] | None, is_1904: bool) -> str:
 
 
 def _links(*links: tuple[str, str]) -> str:
-    items = (f'<Relationship Id="r{n}" Type="{_LINK_TYPES}/{kind}" Target="{target}"/>' for n, (kind, target) in enumerate(links))
+    items = (
+        f'<Relationship Id="r{n}" Type="{_LINK_TYPES}/{kind}" Target="{target}"/>'
+        for n, (kind, target) in enumerate(links)
+    )
     return f"<Relationships {_LINKS}>{''.join(items)}</Relationships>"
 
 
@@ -45,7 +48,11 @@ def workbook(rows, *, headers=HEADERS, sheet="base", inline=False, is_1904=False
     grid = [headers, *([values.get(header.lower()) for header in headers] for values in rows)]
     body = "".join(
         f'<row r="{number}">'
-        + "".join(_cell(f"{letter}{number}", value, shared, is_1904) for letter, value in zip(_LETTERS, cells) if value is not None)
+        + "".join(
+            _cell(f"{letter}{number}", value, shared, is_1904)
+            for letter, value in zip(_LETTERS, cells)
+            if value is not None
+        )
         + "</row>"
         for number, cells in enumerate(grid, start=1)
     )
@@ -56,7 +63,9 @@ def workbook(rows, *, headers=HEADERS, sheet="base", inline=False, is_1904=False
         f'<sheet name="capa" sheetId="1" r:id="r0"/><sheet name="{sheet}" sheetId="2" r:id="r1"/></sheets></workbook>',
         "xl/_rels/workbook.xml.rels": _links(*links, *([] if inline else [("sharedStrings", "strings.xml")])),
         "xl/worksheets/cover.xml": f"<worksheet {_MAIN}><sheetData/></worksheet>",
-        "xl/worksheets/data.xml": f"<worksheet {_MAIN}><sheetData>{body}" + ("" if cut_short else "</sheetData></worksheet>"),
+        "xl/worksheets/data.xml": f"<worksheet {_MAIN}><sheetData>{body}" + (
+            "" if cut_short else "</sheetData></worksheet>"
+        ),
         "xl/strings.xml": f"<sst {_MAIN}>{''.join(f'<si>{text}</si>' for text in shared or ())}</sst>",
     }
     content = io.BytesIO()
