@@ -11,7 +11,7 @@ from planledger.functions.months import month_number
 from planledger.functions.ratio import Ratio
 from planledger.operators.kpis import sum_measures
 from planledger.operators.periods import trailing_months
-from planledger.runtime import checkpoint
+from planledger.runtime import checkpoint, lookup_side
 from planledger.thresholds import HIGH_LOSS_PCT, MIN_LIVES
 
 
@@ -41,7 +41,7 @@ def _against_peers(rows: DataFrame) -> DataFrame:
         TOTAL.cost_per_procedure.value().alias("peer_unit_cost"),
     )
     return sum_measures(
-        cells.join(rates, "peers"),
+        cells.join(lookup_side(rates), "peers"),
         ["produto", F.col("peers.regiao").alias("regiao")],
         F.expr("max(last) - min(first) + 1 AS months"),
         F.expr("sum(total_vidas * peer_price) AS expected_revenue"),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from planledger.operators.kpis import sum_measures
-from planledger.runtime import checkpoint
+from planledger.runtime import checkpoint, lookup_side
 
 log = logging.getLogger(__name__)
 
@@ -159,7 +159,7 @@ def _fit_in_turn(cells: DataFrame, tolerance: float) -> Relativities:
         if imbalance <= tolerance:
             return Relativities(cells, rounds, imbalance)
         for name in FACTORS:
-            joined = cells.join(cells.groupBy(name).agg(correction), name)
+            joined = cells.join(lookup_side(cells.groupBy(name).agg(correction)), name)
             corrected = joined.withColumn(f"{name}_factor", F.expr(f"{name}_factor * correction"))
             cells = checkpoint(corrected.drop("correction"))
     raise NotBalancedError(f"an imbalance of {imbalance:.2g} is left after {_MAX_ROUNDS} rounds")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from planledger.functions.indicators import ROW
 from planledger.functions.months import month_number
 from planledger.models.holdout import MONTH_ANGLE, Predictions, held_out_month, reported
-from planledger.runtime import checkpoint
+from planledger.runtime import checkpoint, lookup_side
 
 _CELL = ("produto", "vertical", "tipo", "uf", "cidade")
 _GROUPINGS = (("vertical", "tipo"), ("uf",), ("produto",))
@@ -72,7 +72,7 @@ def _add_effect(cells: DataFrame, grouping: tuple[str, ...]) -> DataFrame:
     """Add to each cell's `effect` the shrunken mean of what its group still leaves unexplained."""
     grouped = checkpoint(cells).withColumn("members", F.struct(*grouping))
     step = F.expr(f"sum(excess - weight * effect) / (sum(weight) + {_HALF_EVIDENCE}D) AS step")
-    stepped = grouped.join(grouped.groupBy("members").agg(step), "members")
+    stepped = grouped.join(lookup_side(grouped.groupBy("members").agg(step)), "members")
     return stepped.withColumn("effect", F.expr("effect + step")).drop("members", "step")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from planledger.functions.indicators import ROW
-from planledger.runtime import broadcast_if_small, checkpoint
+from planledger.runtime import broadcast_if_small, checkpoint, text_bytes
 from planledger.schema import MONEY_TOTAL
 
 _SLICES = 64
@@ -82,8 +82,7 @@ def trimmed_cost_level(fact: DataFrame, *, sigmas: int = 3, tail_per_slice: int
     while True:
         passes.append(checkpoint(_one_pass(levels, sigmas, tail_per_slice)))
         unsettled = passes[-1].where("NOT settled").selectExpr("produto AS unsettled", "ceiling")
-        size = unsettled.agg(F.expr("sum(8 + coalesce(octet_length(unsettled), 0))")).first()[0]
-        if size is None:
+        if not (size := text_bytes(unsettled)):
             break
         still_in = F.expr("produto <=> unsettled AND cents <= ceiling")
         levels = checkpoint(levels.join(broadcast_if_small(unsettled, size), still_in, "left_semi"))

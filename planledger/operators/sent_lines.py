@@ -1,5 +1,9 @@
 """Sheet lines that branches send after a load: new lines add to the fact, corrections replace a row of it."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,13 +11,27 @@ from planledger.operators.cleaning import drop_inactive_rows, standardize
 from planledger.schema import FACT_COLUMNS
 
 
-def new_lines(lines: DataFrame) -> DataFrame:
-    """The cleaned, active new lines, once per `linha_id` however often each was delivered.
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, firsts = np.unique(batch["linha_id"].to_numpy(zero_copy_only=False), return_index=True)
+        yield batch.take(firsts)
+
+
+def once_per_line(lines: DataFrame) -> DataFrame:
+    """One row per `linha_id`, however often each was delivered.
 
-    On a stream this keeps one state key per line and sets no watermark, because a copy may come months late.
+    A stream keeps one state key per line and has no watermark, because a copy may come months late. Unlike a
+    batch, it shuffles every copy to the task that holds its key, so each task first drops the copies it can see.
     """
+    if lines.isStreaming:
+        lines = lines.mapInArrow(_without_nearby_copies, lines.schema)
+    return lines.dropDuplicates(["linha_id"])
+
+
+def new_lines(lines: DataFrame) -> DataFrame:
+    """The cleaned, active new lines, once each."""
     cleaned = drop_inactive_rows(standardize(lines.where("fato_id IS NULL")))
-    return cleaned.select("linha_id", *FACT_COLUMNS).dropDuplicates(["linha_id"])
+    return once_per_line(cleaned.select("linha_id", *FACT_COLUMNS))
 
 
 def corrections(lines: DataFrame) -> DataFrame:

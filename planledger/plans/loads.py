@@ -135,7 +135,7 @@ def load_feed(feed: DataFrame, warehouse: Warehouse) -> None:
         raise ValueError(f"the feed lacks the columns {', '.join(missing)}")
     table = warehouse.fact
     table.create_if_absent(TYPED_FACT_COLUMNS)
-    changes = StagedChanges(table)
+    changes = StagedChanges.resume(table)
     rules = [rule for rule in TABLE_RULES if rule.column in feed.columns]
     rows = valid_rows(feed, rules)
     side_by_side(

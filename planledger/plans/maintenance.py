@@ -35,12 +35,18 @@ class MergeCounts(NamedTuple):
     deleted: int
 
 
+def _changes_by_id(warehouse: Warehouse) -> StagedChanges:
+    if "id" not in warehouse.fact.read().columns:
+        raise ValueError(f"{warehouse.fact.name} has no ids; sent lines can only be applied to the typed fact")
+    return StagedChanges.resume(warehouse.fact)
+
+
 def merge_corrections(lines: DataFrame, warehouse: Warehouse) -> MergeCounts:
     """Apply each id's latest valid correction: replace its row, insert it, or delete it if inactive.
 
     The table remembers which corrections it has taken, so one that arrives after a newer one changes nothing.
     """
-    changes = StagedChanges(warehouse.fact)
+    changes = _changes_by_id(warehouse)
     sent = corrections(lines)
     newest = changes.unless_taken(latest_corrections(valid_rows(sent)), _SUPERSEDED)
     winners, _ = side_by_side(
@@ -80,7 +86,7 @@ def _unseen_valid_lines(lines: DataFrame, changes: StagedChanges, warehouse: War
 
 def append_new_lines(lines: DataFrame, warehouse: Warehouse) -> int:
     """Append the valid new lines that no earlier run loaded, under the next free ids. Returns how many."""
-    changes = StagedChanges(warehouse.fact)
+    changes = _changes_by_id(warehouse)
     fresh = _unseen_valid_lines(lines, changes, warehouse)
     if added := fresh.count():
         changes.append(by_month(assign_ids(fresh, after=warehouse.fact.max_id()).drop("linha_id")), lines=fresh)
@@ -94,7 +100,7 @@ def reload_months(sheet: DataFrame, warehouse: Warehouse) -> set[str]:
     A month counts as covered even if cleaning leaves it no rows. The new content doesn't depend on the
     old, so a rerun after a stop replaces every covered month whole, with the same ids.
     """
-    StagedChanges(warehouse.fact)
+    StagedChanges.resume(warehouse.fact)
     rows = standardize(sheet).select(*FACT_COLUMNS)
     extract = valid_rows(rows, PERIOD_RULES)
     coverage, _ = side_by_side(
@@ -124,7 +130,7 @@ def store_segment_totals(fact: DataFrame, warehouse: Warehouse) -> MonthlyTable:
 def add_to_segment_totals(lines: DataFrame, warehouse: Warehouse) -> MonthlyTable:
     """Add the valid new lines that no earlier run added to the stored totals, without reading the fact."""
     table = warehouse.table(SEGMENT_TOTALS)
-    changes = StagedChanges(table)
+    changes = StagedChanges.resume(table)
     fresh = _unseen_valid_lines(lines, changes, warehouse)
     if months := months_of(fresh):
         stored = table.read().where(F.col("ano_mes").isin(months))

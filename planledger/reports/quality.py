@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planledger.operators.kpis import MAIN_TOTALS, sum_measures
-from planledger.runtime import checkpoint
+from planledger.runtime import checkpoint, lookup_side
 
 # Each accented capital of Latin-1, and the letter that it is built on.
 _ACCENTED = "".join(letter for letter in map(chr, range(0xC0, 0xDF)) if unicodedata.decomposition(letter))
@@ -31,7 +31,7 @@ def _minorities(totals: DataFrame, group: str, value: str) -> DataFrame:
     """The rows whose `value` isn't their `group`'s most frequent one, with that as `usual_<value>`."""
     totals, usual = checkpoint(totals), f"usual_{value}"
     leaders = totals.groupBy(group).agg(F.expr(f"min_by({value}, struct(-total_linhas, {value})) AS {usual}"))
-    return totals.join(leaders, group).where(f"{value} <> {usual}")
+    return totals.join(lookup_side(leaders), group).where(f"{value} <> {usual}")
 
 
 def spelling_variants(fact: DataFrame, column: str = "produto") -> DataFrame:

@@ -49,11 +49,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def text_bytes(rows: DataFrame) -> int:
+    """Measure `rows` by their size as text."""
+    return rows.selectExpr("sum(octet_length(string(struct(*))))").first()[0] or 0
+
+
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     """Mark `rows` for broadcast if their measured size allows it; larger ones are left to a shuffle join."""
     return F.broadcast(rows) if measured_bytes <= BROADCAST_LIMIT_BYTES else rows
 
 
+def lookup_side(rows: DataFrame) -> DataFrame:
+    """Prepare per-group values to be joined back onto rows in which one group may be huge.
+
+    They are stored and measured, and broadcast if they are small. If not, storing them still matters: adaptive
+    execution splits a hot key's join task only when neither side is the direct output of an aggregation.
+    """
+    stored = checkpoint(rows)
+    return broadcast_if_small(stored, text_bytes(stored))
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage needs to keep the cluster busy."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+from planledger.runtime import runs_on_one_machine
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -15,4 +18,7 @@ _DEFAULTS = {
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("planledger").config(map=_DEFAULTS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if runs_on_one_machine(spark) and not spark.conf.get(_SHUFFLE_PARTITIONS, None):
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark

@@ -8,7 +8,7 @@ line by line in parallel blocks, whose lines are then joined up where a quoted f
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from planledger.runtime import checkpoint, task_count
+from planledger.runtime import checkpoint, lookup_side, task_count
 from planledger.sources import files
 
 EXTENSION = "csv"
@@ -107,7 +107,7 @@ def _join_lines(numbered: DataFrame) -> DataFrame:
     keys = ["arquivo", "record_no"]
     parts = checkpoint(numbered.where("NOT whole").select(*keys, F.struct("block", "serial", "line").alias("part")))
     runaway = parts.groupBy(keys).count().where(F.col("count") > _RUNAWAY_LINES).select(keys)
-    joined = parts.join(runaway, keys, "left_anti").groupBy(keys).agg(
+    joined = parts.join(lookup_side(runaway), keys, "left_anti").groupBy(keys).agg(
         F.array_join(F.sort_array(F.collect_list("part"))["line"], "\n").alias("record")
     )
     whole = numbered.where("whole").select(*keys, F.col("line").alias("record"))

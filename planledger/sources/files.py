@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from planledger.runtime import broadcast_if_small, checkpoint
+from planledger.runtime import broadcast_if_small, checkpoint, text_bytes
 from planledger.sources import storage
 
 _LOOSE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -85,6 +85,5 @@ class Intake(NamedTuple):
 def without_refused(rows: DataFrame, refused: DataFrame) -> Intake:
     """Take every row of the `refused` files out of `rows`, with no shuffle if their names are few."""
     refused = checkpoint(refused)
-    name_bytes = refused.agg(F.expr("coalesce(sum(octet_length(arquivo)), 0)")).first()[0]
-    names = broadcast_if_small(refused.select("arquivo"), name_bytes)
-    return Intake(rows.join(names, "arquivo", "left_anti"), refused)
+    names = refused.select("arquivo")
+    return Intake(rows.join(broadcast_if_small(names, text_bytes(names)), "arquivo", "left_anti"), refused)

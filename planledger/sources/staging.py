@@ -28,14 +28,21 @@ def months_of(rows: DataFrame) -> set[str]:
 
 
 class StagedChanges:
+    """The changes to one table, and the sent lines that they took in."""
+
     def __init__(self, table: MonthlyTable):
-        """Open `table` for changes, first completing one that a stop interrupted."""
         self._table = table
         self._spark = table.spark
         self._folder = f"{table.location}/_changes"
+
+    @classmethod
+    def resume(cls, table: MonthlyTable) -> "StagedChanges":
+        """Open `table` for changes, first completing one that a stop interrupted."""
         table.register()
-        for change in self._marked("staged") - self._marked("applied"):
-            self._apply(change, resuming=True)
+        changes = cls(table)
+        for change in changes._marked("staged") - changes._marked("applied"):
+            changes._apply(change, resuming=True)
+        return changes
 
     def unless_taken(self, lines: DataFrame, condition: str) -> DataFrame:
         """Drop each `sent` line that meets an SQL `condition` with a line `taken` in by an earlier change."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from planledger.functions.parsing import parse_date, parse_number, serial_date
-from planledger.runtime import checkpoint, task_count
+from planledger.runtime import checkpoint, lookup_side, task_count
 from planledger.schema import MEASURES, SHEET_COLUMNS
 from planledger.sources import xlsx
 from planledger.sources.files import Intake, is_archive, read_files, with_empty_files, without_refused
@@ -75,7 +75,7 @@ def read_sound_workbooks(spark: SparkSession, location: str) -> DataFrame:
 
 def intake_report(files: DataFrame, sheet_name: str = SHEET_NAME) -> DataFrame:
     """Tell senders which workbooks can be loaded, why the others can't, and which were sent before."""
-    digests = files.select("arquivo", F.sha2("conteudo", 256).alias("digest"))
-    originals = digests.groupBy("digest").agg(F.min("arquivo").alias("original"))
+    digests = checkpoint(files.select("arquivo", F.sha2("conteudo", 256).alias("digest")))
+    originals = lookup_side(digests.groupBy("digest").agg(F.min("arquivo").alias("original")))
     copies = digests.join(originals, "digest").select("arquivo", F.nullif("original", "arquivo").alias("copy_of"))
     return _verdicts(_records(files, sheet_name)).join(copies, "arquivo")

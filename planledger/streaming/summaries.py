@@ -9,7 +9,7 @@ from planledger.functions.text import normalized
 from planledger.operators.cleaning import is_inactive
 from planledger.operators.constraints import valid_rows
 from planledger.operators.kpis import MAIN_TOTALS, monthly_totals, sum_measures
-from planledger.operators.sent_lines import corrections, latest_corrections, new_lines, version
+from planledger.operators.sent_lines import corrections, latest_corrections, new_lines, once_per_line, version
 from planledger.operators.views import REGIONAL_VIEW
 from planledger.reports.trends import cost_spikes
 from planledger.streaming.runner import RunningJob, start
@@ -50,7 +50,7 @@ def arrival_monitor(lines: DataFrame, folder: str, *, every: str | None = None)
         F.isnull("periodo").alias("undated"),
         (month_number("enviado_em") - month_number("periodo") >= LATE_MONTHS).alias("late"),
     )
-    distinct = deliveries.dropDuplicates(["linha_id"]).withColumn("is_line", F.lit(True))
+    distinct = once_per_line(deliveries).withColumn("is_line", F.lit(True))
     counts = (
         distinct.unionByName(deliveries.withColumn("is_line", F.lit(False)))
         .groupBy("sent_on", "uf")
