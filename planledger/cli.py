@@ -54,6 +54,7 @@ _WAREHOUSE_JOBS = {
     "reload-months": (_sheet, maintenance.reload_months),
     "merge-corrections": (_table, maintenance.merge_corrections),
     "append-lines": (_table, maintenance.append_new_lines),
+    "store-for-lookups": (_table, loads.store_for_lookups),
     "store-totals": (_table, maintenance.store_segment_totals),
     "add-to-totals": (_table, maintenance.add_to_segment_totals),
 }

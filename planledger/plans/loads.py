@@ -18,14 +18,17 @@ from planledger.runtime import checkpoint, map_concurrently, side_by_side
 from planledger.schema import CALENDAR_COLUMNS
 from planledger.sources import csv_import, csv_records
 from planledger.sources.csv_export import read_fact_csv, write_fact_csv
-from planledger.sources.monthly_table import by_month
+from planledger.sources.monthly_table import MonthlyTable, by_month, for_lookups
 from planledger.sources.staging import StagedChanges
-from planledger.sources.tables import SHEET, table_path
+from planledger.sources.storage import own_folder
+from planledger.sources.tables import SHEET
 from planledger.sources.warehouse import TYPED_FACT_COLUMNS, Warehouse
 from planledger.sources.workbooks import parse_workbooks, read_workbooks
 
 log = logging.getLogger(__name__)
 
+LOOKUP_TABLE = "fato_consulta"
+
 REFUSED_WORKBOOKS = "workbooks"
 REFUSED_CSV_FILES = "csv_files"
 REFUSED_ROWS = "rows"
@@ -56,7 +59,7 @@ def _report(warehouse: Warehouse, counts: dict[str, int], **samples: DataFrame)
 def land_workbooks(location: str, warehouse: Warehouse) -> DataFrame:
     """Store the rows of a folder of workbooks as typed, uncleaned Parquet, and return them."""
     rows, refused = parse_workbooks(read_workbooks(warehouse.spark, location))
-    folder = table_path(warehouse.folder, SHEET)
+    folder = own_folder(warehouse.spark, warehouse.folder, f"{SHEET}.parquet")
     side_by_side(
         warehouse.spark,
         lambda: rows.write.parquet(folder, mode="overwrite"),
@@ -119,6 +122,13 @@ def load_if_valid(sheet: DataFrame, warehouse: Warehouse) -> DataFrame:
     return report
 
 
+def store_for_lookups(fact: DataFrame, warehouse: Warehouse) -> MonthlyTable:
+    """Store a copy of the fact arranged for lookups by date, month, product, region and contract type."""
+    table = warehouse.table(LOOKUP_TABLE)
+    table.replace(for_lookups(fact))
+    return table
+
+
 def _append_without_ids(rows: DataFrame, changes: StagedChanges, warehouse: Warehouse) -> None:
     """Number the rows and append them, unless the very same rows were appended before."""
     count, digest = rows.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))).first()
@@ -148,7 +158,8 @@ def load_feed(feed: DataFrame, warehouse: Warehouse) -> None:
 
 def rebuild_serving_layer(sheet: DataFrame, warehouse: Warehouse) -> LoadReport:
     """The main route end to end: clean the sheet, export it as CSV, and load that into the typed fact."""
-    spark, export = warehouse.spark, f"{warehouse.folder}/fact_csv"
+    spark = warehouse.spark
+    export = own_folder(spark, warehouse.folder, "fact_csv")
     audit, _ = side_by_side(
         spark,
         lambda: cleaning_audit(sheet).first(),

@@ -41,12 +41,8 @@ def _changes_by_id(warehouse: Warehouse) -> StagedChanges:
     return StagedChanges.resume(warehouse.fact)
 
 
-def merge_corrections(lines: DataFrame, warehouse: Warehouse) -> MergeCounts:
-    """Apply each id's latest valid correction: replace its row, insert it, or delete it if inactive.
-
-    The table remembers which corrections it has taken, so one that arrives after a newer one changes nothing.
-    """
-    changes = _changes_by_id(warehouse)
+def _winning_corrections(lines: DataFrame, changes: StagedChanges, warehouse: Warehouse) -> DataFrame:
+    """Each id's latest valid correction, unless an earlier run took a later one, and whether it `deletes`."""
     sent = corrections(lines)
     newest = changes.unless_taken(latest_corrections(valid_rows(sent)), _SUPERSEDED)
     winners, _ = side_by_side(
@@ -54,34 +50,43 @@ def merge_corrections(lines: DataFrame, warehouse: Warehouse) -> MergeCounts:
         lambda: checkpoint(newest.withColumn("deletes", is_inactive())),
         lambda: warehouse.add_aside(REFUSED_CORRECTIONS, invalid_rows(sent).distinct()),
     )
-    summary = (F.count("*").alias("rows"), F.count_if("deletes").alias("deletions"))
-    sent_for = winners.agg(*summary, F.expr("collect_set(ano_mes) FILTER (WHERE NOT deletes) AS months")).first()
-    few = sent_for.rows * _WINNER_KEY_BYTES <= BROADCAST_LIMIT_BYTES
-    corrected = (F.broadcast(winners) if few else winners).select("id", "deletes")
+    return winners
+
 
+def merge_corrections(lines: DataFrame, warehouse: Warehouse) -> MergeCounts:
+    """Apply each id's latest valid correction: replace its row, insert it, or delete it if inactive.
+
+    The table remembers which corrections it has taken, so one that arrives after a newer one changes nothing.
+    """
+    changes = _changes_by_id(warehouse)
+    winners = _winning_corrections(lines, changes, warehouse)
+    tally = (F.count("*").alias("rows"), F.count_if("deletes").alias("deletions"))
+    sent = winners.agg(*tally, F.expr("collect_set(ano_mes) FILTER (WHERE NOT deletes) AS months")).first()
+    if not sent.rows:
+        return MergeCounts(0, 0, 0)
+
+    few = sent.rows * _WINNER_KEY_BYTES <= BROADCAST_LIMIT_BYTES
+    corrected = (F.broadcast(winners) if few else winners).select("id", "deletes")
     fact = warehouse.fact.read()
-    found = fact.join(corrected, "id").agg(*summary, F.collect_set("ano_mes").alias("months")).first()
-    if sent_for.rows:
-        months = {*sent_for.months, *found.months}
-        untouched = fact.where(F.col("ano_mes").isin(months)).join(corrected, "id", "left_anti")
-        replacements = winners.where("NOT deletes").select(*STORED_FACT_COLUMNS)
-        # Past a broadcast join, the untouched rows still lie by month as they were read and need no shuffle.
-        merged = untouched.unionByName(by_month(replacements)) if few else by_month(untouched.unionByName(replacements))
-        changes.replace_months(merged, months, lines=winners)
+    found = fact.join(corrected, "id").agg(*tally, F.collect_set("ano_mes").alias("months")).first()
+
+    months = {*sent.months, *found.months}
+    untouched = fact.where(F.col("ano_mes").isin(months)).join(corrected, "id", "left_anti")
+    replacements = winners.where("NOT deletes").select(*STORED_FACT_COLUMNS)
+    # Past a broadcast join, the untouched rows still lie by month as they were read and need no shuffle.
+    merged = untouched.unionByName(by_month(replacements)) if few else by_month(untouched.unionByName(replacements))
+    changes.replace_months(merged, months, lines=winners)
 
     updated = found.rows - found.deletions
-    counts = MergeCounts(updated, sent_for.rows - sent_for.deletions - updated, found.deletions)
+    counts = MergeCounts(updated, inserted=sent.rows - sent.deletions - updated, deleted=found.deletions)
     log.info("merged corrections into %s: %s", warehouse.fact.name, counts)
     return counts
 
 
 def _unseen_valid_lines(lines: DataFrame, changes: StagedChanges, warehouse: Warehouse) -> DataFrame:
-    fresh, _ = side_by_side(
-        warehouse.spark,
-        lambda: checkpoint(changes.unless_taken(valid_rows(new_lines(lines)), _SAME_LINE)),
-        lambda: warehouse.add_aside(REFUSED_NEW_LINES, invalid_rows(new_lines(lines))),
-    )
-    return fresh
+    unseen = checkpoint(changes.unless_taken(new_lines(lines), _SAME_LINE))
+    warehouse.add_aside(REFUSED_NEW_LINES, invalid_rows(unseen))
+    return valid_rows(unseen)
 
 
 def append_new_lines(lines: DataFrame, warehouse: Warehouse) -> int:

@@ -20,23 +20,24 @@ from planledger.schema import MISSING_TEXT
 from planledger.sources.csv_export import write_fact_csv
 from planledger.sources.jdbc import Database, copy_fact
 from planledger.sources.json_datasets import write_datasets
+from planledger.sources.storage import own_folder
 
 log = logging.getLogger(__name__)
 
-_SEGMENT_REPORTS = (
-    indicators.base_indicators,
-    indicators.low_volume_segments,
-    indicators.deficit_segments,
-    indicators.regional_performance,
-    indicators.contract_comparison,
-    indicators.cost_increases,
-    indicators.growth_with_high_loss,
-)
+_SEGMENT_REPORTS = {
+    "base_indicators": indicators.base_indicators,
+    "low_volume_segments": indicators.low_volume_segments,
+    "deficit_segments": indicators.deficit_segments,
+    "regional_performance": indicators.regional_performance,
+    "contract_comparison": indicators.contract_comparison,
+    "cost_increases": indicators.cost_increases,
+    "growth_with_high_loss": indicators.growth_with_high_loss,
+}
 
 
 def export_csv(sheet: DataFrame, output: str) -> tuple[str, int]:
     """Clean the sheet and write the CSV that a database load takes. Returns its folder and row count."""
-    folder = f"{output}/fact_csv"
+    folder = own_folder(sheet.sparkSession, output, "fact_csv")
     rows = write_fact_csv(clean_fact(sheet, missing_text=MISSING_TEXT), folder)
     log.info("exported %d rows to %s", rows, folder)
     return folder, rows
@@ -44,7 +45,7 @@ def export_csv(sheet: DataFrame, output: str) -> tuple[str, int]:
 
 def export_dashboard(sheet: DataFrame, source_name: str, output: str) -> str:
     """Build all ten dashboard datasets from one scan of the sheet and publish them. Returns their folder."""
-    folder = f"{output}/dashboard"
+    folder = own_folder(sheet.sparkSession, output, "dashboard")
     grains = snapshot_grains(dashboard.dashboard_fact(sheet), zero_fill=True)
     write_datasets(dashboard.datasets(grains, source_name), folder)
     log.info("published the dashboard to %s", folder)
@@ -60,45 +61,49 @@ def publish_to_database(fact: DataFrame, database: Database, table: str) -> Data
 
 def refresh_charts(fact: DataFrame, output: str) -> DataFrame:
     """Store the eight BI charts' datasets from one scan of the fact, in one commit, and return them."""
-    folder = f"{output}/charts"
+    folder = own_folder(fact.sparkSession, output, "charts")
     points = bi.chart_points(snapshot_grains(fact))
     points.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("chart").parquet(folder)
     log.info("refreshed the charts in %s", folder)
     return fact.sparkSession.read.schema(points.schema).parquet(folder).select(*points.columns)
 
 
+def _store_report(name: str, rows: DataFrame, folder: str) -> DataFrame:
+    """Store one report and return a row that describes what was stored."""
+    rows.write.parquet(f"{folder}/{name}", mode="overwrite")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
+    return stored.agg(F.count("*").alias("row_count"), F.collect_set("ano_mes").alias("labels")).select(
+        F.lit(name).alias("report"),
+        "row_count",
+        F.size("labels").cast("bigint").alias("months"),
+        F.array_min("labels").alias("first_month"),
+        F.array_max("labels").alias("last_month"),
+    )
+
+
 def store_reports(fact: DataFrame, output: str) -> DataFrame:
     """Store the eight indicator reports, each in its own folder, and return what each one holds.
 
     Seven are built from one stored set of segment totals. The eighth groups by the period itself.
     """
-    spark = fact.sparkSession
+    folder = own_folder(fact.sparkSession, output, "reports")
     register_views(fact)
-    inputs = dict.fromkeys(_SEGMENT_REPORTS, checkpoint(segment_totals(fact))) | {indicators.product_loss_ratio: fact}
-
-    def store(report) -> DataFrame:
-        folder, rows = f"{output}/reports/{report.__name__}", report(inputs[report])
-        rows.write.parquet(folder, mode="overwrite")
-        return spark.read.schema(rows.schema).parquet(folder).select(
-            F.lit(report.__name__).alias("report"),
-            F.count("*").alias("row_count"),
-            F.expr("bigint(size(collect_set(ano_mes))) AS months"),
-            F.expr("array_min(collect_set(ano_mes)) AS first_month"),
-            F.expr("array_max(collect_set(ano_mes)) AS last_month"),
-        )
-
-    return reduce(DataFrame.unionByName, map_concurrently(spark, store, inputs))
+    segments = checkpoint(segment_totals(fact))
+    reports = {name: report(segments) for name, report in _SEGMENT_REPORTS.items()}
+    reports["product_loss_ratio"] = indicators.product_loss_ratio(fact)
+    stored = map_concurrently(fact.sparkSession, lambda name: _store_report(name, reports[name], folder), reports)
+    return reduce(DataFrame.unionByName, stored)
 
 
 def store_relativities(fact: DataFrame, output: str) -> Relativities:
     """Fit the cost relativities and store the product, region and contract factors."""
     fit = fit_cost_relativities(fact)
-    fit.factors().write.parquet(f"{output}/cost_factors", mode="overwrite")
+    fit.factors().write.parquet(own_folder(fact.sparkSession, output, "cost_factors"), mode="overwrite")
     return fit
 
 
 def store_peer_groups(fact: DataFrame, output: str) -> PeerGroups:
     """Cluster the products and store each peer group's size and mean profile."""
     groups = cluster_products(fact)
-    groups.clusters.write.parquet(f"{output}/peer_groups", mode="overwrite")
+    groups.clusters.write.parquet(own_folder(fact.sparkSession, output, "peer_groups"), mode="overwrite")
     return groups

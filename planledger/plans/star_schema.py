@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from planledger.runtime import checkpoint, map_concurrently
 from planledger.schema import CALENDAR_COLUMNS, FACT_COLUMNS, MEASURES, ddl
+from planledger.sources.storage import own_folder
 
 _FREE_BITS = 4
 
@@ -81,7 +82,8 @@ def check_keys(spark: SparkSession, folder: str) -> None:
 
 def build_star_schema(fact: DataFrame, output: str, *, free_bits: int = _FREE_BITS) -> str:
     """Write the five dimensions and the slim fact, check their keys, and return their folder."""
-    spark, folder = fact.sparkSession, f"{output}/star"
+    spark = fact.sparkSession
+    folder = own_folder(spark, output, "star")
     displaced = map_concurrently(spark, lambda each: _write_dimension(fact, each, folder, free_bits), DIMENSIONS)
     keyed = fact
     for dimension, members in zip(DIMENSIONS, displaced):

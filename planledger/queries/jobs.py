@@ -14,7 +14,7 @@ from planledger.sources import csv_import, csv_records, workbooks
 from planledger.sources.csv_export import read_fact_csv
 from planledger.sources.jdbc import Database
 from planledger.sources.json_datasets import read_fields
-from planledger.sources.monthly_table import by_month, for_lookups
+from planledger.sources.monthly_table import by_month
 from planledger.sources.tables import (
     CSV_FILES,
     FACT,
@@ -93,9 +93,7 @@ def rebuild_serving_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows looked up by date, month, product, region and contract type in a copy arranged for that."""
-    table = Warehouse.trial(spark).fact
-    table.replace(for_lookups(read_fact(spark, data_dir)))
-    found = table.look_up(SAMPLE_LOOKUPS)
+    found = loads.store_for_lookups(read_fact(spark, data_dir), Warehouse.trial(spark)).look_up(SAMPLE_LOOKUPS)
     return found.select("lookup", "id", "periodo", "ano_mes", "tipo", "regiao", "produto", "vidas", "receita", "custo")
 
 

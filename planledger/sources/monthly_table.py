@@ -54,7 +54,7 @@ class MonthlyTable:
 
     def register(self) -> None:
         """Enter the table that an earlier session stored into the catalog, if the catalog doesn't have it."""
-        if not self.spark.catalog.tableExists(self.name):
+        if not self._is_in_catalog():
             if not storage.exists(self.spark, self._definition):
                 raise FileNotFoundError(f"no table has been loaded at {self.location}")
             self._create(storage.read_text(self.spark, self._definition))
@@ -74,6 +74,7 @@ class MonthlyTable:
 
     def create_if_absent(self, columns: str) -> None:
         """Create the table with the given column definitions. Rows that it already has stay."""
+        storage.own_folder(self.spark, self.folder, self.table)
         if not storage.exists(self.spark, self._definition):
             storage.write_text(self.spark, self._definition, columns)
         self.register()
@@ -85,10 +86,12 @@ class MonthlyTable:
         the old table as it was.
         """
         columns = columns or ", ".join(f"{name} {kind}" for name, kind in arranged.dtypes)
+        was_in_catalog = self._is_in_catalog()
         writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(MONTH).parquet(self.location)
+        writer.partitionBy(MONTH).parquet(storage.own_folder(self.spark, self.folder, self.table))
         storage.write_text(self.spark, self._definition, columns)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        if was_in_catalog:
+            self.spark.sql(f"DROP TABLE {self.name}")
         self._create(columns)
 
     def append(self, arranged: DataFrame) -> None:
@@ -121,10 +124,22 @@ class MonthlyTable:
     def _definition(self) -> str:
         return f"{self.location}/_columns.sql"
 
+    @property
+    def _comment(self) -> str:
+        return f"Kept by planledger at {self.location}"
+
+    def _is_in_catalog(self) -> bool:
+        """Whether the catalog has this table. Another table of its name is an error, so that none is ever changed."""
+        if not self.spark.catalog.tableExists(self.name):
+            return False
+        if self.spark.catalog.getTable(self.name).description != self._comment:
+            raise ValueError(f"the catalog's {self.name} is not the table at {self.location}; choose another database")
+        return True
+
     def _create(self, columns: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_string(self.folder)}")
         self.spark.sql(
             f"CREATE TABLE {self.name} ({columns}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
-            f"PARTITIONED BY ({MONTH}) LOCATION {sql_string(self.location)}"
+            f"PARTITIONED BY ({MONTH}) LOCATION {sql_string(self.location)} COMMENT {sql_string(self._comment)}"
         )
         self.spark.catalog.recoverPartitions(self.name)

@@ -1,7 +1,11 @@
 """Listing and marker files on whatever file system the session's Hadoop settings give a path."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+_CLAIMS = "_planledger"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -53,3 +57,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def own_folder(spark: SparkSession, parent: str, name: str) -> str:
+    """The folder `name` inside `parent`, for output that each run of a job replaces.
+
+    The first run notes in `parent` that the folder is the library's. One that is there without that note is
+    someone else's, and is refused rather than overwritten.
+    """
+    if not re.fullmatch(r"\w[\w.]*", name):
+        raise ValueError(f"{name!r} can't be the name of an output")
+    parent = parent.rstrip("/")
+    folder, claim = f"{parent}/{name}", f"{parent}/{_CLAIMS}/{name}"
+    if not exists(spark, claim):
+        if exists(spark, folder):
+            raise FileExistsError(f"{folder} was not made by planledger and is left as it is")
+        write_text(spark, claim)
+    return folder

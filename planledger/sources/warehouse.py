@@ -25,10 +25,13 @@ TYPED_FACT_COLUMNS = ", ".join(map(_typed_column, STORED_FACT_COLUMNS))
 
 
 class Warehouse:
+    """Nothing is created until a job loads something."""
+
     def __init__(self, spark: SparkSession, folder: str, database: str = "default", fact_table: str = FACT):
         self.spark = spark
         self.folder = storage.absolute(spark, folder)
         self.database = database
+        self._quarantine = f"{self.folder}/quarantine"
         self.fact = self.table(fact_table)
 
     @classmethod
@@ -68,18 +71,16 @@ class Warehouse:
 
     def set_aside(self, name: str, rows: DataFrame) -> None:
         """Keep what a full load refused, in place of what the one before refused."""
-        rows.write.parquet(self._quarantine(name), mode="overwrite")
+        rows.write.parquet(storage.own_folder(self.spark, self._quarantine, name), mode="overwrite")
 
     def add_aside(self, name: str, rows: DataFrame) -> None:
         """Add what a partial load refused to what earlier ones did. A rerun adds nothing."""
-        folder = self._quarantine(name)
+        folder = storage.own_folder(self.spark, self._quarantine, name)
         if storage.exists(self.spark, folder):
             kept = self.spark.read.schema(rows.schema).parquet(folder).distinct().select(F.struct("*").alias("kept"))
             rows = rows.join(kept, F.struct(*rows.columns) == F.col("kept"), "left_anti")
         rows.write.parquet(folder, mode="append")
 
     def read_aside(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self._quarantine(name), mergeSchema=True)
-
-    def _quarantine(self, name: str) -> str:
-        return f"{self.folder}/quarantine/{name}"
+        """What loads have refused under `name`, with the reasons."""
+        return self.spark.read.parquet(f"{self._quarantine}/{name}", mergeSchema=True)

@@ -16,8 +16,8 @@ from planledger.streaming.sinks import BatchLog
 def ingest_workbooks(files: DataFrame, folder: str, *, every: str | None = None) -> RunningJob:
     """Append the cleaned rows of arriving workbooks to `rows`. Faulty ones are listed in `quarantine`."""
     spark, columns = files.sparkSession, ("arquivo", "linha", *FACT_COLUMNS)
-    table = BatchLog(spark, f"{folder}/rows", StructType.fromDDL(ddl(*columns)), ("ano_mes",))
-    quarantine = BatchLog(spark, f"{folder}/quarantine", StructType.fromDDL(REFUSAL_COLUMNS))
+    table = BatchLog(spark, folder, "rows", StructType.fromDDL(ddl(*columns)), "ano_mes")
+    quarantine = BatchLog(spark, folder, "quarantine", StructType.fromDDL(REFUSAL_COLUMNS))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         rows, refused = parse_workbooks(batch)
@@ -33,8 +33,8 @@ def ingest_workbooks(files: DataFrame, folder: str, *, every: str | None = None)
 def ingest_new_lines(lines: DataFrame, folder: str, *, every: str | None = None) -> RunningJob:
     """Append each cleaned new line to `rows`, or to `quarantine` with the reason if it is invalid."""
     spark, fresh = lines.sparkSession, new_lines(lines)
-    table = BatchLog(spark, f"{folder}/rows", fresh.schema, ("ano_mes",))
-    quarantine = BatchLog(spark, f"{folder}/quarantine", invalid_rows(fresh).schema)
+    table = BatchLog(spark, folder, "rows", fresh.schema, "ano_mes")
+    quarantine = BatchLog(spark, folder, "quarantine", invalid_rows(fresh).schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -1,7 +1,5 @@
 """Parquet outputs for `foreachBatch` that a replayed batch leaves unchanged."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,14 +13,14 @@ def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
 
-@dataclass(frozen=True)
 class BatchLog:
     """A table that grows by one `batch` partition at a time. A replayed batch overwrites its own."""
 
-    spark: SparkSession
-    folder: str
-    schema: StructType
-    partition_by: tuple[str, ...] = ()
+    def __init__(self, spark: SparkSession, parent: str, name: str, schema: StructType, *partition_by: str):
+        self.spark = spark
+        self.folder = storage.own_folder(spark, parent, name)
+        self.schema = schema
+        self.partition_by = partition_by
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch and return it as stored, so that joins can choose a strategy by its file size."""
@@ -40,7 +38,6 @@ class BatchLog:
         return rows.select(*(schema if with_batch else self.schema).names)
 
 
-@dataclass(frozen=True)
 class Summary:
     """A table that each batch replaces whole.
 
@@ -48,9 +45,10 @@ class Summary:
     current version thus stays readable, by users and by the batch itself, while the next is written.
     """
 
-    spark: SparkSession
-    folder: str
-    schema: StructType
+    def __init__(self, spark: SparkSession, parent: str, schema: StructType):
+        self.spark = spark
+        self.folder = storage.own_folder(spark, parent, "summary")
+        self.schema = schema
 
     def has(self, batch_id: int) -> bool:
         """Whether the summary already includes this batch."""

@@ -23,7 +23,7 @@ _SUMMED = ("vidas", "receita", "custo")
 
 def _keep_current(aggregate: DataFrame, folder: str, every: str | None) -> RunningJob:
     """Store a streaming aggregate whose groups are few, however many lines feed them."""
-    summary = Summary(aggregate.sparkSession, f"{folder}/summary", aggregate.schema)
+    summary = Summary(aggregate.sparkSession, folder, aggregate.schema)
 
     def store(groups: DataFrame, batch_id: int) -> None:
         if summary.has(batch_id):
@@ -75,8 +75,8 @@ def cost_alerts(lines: DataFrame, fact: DataFrame, folder: str, *, every: str |
         return monthly_totals(needed, "produto")
 
     spark, history = lines.sparkSession, product_totals(fact)
-    totals = BatchLog(spark, f"{folder}/totals", history.schema)
-    alerts = Summary(spark, f"{folder}/summary", cost_spikes(history).schema)
+    totals = BatchLog(spark, folder, "totals", history.schema)
+    alerts = Summary(spark, folder, cost_spikes(history).schema)
     if not alerts.has(BEFORE_FIRST_BATCH):
         alerts.publish(cost_spikes(totals.write(history, BEFORE_FIRST_BATCH)), BEFORE_FIRST_BATCH)
 
@@ -124,8 +124,8 @@ def corrected_totals(lines: DataFrame, fact: DataFrame, folder: str, *, every: s
     originals = fact.select(*kept, F.expr("1L AS weight"), F.lit(BEFORE_FIRST_BATCH).alias("batch"))
     slim = sent.select(*kept, (~is_inactive()).cast("long").alias("weight"), "enviado_em", "linha_id")
     history = _contract_summary(_entries(originals))
-    received = BatchLog(spark, f"{folder}/corrections", slim.schema)
-    summary = Summary(spark, f"{folder}/summary", history.schema)
+    received = BatchLog(spark, folder, "corrections", slim.schema)
+    summary = Summary(spark, folder, history.schema)
     summary.publish(history, BEFORE_FIRST_BATCH)
 
     def store(batch: DataFrame, batch_id: int) -> None:

@@ -99,6 +99,13 @@ def test_invalid_lines_are_quarantined_once(spark, feed, tmp_path):
     assert values(quarantine, "linha_id", "reason") == [(2, "uf is longer than 2 characters")]
 
 
+def test_a_mass_of_copies_of_one_line_never_reaches_the_state_store(feed, tmp_path):
+    sent = lines_table([line(1, row())] * 20_000 + [line(2, row())])
+    job = ingest.ingest_new_lines(feed.deliver(sent), str(tmp_path / "out"))
+    assert sorted(values(job.result(), "linha_id")) == [(1,), (2,)]
+    assert job.query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_running_job_takes_lines_as_they_arrive(feed, tmp_path):
     job = summaries.regional_kpis(feed.stream(), str(tmp_path / "out"), every="100 milliseconds")
     try:

@@ -4,15 +4,19 @@ import shutil
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from planledger.operators.cleaning import row_kpis
 from planledger.operators.kpis import segment_totals
-from planledger.plans import loads, maintenance
+from planledger.plans import loads, maintenance, publishing
 from planledger.sources.monthly_table import MonthlyTable
+from planledger.sources.storage import own_folder
+from planledger.sources.tables import read_fact
 from planledger.sources.warehouse import Warehouse
-from tests.builders import fact, line, lines, row, sheet
+from tests.builders import fact, line, lines, row, sheet, write_files
 from tests.compare import assert_same_rows, values
 
 LOADED = [row("A", "2024-01"), row("B", "2024-01"), row("C", "2024-02"), row("D", "2024-03")]
@@ -60,6 +64,37 @@ def test_input_that_fails_leaves_the_old_table(spark, loaded, tmp_path):
     assert loaded.fact.read().count() == len(LOADED)
 
 
+def test_a_folder_that_the_library_did_not_make_is_never_replaced(spark, tmp_path):
+    for name in ("fato_assistencial", "dashboard"):
+        write_files(tmp_path / name, {"notes.txt": "someone else's"})
+    with pytest.raises(FileExistsError):
+        loads.replace_fact(sheet(spark, row()), Warehouse(spark, str(tmp_path), "unused"))
+    with pytest.raises(FileExistsError):
+        publishing.export_dashboard(sheet(spark, row()), "sheet", str(tmp_path))
+    assert len(list(tmp_path.glob("*/notes.txt"))) == 2
+
+
+@pytest.mark.parametrize("name", ["", ".", "..", "a/b"])
+def test_an_output_name_cannot_point_outside_its_own_folder(spark, tmp_path, name):
+    with pytest.raises(ValueError, match="can't be the name"):
+        own_folder(spark, str(tmp_path), name)
+
+
+def test_another_catalog_table_of_the_same_name_is_never_changed(spark, loaded, tmp_path):
+    elsewhere = Warehouse(spark, str(tmp_path), loaded.database)
+    for job in (loads.replace_fact, maintenance.reload_months):
+        with pytest.raises(ValueError, match="is not the table at"):
+            job(sheet(spark, row()), elsewhere)
+    assert loaded.fact.read().count() == len(LOADED)
+
+
+def test_lookup_files_are_sorted_so_that_their_statistics_can_skip(spark, awkward_dir, warehouse):
+    table = loads.store_for_lookups(read_fact(spark, awkward_dir), warehouse)
+    order = [(name, "ascending") for name in ("regiao", "tipo", "produto")]
+    files = [pq.ParquetFile(path).read([name for name, _ in order]) for path in folder_of(table).glob("*/*.parquet")]
+    assert files and all(rows == rows.sort_by(order, null_placement="at_start") for rows in files)
+
+
 def test_one_broken_rule_blocks_a_checked_load(spark, loaded):
     report = loads.load_if_valid(sheet(spark, row(), row("x" * 121, None), row(uf="sß")), loaded)
     assert {rule for rule, count in values(report, "rule", "violations") if count} == {"periodo", "uf", "produto"}
@@ -150,6 +185,12 @@ def test_corrections_rewrite_only_their_months_and_can_empty_one(spark, loaded):
     assert spark.table("vw_indicadores").count() == len(CORRECTED)
 
 
+def test_too_many_corrections_to_broadcast_merge_the_same(spark, loaded, monkeypatch):
+    monkeypatch.setattr(maintenance, "BROADCAST_LIMIT_BYTES", 0)
+    assert maintenance.merge_corrections(lines(spark, *CORRECTIONS), loaded) == (1, 1, 1)
+    assert stored(loaded, "id", "ano_mes", "produto", "vidas") == CORRECTED
+
+
 def test_an_older_correction_in_a_later_run_overrides_nothing(spark, loaded):
     maintenance.merge_corrections(lines(spark, *CORRECTIONS), loaded)
     stale = [line(20 + id, row("stale"), replaces=id, sent="2024-01-01 00:00") for id in (1, 3)]
@@ -226,6 +267,14 @@ def test_reloading_months_empties_a_covered_month_and_keeps_the_rest(spark, load
     assert values(loaded.read_aside(maintenance.UNDATED_ROWS), "produto") == [("UNDATED",)]
 
 
+def test_a_fact_with_row_indicators_can_reload_months_but_takes_no_sent_lines(spark, warehouse):
+    warehouse.replace_fact(row_kpis(fact(spark, *LOADED)))
+    maintenance.reload_months(sheet(spark, row("new", "2024-01", custo=500)), warehouse)
+    assert stored(warehouse, "produto", "sinistralidade_pct") == [("C", 80.0), ("D", 80.0), ("NEW", 50.0)]
+    with pytest.raises(ValueError, match="has no ids"):
+        maintenance.append_new_lines(lines(spark, *NEW_LINES), warehouse)
+
+
 def test_stored_totals_take_each_line_once_even_across_a_stop(spark, warehouse, monkeypatch):
     maintenance.store_segment_totals(fact(spark, *LOADED), warehouse)
     replace_months = MonthlyTable.replace_months
