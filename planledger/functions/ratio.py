@@ -16,6 +16,8 @@ class Ratio:
     Real products sit exactly on thresholds such as a 10% rise, where a division in doubles falls on
     either side by chance. The two operands are therefore kept apart, and tests and rounding work on
     them in decimal arithmetic. A null operand or a zero denominator makes every result null.
+
+    Operands are SQL text rather than columns, so that one formula serves DataFrames and stored views alike.
     """
 
     numerator: str

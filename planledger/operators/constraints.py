@@ -17,7 +17,9 @@ class Rule(NamedTuple):
 
 
 def _required(column: str) -> Rule:
-    return Rule(column, f"{column} IS NULL", f"{column} is missing")
+    # An empty month label would be stored as a missing one.
+    value = f"nullif({column}, '')" if column in TEXT_LIMITS else column
+    return Rule(column, f"{value} IS NULL", f"{column} is missing")
 
 
 def _fits(column: str) -> Rule:
@@ -29,7 +31,7 @@ PERIOD_RULES = (_required("periodo"),)
 
 # Cleaning derives the other calendar fields from the period, so cleaned rows need no rules for them.
 CLEANED_ROW_RULES = (*PERIOD_RULES, *map(_fits, TEXT_COLUMNS))
-TABLE_RULES = (*map(_required, CALENDAR_COLUMNS), *map(_fits, TEXT_LIMITS))
+TABLE_RULES = (*map(_required, ("id", *CALENDAR_COLUMNS)), *map(_fits, TEXT_LIMITS))
 
 
 def _any_broken(rules: Sequence[Rule]) -> str:

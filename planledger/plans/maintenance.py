@@ -13,7 +13,7 @@ from planledger.operators.ranking import assign_ids
 from planledger.operators.sent_lines import corrections, latest_corrections, new_lines
 from planledger.runtime import BROADCAST_LIMIT_BYTES, checkpoint, side_by_side
 from planledger.schema import FACT_COLUMNS, STORED_FACT_COLUMNS
-from planledger.sources.monthly_table import MonthlyTable, by_month
+from planledger.sources.monthly_table import MonthlyTable, by_month, in_months
 from planledger.sources.staging import StagedChanges, months_of
 from planledger.sources.warehouse import Warehouse
 
@@ -68,10 +68,10 @@ def merge_corrections(lines: DataFrame, warehouse: Warehouse) -> MergeCounts:
     few = sent.rows * _WINNER_KEY_BYTES <= BROADCAST_LIMIT_BYTES
     corrected = (F.broadcast(winners) if few else winners).select("id", "deletes")
     fact = warehouse.fact.read()
-    found = fact.join(corrected, "id").agg(*tally, F.collect_set("ano_mes").alias("months")).first()
+    found = fact.join(corrected, "id").agg(*tally, F.collect_set(F.struct("ano_mes")).alias("months")).first()
 
-    months = {*sent.months, *found.months}
-    untouched = fact.where(F.col("ano_mes").isin(months)).join(corrected, "id", "left_anti")
+    months = {*sent.months, *(month for (month,) in found.months)}
+    untouched = fact.where(in_months(months)).join(corrected, "id", "left_anti")
     replacements = winners.where("NOT deletes").select(*STORED_FACT_COLUMNS)
     # Past a broadcast join, the untouched rows still lie by month as they were read and need no shuffle.
     merged = untouched.unionByName(by_month(replacements)) if few else by_month(untouched.unionByName(replacements))
@@ -116,7 +116,7 @@ def reload_months(sheet: DataFrame, warehouse: Warehouse) -> set[str]:
     months = {month.ano_mes for month in coverage}
     fact, replacement = warehouse.fact.read(), drop_inactive_rows(extract)
     if "id" in fact.columns:
-        last_kept_id = fact.where(~F.col("ano_mes").isin(months)).agg(F.max("id")).first()[0]
+        last_kept_id = fact.where(~in_months(months) | F.isnull("ano_mes")).agg(F.max("id")).first()[0]
         replacement = assign_ids(replacement, after=last_kept_id or 0)
     elif set(fact.columns) == set(ROW_KPI_COLUMNS):
         replacement = row_kpis(replacement)
@@ -138,7 +138,7 @@ def add_to_segment_totals(lines: DataFrame, warehouse: Warehouse) -> MonthlyTabl
     changes = StagedChanges.resume(table)
     fresh = _unseen_valid_lines(lines, changes, warehouse)
     if months := months_of(fresh):
-        stored = table.read().where(F.col("ano_mes").isin(months))
+        stored = table.read().where(in_months(months))
         changes.replace_months(by_month(segment_totals(stored.unionByName(segment_totals(fresh)))), months, lines=fresh)
     log.info("refreshed %d months of %s", len(months), table.name)
     return table

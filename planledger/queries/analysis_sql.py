@@ -46,11 +46,12 @@ WHERE months >= 6 AND 2 * greatest(cents - high, low - cents) > 3 * (high - low)
 
 CREDIBILITY_LOSS_RATIO = f"""
 WITH kept AS (
-    SELECT produto, total_receita, total_receita::DOUBLE AS w, {sql.quotient(*sql.LOSS_RATIO)} AS x
+    SELECT produto, total_receita, total_custo, total_receita::DOUBLE AS w, {sql.quotient(*sql.LOSS_RATIO)} AS x
     FROM {_PRODUCTS} WHERE total_receita > 0
 ), products AS (
     SELECT produto, sum(total_receita)::DECIMAL(25, 2) AS total_receita, sum(w) AS weight, count(*) AS months,
-        sum(w * x) / sum(w) AS own_pct, sum(w * x * x) - sum(w * x) ^ 2 / sum(w) AS scatter
+        {sql.quotient("sum(total_custo)", "sum(total_receita)", 100)} AS own_pct,
+        sum(w * x * x) - sum(w * x) ^ 2 / sum(w) AS scatter
     FROM kept GROUP BY produto
 ), pooled AS (
     SELECT *, count(*) OVER () AS p, sum(weight) OVER () AS t, sum(weight * own_pct) OVER () / sum(weight) OVER () AS m,

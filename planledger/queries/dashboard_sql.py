@@ -10,8 +10,9 @@ def _table(keys: str) -> str:
 
 
 def _exactly(numerator: str, denominator: str, scale: int) -> str:
-    """A sort key that keeps fourteen decimals of a ratio."""
-    return f"coalesce({sql.cents(numerator)} * {scale * 10**14} // nullif({sql.cents(denominator)}, 0), 0)"
+    """A sort key for a ratio: its whole millionths, then seven digits more."""
+    top, bottom = f"{sql.cents(numerator)} * {scale * 10**6}", f"nullif({sql.cents(denominator)}, 0)"
+    return f"[coalesce({top} // {bottom}, 0), coalesce({top} % {bottom} * {10**7} // {bottom}, 0)]"
 
 
 def _grouped(whole_number: str) -> str:

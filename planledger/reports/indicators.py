@@ -100,8 +100,8 @@ def cost_increases(rows: DataFrame, *, rise_pct: float = COST_RISE_PCT) -> DataF
     return listing.orderBy(F.desc("variacao_pct"), "ano_mes", F.asc_nulls_last("produto"))
 
 
-def _with_preceding_lives(segments: DataFrame) -> DataFrame:
-    """Add `previous_vidas`, the lives of the product's preceding segment in month and key order.
+def _with_preceding_lives(segments: DataFrame, wanted: Column) -> DataFrame:
+    """The `wanted` segments with `previous_vidas`, the lives of the product's preceding one in month and key order.
 
     A product's segments are never gathered in one task. Each of its months is lined up on its own, and
     only the month's first segment goes on to look at the last one of the month before.
@@ -121,7 +121,8 @@ def _with_preceding_lives(segments: DataFrame) -> DataFrame:
     own_month = F.when(~F.col("opens_month"), F.col("ano_mes"))
     across_months = Window.partitionBy("produto", "opens_month", own_month).orderBy(F.asc_nulls_last("ano_mes"))
     carried = F.when(F.col("opens_month"), F.lag("closing_lives").over(across_months))
-    return lined_up.withColumn("previous_vidas", carried.otherwise(F.col("lives_before")))
+    needed = lined_up.where(F.col("opens_month") | wanted)
+    return needed.withColumn("previous_vidas", carried.otherwise(F.col("lives_before"))).where(wanted)
 
 
 def growth_with_high_loss(segments: DataFrame, *, loss_pct: float = HIGH_LOSS_PCT) -> DataFrame:
@@ -130,8 +131,8 @@ def growth_with_high_loss(segments: DataFrame, *, loss_pct: float = HIGH_LOSS_PC
     The preceding segment may be another one of the same month. For growth from one month to the next,
     see `dashboard.growth_alerts`.
     """
-    grown = _with_preceding_lives(segments).where("total_vidas > previous_vidas")
-    listing = grown.where(TOTAL.loss_ratio.exceeds(loss_pct)).select(
+    high_loss = _with_preceding_lives(segments, TOTAL.loss_ratio.exceeds(loss_pct))
+    listing = high_loss.where("total_vidas > previous_vidas").select(
         "produto",
         "ano_mes",
         "total_vidas",

@@ -10,6 +10,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Adaptive execution splits oversized months when writing and hot keys when joining.
     "spark.sql.adaptive.enabled": "true",
+    # A long-running stream would otherwise keep the checkpoints of all its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression costs milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

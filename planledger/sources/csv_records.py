@@ -31,7 +31,8 @@ def read_records(spark: SparkSession, location: str, *, whole_file_bytes: int =
     """The records after the header of each CSV file in a folder or an archive table, counted from 1."""
     small = split_files(files.read_files(spark, location, EXTENSION, "string", max_bytes=whole_file_bytes))
     if files.is_archive(location):
-        return small
+        # An archived file of any size is a single value. Cutting it is cheap, and typing its records is shared out.
+        return small.repartition(task_count(spark), "arquivo", "record_no")
     text = spark.read.text(location, lineSep="\n", pathGlobFilter=files.name_filter(EXTENSION))
     lines = text.where(F.col("_metadata.file_size") > whole_file_bytes).select(
         files.file_name(),
@@ -46,8 +47,7 @@ def split_files(contents: DataFrame) -> DataFrame:
     """The records of files that are given whole, as `arquivo` and `conteudo`."""
     records = F.posexplode(F.regexp_extract_all("conteudo", F.lit(_RECORD), 0)).alias("number", "record")
     numbered = contents.select("arquivo", records).selectExpr("arquivo", "bigint(number) AS record_no", "record")
-    # Typing costs far more than cutting, so one file's records are shared among all tasks first.
-    return numbered.where("record_no > 0").repartition(task_count(contents.sparkSession), "arquivo", "record_no")
+    return numbered.where("record_no > 0")
 
 
 def _chained(pieces: DataFrame, order: WindowSpec) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planledger.sources import storage
@@ -27,6 +27,12 @@ def for_lookups(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange(*order, "id").sortWithinPartitions(*order)
 
 
+def in_months(months: Collection[str | None]) -> Column:
+    """Whether a row lies in one of `months`. None stands for the partition of missing and empty labels."""
+    labelled = F.col(MONTH).isin([month for month in months if month])
+    return labelled | F.isnull(MONTH) if None in months else labelled
+
+
 def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -98,13 +104,13 @@ class MonthlyTable:
         """Add rows by column name. Columns that they lack get their defaults."""
         self.spark.sql(f"INSERT INTO {self.name} BY NAME SELECT * FROM {{rows}}", rows=arranged)
 
-    def replace_months(self, arranged: DataFrame, emptied: Collection[str] = ()) -> None:
+    def replace_months(self, arranged: DataFrame, emptied: Collection[str | None] = ()) -> None:
         """Replace the months that have rows in `arranged`, and empty those in `emptied`. Others aren't touched."""
         columns = self.read().columns
         arranged.select(*columns).write.insertInto(self.name, overwrite=True)
         nothing = ", ".join("NULL" for name in columns if name != MONTH)
         for month in emptied:
-            partition = f"{MONTH} = {sql_string(month)}"
+            partition = f"{MONTH} = {sql_string(month) if month else 'NULL'}"
             self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT {nothing} LIMIT 0")
 
     def append_new_ids(self, rows: DataFrame) -> None:

@@ -59,16 +59,18 @@ class StagedChanges:
             self._stage(change, arranged, lines, months=None)
             self._apply(change)
 
-    def replace_months(self, arranged: DataFrame, months: Collection[str], lines: DataFrame | None = None) -> None:
+    def replace_months(
+        self, arranged: DataFrame, months: Collection[str | None], lines: DataFrame | None = None
+    ) -> None:
         """Make the rows the whole content of `months`, and remember the sent `lines` that went into them."""
         change = uuid.uuid4().hex
-        self._stage(change, arranged, lines, sorted(months))
+        self._stage(change, arranged, lines, list(months))
         self._apply(change)
 
     def _marked(self, state: str) -> set[str]:
         return set(storage.children(self._spark, f"{self._folder}/{state}"))
 
-    def _stage(self, change: str, rows: DataFrame, lines: DataFrame | None, months: list[str] | None) -> None:
+    def _stage(self, change: str, rows: DataFrame, lines: DataFrame | None, months: list | None) -> None:
         def write(name: str) -> None:
             outputs[name].write.parquet(f"{self._folder}/{name}", mode="overwrite")
 

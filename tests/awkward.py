@@ -5,6 +5,8 @@ all-null groups, gaps and repeats all occur many times.
 """
 
 import random
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 from tests.builders import line, row, write_tables
@@ -14,6 +16,12 @@ _MONTHS = [
 ] + ["2024-03-10", "2025-02"]
 _PRODUCTS = [None, "", "NAN", "007", "TAVURÃ ESSENCIAL", 'A "B", C\\', "LINHA\r\nDUPLA", "\U0001d400", "Ａ", "WEIß"]
 _MISSPELT = ["TAVURA ESSENCIAL", "TAVURA\N{COMBINING TILDE}\xa0 ESSENCIAL"]
+_CONTRADICTIONS = [
+    *({"ano_mes": label} for label in ("2024-12", "2024/1", "2023-01-15", "1 '%ã{}")),
+    {"ano": 0},
+    {"mes": 13},
+    {"uf": "NAN"},
+]
 _PADDING = ["", "", " ", "\t", "\n", "\xa0", "\N{EM SPACE}"]
 
 
@@ -42,7 +50,19 @@ def _typed_row(pick) -> dict:
     return values | pick([{}] * 20 + [{"periodo": None}, {"uf": "sß"}, {"produto": "x" * 121}, {"produto": "x" * 120}])
 
 
-def write_awkward_tables(folder: Path, seed: int = 1) -> str:
+def _at_extremes(values: dict, pick) -> dict:
+    """Now and then, the largest or smallest values that the types allow."""
+    counts = [{name: limit} for name in ("vidas", "usuarios", "procedimentos") for limit in (2**31 - 1, -(2**31))]
+    limits = ("9999999999999.99", "-9999999999999.99", "0.01")
+    amounts = [{name: Decimal(limit)} for name in ("receita", "custo") for limit in limits]
+    periods = [{"periodo": date(1900, 1, 31)}, {"periodo": date(1500, 12, 1)}]
+    for extremes in (counts, amounts, periods):
+        values = values | pick([{}] * 12 + extremes)
+    return values
+
+
+def write_awkward_tables(folder: Path, seed: int = 1, *, extreme: bool = False) -> str:
+    """With `extreme`, values also reach their types' limits, and stored rows contradict themselves."""
     generator = random.Random(seed)
     pick = generator.choice
     stored = [_stored_row(pick) for _ in range(1200)]
@@ -56,6 +76,9 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         )
         for number in range(600)
     ]
+    if extreme:
+        stored, typed, sent = ([_at_extremes(values, pick) for values in rows] for rows in (stored, typed, sent))
+        stored = [values | pick([{}] * 40 + _CONTRADICTIONS) for values in stored]
     sent += generator.choices(sent, k=150)
     generator.shuffle(sent)
     return write_tables(folder, typed + typed[:60], stored + stored[:60] + stored[:10], sent)

@@ -1,9 +1,12 @@
-"""Every query that SQL can state gives DuckDB's rows, on realistic, awkward and empty tables."""
+"""Every query that SQL can state gives DuckDB's rows, on realistic, awkward, extreme and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from planledger.queries import analysis_sql, cleaning_sql, dashboard_sql, jobs_sql, reports_sql, streams_sql
 from planledger.queries.catalog import QUERIES
+from planledger.sources.jdbc import TRIAL_URL_SETTING
 from tests.compare import assert_matches_sql
 
 STATEMENTS = {
@@ -38,11 +41,26 @@ ORDERS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "empty_dir"])
+def compare(spark, name: str, tables: str, folder: str) -> None:
+    session = spark.newSession()
+    session.conf.set(TRIAL_URL_SETTING, f"jdbc:derby:memory:{tables};create=true")
+    assert_matches_sql(QUERIES[name](session, folder), folder, STATEMENTS[name], ORDERS.get(name, ()))
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start all selected comparisons, a few at a time, because one alone leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.function is test_query_matches_sql]
+    cases = [(params["name"], params["tables"]) for params in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, spark, *case, request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "extreme_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name], ORDERS.get(name, ()))
+def test_query_matches_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))

@@ -185,6 +185,16 @@ def test_corrections_rewrite_only_their_months_and_can_empty_one(spark, loaded):
     assert spark.table("vw_indicadores").count() == len(CORRECTED)
 
 
+def test_an_empty_month_label_is_refused_by_feeds_and_can_be_corrected_where_it_got_in(spark, warehouse):
+    rows = fact(spark, row("UNLABELLED", ano_mes=""), row("B"))
+    loads.load_feed(rows, warehouse)
+    assert values(warehouse.read_aside(loads.REFUSED_FEED_ROWS), "reason") == [("ano_mes is missing",)]
+
+    warehouse.replace_fact(rows)
+    assert maintenance.merge_corrections(lines(spark, line(1, row("a"), replaces=1)), warehouse) == (1, 0, 0)
+    assert stored(warehouse, "id", "ano_mes", "produto") == [(1, "2024-01", "A"), (2, "2024-01", "B")]
+
+
 def test_too_many_corrections_to_broadcast_merge_the_same(spark, loaded, monkeypatch):
     monkeypatch.setattr(maintenance, "BROADCAST_LIMIT_BYTES", 0)
     assert maintenance.merge_corrections(lines(spark, *CORRECTIONS), loaded) == (1, 1, 1)
