@@ -192,6 +192,7 @@ def _show(result) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         print("\n".join(f"{name:34}{_purpose(query)}" for name, query in QUERIES.items()))

@@ -25,6 +25,7 @@ class Ratio:
     scale: int = 1
 
     def percent(self) -> Ratio:
+        """The same quotient, times 100."""
         return replace(self, scale=100)
 
     def or_zero(self) -> Ratio:

@@ -26,5 +26,6 @@ def held_out_month(fact: DataFrame) -> Column:
 
 
 def reported(model: str, rows: DataFrame, quality: dict[str, float | None]) -> Predictions:
+    """Log a model's quality and return it with the predictions."""
     log.info("%s on the held-out month: %s", model, quality)
     return Predictions(rows, quality)

@@ -97,6 +97,7 @@ def is_inactive() -> Column:
 
 
 def drop_inactive_rows(rows: DataFrame) -> DataFrame:
+    """Remove the rows with no movement. Their lives go with them, which raises the per-life indicators."""
     return rows.where(~is_inactive())
 
 

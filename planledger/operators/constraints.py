@@ -11,6 +11,8 @@ from planledger.schema import CALENDAR_COLUMNS, TEXT_COLUMNS, TEXT_LIMITS
 
 
 class Rule(NamedTuple):
+    """A constraint on one column: the SQL condition that breaks it, never null, and how to tell a sender."""
+
     column: str
     broken_sql: str
     reason: str
@@ -56,16 +58,8 @@ def invalid_rows(rows: DataFrame, rules: Sequence[Rule] = CLEANED_ROW_RULES) ->
     return _where_broken(rows, rules, True).withColumn("reason", F.concat_ws("; ", *reasons))
 
 
-def rule_report(rows: DataFrame, rules: Sequence[Rule] = CLEANED_ROW_RULES) -> DataFrame:
-    """One row per rule with its number of violations, and whether the rows may be loaded. Takes one scan."""
-    counts = (
-        F.struct(
-            F.lit(rule.column).alias("rule"), F.expr(f"count_if({rule.broken_sql}) AS violations")
-        ) for rule in rules
-    )
-    checked = rows.agg(
-        F.array(*counts).alias("counts"),
-        F.count("*").alias("rows_checked"),
-        F.expr(f"count_if({_any_broken(rules)}) = 0 AS load_allowed"),
-    )
-    return checked.select(F.inline("counts"), "rows_checked", "load_allowed")
+def rule_report(offenders: DataFrame, rows_checked: int, rules: Sequence[Rule] = CLEANED_ROW_RULES) -> DataFrame:
+    """One row per rule with its violations among the `offenders`, and whether the checked rows may be loaded."""
+    counts = (F.expr(f"struct('{rule.column}' AS rule, count_if({rule.broken_sql}) AS violations)") for rule in rules)
+    checked = offenders.agg(F.array(*counts).alias("counts"), F.expr("count(*) = 0 AS load_allowed"))
+    return checked.select(F.inline("counts"), F.lit(rows_checked).cast("bigint").alias("rows_checked"), "load_allowed")

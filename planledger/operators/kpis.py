@@ -54,6 +54,7 @@ def monthly_totals(rows: DataFrame, *keys: str, zero_fill: bool = False) -> Data
 
 
 def segment_totals(fact: DataFrame) -> DataFrame:
+    """Totals per month, contract type, line of business, region, state and product."""
     return sum_measures(fact, SEGMENT_KEYS)
 
 
@@ -67,6 +68,7 @@ def is_deficit() -> Column:
 
 
 def flag_deficit(totals: DataFrame) -> DataFrame:
+    """Add `deficitario`, which is never null."""
     return totals.withColumn("deficitario", is_deficit())
 
 
@@ -81,7 +83,8 @@ class MonthlyGrains(NamedTuple):
     def latest(self) -> "MonthlyGrains":
         """The same grains in the latest month only, which is looked up once for all of them."""
         month = self.contracts.agg(F.max("ano_mes")).first()[0]
-        return MonthlyGrains(*(totals.where(F.col("ano_mes") == month) for totals in self))
+        latest = MonthlyGrains(*(totals.where(F.col("ano_mes") == month) for totals in self))
+        return latest._replace(products=checkpoint(latest.products))
 
 
 def snapshot_grains(fact: DataFrame, *, zero_fill: bool = False) -> MonthlyGrains:
@@ -90,8 +93,13 @@ def snapshot_grains(fact: DataFrame, *, zero_fill: bool = False) -> MonthlyGrain
     grain = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys)).alias("grain")
     grouped = fact.groupingSets([("ano_mes", key) for key in keys], "ano_mes", *keys)
     totals = checkpoint(grouped.agg(grain, *_sums(fact, zero_fill)))
-    products, regions, contracts = (totals.where(F.col("grain") == key).select("ano_mes", key, *TOTALS) for key in keys)
-    return MonthlyGrains(monthly_totals(contracts), products, regions, contracts)
+    # The few coarse totals are stored again on their own, so that their readers needn't scan the products'.
+    coarse = checkpoint(totals.where("grain <> 'produto'").hint("rebalance"))
+    products, regions, contracts = (
+        stored.where(F.col("grain") == key).select("ano_mes", key, *TOTALS)
+        for stored, key in zip((totals, coarse, coarse), keys)
+    )
+    return MonthlyGrains(checkpoint(monthly_totals(contracts)), products, regions, contracts)
 
 
 def kpi_cube(fact: DataFrame) -> DataFrame:

@@ -19,9 +19,9 @@ def latest_month(rows: DataFrame) -> Column:
     return rows.agg(F.max("ano_mes")).scalar()
 
 
-def latest_period(rows: DataFrame) -> DataFrame:
-    """The rows of the table's latest month, not of each product's own latest."""
-    return rows.where(F.col("ano_mes") == latest_month(rows))
+def latest_period(rows: DataFrame, month: str | None = None) -> DataFrame:
+    """The rows of the table's latest month, not of each product's own. Naming the `month` saves looking for it."""
+    return rows.where(F.col("ano_mes") == (month or latest_month(rows)))
 
 
 def trailing_months(fact: DataFrame, months: int = 12) -> DataFrame:

@@ -110,11 +110,8 @@ def load_if_valid(sheet: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load an extract into the typed fact only if no row breaks a constraint; return the count per rule."""
     verify_measures(sheet)
     fact = clean_fact(sheet)
-    report, _ = side_by_side(
-        warehouse.spark,
-        lambda: checkpoint(rule_report(fact)),
-        lambda: warehouse.set_aside(REFUSED_ROWS, invalid_rows(fact)),
-    )
+    rows, _ = side_by_side(warehouse.spark, fact.count, lambda: warehouse.set_aside(REFUSED_ROWS, invalid_rows(fact)))
+    report = checkpoint(rule_report(warehouse.read_aside(REFUSED_ROWS), rows))
     if report.first().load_allowed:
         warehouse.replace_typed_fact(fact)
     else:

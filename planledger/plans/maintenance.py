@@ -30,6 +30,8 @@ _WINNER_KEY_BYTES = 16
 
 
 class MergeCounts(NamedTuple):
+    """The rows that one merge changed."""
+
     updated: int
     inserted: int
     deleted: int

@@ -54,9 +54,8 @@ def export_dashboard(sheet: DataFrame, source_name: str, output: str) -> str:
 
 def publish_to_database(fact: DataFrame, database: Database, table: str) -> DataFrame:
     """Replace a database table with the fact; return the copy's first monthly loss ratios and its row count."""
-    copy = copy_fact(fact, database, table)
-    rows = F.lit(database.count(fact.sparkSession, table)).cast("bigint")
-    return checkpoint(checks.first_months(copy).withColumn("total_linhas", rows))
+    copy, rows = copy_fact(fact, database, table)
+    return checkpoint(checks.first_months(copy).withColumn("total_linhas", F.lit(rows).cast("bigint")))
 
 
 def refresh_charts(fact: DataFrame, output: str) -> DataFrame:

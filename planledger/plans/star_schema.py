@@ -24,6 +24,8 @@ class BrokenKeyError(RuntimeError):
 
 
 class Dimension(NamedTuple):
+    """A dimension table, its key column, and the fact columns that move into it."""
+
     table: str
     key: str
     attributes: tuple[str, ...]
@@ -32,6 +34,7 @@ class Dimension(NamedTuple):
         return spark.read.schema(f"{self.key} bigint, {ddl(*self.attributes)}").parquet(f"{folder}/{self.table}")
 
     def hashed(self, free_bits: int) -> Column:
+        """A member's hash with its lowest `free_bits` cleared."""
         # Hashing skips nulls, so their places are hashed too; (null, 'X') and ('X', null) would agree otherwise.
         digest = F.xxhash64(*self.attributes, *map(F.isnull, self.attributes))
         return F.shiftleft(F.shiftright(digest, free_bits), free_bits)
@@ -67,6 +70,7 @@ def _with_key(fact: DataFrame, dimension: Dimension, displaced: DataFrame | None
 
 
 def read_slim_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored fact of ids, keys and measures."""
     keys = ", ".join(f"{key} bigint" for key in ("id", *KEYS))
     return spark.read.schema(f"{keys}, {ddl(*MEASURES)}").parquet(f"{folder}/fato")
 

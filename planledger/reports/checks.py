@@ -29,6 +29,7 @@ def contract_types(fact: DataFrame, *, count: int = 10) -> DataFrame:
 
 
 def row_count(fact: DataFrame) -> DataFrame:
+    """The number of rows, as `total_linhas`."""
     return fact.agg(F.count("*").alias("total_linhas"))
 
 

@@ -22,6 +22,7 @@ _CONCURRENT_ACTIONS = 8
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session is local, so that its executors see this machine's files."""
     return spark.sparkContext.master.startswith("local")
 
 

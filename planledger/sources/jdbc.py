@@ -56,8 +56,8 @@ def _overwrite(fact: DataFrame, database: Database, table: str) -> None:
     writer.jdbc(database.url, table, mode="overwrite", properties=database.properties)
 
 
-def copy_fact(fact: DataFrame, database: Database, table: str) -> DataFrame:
-    """Replace the rows of `table` with `fact` and return the copy.
+def copy_fact(fact: DataFrame, database: Database, table: str) -> tuple[DataFrame, int]:
+    """Replace the rows of `table` with `fact`, and return the copy and its number of rows.
 
     Each task writes in one transaction, but a task whose executor is lost just after its commit is run
     again and doubles its rows. The row count shows that, and the copy is then made afresh. A database
@@ -70,6 +70,6 @@ def copy_fact(fact: DataFrame, database: Database, table: str) -> DataFrame:
         copied = database.count(spark, table)
         if copied == rows:
             log.info("published %d rows to %s", rows, table)
-            return database.read(spark, table, low or 0, high or 0)
+            return database.read(spark, table, low or 0, high or 0), copied
         log.warning("%s holds %d rows instead of %d", table, copied, rows)
     raise IncompleteCopyError(f"{table} holds {copied} rows instead of {rows}")

@@ -34,6 +34,7 @@ def in_months(months: Collection[str | None]) -> Column:
 
 
 def sql_string(text: str) -> str:
+    """`text` as a Spark SQL literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -124,6 +125,7 @@ class MonthlyTable:
         self.append(by_month(rows if stored.isEmpty() else rows.join(stored, "id", "left_anti")))
 
     def max_id(self) -> int:
+        """The greatest stored id, or 0 for an empty table."""
         return self.read().agg(F.max("id")).first()[0] or 0
 
     @property

@@ -29,6 +29,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def require(spark: SparkSession, path: str) -> None:
+    """Fail unless the input `path` exists."""
     if not exists(spark, path):
         raise FileNotFoundError(f"the input {path} does not exist")
 

@@ -41,6 +41,7 @@ class Warehouse:
         return cls(spark, folder, database=folder.rpartition("/")[2])
 
     def table(self, name: str) -> MonthlyTable:
+        """A month-partitioned table of this warehouse, whether or not it exists yet."""
         return MonthlyTable(self.spark, self.folder, self.database, name)
 
     def define_views(self) -> None:

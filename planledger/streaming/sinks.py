@@ -30,6 +30,7 @@ class BatchLog:
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def read(self, *, with_batch: bool = False) -> DataFrame:
+        """The rows of all batches so far, with their `batch` number if asked."""
         schema = StructType(list(self.schema)).add("batch", "long")
         if storage.exists(self.spark, self.folder):
             rows = self.spark.read.schema(schema).parquet(self.folder)
@@ -55,12 +56,14 @@ class Summary:
         return any(held >= batch_id for held in self._versions())
 
     def read(self) -> DataFrame:
+        """The current version; no rows before the first."""
         versions = self._versions()
         if not versions:
             return _no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(versions[max(versions)])
 
     def publish(self, rows: DataFrame, batch_id: int) -> None:
+        """Make `rows` the current version, unless the summary already includes this batch."""
         versions = self._versions()
         latest = max(versions, default=None)
         if latest is not None and latest >= batch_id:

@@ -22,7 +22,9 @@ def database() -> jdbc.Database:
 def test_the_copy_equals_the_source_and_replaces_what_was_there(spark, awkward_dir, database):
     jdbc.copy_fact(fact(spark, row("OLD")), database, "fato")
     rows = read_fact(spark, awkward_dir).repartition(3)
-    assert_same_rows(values(jdbc.copy_fact(rows, database, "fato")), values(rows))
+    copy, count = jdbc.copy_fact(rows, database, "fato")
+    assert_same_rows(values(copy), values(rows))
+    assert count == rows.count()
 
 
 @pytest.mark.parametrize("doubled_attempts", [1, 3])
@@ -32,7 +34,8 @@ def test_rows_doubled_by_a_repeated_task_are_never_left_unnoticed(spark, databas
         jdbc, "_overwrite", lambda rows, *rest: overwrite(rows.union(rows) if next(doubling) else rows, *rest)
     )
     if doubled_attempts == 1:
-        assert jdbc.copy_fact(fact(spark, row()), database, "fato").count() == 1
+        copy, count = jdbc.copy_fact(fact(spark, row()), database, "fato")
+        assert copy.count() == count == 1
     else:
         with pytest.raises(jdbc.IncompleteCopyError):
             jdbc.copy_fact(fact(spark, row()), database, "fato")

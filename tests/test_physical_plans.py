@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from planledger.operators.periods import latest_period
 from planledger.operators.ranking import assign_ids
 from planledger.queries.catalog import QUERIES
 from planledger.reports import bi
@@ -84,6 +85,11 @@ def test_lookups_prune_months_and_push_filters_into_the_files(spark, awkward_dir
     )
 
 
+def test_a_named_latest_month_needs_no_subquery(spark, awkward_dir, plan_of):
+    plan = plan_of(latest_period(read_fact(spark, awkward_dir), "2025-02"))
+    assert "EqualTo(ano_mes,2025-02)" in plan and "Subquery" not in plan
+
+
 def test_only_small_sides_are_broadcast(spark, plan_of):
     rows = spark.range(10**9)
     assert "Broadcast" in plan_of(rows.join(broadcast_if_small(spark.range(10**8), BROADCAST_LIMIT_BYTES), "id"))

@@ -1,3 +1,4 @@
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -137,6 +138,14 @@ def test_intake_report_gives_the_first_status_that_applies(spark):
     )
 
 
+def test_no_damage_to_a_file_stops_the_job(spark):
+    # Each file is a sound workbook with one byte corrupted on purpose.
+    sound, generator = workbook([row()]), random.Random(1)
+    files = {f"{place}": sound[:place] + generator.randbytes(1) + sound[place + 1 :] for place in range(len(sound))}
+    statuses = values(workbooks.intake_report(delivered(spark, files)), "status")
+    assert len(statuses) == len(files) and set(statuses) == {("ok",), ("unreadable",)}
+
+
 def test_an_empty_file_in_a_folder_is_reported(spark, tmp_path):
     folder = write_files(tmp_path, {"empty.xlsx": b"", "sound.xlsx": workbook([row()])})
     report = workbooks.intake_report(workbooks.read_workbooks(spark, folder))
