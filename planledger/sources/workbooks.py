@@ -14,6 +14,10 @@ from planledger.sources.files import Intake, is_archive, read_files, with_empty_
 
 EXTENSION = "xlsx"
 SHEET_NAME = "base"
+
+# A sheet is read in pieces of about this much XML, so that a large workbook keeps many tasks busy.
+PIECE_BYTES = 2**18
+
 OK = "ok"
 BAD_CELL = "bad_cell"
 REFUSAL_COLUMNS = "arquivo string, status string, first_bad_row int"
@@ -34,11 +38,12 @@ def _typed_cell(column: str) -> Column:
 
 
 def _records(files: DataFrame, sheet_name: str) -> DataFrame:
-    """Every data row, typed and marked if a cell doesn't fit, plus a closing record for each file."""
-    # Unzipping costs far more than moving the zipped bytes, so the files are first dealt out to all tasks.
-    dealt = files.select("arquivo", "conteudo").repartition(task_count(files.sparkSession), "arquivo")
-    unzip = partial(xlsx.unzip_sheets, sheet_name=sheet_name, headers=SHEET_COLUMNS)
-    cells = dealt.mapInArrow(unzip, from_arrow_schema(xlsx.record_schema(SHEET_COLUMNS)))
+    """Every data row, typed and marked if a cell doesn't fit, and for each file at least one record of no row."""
+    cut = partial(xlsx.cut_sheets, sheet_name=sheet_name, piece_bytes=PIECE_BYTES)
+    pieces = files.select("arquivo", "conteudo").mapInArrow(cut, from_arrow_schema(xlsx.PIECE_SCHEMA))
+    shared_out = pieces.repartition(task_count(files.sparkSession), "arquivo", "rows_before")
+    read = partial(xlsx.read_pieces, headers=SHEET_COLUMNS)
+    cells = shared_out.mapInArrow(read, from_arrow_schema(xlsx.record_schema(SHEET_COLUMNS)))
     typed = cells.withColumns({column: _typed_cell(column) for column in SHEET_COLUMNS})
     misfits = " OR ".join(f"({column}_cell <> '' AND {column} IS NULL)" for column in ("periodo", *MEASURES))
     return typed.selectExpr("arquivo", "linha", *SHEET_COLUMNS, "fault", f"{misfits} AS has_bad_cell")

@@ -1,6 +1,8 @@
-"""The one step of workbook ingestion that Spark has no function for: unzipping a sheet into cell texts.
+"""The two steps of workbook ingestion that Spark has no function for. Both run inside tasks.
 
-This runs inside tasks and types nothing; `sources.workbooks` does that with Spark expressions.
+`cut_sheets` unzips each workbook and cuts its sheet into pieces of whole rows, which is quick. `read_pieces`
+turns pieces into cell texts, which is not, so Spark shares the pieces out in between. Neither types anything;
+`sources.workbooks` does that with Spark expressions.
 """
 
 import io
@@ -9,8 +11,9 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
-from itertools import islice, zip_longest
+from itertools import chain, islice, pairwise, zip_longest
 from string import digits
+from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -20,9 +23,9 @@ NO_SHEET = "no_sheet"
 MISSING_COLUMN = "missing_column"
 
 _LAST_ROW = 2**31 - 1
+_PIECES_PER_BATCH = 32
 _RECORDS_PER_BATCH = 10_000
 
-
 # What a truncated, encrypted or inconsistent file raises while it is read.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -34,15 +37,40 @@ _DAMAGE = (
     RuntimeError,
     OSError,
 )
+
+_ROW_END = re.compile(rb"</((?:\w+:)?row)>")
+_ROW_START = rb"""<%b\b(?:[^>]*?\sr=["'](\d{1,10}))?"""
+_WHOLE_VALUE = re.compile(rb"v>(\d+)<")
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
 
-class _Refused(Exception):
-    """A workbook that opens but doesn't hold the table."""
+class Piece(NamedTuple):
+    """Some rows of a sheet with all that is needed to read them alone, or the `fault` of a file that has none."""
+
+    arquivo: str
+    fault: str | None = None
+    xml: bytes = b""
+    rows_before: int = 0
+    is_last: bool = True
+    is_1904: bool = False
+    shared_strings: Sequence[tuple[int, str]] = ()
+
+
+PIECE_SCHEMA = pa.schema(
+    {
+        "arquivo": pa.string(),
+        "fault": pa.string(),
+        "xml": pa.binary(),
+        "rows_before": pa.int64(),
+        "is_last": pa.bool_(),
+        "is_1904": pa.bool_(),
+        "shared_strings": pa.map_(pa.int32(), pa.string()),
+    }
+)
 
 
 def record_schema(headers: Sequence[str]) -> pa.Schema:
-    """One record per data row, then one per file with a null `linha` that says whether it had a `fault`.
+    """One record per data row, then one per piece with a null `linha` that says whether it had a `fault`.
 
     Bit i of `numeric` is set where the cell under header i is a number.
     """
@@ -50,21 +78,79 @@ def record_schema(headers: Sequence[str]) -> pa.Schema:
     return pa.schema(origin | {"numeric": pa.int32()} | {f"{header}_cell": pa.string() for header in headers})
 
 
-def _elements(package: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
-    """The elements called `name`, one at a time, so that a large part is never held whole."""
-    suffix = "}" + name
-    with package.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+def _batches(records: Iterator[tuple], schema: pa.Schema, size: int) -> Iterator[pa.RecordBatch]:
+    """Pack records into batches. Fields that a short record lacks are null."""
+    while chunk := list(islice(records, size)):
+        yield pa.RecordBatch.from_pydict({name: values for name, *values in zip_longest(schema.names, *chunk)}, schema)
 
 
 def _text(item: ElementTree.Element) -> str:
     """A string item's text, plain or in rich-text runs, without phonetic hints."""
-    parts = (part for child in item for part in (child if child.tag.endswith("}r") else (child,)))
-    text = "".join(part.text or "" for part in parts if part.tag.endswith("}t"))
-    return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
+    text = ""
+    for child in item:
+        if child.tag.endswith("}t"):
+            text += _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), child.text or "")
+        elif child.tag.endswith("}r"):
+            text += _text(child)
+    return text
+
+
+def _links(package: zipfile.ZipFile, part: str) -> dict[str, str]:
+    """The parts that `part` refers to, both by relationship id and by relationship type."""
+    folder, name = posixpath.split(part)
+    links = {}
+    for link in ElementTree.fromstring(package.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
+        target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
+        links[link.attrib["Id"]] = links[posixpath.basename(link.attrib["Type"])] = target
+    return links
+
+
+def _row_runs(sheet: BinaryIO, piece_bytes: int) -> Iterator[tuple[bytes, int]]:
+    """Runs of whole rows, each behind the sheet's opening and header row, with the row number reached before it."""
+    head, pending, rows_before = b"", sheet.read(piece_bytes), 0
+    while block := sheet.read(piece_bytes):
+        if first_end := _ROW_END.search(pending):
+            rows, row_end, pending = pending.rpartition(first_end[0])
+            yield head + rows + row_end, rows_before
+            head = head or rows[: first_end.start()] + row_end
+            for stated in re.findall(_ROW_START % first_end[1], rows):
+                rows_before = int(stated or rows_before + 1)
+        pending += block
+    yield head + pending, rows_before
+
+
+def _pieces(name: str, content: bytes, sheet_name: str, piece_bytes: int) -> Iterator[Piece]:
+    package = zipfile.ZipFile(io.BytesIO(content))
+    book_part = _links(package, "")["officeDocument"]
+    book, links = ElementTree.fromstring(package.read(book_part)), _links(package, book_part)
+    sheets = [sheet for sheet in book.iterfind("{*}sheets/{*}sheet") if sheet.get("name") == sheet_name]
+    if not sheets:
+        yield Piece(name, NO_SHEET)
+        return
+
+    (sheet_link,) = (value for key, value in sheets[0].items() if key.endswith("}id"))
+    is_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.iterfind("{*}workbookPr"))
+    items = ElementTree.fromstring(package.read(links["sharedStrings"])) if "sharedStrings" in links else ()
+    shared = [_text(item) for item in items]
+    runs = _row_runs(package.open(links[sheet_link]), piece_bytes)
+    for (xml, rows_before), following in pairwise(chain(runs, [None])):
+        is_whole_sheet = not (rows_before or following)
+        mentioned = range(len(shared)) if is_whole_sheet else set(map(int, _WHOLE_VALUE.findall(xml)))
+        strings = [(index, shared[index]) for index in mentioned if index < len(shared)]
+        yield Piece(name, None, xml, rows_before, following is None, is_1904, strings)
+
+
+def cut_sheets(files: Iterator[pa.RecordBatch], sheet_name: str, piece_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Turn batches of (name, content) into batches of pieces, at least one for each file."""
+
+    def pieces() -> Iterator[Piece]:
+        for name, content in chain.from_iterable(zip(*batch.columns) for batch in files):
+            try:
+                yield from _pieces(name.as_py(), content.as_py(), sheet_name, piece_bytes)
+            except _DAMAGE:
+                yield Piece(name.as_py(), UNREADABLE)
+
+    return _batches(pieces(), PIECE_SCHEMA, _PIECES_PER_BATCH)
 
 
 def _column_number(letters: str) -> int:
@@ -74,7 +160,7 @@ def _column_number(letters: str) -> int:
     return number
 
 
-def _cells(row: ElementTree.Element, shared: list[str]) -> dict[int, tuple[str, bool]]:
+def _cells(row: ElementTree.Element, shared: dict[int, str]) -> dict[int, tuple[str, bool]]:
     """The filled cells by column number, each as its stored text and whether that is a number."""
     cells, column = {}, 0
     for cell in row:
@@ -88,74 +174,44 @@ def _cells(row: ElementTree.Element, shared: list[str]) -> dict[int, tuple[str,
     return cells
 
 
-def _links(package: zipfile.ZipFile, part: str) -> dict[str, str]:
-    """The parts that `part` refers to, both by relationship id and by relationship type."""
-    folder, name = posixpath.split(part)
-    links = {}
-    for link in _elements(package, posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship"):
-        target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
-        links[link.attrib["Id"]] = links[posixpath.basename(link.attrib["Type"])] = target
-    return links
-
-
-def _open_sheet(package: zipfile.ZipFile, sheet_name: str) -> tuple[str, list[str], bool]:
-    """The named sheet's part, the workbook's shared strings, and whether its dates count from 1904."""
-    book_part = _links(package, "")["officeDocument"]
-    book, links = ElementTree.fromstring(package.read(book_part)), _links(package, book_part)
-    sheets = [sheet for sheet in book.iterfind("{*}sheets/{*}sheet") if sheet.get("name") == sheet_name]
-    if not sheets:
-        raise _Refused(NO_SHEET)
-    (sheet_link,) = (value for key, value in sheets[0].items() if key.endswith("}id"))
-    items = _elements(package, links["sharedStrings"], "si") if "sharedStrings" in links else ()
-    is_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.iterfind("{*}workbookPr"))
-    return links[sheet_link], [_text(item) for item in items], is_1904
-
-
-def _header_columns(cells: dict[int, tuple[str, bool]], headers: Sequence[str]) -> list[int] | None:
-    """The first column under each of `headers`, whatever its case; None if one is missing."""
-    found = {text.lower(): column for column, (text, _) in reversed(cells.items())}
-    return [found[header] for header in headers] if found.keys() >= set(headers) else None
-
-
-def _data_rows(content: bytes, sheet_name: str, headers: Sequence[str]) -> Iterator[tuple]:
-    package = zipfile.ZipFile(io.BytesIO(content))
-    sheet_part, shared, is_1904 = _open_sheet(package, sheet_name)
-    number, columns = 0, None
-    for row in _elements(package, sheet_part, "row"):
-        number, cells = int(row.get("r", number + 1)), _cells(row, shared)
-        if not 1 <= number <= _LAST_ROW:
-            raise ValueError(f"no sheet has a row {number}")
+def _rows(piece: Piece) -> Iterator[tuple[int, dict[int, tuple[str, bool]]]]:
+    """The number and cells of each row of a piece, starting with the sheet's first."""
+    parser = ElementTree.XMLPullParser()
+    parser.feed(piece.xml)
+    if piece.is_last:
+        parser.close()
+    number, shared = 0, dict(piece.shared_strings)
+    for _, element in parser.read_events():
+        if element.tag.endswith("}row"):
+            number = int(element.get("r", number + 1))
+            if not 1 <= number <= _LAST_ROW:
+                raise ValueError(f"no sheet has a row {number}")
+            yield number, _cells(element, shared)
+            number = max(number, piece.rows_before)
+
+
+def _records(piece: Piece, headers: Sequence[str]) -> Iterator[tuple]:
+    columns = None
+    for number, cells in _rows(piece):
         if number == 1:
-            columns = _header_columns(cells, headers)
+            found = {text.lower(): column for column, (text, _) in reversed(cells.items())}
+            columns = [found[header] for header in headers] if found.keys() >= set(headers) else None
         elif columns:
             texts, numeric = zip(*(cells.get(column, (None, False)) for column in columns))
             if any(texts):
-                yield number, is_1904, sum(flag << index for index, flag in enumerate(numeric)), *texts
-    if not columns:
-        raise _Refused(MISSING_COLUMN)
-
-
-def _file_records(name: str, content: bytes, sheet_name: str, headers: Sequence[str]) -> Iterator[tuple]:
-    fault = None
-    try:
-        for row in _data_rows(content, sheet_name, headers):
-            yield name, None, *row
-    except _Refused as refusal:
-        fault = str(refusal)
-    except _DAMAGE:
-        fault = UNREADABLE
-    yield name, fault
-
-
-def unzip_sheets(files: Iterator[pa.RecordBatch], sheet_name: str, headers: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Turn batches of (name, content) into batches of records, with the cells under `headers` in that order."""
-    records = (
-        record
-        for batch in files
-        for name, content in zip(*batch.columns)
-        for record in _file_records(name.as_py(), content.as_py(), sheet_name, headers)
-    )
-    schema = record_schema(headers)
-    while chunk := list(islice(records, _RECORDS_PER_BATCH)):
-        columns = {name: values for name, *values in zip_longest(schema.names, *chunk)}
-        yield pa.RecordBatch.from_pydict(columns, schema)
+                flags = sum(flag << index for index, flag in enumerate(numeric))
+                yield piece.arquivo, None, number, piece.is_1904, flags, *texts
+    yield piece.arquivo, None if columns else MISSING_COLUMN
+
+
+def read_pieces(pieces: Iterator[pa.RecordBatch], headers: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Turn batches of pieces into batches of records, with the cells under `headers`, whatever their case."""
+
+    def records() -> Iterator[tuple]:
+        for piece in (Piece(**fields) for batch in pieces for fields in batch.to_pylist()):
+            try:
+                yield from [(piece.arquivo, piece.fault)] if piece.fault else _records(piece, headers)
+            except _DAMAGE:
+                yield piece.arquivo, UNREADABLE
+
+    return _batches(records(), record_schema(headers), _RECORDS_PER_BATCH)

@@ -61,6 +61,25 @@ def test_loading_twice_leaves_one_cleaned_table_with_views_and_checks(spark, awk
         assert spark.sql(f"SELECT sum(total_vidas) FROM {view}").first()[0] == lives
 
 
+@pytest.mark.parametrize("piece_bytes", [100, 3000])
+def test_a_sheet_read_in_pieces_equals_one_read_whole(spark, monkeypatch, piece_bytes):
+    rows = [row(f"product {number}", vidas=number) for number in range(60)]
+    files = {
+        "shared": workbook([*rows, {}, *rows]),
+        "inline": workbook(rows, inline=True, is_1904=True),
+        "no addresses": workbook(rows, addresses=False),
+        "late bad cell": workbook([*rows, row(vidas="x"), *rows], addresses=False),
+        "cut short": workbook(rows, cut_short=True),
+        "no header": workbook(rows, headers=HEADERS[1:]),
+    }
+    whole = [values(frame) for frame in workbooks.parse_workbooks(delivered(spark, files))]
+    assert len(whole[0]) == 240 and ("late bad cell", "bad_cell", 62) in whole[1]
+
+    monkeypatch.setattr(workbooks, "PIECE_BYTES", piece_bytes)
+    for frame, expected in zip(workbooks.parse_workbooks(delivered(spark, files)), whole):
+        assert_same_rows(values(frame), expected)
+
+
 def test_cells_are_typed(spark):
     cases = [
         ("periodo", 45292.99, date(2024, 1, 1)),

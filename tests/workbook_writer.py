@@ -1,6 +1,7 @@
 """Writes small xlsx files for tests."""
 
 import io
+import re
 import zipfile
 from datetime import date
 from string import ascii_uppercase
@@ -42,7 +43,9 @@ def _links(*links: tuple[str, str]) -> str:
     return f"<Relationships {_LINKS}>{''.join(items)}</Relationships>"
 
 
-def workbook(rows, *, headers=HEADERS, sheet="base", inline=False, is_1904=False, cut_short=False) -> bytes:
+def workbook(
+    rows, *, headers=HEADERS, sheet="base", inline=False, is_1904=False, addresses=True, cut_short=False
+) -> bytes:
     """A workbook whose second sheet holds `rows`, which are dicts keyed by lower-case header."""
     shared = None if inline else []
     grid = [headers, *([values.get(header.lower()) for header in headers] for values in rows)]
@@ -56,6 +59,8 @@ def workbook(rows, *, headers=HEADERS, sheet="base", inline=False, is_1904=False
         + "</row>"
         for number, cells in enumerate(grid, start=1)
     )
+    if not addresses:
+        body = re.sub(r' r="\w+"', "", body)
     links = [("worksheet", "worksheets/cover.xml"), ("worksheet", "/xl/worksheets/data.xml")]
     parts = {
         "_rels/.rels": _links(("officeDocument", "xl/workbook.xml")),
