@@ -1,13 +1,16 @@
-"""Ways to steady a noisy product's figures before judging it."""
+"""Telling signal from noise in a product's figures before judging it."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from planledger.functions.indicators import TOTAL, Indicators
-from planledger.operators.kpis import monthly_totals, sum_measures
-from planledger.operators.periods import product_calendar, product_series
+from planledger.functions.indicators import COST_CHANGE, PREVIOUS, TOTAL, Indicators
+from planledger.functions.ratio import Ratio
+from planledger.operators.kpis import is_deficit, monthly_totals, sum_measures
+from planledger.operators.periods import product_calendar, product_series, trailing_months, with_previous
 from planledger.runtime import checkpoint
-from planledger.thresholds import MIN_LIVES
+from planledger.thresholds import COST_RISE_PCT, DEFICIT_PCT, MIN_LIVES
 
 
 def moving_loss_ratio(fact: DataFrame, *, months: int = 3, min_lives: int = MIN_LIVES) -> DataFrame:
@@ -48,6 +51,51 @@ def cost_outlier_months(fact: DataFrame, *, min_months: int = 6, fence: float =
     )
 
 
+def loss_ratio_trend(fact: DataFrame, *, months: int = 12, min_months: int = 6) -> DataFrame:
+    """Whether each product's loss ratio is drifting or merely fluctuating.
+
+    `points_per_month` is the least-squares slope over its last months with revenue. The `verdict` is worsening
+    or improving where that exceeds two standard errors, and steady otherwise.
+    """
+    earning = product_calendar(trailing_months(fact, months)).where("total_receita > 0")
+    lines = earning.withColumn("ratio", TOTAL.loss_ratio.of_cents()).groupBy("produto")
+    fitted = lines.agg(
+        F.expr("int(count(*)) AS months"),
+        F.expr("regr_slope(ratio, month) AS points_per_month"),
+        F.expr("if(min(ratio) = max(ratio), 0, regr_r2(ratio, month)) AS explained"),
+    )
+    is_clear = "explained * (months - 2) > 4 * (1 - explained)"
+    verdict = f"if({is_clear}, if(points_per_month > 0, 'worsening', 'improving'), 'steady') AS verdict"
+    return fitted.where(F.col("months") >= min_months).selectExpr("produto", "months", "points_per_month", verdict)
+
+
+def alert_persistence(fact: DataFrame, *, size_bands: Sequence[int] = (1, 10, MIN_LIVES, 100, 1000)) -> DataFrame:
+    """How often a deficit or a cost rise still holds in the product's next month, by product size.
+
+    This is the evidence for a minimum of lives: an alert that seldom lasts is mostly noise. A band starts at
+    `min_lives`. A cost rise lasts if cost per life is still that far above where it was before the rise.
+    """
+    series = with_previous(monthly_totals(fact, "produto", zero_fill=True)).withColumns(
+        {f"next_{name}": F.lead(f"total_{name}").over(product_series()) for name in ("vidas", "receita", "custo")}
+    )
+    following = Indicators("next_")
+    lasting_rise = following.cost_per_life.over(PREVIOUS.cost_per_life).change()
+    alerts = {
+        "deficit": (is_deficit(), following.loss_ratio.exceeds(DEFICIT_PCT)),
+        "cost_rise": (COST_CHANGE.exceeds(COST_RISE_PCT), lasting_rise.exceeds(COST_RISE_PCT)),
+    }
+    outcomes = (
+        F.struct(F.lit(name).alias("alert"), raised.alias("raised"), lasted.alias("lasted"))
+        for name, (raised, lasted) in alerts.items()
+    )
+    band = F.array_max(F.array(*(F.when(F.col("total_vidas") >= start, start) for start in size_bands)))
+    judged = series.where("next_vidas IS NOT NULL").select(band.alias("min_lives"), F.inline(F.array(*outcomes)))
+    counts = judged.where("raised AND min_lives IS NOT NULL").groupBy("alert", "min_lives")
+    return counts.agg(F.count("*").alias("alerts"), F.count_if("lasted").alias("lasted")).withColumn(
+        "lasted_pct", Ratio("lasted", "alerts").percent().value()
+    )
+
+
 def _credibility_constants(products: DataFrame) -> tuple[float | None, float | None]:
     """The portfolio's loss ratio, and the revenue at which a product's own counts half; None if it never counts."""
     counts = (F.count("*").alias("products"), F.sum("months").alias("months"), F.sum("scatter").alias("scatter"))

@@ -28,10 +28,10 @@ def once_per_line(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["linha_id"])
 
 
-def new_lines(lines: DataFrame) -> DataFrame:
-    """The cleaned, active new lines, once each."""
+def new_lines(lines: DataFrame, *also: str) -> DataFrame:
+    """The cleaned, active new lines, once each, with the fact's columns and any named in `also`."""
     cleaned = drop_inactive_rows(standardize(lines.where("fato_id IS NULL")))
-    return once_per_line(cleaned.select("linha_id", *FACT_COLUMNS))
+    return once_per_line(cleaned.select("linha_id", *FACT_COLUMNS, *also))
 
 
 def corrections(lines: DataFrame) -> DataFrame:

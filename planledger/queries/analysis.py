@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from planledger.analysis import actions, comparisons, costs, deficits, growth, reliability
-from planledger.sources.tables import read_fact
+from planledger.analysis import actions, comparisons, costs, deficits, growth, reliability, results
+from planledger.sources.tables import read_fact, read_sent_lines
 
 
 def moving_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def year_over_year_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loss_ratio_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each product's loss ratio over the last year is worsening, improving or steady."""
-    return costs.loss_ratio_trend(read_fact(spark, data_dir))
+    return reliability.loss_ratio_trend(read_fact(spark, data_dir))
 
 
 def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +94,18 @@ def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def portfolio_action_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recommended action per product and region, with the figures behind it."""
     return actions.portfolio_action_plan(read_fact(spark, data_dir))
+
+
+def alert_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often deficits and cost rises last into the next month, by product size."""
+    return reliability.alert_persistence(read_fact(spark, data_dir))
+
+
+def margin_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in result, split into volume, price, cost and product turnover."""
+    return results.margin_bridge(read_fact(spark, data_dir))
+
+
+def late_cost_development(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's cost and loss ratio develop as late lines arrive."""
+    return results.late_cost_development(read_fact(spark, data_dir), read_sent_lines(spark, data_dir))

@@ -191,3 +191,56 @@ FROM (
     FROM shared GROUP BY ano_mes, tipo
 )
 """
+
+_LASTING_RISE = ("next_custo * prior_vidas - prior_custo * next_vidas", "prior_custo * next_vidas", 100)
+
+ALERT_PERSISTENCE = f"""
+WITH series AS (
+    SELECT *, lead(total_vidas) OVER w AS next_vidas, lead(total_receita) OVER w AS next_receita,
+        lead(total_custo) OVER w AS next_custo,
+        CASE WHEN total_vidas < 10 THEN 1 WHEN total_vidas < 30 THEN 10 WHEN total_vidas < 100 THEN 30
+            WHEN total_vidas < 1000 THEN 100 ELSE 1000 END AS min_lives
+    FROM {sql.with_prior(_PRODUCTS)} WINDOW w AS (PARTITION BY produto ORDER BY ano_mes)
+    QUALIFY total_vidas > 0 AND next_vidas IS NOT NULL
+)
+SELECT alert, min_lives, count(*) AS alerts, count(*) FILTER (holds) AS lasted, lasted / alerts * 100 AS lasted_pct
+FROM (
+    SELECT 'deficit' AS alert, min_lives, {sql.above("next_custo", "next_receita", 100, 100)} AS holds
+    FROM series WHERE {sql.above(*sql.LOSS_RATIO, 100)}
+    UNION ALL SELECT 'cost_rise', min_lives, {sql.above(*_LASTING_RISE, 10)}
+    FROM series WHERE {sql.above(*sql.COST_CHANGE, 10)}
+)
+GROUP BY alert, min_lives
+"""
+
+MARGIN_BRIDGE = f"""
+WITH months AS (
+    SELECT ano_mes, serial, sum(total_receita - total_custo) AS result FROM {_PRODUCT_CALENDAR} GROUP BY ALL
+), covered AS (
+    SELECT produto, serial, total_vidas AS v, total_receita AS r, total_custo AS c FROM {_PRODUCT_CALENDAR} WHERE v > 0
+), continuing AS (
+    SELECT own.serial, sum(own.r - own.c - ago.r + ago.c) AS change,
+        sum({sql.quotient("(own.v - ago.v) * (ago.r - ago.c)", "ago.v")}) AS volume,
+        sum({sql.quotient("own.r * ago.v - ago.r * own.v", "ago.v")}) AS price,
+        sum({sql.quotient("ago.c * own.v - own.c * ago.v", "ago.v")}) AS cost
+    FROM covered own JOIN covered ago ON own.produto IS NOT DISTINCT FROM ago.produto AND own.serial = ago.serial + 1
+    GROUP BY ALL
+)
+SELECT own.ano_mes, (own.result - ago.result)::DECIMAL(25, 2) AS result_change,
+    coalesce(volume, 0) AS volume_effect, coalesce(price, 0) AS price_effect, coalesce(cost, 0) AS cost_effect,
+    (result_change - coalesce(change, 0))::DOUBLE AS turnover_effect
+FROM months own JOIN months ago ON own.serial = ago.serial + 1 LEFT JOIN continuing ON continuing.serial = own.serial
+"""
+
+LATE_COST_DEVELOPMENT = f"""
+WITH known AS (
+    SELECT * FROM {sql.FACT_BY_PERIOD}
+    UNION ALL BY NAME SELECT *, date_diff('month', periodo, enviado_em::DATE)::INT AS months_late
+    FROM {sql.NEW_LINES} JOIN (SELECT DISTINCT linha_id, enviado_em FROM remessas) USING (linha_id)
+)
+SELECT ano_mes, months_late, total_custo AS custo_added,
+    {sql.quotient("sum(total_custo) OVER so_far", "sum(total_receita) OVER so_far", 100)} AS sinistralidade_pct,
+    {sql.quotient("sum(total_custo) OVER so_far", "sum(total_custo) OVER whole", 100)} AS completion_pct
+FROM {sql.totals("ano_mes, months_late", "known", "0")}
+WINDOW whole AS (PARTITION BY ano_mes), so_far AS (PARTITION BY ano_mes ORDER BY months_late NULLS FIRST)
+"""

@@ -1,7 +1,8 @@
 """The datasets of the static dashboard.
 
 The dashboard has no blanks: missing text reads NAN, and missing measures and undefined ratios are 0.
-Nothing is rounded until it is formatted. Each dataset takes zero-filled monthly totals at its grain.
+Nothing is rounded until it is formatted. Each dataset takes zero-filled monthly totals at its grain,
+of the latest month alone where its parameter says so.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -42,8 +43,9 @@ def sheet_totals(sheet: DataFrame, *keys: str) -> DataFrame:
 
 
 def kpi_table(totals: DataFrame) -> DataFrame:
-    """Totals with their five indicators."""
-    return with_indicators(totals, zero_fill=True)
+    """Totals with their five indicators. Equal loss ratios get the very same double, so that they sort as ties."""
+    loss_ratio = TOTAL.loss_ratio.or_zero().of_cents()
+    return with_indicators(totals, zero_fill=True).withColumn("sinistralidade_pct", loss_ratio)
 
 
 def format_kpi_table(totals: DataFrame, *keys: str) -> DataFrame:
@@ -62,7 +64,7 @@ def format_kpi_table(totals: DataFrame, *keys: str) -> DataFrame:
 
 
 def _worst_first(*ties: str) -> list[Column]:
-    return [F.desc(TOTAL.loss_ratio.or_zero().of_cents()), *map(F.asc, ties)]
+    return [F.desc("sinistralidade_pct"), *map(F.asc, ties)]
 
 
 def meta(portfolio: DataFrame, source_name: str) -> DataFrame:
@@ -115,18 +117,17 @@ def low_lives(latest_products: DataFrame, *, min_lives: int = MIN_LIVES, count:
 def top_products(latest_products: DataFrame, *, min_lives: int = MIN_LIVES, count: int = CHART_PRODUCTS) -> DataFrame:
     """The worst sizeable products of the latest month, worst last, as a bar chart draws them bottom-up."""
     worst = product_latest(latest_products.where(F.col("total_vidas") >= min_lives)).limit(count)
-    return top(worst, [TOTAL.loss_ratio.or_zero().of_cents(), F.desc("produto")], count)
+    return top(worst, [F.asc("sinistralidade_pct"), F.desc("produto")], count)
 
 
-def _alert_columns(alerts: DataFrame, *extra: Column) -> DataFrame:
-    return kpi_table(alerts).select(
-        "position",
+def _alert_table(series: DataFrame, *extra: Column) -> DataFrame:
+    return kpi_table(series).select(
         "ano_mes",
         "produto",
         *TOTALS,
         *TOTAL.by_column(),
         PREVIOUS.cost_per_life.or_zero().value().alias("custo_mes_anterior"),
-        COST_CHANGE.value().alias("variacao_custo_pct"),
+        COST_CHANGE.of_cents().alias("variacao_custo_pct"),
         *extra,
     )
 
@@ -135,18 +136,18 @@ def cost_alerts(
     products: DataFrame, *, rise_pct: float = COST_RISE_PCT, min_lives: int = MIN_LIVES, count: int = ALERT_ROWS
 ) -> DataFrame:
     """The sharpest monthly rises in cost per life among sizeable products, over all months."""
-    spikes = with_previous(products).where(is_cost_spike(rise_pct, min_lives))
-    return _alert_columns(top(spikes, [F.desc(COST_CHANGE.of_cents()), F.asc("ano_mes"), F.asc("produto")], count))
+    spikes = _alert_table(with_previous(products).where(is_cost_spike(rise_pct, min_lives)))
+    return top(spikes, [F.desc("variacao_custo_pct"), F.asc("ano_mes"), F.asc("produto")], count)
 
 
 def growth_alerts(products: DataFrame, *, loss_pct: float = HIGH_LOSS_PCT, count: int = ALERT_ROWS) -> DataFrame:
     """The worst product-months that gained lives at a high loss ratio, over all months."""
-    risky = with_previous(products).where(is_risky_growth(loss_pct))
-    return _alert_columns(
-        top(risky, _worst_first("ano_mes", "produto"), count),
+    risky = _alert_table(
+        with_previous(products).where(is_risky_growth(loss_pct)),
         F.col("previous_vidas").alias("vidas_anterior"),
         LIVES_GROWTH.value().alias("crescimento_vidas_pct"),
     )
+    return top(risky, _worst_first("ano_mes", "produto"), count)
 
 
 def watchlist(products: DataFrame, *, min_lives: int = MIN_LIVES) -> DataFrame:

@@ -77,7 +77,7 @@ def _product_money(fact: DataFrame, keys: tuple[str, str], loss_ratio: Column) -
 
 def product_loss_ratio(fact: DataFrame) -> DataFrame:
     """The central report: the unrounded loss ratio per month of `periodo` and product, worst first."""
-    listing = _product_money(fact, ("ano_mes", "produto"), TOTAL.loss_ratio.value())
+    listing = _product_money(fact, ("ano_mes", "produto"), TOTAL.loss_ratio.of_cents())
     return listing.orderBy("ano_mes", *_worst_first("produto"))
 
 

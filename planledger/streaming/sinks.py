@@ -8,6 +8,9 @@ from planledger.sources import storage
 
 BEFORE_FIRST_BATCH = -1
 
+_SUMMARY = "summary"
+_SLOTS = ("a", "b")
+
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
@@ -39,6 +42,20 @@ class BatchLog:
         return rows.select(*(schema if with_batch else self.schema).names)
 
 
+def _versions(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The complete versions of a summary, as the folder of each batch."""
+    slots = (f"{folder}/{slot}" for slot in _SLOTS)
+    return {int(name): slot for slot in slots for name in storage.children(spark, f"{slot}/_batch")}
+
+
+def read_summary(spark: SparkSession, job_folder: str) -> DataFrame:
+    """The current summary that a streaming job keeps in `job_folder`, for readers in any session."""
+    versions = _versions(spark, f"{job_folder}/{_SUMMARY}")
+    if not versions:
+        raise FileNotFoundError(f"no summary has been stored in {job_folder} yet")
+    return spark.read.parquet(versions[max(versions)])
+
+
 class Summary:
     """A table that each batch replaces whole.
 
@@ -48,32 +65,26 @@ class Summary:
 
     def __init__(self, spark: SparkSession, parent: str, schema: StructType):
         self.spark = spark
-        self.folder = storage.own_folder(spark, parent, "summary")
+        self.folder = storage.own_folder(spark, parent, _SUMMARY)
         self.schema = schema
 
     def has(self, batch_id: int) -> bool:
         """Whether the summary already includes this batch."""
-        return any(held >= batch_id for held in self._versions())
+        return any(held >= batch_id for held in _versions(self.spark, self.folder))
 
     def read(self) -> DataFrame:
         """The current version; no rows before the first."""
-        versions = self._versions()
+        versions = _versions(self.spark, self.folder)
         if not versions:
             return _no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(versions[max(versions)])
 
     def publish(self, rows: DataFrame, batch_id: int) -> None:
         """Make `rows` the current version, unless the summary already includes this batch."""
-        versions = self._versions()
+        versions = _versions(self.spark, self.folder)
         latest = max(versions, default=None)
         if latest is not None and latest >= batch_id:
             return
-        free = next(slot for slot in self._slots() if slot != versions.get(latest))
+        free = min({f"{self.folder}/{slot}" for slot in _SLOTS} - {versions.get(latest)})
         rows.write.parquet(free, mode="overwrite")
         storage.write_text(self.spark, f"{free}/_batch/{batch_id}")
-
-    def _slots(self) -> tuple[str, str]:
-        return f"{self.folder}/a", f"{self.folder}/b"
-
-    def _versions(self) -> dict[int, str]:
-        return {int(name): slot for slot in self._slots() for name in storage.children(self.spark, f"{slot}/_batch")}

@@ -9,6 +9,7 @@ from planledger.queries import streams_sql
 from planledger.sources.tables import read_fact
 from planledger.streaming import ingest, summaries
 from planledger.streaming.runner import stream_sent_lines, stream_workbooks
+from planledger.streaming.sinks import read_summary
 from tests.builders import fact, line, lines_table, row, write_files
 from tests.compare import assert_matches_sql, values
 from tests.workbook_writer import workbook
@@ -106,7 +107,7 @@ def test_a_mass_of_copies_of_one_line_never_reaches_the_state_store(feed, tmp_pa
     assert job.query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
 
 
-def test_a_running_job_takes_lines_as_they_arrive(feed, tmp_path):
+def test_a_running_job_takes_lines_as_they_arrive(spark, feed, tmp_path):
     job = summaries.regional_kpis(feed.stream(), str(tmp_path / "out"), every="100 milliseconds")
     try:
         assert job.read().collect() == []
@@ -114,6 +115,7 @@ def test_a_running_job_takes_lines_as_they_arrive(feed, tmp_path):
             feed.deliver(lines_table([line(number, row(vidas=10))]))
             job.query.processAllAvailable()
             assert values(job.read(), "total_vidas") == [(10 * number,)]
+            assert values(read_summary(spark.newSession(), str(tmp_path / "out"))) == values(job.read())
     finally:
         job.query.stop()
 
