@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from planledger.functions.indicators import TOTAL
-from planledger.functions.months import month_number
+from planledger.functions.months import label_of_month_number, month_number
 from planledger.models.holdout import MONTH_ANGLE, Predictions, held_out_month, reported
 from planledger.operators.kpis import sum_measures
 from planledger.operators.periods import product_series
@@ -24,10 +24,11 @@ _FULL_WEIGHT_LIVES = 100
 _REGULARISATION = 1e-3
 
 
-def _usable_months(fact: DataFrame, usable: str) -> DataFrame:
+def _product_months(fact: DataFrame) -> DataFrame:
+    """Totals per named product and month, with the table's latest month marked as `held_out`."""
     month = month_number(F.min("periodo")).alias("month")
     totals = sum_measures(fact.where("produto IS NOT NULL"), ["produto", "ano_mes"], month)
-    return totals.where(usable).withColumn("held_out", F.col("ano_mes") == held_out_month(fact))
+    return totals.withColumn("held_out", F.col("ano_mes") == held_out_month(fact))
 
 
 def _earlier(months: int) -> WindowSpec:
@@ -66,14 +67,14 @@ def _fitted(train: DataFrame, family: str) -> Column:
     return 1 / (1 + F.exp(-score)) if family == "binomial" else score
 
 
-def forecast_cost_per_life(fact: DataFrame) -> Predictions:
-    """Forecast each product's cost per life.
+def _cost_forecasts(product_months: DataFrame) -> DataFrame:
+    """Forecast the held-out cost per life.
 
     The base is the product's median over the last year, which one costly month can't move. A regression
     on logarithms learns how far to adjust it for recent months, the season and the age of that history.
     """
     months = (
-        _usable_months(fact, "total_vidas > 0 AND total_custo IS NOT NULL")
+        product_months.where("total_vidas > 0 AND total_custo IS NOT NULL")
         .withColumn("actual", TOTAL.cost_per_life.value())
         .withColumn("level", F.expr("log1p(greatest(actual, 0))"))
         .withColumns({"base": _recent_median("level", 12), "lives": F.lag("total_vidas").over(product_series())})
@@ -94,20 +95,16 @@ def forecast_cost_per_life(fact: DataFrame) -> Predictions:
         F.least("lives", F.lit(_FULL_WEIGHT_LIVES)).alias("weight"),
     )
     forecast = F.greatest(F.expm1(F.col("base") + _clipped(_fitted(train, "gaussian"), 1.0)), F.lit(0.0))
-    rows = test.select("produto", "ano_mes", "actual", "last_known", F.round(forecast, 2).alias("forecast"))
-    errors = rows.selectExpr(
-        "avg(abs(forecast - actual)) AS forecast_mae", "avg(abs(last_known - actual)) AS last_known_mae"
-    )
-    return reported("cost forecast", rows, errors.first().asDict())
+    return test.select("produto", "ano_mes", "actual", "last_known", F.round(forecast, 2).alias("forecast"))
 
 
-def predict_product_deficit(fact: DataFrame) -> Predictions:
-    """The probability that each product's cost exceeds its revenue, by logistic regression.
+def _deficit_probabilities(product_months: DataFrame) -> DataFrame:
+    """The probability of a held-out deficit, by logistic regression, and as `label` whether there was one.
 
     It learns from recent loss ratios, the record of deficits and the season. Size enters with the loss
     ratio, because a small product's month strays further from its own history.
     """
-    months = _usable_months(fact, "total_receita > 0 AND total_custo IS NOT NULL").withColumns(
+    months = product_months.where("total_receita > 0 AND total_custo IS NOT NULL").withColumns(
         {
             "label": F.expr("double(total_custo > total_receita)"),
             "level": _clipped(F.log(F.greatest(TOTAL.loss_ratio.value() / 100, F.lit(0.01))), 1.5),
@@ -124,9 +121,38 @@ def predict_product_deficit(fact: DataFrame) -> Predictions:
         *_season(),
     ]
     train, test = _split(months, features, "label", F.lit(1.0).alias("weight"))
-    scored = test.withColumn("probability", F.round(_fitted(train, "binomial"), 6))
+    return test.withColumn("probability", F.round(_fitted(train, "binomial"), 6))
+
+
+def forecast_cost_per_life(fact: DataFrame) -> Predictions:
+    """Test the cost forecast on the latest month, against simply repeating the last known value."""
+    rows = _cost_forecasts(_product_months(fact))
+    errors = rows.selectExpr(
+        "avg(abs(forecast - actual)) AS forecast_mae", "avg(abs(last_known - actual)) AS last_known_mae"
+    )
+    return reported("cost forecast", rows, errors.first().asDict())
+
+
+def predict_product_deficit(fact: DataFrame) -> Predictions:
+    """Test the deficit prediction on the latest month."""
+    scored = _deficit_probabilities(_product_months(fact))
     quality = scored.selectExpr("avg(label) AS deficit_share", "avg(probability) AS mean_probability").first().asDict()
     has_both_outcomes = 0 < (quality["deficit_share"] or 0) < 1
     area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored) if has_both_outcomes else None
     rows = scored.selectExpr("produto", "ano_mes", "label = 1 AS deficitario", "probability")
     return reported("deficit prediction", rows, quality | {"area_under_roc": area})
+
+
+def next_month_outlook(fact: DataFrame) -> DataFrame:
+    """Learn from all months and predict the coming one for the latest month's products.
+
+    A prediction is null where the product's latest month or its history doesn't support that model.
+    """
+    known = checkpoint(_product_months(fact))
+    coming = known.where("held_out").withColumn("month", F.col("month") + 1)
+    series = known.withColumn("held_out", F.lit(False)).unionByName(
+        coming.withColumn("ano_mes", label_of_month_number("month"))
+    )
+    costs = _cost_forecasts(series).select("produto", "ano_mes", "last_known", "forecast")
+    deficits = _deficit_probabilities(series).selectExpr("produto", "ano_mes", "probability AS deficit_probability")
+    return costs.join(deficits, ["produto", "ano_mes"], "full")

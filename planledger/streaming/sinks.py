@@ -12,6 +12,10 @@ _SUMMARY = "summary"
 _SLOTS = ("a", "b")
 
 
+class LostProgressError(RuntimeError):
+    """An output is ahead of the stream that writes it, so the stream's own record of its progress was lost."""
+
+
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
@@ -27,6 +31,8 @@ class BatchLog:
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch and return it as stored, so that joins can choose a strategy by its file size."""
+        if storage.exists(self.spark, f"{self.folder}/batch={batch_id + 1}"):
+            raise LostProgressError(f"{self.folder} is already past batch {batch_id}; start afresh in a new folder")
         folder = f"{self.folder}/batch={batch_id}"
         writer = rows.hint("rebalance", *self.partition_by).write.option("partitionOverwriteMode", "static")
         writer.parquet(folder, mode="overwrite", partitionBy=list(self.partition_by))
@@ -68,9 +74,9 @@ class Summary:
         self.folder = storage.own_folder(spark, parent, _SUMMARY)
         self.schema = schema
 
-    def has(self, batch_id: int) -> bool:
-        """Whether the summary already includes this batch."""
-        return any(held >= batch_id for held in _versions(self.spark, self.folder))
+    def exists(self) -> bool:
+        """Whether any version has been published."""
+        return bool(_versions(self.spark, self.folder))
 
     def read(self) -> DataFrame:
         """The current version; no rows before the first."""
@@ -83,7 +89,11 @@ class Summary:
         """Make `rows` the current version, unless the summary already includes this batch."""
         versions = _versions(self.spark, self.folder)
         latest = max(versions, default=None)
-        if latest is not None and latest >= batch_id:
+        if latest is not None and latest > batch_id:
+            raise LostProgressError(f"{self.folder} is already past batch {batch_id}; start afresh in a new folder")
+        if latest == batch_id:
+            # Spark saves a batch's state only while the batch is read, so a replayed one is read too.
+            rows.write.format("noop").mode("overwrite").save()
             return
         free = min({f"{self.folder}/{slot}" for slot in _SLOTS} - {versions.get(latest)})
         rows.write.parquet(free, mode="overwrite")

@@ -24,15 +24,7 @@ _SUMMED = ("vidas", "receita", "custo")
 def _keep_current(aggregate: DataFrame, folder: str, every: str | None) -> RunningJob:
     """Store a streaming aggregate whose groups are few, however many lines feed them."""
     summary = Summary(aggregate.sparkSession, folder, aggregate.schema)
-
-    def store(groups: DataFrame, batch_id: int) -> None:
-        if summary.has(batch_id):
-            # Spark saves a batch's state only while the batch is read, so a replayed one is read too.
-            groups.write.format("noop").mode("overwrite").save()
-        else:
-            summary.publish(groups, batch_id)
-
-    return RunningJob(start(aggregate, store, folder, every, "complete"), summary.read)
+    return RunningJob(start(aggregate, summary.publish, folder, every, "complete"), summary.read)
 
 
 def regional_kpis(lines: DataFrame, folder: str, *, every: str | None = None) -> RunningJob:
@@ -77,7 +69,7 @@ def cost_alerts(lines: DataFrame, fact: DataFrame, folder: str, *, every: str |
     spark, history = lines.sparkSession, product_totals(fact)
     totals = BatchLog(spark, folder, "totals", history.schema)
     alerts = Summary(spark, folder, cost_spikes(history).schema)
-    if not alerts.has(BEFORE_FIRST_BATCH):
+    if not alerts.exists():
         alerts.publish(cost_spikes(totals.write(history, BEFORE_FIRST_BATCH)), BEFORE_FIRST_BATCH)
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -126,7 +118,8 @@ def corrected_totals(lines: DataFrame, fact: DataFrame, folder: str, *, every: s
     history = _contract_summary(_entries(originals))
     received = BatchLog(spark, folder, "corrections", slim.schema)
     summary = Summary(spark, folder, history.schema)
-    summary.publish(history, BEFORE_FIRST_BATCH)
+    if not summary.exists():
+        summary.publish(history, BEFORE_FIRST_BATCH)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         named = received.write(latest_corrections(batch), batch_id).select("id")

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from planledger.models.next_month import forecast_cost_per_life, predict_product_deficit
+from planledger.models.next_month import forecast_cost_per_life, next_month_outlook, predict_product_deficit
 from planledger.models.peer_groups import cluster_products
 from planledger.models.row_cost import expected_row_cost
 from planledger.plans.publishing import store_peer_groups
@@ -101,6 +101,22 @@ def test_the_held_out_measures_reach_no_prediction(spark, data_dir, model, predi
     )
 
 
+def test_the_outlook_made_a_month_ago_is_what_the_held_out_tests_measure(spark, data_dir):
+    rows = read_fact(spark, data_dir)
+    latest = rows.agg(F.max("ano_mes")).first()[0]
+    outlook = next_month_outlook(rows.where(F.col("ano_mes") < latest))
+    assert set(values(outlook, "ano_mes")) == {(latest,)}
+
+    for column, tested in (
+        ("forecast", dict(values(forecast_cost_per_life(rows).rows, "produto", "forecast"))),
+        ("deficit_probability", dict(values(predict_product_deficit(rows).rows, "produto", "probability"))),
+    ):
+        predicted = dict(values(outlook.dropna(subset=[column]), "produto", column))
+        shared = sorted(predicted.keys() & tested.keys())
+        assert len(shared) > 150
+        assert [predicted[product] for product in shared] == pytest.approx([tested[product] for product in shared])
+
+
 def test_a_constant_history_is_simply_continued(spark):
     rows = fact(spark, *steady("A"), *steady("YOUNG")[-3:])
     assert values(forecast_cost_per_life(rows).rows, "produto", "forecast") == [("A", 16.0)]

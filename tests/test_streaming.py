@@ -1,9 +1,11 @@
 """Streaming results depend on neither batching nor restarts nor replayed batches."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from planledger.queries import streams_sql
 from planledger.sources.tables import read_fact
@@ -65,6 +67,18 @@ def test_batches_a_restart_and_a_replay_give_the_batch_answer(spark, awkward_dir
     assert_matches_sql(job(feed.deliver(sent[745:]), *others, str(output)).result(), awkward_dir, sql)
 
 
+@pytest.mark.parametrize("job", [ingest.ingest_new_lines, summaries.regional_kpis])
+def test_a_job_that_lost_its_progress_refuses_to_touch_its_output(feed, tmp_path, job):
+    feed.deliver(lines_table([line(1, row())]))
+    finished = job(feed.deliver(lines_table([line(2, row())])), str(tmp_path / "out"))
+    stored = values(finished.result())
+
+    shutil.rmtree(tmp_path / "out" / "progress")
+    with pytest.raises(StreamingQueryException, match="already past batch 0"):
+        job(feed.stream(), str(tmp_path / "out")).result()
+    assert sorted(values(finished.read())) == sorted(stored)
+
+
 def test_an_alert_is_raised_revised_and_withdrawn(spark, feed, tmp_path):
     history = fact(
         spark, row("A", "2024-01", 100, custo=1000), row(None, "2024-01", custo=100), row(None, "2024-02", custo=200)
