@@ -1,4 +1,4 @@
-"""From indicators to a recommended action per product and region."""
+"""From indicators to decisions: an action per product and region, and where to sell first."""
 
 from typing import NamedTuple
 
@@ -10,7 +10,8 @@ from planledger.functions.indicators import TOTAL
 from planledger.functions.months import month_number
 from planledger.functions.ratio import Ratio
 from planledger.operators.kpis import sum_measures
-from planledger.operators.periods import trailing_months
+from planledger.operators.periods import calendar_totals, trailing_months
+from planledger.operators.ranking import with_position
 from planledger.runtime import checkpoint, lookup_side
 from planledger.thresholds import HIGH_LOSS_PCT, MIN_LIVES
 
@@ -93,3 +94,39 @@ def portfolio_action_plan(fact: DataFrame, policy: ActionPolicy = ActionPolicy()
         "total_custo",
         *figures,
     )
+
+
+def sales_priorities(
+    fact: DataFrame,
+    *,
+    months: int = 12,
+    min_months: int = 6,
+    sound_share: float = 0.75,
+    loss_pct: float = HIGH_LOSS_PCT,
+    min_lives: int = MIN_LIVES,
+) -> DataFrame:
+    """Rank the offers, each a product in a region and contract type, by what one more life would earn a month.
+
+    An offer qualifies if it is still sold in the latest month, has earned more than it cost, and has a record
+    to trust: over `sound_share` of its last months had enough lives, revenue, and a loss ratio within `loss_pct`.
+    """
+    offer = ("produto", "regiao", "tipo")
+    is_sizeable = (F.col("total_vidas") >= min_lives) & (F.col("total_receita") > 0)
+    offers = sum_measures(
+        calendar_totals(trailing_months(fact, months), *offer),
+        offer,
+        F.expr("int(count(*)) AS months"),
+        F.count_if(is_sizeable & ~TOTAL.loss_ratio.exceeds(loss_pct)).cast("int").alias("sound_months"),
+        F.max("month").alias("last"),
+    )
+    current = offers.where(F.col("last") == fact.agg(month_number(F.max("periodo"))).scalar())
+    proven = current.where((F.col("months") >= min_months) & Ratio("sound_months", "months").exceeds(sound_share))
+    listing = proven.where("total_vidas > 0 AND total_receita > total_custo").select(
+        *offer,
+        "months",
+        "sound_months",
+        F.col("total_vidas").alias("member_months"),
+        TOTAL.loss_ratio.value().alias("sinistralidade_pct"),
+        Ratio("total_receita - total_custo", "total_vidas").rounded(2).alias("margin_per_life"),
+    )
+    return with_position(listing.orderBy(F.desc("margin_per_life"), *map(F.asc_nulls_last, offer)))

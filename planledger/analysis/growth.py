@@ -1,15 +1,16 @@
-"""Where products that grow at a high loss ratio get their new lives from."""
+"""Where products that grow at a high loss ratio get their new lives from, and what makes them costly."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planledger.functions.indicators import PREVIOUS, TOTAL, Indicators
+from planledger.functions.indicators import PREVIOUS, ROW, TOTAL, Indicators
 from planledger.functions.ratio import Ratio
-from planledger.operators.kpis import MAIN_TOTALS, TOTALS, monthly_totals
+from planledger.operators.kpis import MAIN_TOTALS, TOTALS, monthly_totals, sum_measures
 from planledger.operators.periods import is_risky_growth, product_series, with_previous
-from planledger.schema import MEASURES
+from planledger.runtime import lookup_side
+from planledger.schema import MEASURES, MONEY_TOTAL
 from planledger.thresholds import HIGH_LOSS_PCT
 
 PROFILE_DIMENSIONS = ("tipo", "vertical", "regiao", "uf")
@@ -112,3 +113,35 @@ def new_lives_risk_profile(
         f"{new_lives} AS new_lives",
         *(f"{ratio.sql()} AS {name}" for name, ratio in profile.items()),
     )
+
+
+def high_cost_events(fact: DataFrame, *, loss_pct: float = HIGH_LOSS_PCT, multiple: float = 3) -> DataFrame:
+    """For each risky product-month: is its high loss ratio owed to a few costly rows, or spread over all of them?
+
+    A row is an event if its cost per life is over `multiple` times the product's in its previous month, where that
+    was positive. The `cause` is `events` if the other rows have revenue and stay within `loss_pct`, which calls for
+    case management or reinsurance. Otherwise it is `broad`, and the price or the design is at fault.
+    """
+    risky = with_previous(monthly_totals(fact, "produto", zero_fill=True)).where(is_risky_growth(loss_pct))
+    baselines = risky.selectExpr("produto AS risky", "ano_mes AS risky_month", "previous_vidas", "previous_custo")
+    rows = fact.join(lookup_side(baselines), F.expr("produto <=> risky AND ano_mes = risky_month"))
+    is_dear = ROW.cost_per_life.over(PREVIOUS.cost_per_life).exceeds(multiple)
+    months = sum_measures(
+        rows.withColumn("is_event", F.coalesce(F.expr("vidas > 0 AND previous_custo > 0") & is_dear, F.lit(False))),
+        ["produto", "ano_mes"],
+        F.count("*").alias("total_linhas"),
+        F.count_if("is_event").alias("events"),
+        *(F.expr(f"sum(if(is_event, 0, coalesce({name}, 0))) AS rest_{name}") for name in ("receita", "custo")),
+        zero_fill=True,
+    )
+    rest = Indicators("rest_").loss_ratio
+    return months.select(
+        "produto",
+        "ano_mes",
+        "total_linhas",
+        "events",
+        F.expr("total_custo - rest_custo").cast(MONEY_TOTAL).alias("event_cost"),
+        TOTAL.loss_ratio.value().alias("sinistralidade_pct"),
+        rest.value().alias("without_events_pct"),
+        F.when((F.col("rest_receita") > 0) & ~rest.exceeds(loss_pct), "events").otherwise("broad").alias("cause"),
+    )

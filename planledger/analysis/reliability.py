@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from planledger.functions.indicators import COST_CHANGE, PREVIOUS, TOTAL, Indicators
 from planledger.functions.ratio import Ratio
 from planledger.operators.kpis import is_deficit, monthly_totals, sum_measures
-from planledger.operators.periods import product_calendar, product_series, trailing_months, with_previous
+from planledger.operators.periods import (
+    calendar_totals,
+    product_calendar,
+    product_series,
+    trailing_months,
+    with_previous,
+)
 from planledger.runtime import checkpoint
 from planledger.thresholds import COST_RISE_PCT, DEFICIT_PCT, MIN_LIVES
 
@@ -51,14 +57,14 @@ def cost_outlier_months(fact: DataFrame, *, min_months: int = 6, fence: float =
     )
 
 
-def loss_ratio_trend(fact: DataFrame, *, months: int = 12, min_months: int = 6) -> DataFrame:
-    """Whether each product's loss ratio is drifting or merely fluctuating.
+def loss_ratio_trend(fact: DataFrame, by: str = "produto", *, months: int = 12, min_months: int = 6) -> DataFrame:
+    """Whether the loss ratio of each product, or each value of another column, is drifting or merely fluctuating.
 
     `points_per_month` is the least-squares slope over its last months with revenue. The `verdict` is worsening
     or improving where that exceeds two standard errors, and steady otherwise.
     """
-    earning = product_calendar(trailing_months(fact, months)).where("total_receita > 0")
-    lines = earning.withColumn("ratio", TOTAL.loss_ratio.of_cents()).groupBy("produto")
+    earning = calendar_totals(trailing_months(fact, months), by).where("total_receita > 0")
+    lines = earning.withColumn("ratio", TOTAL.loss_ratio.of_cents()).groupBy(by)
     fitted = lines.agg(
         F.expr("int(count(*)) AS months"),
         F.expr("regr_slope(ratio, month) AS points_per_month"),
@@ -66,7 +72,7 @@ def loss_ratio_trend(fact: DataFrame, *, months: int = 12, min_months: int = 6)
     )
     is_clear = "explained * (months - 2) > 4 * (1 - explained)"
     verdict = f"if({is_clear}, if(points_per_month > 0, 'worsening', 'improving'), 'steady') AS verdict"
-    return fitted.where(F.col("months") >= min_months).selectExpr("produto", "months", "points_per_month", verdict)
+    return fitted.where(F.col("months") >= min_months).selectExpr(by, "months", "points_per_month", verdict)
 
 
 def alert_persistence(fact: DataFrame, *, size_bands: Sequence[int] = (1, 10, MIN_LIVES, 100, 1000)) -> DataFrame:

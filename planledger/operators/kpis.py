@@ -87,19 +87,21 @@ class MonthlyGrains(NamedTuple):
         return latest._replace(products=checkpoint(latest.products))
 
 
+def _stored_grains(rows: DataFrame, grains: Sequence[tuple[str, ...]], zero_fill: bool) -> list[DataFrame]:
+    """Monthly totals by each of several disjoint sets of keys, computed in one pass and stored."""
+    keys = [key for grain in grains for key in grain]
+    kept_keys = F.concat_ws(",", *(F.when(F.grouping(key) == 0, key) for key in keys)).alias("grain")
+    grouped = rows.groupingSets([("ano_mes", *grain) for grain in grains], "ano_mes", *keys)
+    totals = checkpoint(grouped.agg(kept_keys, *_sums(rows, zero_fill)))
+    return [totals.where(F.col("grain") == ",".join(grain)).select("ano_mes", *grain, *TOTALS) for grain in grains]
+
+
 def snapshot_grains(fact: DataFrame, *, zero_fill: bool = False) -> MonthlyGrains:
     """All four grains from a single scan, so that whatever is built on them shows one state of the fact."""
-    keys = ("produto", "regiao", "tipo")
-    grain = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys)).alias("grain")
-    grouped = fact.groupingSets([("ano_mes", key) for key in keys], "ano_mes", *keys)
-    totals = checkpoint(grouped.agg(grain, *_sums(fact, zero_fill)))
+    products, markets = _stored_grains(fact, [("produto",), ("regiao", "tipo")], zero_fill)
     # The few coarse totals are stored again on their own, so that their readers needn't scan the products'.
-    coarse = checkpoint(totals.where("grain <> 'produto'").hint("rebalance"))
-    products, regions, contracts = (
-        stored.where(F.col("grain") == key).select("ano_mes", key, *TOTALS)
-        for stored, key in zip((totals, coarse, coarse), keys)
-    )
-    return MonthlyGrains(checkpoint(monthly_totals(contracts)), products, regions, contracts)
+    portfolio, regions, contracts = _stored_grains(markets, [(), ("regiao",), ("tipo",)], zero_fill)
+    return MonthlyGrains(portfolio, products, regions, contracts)
 
 
 def kpi_cube(fact: DataFrame) -> DataFrame:

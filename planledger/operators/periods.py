@@ -30,12 +30,17 @@ def trailing_months(fact: DataFrame, months: int = 12) -> DataFrame:
     return fact.where(F.col("periodo") >= first_day)
 
 
-def product_calendar(fact: DataFrame, *, zero_fill: bool = True) -> DataFrame:
-    """Totals per product and month of `periodo`, as a consecutive `month` number and as `ano_mes`."""
-    totals = sum_measures(fact, ["produto", month_number("periodo").alias("month")], zero_fill=zero_fill)
+def calendar_totals(fact: DataFrame, *keys: str, zero_fill: bool = True) -> DataFrame:
+    """Totals per `keys` and month of `periodo`, as a consecutive `month` number and as `ano_mes`."""
+    totals = sum_measures(fact, [*keys, month_number("periodo").alias("month")], zero_fill=zero_fill)
     return totals.withColumn("ano_mes", label_of_month_number("month"))
 
 
+def product_calendar(fact: DataFrame, *, zero_fill: bool = True) -> DataFrame:
+    """The `calendar_totals` of each product."""
+    return calendar_totals(fact, "produto", zero_fill=zero_fill)
+
+
 def product_series(order: str = "ano_mes") -> WindowSpec:
     """The window over one product's months."""
     return Window.partitionBy("produto").orderBy(order)

@@ -1,7 +1,7 @@
 """Positions, running totals and dense ids, none of which sends a whole table through one task.
 
 Rows are cut into ordered slices, numbered inside each slice, and shifted by what the earlier slices
-hold. Only those per-slice offsets are broadcast, and their number depends on the cluster, not the data.
+hold. Only those per-slice offsets are broadcast: one per task, or as many as were counted to fit.
 """
 
 from collections.abc import Sequence
@@ -9,12 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from planledger.runtime import checkpoint, task_count
+from planledger.functions.months import month_number
+from planledger.runtime import broadcast_if_small, checkpoint, task_count
 
-_SLICES_PER_TASK = 32
-_MAX_SLICE_BITS = 20
+_SLICES_PER_TASK = 4
+_MAX_SLICE_BITS = 14
+_OFFSET_BYTES = 16
+_MIN_ROWS_PER_TASK = 10_000
 
-# A hash slice with this many rows beyond twice the typical one holds a mass of identical rows.
+# A hash slice with this many rows beyond twice the typical one holds a mass of rows with equal numbers.
 _CROWDED_ROWS = 100_000
 
 
@@ -69,38 +72,73 @@ def with_running_total(ordered: DataFrame, amount: str) -> DataFrame:
     )
 
 
-def assign_ids(rows: DataFrame, *, after: int = 0, crowded_rows: int = _CROWDED_ROWS) -> DataFrame:
-    """Lead N rows with the `id`s `after` + 1 to `after` + N.
+def assign_ids_by_month(fact: DataFrame, *, after: int = 0) -> DataFrame:
+    """Dense ids that ascend by month. The rows come out arranged by month, so writing them needs no second shuffle."""
+    return assign_ids(fact, after=after, within=month_number("periodo"))
 
-    Ids follow a hash of each row's values, so they don't depend on row order, file split or cluster
-    size. Hashing spreads hot products and months evenly; only identical rows can crowd a slice, and
-    such slices take a path that counts the copies before it shuffles.
-    """
-    columns = rows.columns
-    bits = min((task_count(rows.sparkSession) * _SLICES_PER_TASK).bit_length(), _MAX_SLICE_BITS)
-    hashed = rows.withColumn("_hash", F.xxhash64(*columns)).withColumn("_slice", F.shiftright("_hash", 64 - bits))
-    sizes = hashed.groupBy("_slice").agg(F.count("*").alias("_rows"))
-    typical = F.sum("_rows").over(Window.partitionBy()) / 2**bits
-    slices = checkpoint(
-        sizes.select(
-            "_slice",
-            (_before_slice("_rows") + after).alias("_offset"),
-            (F.col("_rows") > 2 * typical + crowded_rows).alias("_crowded"),
-        )
-    )
-    so_far = Window.partitionBy("_slice").orderBy("_hash", *columns).rowsBetween(Window.unboundedPreceding, 0)
 
-    ordinary = hashed.join(F.broadcast(slices.where("NOT _crowded")), "_slice")
-    numbered = ordinary.select((F.col("_offset") + F.count("*").over(so_far)).alias("id"), *columns)
-    if slices.where("_crowded").isEmpty():
+def assign_ids(
+    rows: DataFrame, *, after: int = 0, within: Column | None = None, crowded_rows: int = _CROWDED_ROWS
+) -> DataFrame:
+    """Lead N rows with the `id`s `after` + 1 to `after` + N, giving each task an equal run of them.
+
+    Rows are lined up by `within`, an optional whole number with few values, then by a hash, then by their values.
+    Ids therefore don't depend on row order, file split or cluster size, and hot products and months spread evenly.
+    The hash leaves out text, so that the pass that counts the slices neither reads nor cleans any.
+    """
+    columns, most_tasks = rows.columns, task_count(rows.sparkSession)
+    bits = min((most_tasks * _SLICES_PER_TASK).bit_length(), _MAX_SLICE_BITS)
+    hashed = _hashed(rows, F.lit(0) if within is None else within, bits)
+    slices = checkpoint(_slice_offsets(hashed, bits, crowded_rows))
+    whole = slices.first()
+    if whole is None:
+        return rows.select(F.lit(after).cast("bigint").alias("id"), *columns)
+
+    def rows_of(offsets: DataFrame) -> DataFrame:
+        return hashed.join(broadcast_if_small(offsets, whole.slices * _OFFSET_BYTES), "_slice")
+
+    tasks = min(most_tasks, whole.ordinary_rows // _MIN_ROWS_PER_TASK + 1)
+    task = f"int(_ordinary_before div {whole.ordinary_rows // tasks + 1}) AS _task"
+    ordinary = rows_of(slices.where("NOT _crowded").selectExpr("_slice", "_before", task))
+    so_far = Window.partitionBy("_slice", "_task").orderBy("_hash", *columns).rowsBetween(Window.unboundedPreceding, 0)
+    position = F.col("_before") + F.count("*").over(so_far)
+    numbered = ordinary.repartitionById(tasks, "_task").select((position + after).alias("id"), *columns)
+    if not whole.any_crowded:
         return numbered
 
-    crowded = hashed.join(F.broadcast(slices.where("_crowded")), "_slice")
-    distinct = crowded.groupBy("_slice", "_offset", "_hash", *columns).agg(F.count("*").alias("_copies"))
-    spans = distinct.withColumn("_last", F.col("_offset") + F.sum("_copies").over(so_far))
+    # A crowded slice would swamp its task. Its copies are counted before the shuffle, and a sort shares out the rest.
+    crowded = rows_of(slices.where("_crowded").select("_slice", "_ordinary_before"))
+    order = ["_group", "_hash", *columns]
+    distinct = crowded.groupBy("_ordinary_before", *order).agg(F.count("*").alias("_copies"))
+    last = F.col("_ordinary_before") + F.col("running_total") + after
+    spans = with_running_total(distinct.orderBy(*order), "_copies").withColumn("_last", last)
     return numbered.unionByName(_one_row_per_id(spans, crowded_rows).select("id", *columns))
 
 
+def _hashed(rows: DataFrame, group: Column, bits: int) -> DataFrame:
+    """Put each row into one of its group's 2^`bits` slices, which ascend with `_group` and `_hash`."""
+    numbers = [name for name, kind in rows.dtypes if kind != "string"] or rows.columns
+    keyed = rows.withColumns({"_group": F.coalesce(group, F.lit(-1)).cast("bigint"), "_hash": F.xxhash64(*numbers)})
+    return keyed.withColumn("_slice", F.shiftleft("_group", bits) + F.shiftright("_hash", 64 - bits))
+
+
+def _slice_offsets(hashed: DataFrame, bits: int, crowded_rows: int) -> DataFrame:
+    """Per slice: whether it is crowded, the rows before it, in all and in ordinary slices, and figures of the whole."""
+    sizes = hashed.groupBy("_group", "_slice").agg(F.count("*").alias("_rows"))
+    typical = F.sum("_rows").over(Window.orderBy("_group").rangeBetween(0, 0)) / 2**bits
+    judged = sizes.withColumn("_crowded", F.col("_rows") > 2 * typical + crowded_rows)
+    everything = Window.partitionBy()
+    return judged.withColumn("_ordinary", F.expr("if(_crowded, 0, _rows)")).select(
+        "_slice",
+        "_crowded",
+        _before_slice("_rows").alias("_before"),
+        _before_slice("_ordinary").alias("_ordinary_before"),
+        F.count("*").over(everything).alias("slices"),
+        F.sum("_ordinary").over(everything).alias("ordinary_rows"),
+        F.max("_crowded").over(everything).alias("any_crowded"),
+    )
+
+
 def _one_row_per_id(spans: DataFrame, chunk: int) -> DataFrame:
     """Expand each row into its `_copies` ids up to `_last`, sharing long spans out in chunks."""
     starts = F.sequence(F.expr("_last - _copies + 1"), "_last", F.lit(chunk))

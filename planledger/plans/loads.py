@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from planledger.operators.cleaning import clean_fact, cleaning_audit, row_kpis, verify_measures
 from planledger.operators.constraints import PERIOD_RULES, TABLE_RULES, invalid_rows, rule_report, valid_rows
-from planledger.operators.ranking import assign_ids
+from planledger.operators.ranking import assign_ids_by_month
 from planledger.reports import checks
 from planledger.runtime import checkpoint, map_concurrently, side_by_side
 from planledger.schema import CALENDAR_COLUMNS
 from planledger.sources import csv_import, csv_records
 from planledger.sources.csv_export import read_fact_csv, write_fact_csv
-from planledger.sources.monthly_table import MonthlyTable, by_month, for_lookups
+from planledger.sources.monthly_table import MonthlyTable, for_lookups
 from planledger.sources.staging import StagedChanges
 from planledger.sources.storage import own_folder
 from planledger.sources.tables import SHEET
@@ -129,7 +129,7 @@ def store_for_lookups(fact: DataFrame, warehouse: Warehouse) -> MonthlyTable:
 def _append_without_ids(rows: DataFrame, changes: StagedChanges, warehouse: Warehouse) -> None:
     """Number the rows and append them, unless the very same rows were appended before."""
     count, digest = rows.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))).first()
-    changes.append(by_month(assign_ids(rows, after=warehouse.fact.max_id())), name=f"feed_{count}_{digest}")
+    changes.append(assign_ids_by_month(rows, after=warehouse.fact.max_id()), name=f"feed_{count}_{digest}")
 
 
 def load_feed(feed: DataFrame, warehouse: Warehouse) -> None:

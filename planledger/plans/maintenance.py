@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from planledger.operators.cleaning import ROW_KPI_COLUMNS, drop_inactive_rows, is_inactive, row_kpis, standardize
 from planledger.operators.constraints import PERIOD_RULES, invalid_rows, valid_rows
 from planledger.operators.kpis import segment_totals
-from planledger.operators.ranking import assign_ids
+from planledger.operators.ranking import assign_ids_by_month
 from planledger.operators.sent_lines import corrections, latest_corrections, new_lines
-from planledger.runtime import BROADCAST_LIMIT_BYTES, checkpoint, side_by_side
-from planledger.schema import FACT_COLUMNS, STORED_FACT_COLUMNS
+from planledger.runtime import BROADCAST_LIMIT_BYTES, checkpoint, side_by_side, text_bytes
+from planledger.schema import FACT_COLUMNS, SEGMENT_KEYS, STORED_FACT_COLUMNS
 from planledger.sources.monthly_table import MonthlyTable, by_month, in_months
 from planledger.sources.staging import StagedChanges, months_of
 from planledger.sources.warehouse import Warehouse
@@ -96,7 +96,7 @@ def append_new_lines(lines: DataFrame, warehouse: Warehouse) -> int:
     changes = _changes_by_id(warehouse)
     fresh = _unseen_valid_lines(lines, changes, warehouse)
     if added := fresh.count():
-        changes.append(by_month(assign_ids(fresh, after=warehouse.fact.max_id()).drop("linha_id")), lines=fresh)
+        changes.append(assign_ids_by_month(fresh, after=warehouse.fact.max_id()).drop("linha_id"), lines=fresh)
     log.info("appended %d lines to %s", added, warehouse.fact.name)
     return added
 
@@ -119,10 +119,10 @@ def reload_months(sheet: DataFrame, warehouse: Warehouse) -> set[str]:
     fact, replacement = warehouse.fact.read(), drop_inactive_rows(extract)
     if "id" in fact.columns:
         last_kept_id = fact.where(~in_months(months) | F.isnull("ano_mes")).agg(F.max("id")).first()[0]
-        replacement = assign_ids(replacement, after=last_kept_id or 0)
-    elif set(fact.columns) == set(ROW_KPI_COLUMNS):
-        replacement = row_kpis(replacement)
-    warehouse.fact.replace_months(by_month(replacement), emptied=[month.ano_mes for month in coverage if month.emptied])
+        arranged = assign_ids_by_month(replacement, after=last_kept_id or 0)
+    else:
+        arranged = by_month(row_kpis(replacement) if set(fact.columns) == set(ROW_KPI_COLUMNS) else replacement)
+    warehouse.fact.replace_months(arranged, emptied=[month.ano_mes for month in coverage if month.emptied])
     log.info("reloaded %d months of %s", len(months), warehouse.fact.name)
     return months
 
@@ -134,13 +134,25 @@ def store_segment_totals(fact: DataFrame, warehouse: Warehouse) -> MonthlyTable:
     return table
 
 
+def _with_added(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """The sum of two tables of segment totals, arranged by month. If few segments change, only those are shuffled."""
+    segment = F.struct(*SEGMENT_KEYS)
+    changed = added.select(segment.alias("changed"))
+    if text_bytes(changed) > BROADCAST_LIMIT_BYTES:
+        return by_month(segment_totals(stored.unionByName(added)))
+    touched, untouched = (
+        stored.join(F.broadcast(changed), segment == F.col("changed"), how) for how in ("left_semi", "left_anti")
+    )
+    return untouched.unionByName(by_month(segment_totals(touched.unionByName(added))))
+
+
 def add_to_segment_totals(lines: DataFrame, warehouse: Warehouse) -> MonthlyTable:
     """Add the valid new lines that no earlier run added to the stored totals, without reading the fact."""
     table = warehouse.table(SEGMENT_TOTALS)
     changes = StagedChanges.resume(table)
     fresh = _unseen_valid_lines(lines, changes, warehouse)
-    if months := months_of(fresh):
-        stored = table.read().where(in_months(months))
-        changes.replace_months(by_month(segment_totals(stored.unionByName(segment_totals(fresh)))), months, lines=fresh)
+    added = checkpoint(segment_totals(fresh))
+    if months := months_of(added):
+        changes.replace_months(_with_added(table.read().where(in_months(months)), added), months, lines=fresh)
     log.info("refreshed %d months of %s", len(months), table.name)
     return table

@@ -109,3 +109,18 @@ def margin_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_cost_development(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each month's cost and loss ratio develop as late lines arrive."""
     return results.late_cost_development(read_fact(spark, data_dir), read_sent_lines(spark, data_dir))
+
+
+def regional_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each region's loss ratio has been worsening, improving or steady over the last year."""
+    return reliability.loss_ratio_trend(read_fact(spark, data_dir), "regiao")
+
+
+def high_cost_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a few costly rows explain a growing product's high loss ratio."""
+    return growth.high_cost_events(read_fact(spark, data_dir))
+
+
+def sales_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where to sell first: steadily sound products by region and contract type, ranked by margin per life."""
+    return actions.sales_priorities(read_fact(spark, data_dir))

@@ -3,7 +3,8 @@
 from planledger.queries import sql_parts as sql
 
 _PRODUCTS = sql.totals("produto, ano_mes", empty="0")
-_CALENDAR_KEYS = "produto, ano_mes, year(periodo) * 12 + month(periodo) AS serial"
+_SERIAL = "year(periodo) * 12 + month(periodo) AS serial"
+_CALENDAR_KEYS = f"produto, ano_mes, {_SERIAL}"
 _PRODUCT_CALENDAR = sql.totals(_CALENDAR_KEYS, sql.FACT_BY_PERIOD, "0")
 _LAST_YEAR = f"(SELECT * FROM {sql.FACT_BY_PERIOD} QUALIFY date_diff('month', periodo, max(periodo) OVER ()) < 12)"
 _LOSS_RATIO = f"{sql.quotient(*sql.LOSS_RATIO)} AS sinistralidade_pct"
@@ -151,21 +152,28 @@ FROM (
 )
 """
 
-LOSS_RATIO_TREND = f"""
-SELECT produto, months, points_per_month,
-    CASE WHEN points_per_month ^ 2 * spread <= 4 * residual / (months - 2) THEN 'steady'
-        WHEN points_per_month > 0 THEN 'worsening' ELSE 'improving' END AS verdict
-FROM (
-    SELECT produto, count(*)::INT AS months, var_pop(serial) AS spread,
-        covar_pop(sinistralidade_pct, serial) / spread AS points_per_month,
-        var_pop(sinistralidade_pct) - points_per_month ^ 2 * spread AS residual
+
+def _trend(key: str) -> str:
+    return f"""
+    SELECT {key}, months, points_per_month,
+        CASE WHEN points_per_month ^ 2 * spread <= 4 * residual / (months - 2) THEN 'steady'
+            WHEN points_per_month > 0 THEN 'worsening' ELSE 'improving' END AS verdict
     FROM (
-        SELECT *, {sql.rounded(*sql.LOSS_RATIO, 11)} AS sinistralidade_pct
-        FROM {sql.totals(_CALENDAR_KEYS, _LAST_YEAR, "0")} WHERE total_receita > 0
+        SELECT {key}, count(*)::INT AS months, var_pop(serial) AS spread,
+            covar_pop(sinistralidade_pct, serial) / spread AS points_per_month,
+            var_pop(sinistralidade_pct) - points_per_month ^ 2 * spread AS residual
+        FROM (
+            SELECT *, {sql.rounded(*sql.LOSS_RATIO, 11)} AS sinistralidade_pct
+            FROM {sql.totals(f"{key}, {_SERIAL}", _LAST_YEAR, "0")} WHERE total_receita > 0
+        )
+        GROUP BY {key} HAVING count(*) >= 6
     )
-    GROUP BY produto HAVING count(*) >= 6
-)
-"""
+    """
+
+
+LOSS_RATIO_TREND = _trend("produto")
+
+REGIONAL_TREND = _trend("regiao")
 
 REGIONAL_DIAGNOSIS = f"""
 SELECT ano_mes, regiao, {sql.quotient("own.total_vidas", "whole.total_vidas", 100)} AS lives_share_pct,
@@ -244,3 +252,39 @@ SELECT ano_mes, months_late, total_custo AS custo_added,
 FROM {sql.totals("ano_mes, months_late", "known", "0")}
 WINDOW whole AS (PARTITION BY ano_mes), so_far AS (PARTITION BY ano_mes ORDER BY months_late NULLS FIRST)
 """
+
+HIGH_COST_EVENTS = f"""
+WITH marked AS (
+    SELECT r.*, receita, custo,
+        vidas > 0 AND prior_custo > 0
+            AND {sql.cents("custo")} * prior_vidas > 3 * {sql.cents("prior_custo")} * vidas AS dear
+    FROM {_RISKY} r JOIN fato_assistencial f ON r.produto IS NOT DISTINCT FROM f.produto AND r.ano_mes = f.ano_mes
+), months AS (
+    SELECT produto, ano_mes, total_receita, total_custo, count(*) AS total_linhas, count(*) FILTER (dear) AS events,
+        coalesce(sum(custo) FILTER (dear), 0)::DECIMAL(25, 2) AS event_cost,
+        total_receita - coalesce(sum(receita) FILTER (dear), 0) AS other_revenue
+    FROM marked GROUP BY produto, ano_mes, total_receita, total_custo
+)
+SELECT produto, ano_mes, total_linhas, events, event_cost, {_LOSS_RATIO},
+    {sql.quotient("total_custo - event_cost", "other_revenue", 100)} AS without_events_pct,
+    if(other_revenue > 0 AND (total_custo - event_cost) * 10 <= other_revenue * 9, 'events', 'broad') AS cause
+FROM months
+"""
+
+SALES_PRIORITIES = f"""
+WITH offers AS (
+    SELECT produto, regiao, tipo, count(*)::INT AS months, max(ano_mes) AS last_month,
+        (count(*) FILTER (total_vidas >= 30 AND total_receita > 0 AND total_custo * 10 <= total_receita * 9))::INT
+            AS sound_months,
+        sum(total_vidas)::BIGINT AS member_months, sum(total_receita) AS revenue, sum(total_custo) AS cost
+    FROM {sql.totals("produto, regiao, tipo, ano_mes", _LAST_YEAR, "0")} GROUP BY ALL
+), priced AS (
+    SELECT produto, regiao, tipo, months, sound_months, member_months,
+        {sql.quotient("cost", "revenue", 100)} AS sinistralidade_pct,
+        {sql.rounded("revenue - cost", "member_months", 1, 2)} AS margin_per_life
+    FROM offers
+    WHERE last_month = (SELECT max(last_month) FROM offers) AND months >= 6 AND sound_months * 4 > months * 3
+        AND member_months > 0 AND revenue > cost
+)
+SELECT row_number() OVER (ORDER BY margin_per_life DESC, produto, regiao, tipo) AS position, * FROM priced
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from planledger.operators import cleaning
-from planledger.operators.ranking import assign_ids
+from planledger.operators.ranking import assign_ids_by_month
 from planledger.schema import MISSING_TEXT
 from planledger.sources.tables import read_sheet
 
@@ -45,4 +45,4 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_fact_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned, dated rows with dense and repeatable ids."""
-    return assign_ids(cleaning.dated(clean_fact(spark, data_dir)))
+    return assign_ids_by_month(cleaning.dated(clean_fact(spark, data_dir)))

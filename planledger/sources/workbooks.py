@@ -42,7 +42,7 @@ def _records(files: DataFrame, sheet_name: str) -> DataFrame:
     cut = partial(xlsx.cut_sheets, sheet_name=sheet_name, piece_bytes=PIECE_BYTES)
     pieces = files.select("arquivo", "conteudo").mapInArrow(cut, from_arrow_schema(xlsx.PIECE_SCHEMA))
     shared_out = pieces.repartition(task_count(files.sparkSession), "arquivo", "rows_before")
-    read = partial(xlsx.read_pieces, headers=SHEET_COLUMNS)
+    read = partial(xlsx.read_pieces, sheet_name=sheet_name, piece_bytes=PIECE_BYTES, headers=SHEET_COLUMNS)
     cells = shared_out.mapInArrow(read, from_arrow_schema(xlsx.record_schema(SHEET_COLUMNS)))
     typed = cells.withColumns({column: _typed_cell(column) for column in SHEET_COLUMNS})
     misfits = " OR ".join(f"({column}_cell <> '' AND {column} IS NULL)" for column in ("periodo", *MEASURES))

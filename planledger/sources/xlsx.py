@@ -1,8 +1,8 @@
 """The two steps of workbook ingestion that Spark has no function for. Both run inside tasks.
 
-`cut_sheets` unzips each workbook and cuts its sheet into pieces of whole rows, which is quick. `read_pieces`
-turns pieces into cell texts, which is not, so Spark shares the pieces out in between. Neither types anything;
-`sources.workbooks` does that with Spark expressions.
+`cut_sheets` unzips each large workbook and cuts its sheet into pieces of whole rows, which is quick. A small
+workbook is a piece as it is, and stays zipped. `read_pieces` turns pieces into cell texts, which is slow, so
+Spark shares the pieces out in between. Neither types anything; `sources.workbooks` does that with Spark expressions.
 """
 
 import io
@@ -45,7 +45,7 @@ _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
 
 class Piece(NamedTuple):
-    """Some rows of a sheet with all that is needed to read them alone, or the `fault` of a file that has none."""
+    """Some rows of a sheet with all that is needed to read them alone, a small `zipped` file, or a file's `fault`."""
 
     arquivo: str
     fault: str | None = None
@@ -54,6 +54,7 @@ class Piece(NamedTuple):
     is_last: bool = True
     is_1904: bool = False
     shared_strings: Sequence[tuple[int, str]] = ()
+    zipped: bytes | None = None
 
 
 PIECE_SCHEMA = pa.schema(
@@ -65,6 +66,7 @@ PIECE_SCHEMA = pa.schema(
         "is_last": pa.bool_(),
         "is_1904": pa.bool_(),
         "shared_strings": pa.map_(pa.int32(), pa.string()),
+        "zipped": pa.binary(),
     }
 )
 
@@ -140,15 +142,23 @@ def _pieces(name: str, content: bytes, sheet_name: str, piece_bytes: int) -> Ite
         yield Piece(name, None, xml, rows_before, following is None, is_1904, strings)
 
 
+def _cut(name: str, content: bytes, sheet_name: str, piece_bytes: int) -> Iterator[Piece]:
+    try:
+        yield from _pieces(name, content, sheet_name, piece_bytes)
+    except _DAMAGE:
+        yield Piece(name, UNREADABLE)
+
+
 def cut_sheets(files: Iterator[pa.RecordBatch], sheet_name: str, piece_bytes: int) -> Iterator[pa.RecordBatch]:
     """Turn batches of (name, content) into batches of pieces, at least one for each file."""
 
     def pieces() -> Iterator[Piece]:
-        for name, content in chain.from_iterable(zip(*batch.columns) for batch in files):
-            try:
-                yield from _pieces(name.as_py(), content.as_py(), sheet_name, piece_bytes)
-            except _DAMAGE:
-                yield Piece(name.as_py(), UNREADABLE)
+        for file in chain.from_iterable(zip(*batch.columns) for batch in files):
+            name, content = (value.as_py() for value in file)
+            if len(content) <= piece_bytes:
+                yield Piece(name, zipped=content)
+            else:
+                yield from _cut(name, content, sheet_name, piece_bytes)
 
     return _batches(pieces(), PIECE_SCHEMA, _PIECES_PER_BATCH)
 
@@ -204,11 +214,17 @@ def _records(piece: Piece, headers: Sequence[str]) -> Iterator[tuple]:
     yield piece.arquivo, None if columns else MISSING_COLUMN
 
 
-def read_pieces(pieces: Iterator[pa.RecordBatch], headers: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def read_pieces(
+    pieces: Iterator[pa.RecordBatch], sheet_name: str, piece_bytes: int, headers: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """Turn batches of pieces into batches of records, with the cells under `headers`, whatever their case."""
 
+    def unzipped() -> Iterator[Piece]:
+        for piece in (Piece(**fields.as_py()) for batch in pieces for fields in batch.to_struct_array()):
+            yield from [piece] if piece.zipped is None else _cut(piece.arquivo, piece.zipped, sheet_name, piece_bytes)
+
     def records() -> Iterator[tuple]:
-        for piece in (Piece(**fields) for batch in pieces for fields in batch.to_pylist()):
+        for piece in unzipped():
             try:
                 yield from [(piece.arquivo, piece.fault)] if piece.fault else _records(piece, headers)
             except _DAMAGE:

@@ -1,5 +1,7 @@
 """Parquet outputs for `foreachBatch` that a replayed batch leaves unchanged."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,12 +10,15 @@ from planledger.sources import storage
 
 BEFORE_FIRST_BATCH = -1
 
+# How many batches a compacted log keeps apart before it folds them into its base.
+RECENT_BATCHES = 16
+
 _SUMMARY = "summary"
 _SLOTS = ("a", "b")
 
 
 class LostProgressError(RuntimeError):
-    """An output is ahead of the stream that writes it, so the stream's own record of its progress was lost."""
+    """An output and the record of its stream's progress disagree, so part of one of them was lost."""
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -29,31 +34,37 @@ class BatchLog:
         self.schema = schema
         self.partition_by = partition_by
 
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch and return it as stored, so that joins can choose a strategy by its file size."""
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch."""
         if storage.exists(self.spark, f"{self.folder}/batch={batch_id + 1}"):
             raise LostProgressError(f"{self.folder} is already past batch {batch_id}; start afresh in a new folder")
         folder = f"{self.folder}/batch={batch_id}"
         writer = rows.hint("rebalance", *self.partition_by).write.option("partitionOverwriteMode", "static")
         writer.parquet(folder, mode="overwrite", partitionBy=list(self.partition_by))
-        return self.spark.read.schema(self.schema).parquet(folder)
 
-    def read(self, *, with_batch: bool = False) -> DataFrame:
-        """The rows of all batches so far, with their `batch` number if asked."""
-        schema = StructType(list(self.schema)).add("batch", "long")
-        if storage.exists(self.spark, self.folder):
-            rows = self.spark.read.schema(schema).parquet(self.folder)
-        else:
-            rows = _no_rows(self.spark, schema)
-        return rows.select(*(schema if with_batch else self.schema).names)
+    def read(self) -> DataFrame:
+        """The rows of all batches so far."""
+        if not storage.exists(self.spark, self.folder):
+            return _no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.folder).select(*self.schema.names)
 
 
 def _versions(spark: SparkSession, folder: str) -> dict[int, str]:
-    """The complete versions of a summary, as the folder of each batch."""
-    slots = (f"{folder}/{slot}" for slot in _SLOTS)
+    """The subfolders that were written to their end, by the batch that each holds."""
+    slots = (f"{folder}/{slot}" for slot in storage.children(spark, folder))
     return {int(name): slot for slot in slots for name in storage.children(spark, f"{slot}/_batch")}
 
 
+def _write_version(rows: DataFrame, slot: str, batch_id: int) -> None:
+    rows.write.parquet(slot, mode="overwrite")
+    storage.write_text(rows.sparkSession, f"{slot}/_batch/{batch_id}")
+
+
+def _refuse_if_past(versions: dict[int, str], batch_id: int) -> None:
+    if (latest := max(versions, default=batch_id)) > batch_id:
+        raise LostProgressError(f"{versions[latest]} is already past batch {batch_id}; start afresh in a new folder")
+
+
 def read_summary(spark: SparkSession, job_folder: str) -> DataFrame:
     """The current summary that a streaming job keeps in `job_folder`, for readers in any session."""
     versions = _versions(spark, f"{job_folder}/{_SUMMARY}")
@@ -78,6 +89,10 @@ class Summary:
         """Whether any version has been published."""
         return bool(_versions(self.spark, self.folder))
 
+    def batch(self) -> int:
+        """The last batch that the current version includes."""
+        return max(_versions(self.spark, self.folder), default=BEFORE_FIRST_BATCH)
+
     def read(self) -> DataFrame:
         """The current version; no rows before the first."""
         versions = _versions(self.spark, self.folder)
@@ -88,13 +103,52 @@ class Summary:
     def publish(self, rows: DataFrame, batch_id: int) -> None:
         """Make `rows` the current version, unless the summary already includes this batch."""
         versions = _versions(self.spark, self.folder)
-        latest = max(versions, default=None)
-        if latest is not None and latest > batch_id:
-            raise LostProgressError(f"{self.folder} is already past batch {batch_id}; start afresh in a new folder")
-        if latest == batch_id:
+        _refuse_if_past(versions, batch_id)
+        if batch_id in versions:
             # Spark saves a batch's state only while the batch is read, so a replayed one is read too.
             rows.write.format("noop").mode("overwrite").save()
             return
-        free = min({f"{self.folder}/{slot}" for slot in _SLOTS} - {versions.get(latest)})
-        rows.write.parquet(free, mode="overwrite")
-        storage.write_text(self.spark, f"{free}/_batch/{batch_id}")
+        current = versions.get(max(versions, default=None))
+        _write_version(rows, min({f"{self.folder}/{slot}" for slot in _SLOTS} - {current}), batch_id)
+
+
+class CompactedLog:
+    """What a job must remember of all its batches, in a fixed number of folders however long it runs.
+
+    Batches take turns in a ring of folders. Before the ring comes round, `fold` merges them into a base, which
+    must then stand for them: their sums, say, or the winners among them.
+    """
+
+    def __init__(
+        self, spark: SparkSession, parent: str, name: str, schema: StructType, fold: Callable[[DataFrame], DataFrame]
+    ):
+        folder = storage.own_folder(spark, parent, name)
+        self.spark = spark
+        self.base = Summary(spark, folder, schema)
+        self.ring = f"{folder}/recent"
+        self.fold = fold
+
+    def start_from(self, rows: DataFrame) -> DataFrame:
+        """Store what is known before the first batch, and return it as stored."""
+        self.base.publish(rows, BEFORE_FIRST_BATCH)
+        return self.base.read()
+
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch and return it as stored, so that joins can choose a strategy by its file size."""
+        _refuse_if_past(_versions(self.spark, self.ring), batch_id)
+        if batch_id - RECENT_BATCHES > self.base.batch():
+            self.base.publish(self.fold(self.before(batch_id)), batch_id - 1)
+        slot = f"{self.ring}/{batch_id % RECENT_BATCHES}"
+        _write_version(rows, slot, batch_id)
+        return self._read(slot)
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows that stand for all earlier batches."""
+        recent, unfolded = _versions(self.spark, self.ring), range(self.base.batch() + 1, batch_id)
+        if lost := [batch for batch in unfolded if batch not in recent]:
+            raise LostProgressError(f"{self.ring} lacks batch {lost[0]}; start afresh in a new folder")
+        base = self.base.read()
+        return base.unionByName(self._read(*(recent[batch] for batch in unfolded))) if unfolded else base
+
+    def _read(self, *slots: str) -> DataFrame:
+        return self.spark.read.schema(self.base.schema).parquet(*slots)

@@ -12,8 +12,9 @@ from planledger.operators.kpis import MAIN_TOTALS, monthly_totals, sum_measures
 from planledger.operators.sent_lines import corrections, latest_corrections, new_lines, once_per_line, version
 from planledger.operators.views import REGIONAL_VIEW
 from planledger.reports.trends import cost_spikes
+from planledger.streaming.lookup import IdLookup
 from planledger.streaming.runner import RunningJob, start
-from planledger.streaming.sinks import BEFORE_FIRST_BATCH, BatchLog, Summary
+from planledger.streaming.sinks import BEFORE_FIRST_BATCH, CompactedLog, Summary
 
 # A line is late if it is sent this many calendar months after its period, or more.
 LATE_MONTHS = 2
@@ -67,16 +68,16 @@ def cost_alerts(lines: DataFrame, fact: DataFrame, folder: str, *, every: str |
         return monthly_totals(needed, "produto")
 
     spark, history = lines.sparkSession, product_totals(fact)
-    totals = BatchLog(spark, folder, "totals", history.schema)
+    totals = CompactedLog(spark, folder, "totals", history.schema, fold=lambda rows: monthly_totals(rows, "produto"))
     alerts = Summary(spark, folder, cost_spikes(history).schema)
     if not alerts.exists():
-        alerts.publish(cost_spikes(totals.write(history, BEFORE_FIRST_BATCH)), BEFORE_FIRST_BATCH)
+        alerts.publish(cost_spikes(totals.start_from(history)), BEFORE_FIRST_BATCH)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        touched = totals.write(product_totals(batch), batch_id).select(F.col("produto").alias("touched"))
-        same_product = F.expr("produto <=> touched")
+        arrived = totals.add(product_totals(batch), batch_id)
+        touched, same_product = arrived.select(F.col("produto").alias("touched")), F.expr("produto <=> touched")
         standing = alerts.read().join(touched, same_product, "left_anti")
-        revised = cost_spikes(totals.read().join(touched, same_product, "left_semi"))
+        revised = cost_spikes(totals.before(batch_id).join(touched, same_product, "left_semi").unionByName(arrived))
         alerts.publish(standing.unionByName(revised), batch_id)
 
     return RunningJob(start(valid_rows(new_lines(lines)), store, folder, every), alerts.read)
@@ -94,11 +95,12 @@ def _entries(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("ano_mes", "tipo", "weight AS total_linhas", *amounts)
 
 
-def _revisions(versions: DataFrame, batch_id: int) -> DataFrame:
-    """For each id, entries that take back the version in force before this batch and add the one in force now."""
+def _revisions(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """For each id, entries that take back the latest `known` version and add the one that is in force now."""
+    versions = known.withColumn("is_known", F.lit(True)).unionByName(arrived, allowMissingColumns=True)
     row = F.struct("ano_mes", "tipo", *_SUMMED, "weight")
     in_force = versions.groupBy("id").agg(
-        F.max_by(row, F.when(F.col("batch") < batch_id, version())).alias("before"),
+        F.max_by(row, F.when(F.col("is_known"), version())).alias("before"),
         F.max_by(row, version()).alias("now"),
     )
     taken_back = F.col("before").withField("weight", -F.col("before.weight"))
@@ -113,19 +115,21 @@ def corrected_totals(lines: DataFrame, fact: DataFrame, folder: str, *, every: s
     """
     spark, sent = lines.sparkSession, valid_rows(corrections(lines))
     kept = ("id", month_label("periodo").alias("ano_mes"), "tipo", *_SUMMED)
-    originals = fact.select(*kept, F.expr("1L AS weight"), F.lit(BEFORE_FIRST_BATCH).alias("batch"))
+    originals = fact.select(*kept, F.expr("1L AS weight"))
     slim = sent.select(*kept, (~is_inactive()).cast("long").alias("weight"), "enviado_em", "linha_id")
     history = _contract_summary(_entries(originals))
-    received = BatchLog(spark, folder, "corrections", slim.schema)
+    loaded = IdLookup(originals, folder, "fact_by_id")
+    received = CompactedLog(spark, folder, "corrections", slim.schema, fold=latest_corrections)
     summary = Summary(spark, folder, history.schema)
     if not summary.exists():
         summary.publish(history, BEFORE_FIRST_BATCH)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        named = received.write(latest_corrections(batch), batch_id).select("id")
-        known = received.read(with_batch=True).unionByName(originals, allowMissingColumns=True)
-        versions = known.join(named, "id", "left_semi")
-        entries = summary.read().drop("sinistralidade_pct").unionByName(_revisions(versions, batch_id))
+        arrived = received.add(latest_corrections(batch), batch_id)
+        named = arrived.select("id")
+        earlier = received.before(batch_id).join(named, "id", "left_semi")
+        known = earlier.unionByName(loaded.find(named), allowMissingColumns=True)
+        entries = summary.read().drop("sinistralidade_pct").unionByName(_revisions(known, arrived))
         summary.publish(_contract_summary(entries), batch_id)
 
     return RunningJob(start(slim, store, folder, every), summary.read)

@@ -1,9 +1,10 @@
+from collections import Counter
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from planledger.operators.ranking import assign_ids, with_position, with_running_total
+from planledger.operators.ranking import assign_ids, assign_ids_by_month, with_position, with_running_total
 from planledger.runtime import session_settings
 from planledger.sources.tables import read_sheet
 from tests.compare import assert_same_rows, values
@@ -54,3 +55,19 @@ def test_ids_depend_on_neither_order_nor_cluster_size_nor_crowding(spark, rows_w
 def test_a_mass_of_copies_is_numbered_by_many_tasks(spark):
     numbered = assign_ids(spark.range(10_000).selectExpr("'same' AS text"), crowded_rows=100)
     assert max(rows for _, rows in values(numbered.groupBy(F.spark_partition_id()).count())) < 5_000
+
+
+def test_rows_that_differ_only_in_text_are_numbered_by_many_tasks(spark):
+    numbered = assign_ids(spark.range(10_000).selectExpr("0 AS amount", "string(id) AS text"), crowded_rows=100)
+    ids, texts, tasks = zip(*sorted(values(numbered, "id", "text", F.spark_partition_id())))
+    assert ids == tuple(range(1, 10_001)) and list(texts) == sorted(map(str, range(10_000)))
+    assert max(Counter(tasks).values()) < 5_000
+
+
+def test_ids_by_month_ascend_with_the_month_and_share_a_hot_one_out_evenly(spark):
+    period = "if(id < 10, NULL, add_months(date'2024-01-01', int(if(id % 2 = 0, 5, id % 13)))) AS periodo"
+    numbered = assign_ids_by_month(spark.range(39_000).selectExpr(period, "id AS vidas"))
+    ids, periods, tasks = zip(*sorted(values(numbered, "id", "periodo", F.spark_partition_id())))
+    assert ids == tuple(range(1, 39_001))
+    assert periods[:10] == (None,) * 10 and list(periods[10:]) == sorted(periods[10:])
+    assert list(tasks) == sorted(tasks) and max(Counter(tasks).values()) < 11_000

@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from planledger.analysis.actions import portfolio_action_plan
-from planledger.analysis.growth import growth_sources_by_region, new_lives_risk_profile
+from planledger.analysis.actions import portfolio_action_plan, sales_priorities
+from planledger.analysis.growth import growth_sources_by_region, high_cost_events, new_lives_risk_profile
 from planledger.sources.tables import read_fact
 from tests.builders import fact, row
 from tests.compare import assert_same_rows, run_sql, values
@@ -58,3 +58,38 @@ def test_the_profile_by_region_is_the_gaining_side_of_the_growth_sources(spark,
         values(profile, "produto", "ano_mes", "value", "vidas", "share_pct"),
         values(gaining, "produto", "ano_mes", "regiao", "vidas", "share_pct"),
     )
+
+
+def test_costly_rows_explain_a_high_loss_ratio_only_if_the_rest_is_sound(spark):
+    # Each product had a cost of 10 per life in January. February's costs are those of 100 lives and of one more.
+    february = {"ONE EVENT": (1800, 5000), "DEAR ANYWAY": (1801, 5000), None: (1900, 30), "SOUND": (1000, 31)}
+    rows = [
+        item
+        for product, (many, one) in february.items()
+        for item in (
+            row(product, "2024-01", 100, 2000, 1000),
+            row(product, "2024-02", 100, 2000, many),
+            row(product, "2024-02", 1, 20, one),
+        )
+    ]
+    assert_same_rows(
+        values(high_cost_events(fact(spark, *rows)), "produto", "events", "event_cost", "cause"),
+        [("ONE EVENT", 1, 5000, "events"), ("DEAR ANYWAY", 1, 5000, "broad"), (None, 0, 0, "broad")],
+    )
+
+
+def test_only_current_offers_with_a_sound_record_are_sales_priorities(spark):
+    costs = {
+        "BEST": [500] * 8,
+        "ON THE LIMIT": [900] * 8,
+        "ONE BAD MONTH": [600] * 7 + [1400],
+        "TWO BAD MONTHS": [100] * 6 + [901] * 2,
+        "WITHDRAWN": [100] * 7,
+    }
+    rows = [row(name, f"2024-0{n}", custo=cost) for name, series in costs.items() for n, cost in enumerate(series, 1)]
+    rows += [row("SMALL", f"2024-0{n}", vidas=29) for n in range(1, 9)] + [row("YOUNG", "2024-08")]
+    assert sorted(values(sales_priorities(fact(spark, *rows)), "position", "produto", "margin_per_life")) == [
+        (1, "BEST", 10.0),
+        (2, "ONE BAD MONTH", 6.0),
+        (3, "ON THE LIMIT", 2.0),
+    ]

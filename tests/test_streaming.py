@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from planledger.queries import streams_sql
 from planledger.sources.tables import read_fact
-from planledger.streaming import ingest, summaries
+from planledger.streaming import ingest, lookup, sinks, summaries
 from planledger.streaming.runner import stream_sent_lines, stream_workbooks
 from planledger.streaming.sinks import read_summary
 from tests.builders import fact, line, lines_table, row, write_files
@@ -67,6 +67,26 @@ def test_batches_a_restart_and_a_replay_give_the_batch_answer(spark, awkward_dir
     assert_matches_sql(job(feed.deliver(sent[745:]), *others, str(output)).result(), awkward_dir, sql)
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        pytest.param(summaries.cost_alerts, streams_sql.STREAM_COST_ALERTS, id="alerts"),
+        pytest.param(summaries.corrected_totals, streams_sql.STREAM_CORRECTED_TOTALS, id="corrections"),
+    ],
+)
+def test_compaction_and_batches_too_large_to_broadcast_give_the_batch_answer(
+    spark, awkward_dir, feed, tmp_path, monkeypatch, job, sql
+):
+    monkeypatch.setattr(sinks, "RECENT_BATCHES", 1)
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 0)
+    sent, loaded = pq.read_table(f"{awkward_dir}/remessas.parquet"), read_fact(spark, awkward_dir)
+
+    feed.deliver(sent[:250])
+    job(feed.deliver(sent[250:500]), loaded, str(tmp_path / "out")).result()
+    forget_last_commit(tmp_path / "out")
+    assert_matches_sql(job(feed.deliver(sent[500:]), loaded, str(tmp_path / "out")).result(), awkward_dir, sql)
+
+
 @pytest.mark.parametrize("job", [ingest.ingest_new_lines, summaries.regional_kpis])
 def test_a_job_that_lost_its_progress_refuses_to_touch_its_output(feed, tmp_path, job):
     feed.deliver(lines_table([line(1, row())]))

@@ -301,3 +301,11 @@ def test_stored_totals_take_each_line_once_even_across_a_stop(spark, warehouse,
 
     expected = segment_totals(fact(spark, *LOADED, row("LATE"), row("LATE"), row("NEW", "2024-05")))
     assert_same_rows(values(table.read(), *expected.columns), values(expected))
+
+
+def test_too_many_changed_segments_to_broadcast_add_up_the_same(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(maintenance, "BROADCAST_LIMIT_BYTES", 0)
+    maintenance.store_segment_totals(fact(spark, *LOADED), warehouse)
+    table = maintenance.add_to_segment_totals(lines(spark, *NEW_LINES), warehouse)
+    expected = segment_totals(fact(spark, *LOADED, row("LATE"), row("LATE"), row("NEW", "2024-05")))
+    assert_same_rows(values(table.read(), *expected.columns), values(expected))
