@@ -9,8 +9,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from planledger.history import read_history, recorded
 from planledger.plans import loads, maintenance, publishing, star_schema
 from planledger.queries.catalog import QUERIES
+from planledger.reports.quality import fact_integrity
 from planledger.session import build_session
 from planledger.sources.database_schema import database_schema
 from planledger.sources.jdbc import Database
@@ -18,6 +20,7 @@ from planledger.sources.tables import FACT
 from planledger.sources.warehouse import Warehouse
 from planledger.sources.workbooks import read_sound_workbooks
 from planledger.streaming import ingest, runner, summaries
+from planledger.thresholds import Thresholds
 
 _SHOWN_ROWS = 50
 
@@ -62,13 +65,14 @@ _WAREHOUSE_JOBS = {
 # Command: how its input is read, and the job that takes the input and an output folder.
 _OUTPUT_JOBS = {
     "export-csv": (_sheet, publishing.export_csv),
-    "reports": (_table, publishing.store_reports),
-    "charts": (_table, publishing.refresh_charts),
     "star-schema": (_table, star_schema.build_star_schema),
     "relativities": (_table, publishing.store_relativities),
     "peer-groups": (_table, publishing.store_peer_groups),
 }
 
+# Command: the job that takes the fact, an output folder and alert thresholds.
+_REPORT_JOBS = {"reports": publishing.store_reports, "charts": publishing.refresh_charts}
+
 # Command: the stream it reads, its job, and whether that needs the loaded fact.
 _STREAM_JOBS = {
     "watch-workbooks": (runner.stream_workbooks, ingest.ingest_workbooks, False),
@@ -86,12 +90,23 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 
 def _run_warehouse_job(spark: SparkSession, options: argparse.Namespace):
     read, job = _WAREHOUSE_JOBS[options.command]
-    return job(read(spark, options.input), _warehouse(spark, options))
+    with recorded(spark, options.warehouse, options.command, options.input):
+        return job(read(spark, options.input), _warehouse(spark, options))
 
 
 def _run_output_job(spark: SparkSession, options: argparse.Namespace):
     read, job = _OUTPUT_JOBS[options.command]
-    return job(read(spark, options.input), options.output)
+    with recorded(spark, options.output, options.command, options.input):
+        return job(read(spark, options.input), options.output)
+
+
+def _thresholds(options: argparse.Namespace) -> Thresholds:
+    return Thresholds(options.min_lives, options.loss_pct, options.rise_pct)
+
+
+def _run_report_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    with recorded(spark, options.output, options.command, options.input):
+        return _REPORT_JOBS[options.command](_table(spark, options.input), options.output, _thresholds(options))
 
 
 def _run_stream_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -102,7 +117,27 @@ def _run_stream_job(spark: SparkSession, options: argparse.Namespace) -> DataFra
 
 def _export_dashboard(spark: SparkSession, options: argparse.Namespace) -> str:
     source_name = posixpath.basename(options.input.rstrip("/"))
-    return publishing.export_dashboard(_sheet(spark, options.input), source_name, options.output)
+    with recorded(spark, options.output, options.command, options.input):
+        sheet = _sheet(spark, options.input)
+        return publishing.export_dashboard(sheet, source_name, options.output, _thresholds(options))
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    with recorded(spark, options.warehouse, options.command, None):
+        maintenance.compact_fact(_warehouse(spark, options))
+
+
+def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Check a warehouse's fact for repeated ids, broken constraints and unclean rows, and fail if it has any."""
+    table = _warehouse(spark, options).fact
+    if flaws := fact_integrity(table.read()).where("violations > 0").collect():
+        raise SystemExit("\n".join(f"{flaw}: {rows} rows" for flaw, rows in flaws))
+    print(f"{table.name} is sound")
+
+
+def _history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the latest batch jobs that finished on a folder, with their inputs and counts."""
+    read_history(spark, options.input).show(_SHOWN_ROWS, truncate=False, vertical=True)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -151,13 +186,24 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=True, help="the folder to write into")
         return command
 
+    def with_thresholds(command: argparse.ArgumentParser) -> None:
+        command.add_argument("--min-lives", type=int, help="the fewest lives to trust a ratio on (%(default)s)")
+        command.add_argument("--loss-pct", type=float, help="the loss ratio above which growth is risky (%(default)s)")
+        command.add_argument("--rise-pct", type=float, help="the rise in cost per life to alert above (%(default)s)")
+        command.set_defaults(**Thresholds()._asdict())
+
     for name, (read, job) in _WAREHOUSE_JOBS.items():
         in_warehouse(add(name, job, _run_warehouse_job, _INPUT_HELP[read]))
     in_warehouse(add("sql", _sql, _sql)).add_argument("statement")
+    in_warehouse(add("compact", maintenance.compact_fact, _compact))
+    in_warehouse(add("verify", _verify, _verify))
+    add("history", _history, _history, "a warehouse or an output folder")
 
     for name, (read, job) in _OUTPUT_JOBS.items():
         with_output(add(name, job, _run_output_job, _INPUT_HELP[read]))
-    with_output(add("export-dashboard", publishing.export_dashboard, _export_dashboard, _SHEET_HELP))
+    for name, job in _REPORT_JOBS.items():
+        with_thresholds(with_output(add(name, job, _run_report_job, _TABLE_HELP)))
+    with_thresholds(with_output(add("export-dashboard", publishing.export_dashboard, _export_dashboard, _SHEET_HELP)))
 
     publish = add("publish", publishing.publish_to_database, _publish, _TABLE_HELP)
     publish.add_argument("--url", required=True, help="the JDBC address")

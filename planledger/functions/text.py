@@ -18,13 +18,10 @@ _WHITE_SPACE_RANGES = (
 )
 WHITE_SPACE = "".join(chr(point) for first, last in _WHITE_SPACE_RANGES for point in range(first, last + 1))
 
-_FIRST_BYTES, _LAST_BYTES = (bytes(sorted({space.encode()[end] for space in WHITE_SPACE})).hex() for end in (0, -1))
-
 
 def normalized(column: str) -> Column:
     """The column as text without outer white space and in upper case. Accents and inner spacing stay."""
     text = f"string({column})"
-    # Trimming a set of characters is slow, and for most text its two outermost bytes show that there is no need.
-    may_start_padded = f"contains(X'{_FIRST_BYTES}', substring(binary({text}), 1, 1))"
-    may_end_padded = f"contains(X'{_LAST_BYTES}', substring(binary({text}), -1))"
-    return F.expr(f"upper(if({may_start_padded} OR {may_end_padded}, btrim({text}, '{WHITE_SPACE}'), {text}))")
+    # Trimming a set of characters is slow, and text that starts and ends in a visible ASCII character needs none.
+    is_trimmed = f"{text} >= '!' AND {text} < '~' AND substring(binary({text}), -1) BETWEEN X'21' AND X'7E'"
+    return F.expr(f"upper(if({is_trimmed}, {text}, btrim({text}, '{WHITE_SPACE}')))")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planledger.functions.evaluation import computed_once
+from planledger.runtime import lookup_side
 from planledger.schema import CALENDAR_COLUMNS, TEXT_COLUMNS, TEXT_LIMITS
 
 
@@ -58,6 +59,18 @@ def invalid_rows(rows: DataFrame, rules: Sequence[Rule] = CLEANED_ROW_RULES) ->
     return _where_broken(rows, rules, True).withColumn("reason", F.concat_ws("; ", *reasons))
 
 
+def repeated_ids(rows: DataFrame) -> DataFrame:
+    """Each `id` that several rows have, with its number of `copies`."""
+    return rows.where("id IS NOT NULL").groupBy("id").agg(F.count("*").alias("copies")).where("copies > 1")
+
+
+def split_repeated_ids(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with an id of their own, and with a `reason` those that share one. Only the ids are counted."""
+    repeated = lookup_side(repeated_ids(rows).select("id"))
+    unique, sharing = (rows.join(repeated, "id", how) for how in ("left_anti", "left_semi"))
+    return unique, sharing.withColumn("reason", F.lit("id is repeated"))
+
+
 def rule_report(offenders: DataFrame, rows_checked: int, rules: Sequence[Rule] = CLEANED_ROW_RULES) -> DataFrame:
     """One row per rule with its violations among the `offenders`, and whether the checked rows may be loaded."""
     counts = (F.expr(f"struct('{rule.column}' AS rule, count_if({rule.broken_sql}) AS violations)") for rule in rules)

@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planledger.operators.cleaning import clean_fact, cleaning_audit, row_kpis, verify_measures
-from planledger.operators.constraints import PERIOD_RULES, TABLE_RULES, invalid_rows, rule_report, valid_rows
+from planledger.operators.constraints import (
+    PERIOD_RULES,
+    TABLE_RULES,
+    invalid_rows,
+    rule_report,
+    split_repeated_ids,
+    valid_rows,
+)
 from planledger.operators.ranking import assign_ids_by_month
 from planledger.reports import checks
 from planledger.runtime import checkpoint, map_concurrently, side_by_side
@@ -136,7 +143,8 @@ def load_feed(feed: DataFrame, warehouse: Warehouse) -> None:
     """Append fact rows by column name to the typed fact, which is created if absent.
 
     A measure that the feed leaves out becomes 0, while a null that it supplies stays null. Rows whose id is
-    already stored are skipped, and a feed without ids gets the next free ones. Loading a feed again adds nothing.
+    already stored are skipped, rows that share an id are refused, and a feed without ids gets the next free ones.
+    Loading a feed again adds nothing.
     """
     if missing := [name for name in CALENDAR_COLUMNS if name not in feed.columns]:
         raise ValueError(f"the feed lacks the columns {', '.join(missing)}")
@@ -144,10 +152,13 @@ def load_feed(feed: DataFrame, warehouse: Warehouse) -> None:
     table.create_if_absent(TYPED_FACT_COLUMNS)
     changes = StagedChanges.resume(table)
     rules = [rule for rule in TABLE_RULES if rule.column in feed.columns]
-    rows = valid_rows(feed, rules)
+    rows, refused = valid_rows(feed, rules), invalid_rows(feed, rules)
+    if "id" in feed.columns:
+        rows, sharing_ids = split_repeated_ids(rows)
+        refused = refused.unionByName(sharing_ids)
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.add_aside(REFUSED_FEED_ROWS, invalid_rows(feed, rules)),
+        lambda: warehouse.add_aside(REFUSED_FEED_ROWS, refused),
         lambda: table.append_new_ids(rows) if "id" in feed.columns else _append_without_ids(rows, changes, warehouse),
     )
     warehouse.define_views()

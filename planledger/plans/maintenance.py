@@ -127,6 +127,18 @@ def reload_months(sheet: DataFrame, warehouse: Warehouse) -> set[str]:
     return months
 
 
+def compact_fact(warehouse: Warehouse, *, file_bytes: int = 16 * 2**20, spare_files: int = 4) -> set[str | None]:
+    """Rewrite the months that appends have scattered over many small files, and return them.
+
+    Late lines add a file to each month that they touch, and every scan pays for opening it. Rows and ids stay.
+    """
+    changes = StagedChanges.resume(warehouse.fact)
+    if months := warehouse.fact.scattered_months(file_bytes, spare_files):
+        changes.replace_months(by_month(warehouse.fact.read().where(in_months(months))), months)
+    log.info("compacted %d months of %s", len(months), warehouse.fact.name)
+    return months
+
+
 def store_segment_totals(fact: DataFrame, warehouse: Warehouse) -> MonthlyTable:
     """Store the totals behind the main view, as the starting point for `add_to_segment_totals`."""
     table = warehouse.table(SEGMENT_TOTALS)

@@ -21,19 +21,10 @@ from planledger.sources.csv_export import write_fact_csv
 from planledger.sources.jdbc import Database, copy_fact
 from planledger.sources.json_datasets import write_datasets
 from planledger.sources.storage import own_folder
+from planledger.thresholds import Thresholds
 
 log = logging.getLogger(__name__)
 
-_SEGMENT_REPORTS = {
-    "base_indicators": indicators.base_indicators,
-    "low_volume_segments": indicators.low_volume_segments,
-    "deficit_segments": indicators.deficit_segments,
-    "regional_performance": indicators.regional_performance,
-    "contract_comparison": indicators.contract_comparison,
-    "cost_increases": indicators.cost_increases,
-    "growth_with_high_loss": indicators.growth_with_high_loss,
-}
-
 
 def export_csv(sheet: DataFrame, output: str) -> tuple[str, int]:
     """Clean the sheet and write the CSV that a database load takes. Returns its folder and row count."""
@@ -43,11 +34,11 @@ def export_csv(sheet: DataFrame, output: str) -> tuple[str, int]:
     return folder, rows
 
 
-def export_dashboard(sheet: DataFrame, source_name: str, output: str) -> str:
+def export_dashboard(sheet: DataFrame, source_name: str, output: str, thresholds: Thresholds = Thresholds()) -> str:
     """Build all ten dashboard datasets from one scan of the sheet and publish them. Returns their folder."""
     folder = own_folder(sheet.sparkSession, output, "dashboard")
     grains = snapshot_grains(dashboard.dashboard_fact(sheet), zero_fill=True)
-    write_datasets(dashboard.datasets(grains, source_name), folder)
+    write_datasets(dashboard.datasets(grains, source_name, thresholds), folder)
     log.info("published the dashboard to %s", folder)
     return folder
 
@@ -58,10 +49,10 @@ def publish_to_database(fact: DataFrame, database: Database, table: str) -> Data
     return checkpoint(checks.first_months(copy).withColumn("total_linhas", F.lit(rows).cast("bigint")))
 
 
-def refresh_charts(fact: DataFrame, output: str) -> DataFrame:
+def refresh_charts(fact: DataFrame, output: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Store the eight BI charts' datasets from one scan of the fact, in one commit, and return them."""
     folder = own_folder(fact.sparkSession, output, "charts")
-    points = bi.chart_points(snapshot_grains(fact))
+    points = bi.chart_points(snapshot_grains(fact), rise_pct=thresholds.rise_pct, min_lives=thresholds.min_lives)
     points.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("chart").parquet(folder)
     log.info("refreshed the charts in %s", folder)
     return fact.sparkSession.read.schema(points.schema).parquet(folder).select(*points.columns)
@@ -80,7 +71,7 @@ def _store_report(name: str, rows: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def store_reports(fact: DataFrame, output: str) -> DataFrame:
+def store_reports(fact: DataFrame, output: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Store the eight indicator reports, each in its own folder, and return what each one holds.
 
     Seven are built from one stored set of segment totals. The eighth groups by the period itself.
@@ -88,9 +79,18 @@ def store_reports(fact: DataFrame, output: str) -> DataFrame:
     folder = own_folder(fact.sparkSession, output, "reports")
     register_views(fact)
     segments = checkpoint(segment_totals(fact))
-    reports = {name: report(segments) for name, report in _SEGMENT_REPORTS.items()}
-    reports["product_loss_ratio"] = indicators.product_loss_ratio(fact)
+    reports = {
+        "base_indicators": indicators.base_indicators(segments),
+        "low_volume_segments": indicators.low_volume_segments(segments, min_lives=thresholds.min_lives),
+        "deficit_segments": indicators.deficit_segments(segments),
+        "regional_performance": indicators.regional_performance(segments),
+        "contract_comparison": indicators.contract_comparison(segments),
+        "product_loss_ratio": indicators.product_loss_ratio(fact),
+        "cost_increases": indicators.cost_increases(segments, rise_pct=thresholds.rise_pct),
+        "growth_with_high_loss": indicators.growth_with_high_loss(segments, loss_pct=thresholds.loss_pct),
+    }
     stored = map_concurrently(fact.sparkSession, lambda name: _store_report(name, reports[name], folder), reports)
+    log.info("stored %d reports in %s", len(reports), folder)
     return reduce(DataFrame.unionByName, stored)
 
 

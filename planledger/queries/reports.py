@@ -171,3 +171,8 @@ def region_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per month whose measures are missing, negative or at odds with each other."""
     return quality.measure_anomalies(read_fact(spark, data_dir))
+
+
+def fact_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored rows break the table's key, its constraints or the cleaning rules."""
+    return quality.fact_integrity(read_fact(spark, data_dir))

@@ -215,3 +215,23 @@ SELECT ano_mes, count(*) AS total_linhas,
     count(*) FILTER (custo > 0 AND (vidas IS NULL OR vidas = 0)) AS cost_without_lives
 FROM fato_assistencial GROUP BY ano_mes
 """
+
+_FLAWS = {
+    **{f"{name} is missing": f"{name} IS NULL" for name in ("id", "periodo", "ano", "mes")},
+    "ano_mes is missing": "coalesce(ano_mes, '') = ''",
+    **{
+        f"{name} is longer than {limit} characters": f"length({name}) > {limit}"
+        for name, limit in (sql.TEXT_LIMITS | {"ano_mes": 7}).items()
+    },
+    "ano disagrees with periodo": "ano <> year(periodo)",
+    "mes disagrees with periodo": "mes <> month(periodo)",
+    "ano_mes disagrees with periodo": f"ano_mes <> {sql.PERIOD_MONTH}",
+    **{f"{name} is not stripped and upper-case": f"{name} <> {sql.standard_text(name)}" for name in sql.TEXTS},
+    "receita and custo are both 0": "receita = 0 AND custo = 0",
+    "id is repeated": "id IN (SELECT id FROM fato_assistencial GROUP BY id HAVING count(*) > 1)",
+}
+
+FACT_INTEGRITY = "\nUNION ALL ".join(
+    f"SELECT '{flaw}' AS flaw, count(*) AS violations FROM fato_assistencial WHERE {condition}"
+    for flaw, condition in _FLAWS.items()
+)

@@ -10,7 +10,7 @@ from planledger.functions.ratio import Ratio
 from planledger.operators.kpis import TOTALS, MonthlyGrains, is_deficit, monthly_totals, with_indicators
 from planledger.operators.periods import is_cost_spike, latest_period, with_previous
 from planledger.operators.ranking import top, with_position
-from planledger.thresholds import MIN_LIVES
+from planledger.thresholds import COST_RISE_PCT, MIN_LIVES
 
 TOP_PRODUCTS = 12
 
@@ -57,7 +57,7 @@ def _points(chart: int, totals: DataFrame, label: str | None, value: Ratio) -> D
     return totals.select(*drawn, *TOTALS)
 
 
-def chart_points(grains: MonthlyGrains, *, min_lives: int = MIN_LIVES) -> DataFrame:
+def chart_points(grains: MonthlyGrains, *, rise_pct: float = COST_RISE_PCT, min_lives: int = MIN_LIVES) -> DataFrame:
     """The points of all eight charts, each with the `value` drawn, its totals and its five indicators.
 
     1 the portfolio in the latest month, 2 its evolution, 3 cost per life by contract type, 4 the worst
@@ -71,7 +71,7 @@ def chart_points(grains: MonthlyGrains, *, min_lives: int = MIN_LIVES) -> DataFr
         (_worst_products(latest.products, min_lives, TOP_PRODUCTS), "produto", TOTAL.loss_ratio),
         (latest.regions, "regiao", TOTAL.loss_ratio),
         (latest.products.where(is_deficit()), "produto", TOTAL.loss_ratio),
-        (with_previous(grains.products).where(is_cost_spike(min_lives=min_lives)), "produto", COST_CHANGE),
+        (with_previous(grains.products).where(is_cost_spike(rise_pct, min_lives)), "produto", COST_CHANGE),
         (latest.products.where(F.col("total_vidas") < min_lives), "produto", TOTAL.loss_ratio),
     ]
     points = (_points(number, *chart) for number, chart in enumerate(charts, start=1))

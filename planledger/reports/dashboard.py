@@ -16,7 +16,7 @@ from planledger.operators.kpis import TOTALS, MonthlyGrains, flag_deficit, is_de
 from planledger.operators.periods import is_cost_spike, is_risky_growth, latest_month, with_previous
 from planledger.operators.ranking import top
 from planledger.schema import MISSING_TEXT
-from planledger.thresholds import COST_RISE_PCT, HIGH_LOSS_PCT, MIN_LIVES
+from planledger.thresholds import COST_RISE_PCT, HIGH_LOSS_PCT, MIN_LIVES, Thresholds
 
 ALERT_ROWS = 10
 CHART_PRODUCTS = 12
@@ -169,7 +169,7 @@ def watchlist(products: DataFrame, *, min_lives: int = MIN_LIVES) -> DataFrame:
     return flagged.where(" OR ".join(alerts))
 
 
-def datasets(grains: MonthlyGrains, source_name: str) -> dict[str, DataFrame]:
+def datasets(grains: MonthlyGrains, source_name: str, thresholds: Thresholds = Thresholds()) -> dict[str, DataFrame]:
     """All ten datasets, each in display order, under the names that the page asks for."""
     latest = grains.latest()
     return {
@@ -180,7 +180,7 @@ def datasets(grains: MonthlyGrains, source_name: str) -> dict[str, DataFrame]:
         "regionLatest": region_latest(latest.regions),
         "typeLatest": contract_latest(latest.contracts),
         "deficitProducts": deficit_products(latest.products),
-        "lowLives": low_lives(latest.products),
-        "costAlerts": cost_alerts(grains.products),
-        "growthAlerts": growth_alerts(grains.products),
+        "lowLives": low_lives(latest.products, min_lives=thresholds.min_lives),
+        "costAlerts": cost_alerts(grains.products, rise_pct=thresholds.rise_pct, min_lives=thresholds.min_lives),
+        "growthAlerts": growth_alerts(grains.products, loss_pct=thresholds.loss_pct),
     }

@@ -1,12 +1,17 @@
-"""Flaws that cleaning lets through but that distort the reports, listed so that senders can fix them."""
+"""Flaws in the stored fact that distort the reports, listed so that senders and operators can fix them."""
 
 import unicodedata
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from planledger.functions.months import month_label
+from planledger.functions.text import normalized
+from planledger.operators.cleaning import is_inactive
+from planledger.operators.constraints import TABLE_RULES, repeated_ids
 from planledger.operators.kpis import MAIN_TOTALS, sum_measures
 from planledger.runtime import checkpoint, lookup_side
+from planledger.schema import TEXT_COLUMNS
 
 # Each accented capital of Latin-1, and the letter that it is built on.
 _ACCENTED = "".join(letter for letter in map(chr, range(0xC0, 0xDF)) if unicodedata.decomposition(letter))
@@ -52,3 +57,23 @@ def measure_anomalies(fact: DataFrame) -> DataFrame:
     """Per month, how many rows have measures that are missing, negative or at odds with each other."""
     counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in _ANOMALIES.items())
     return fact.groupBy("ano_mes").agg(F.count("*").alias("total_linhas"), *counts)
+
+
+def fact_integrity(fact: DataFrame) -> DataFrame:
+    """How many rows have each `flaw` that a database's constraints or cleaning would have kept out.
+
+    Parquet enforces neither a primary key nor required columns, so a table that other tools also write needs this
+    check. There is one row per flaw, and a sound table has 0 `violations` in all.
+    """
+    calendar = {"ano": F.year("periodo"), "mes": F.month("periodo"), "ano_mes": month_label("periodo")}
+    flaws = {
+        **{rule.reason: F.expr(rule.broken_sql) for rule in TABLE_RULES if rule.column in fact.columns},
+        **{f"{name} disagrees with periodo": F.col(name) != derived for name, derived in calendar.items()},
+        **{f"{name} is not stripped and upper-case": F.col(name) != normalized(name) for name in TEXT_COLUMNS},
+        "receita and custo are both 0": is_inactive(),
+    }
+    counts = fact.agg(*(F.count_if(found).alias(flaw) for flaw, found in flaws.items()))
+    report = counts.unpivot([], None, "flaw", "violations")
+    if "id" not in fact.columns:
+        return report
+    return report.union(repeated_ids(fact).selectExpr("'id is repeated'", "coalesce(sum(copies), 0)"))

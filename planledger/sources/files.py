@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 from planledger.runtime import broadcast_if_small, checkpoint, text_bytes
 from planledger.sources import storage
 
-_LOOSE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def is_archive(location: str) -> bool:
@@ -42,7 +42,7 @@ def stream_path(spark: SparkSession, path: str) -> str:
 
 
 def _loose_files(reader: DataFrameReader | DataStreamReader, path: str, extension: str) -> DataFrame:
-    return reader.load(path, format="binaryFile", schema=_LOOSE_SCHEMA, pathGlobFilter=name_filter(extension))
+    return reader.load(path, format="binaryFile", schema=BINARY_FILE_SCHEMA, pathGlobFilter=name_filter(extension))
 
 
 def read_files(

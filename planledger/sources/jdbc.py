@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,9 @@ _EMBEDDED_URL = "jdbc:derby:memory:planledger_trial;create=true"
 _ROWS_PER_REQUEST = 10_000
 _ATTEMPTS = 3
 
+# The SQLSTATE codes of a repeated key: the standard one, and the more general one that MySQL gives.
+_REPEATED_KEY = ("23505", "23000")
+
 
 class IncompleteCopyError(RuntimeError):
     """The database doesn't hold the rows that were sent to it."""
@@ -56,17 +60,32 @@ def _overwrite(fact: DataFrame, database: Database, table: str) -> None:
     writer.jdbc(database.url, table, mode="overwrite", properties=database.properties)
 
 
+def _is_repeated_key(error: Py4JJavaError) -> bool:
+    cause = error.java_exception
+    while cause is not None:
+        if "getSQLState" in dir(cause) and cause.getSQLState() in _REPEATED_KEY:
+            return True
+        cause = cause.getCause()
+    return False
+
+
 def copy_fact(fact: DataFrame, database: Database, table: str) -> tuple[DataFrame, int]:
     """Replace the rows of `table` with `fact`, and return the copy and its number of rows.
 
     Each task writes in one transaction, but a task whose executor is lost just after its commit is run
-    again and doubles its rows. The row count shows that, and the copy is then made afresh. A database
-    error stops the job.
+    again and doubles its rows. The table's primary key or else its row count shows that, and the copy is then
+    made afresh. Any other database error stops the job at once.
     """
     spark = fact.sparkSession
     rows, low, high = fact.agg(F.count("*"), F.min("id"), F.max("id")).first()
-    for _ in range(_ATTEMPTS):
-        _overwrite(fact, database, table)
+    for attempts_left in reversed(range(_ATTEMPTS)):
+        try:
+            _overwrite(fact, database, table)
+        except Py4JJavaError as error:
+            if not (attempts_left and _is_repeated_key(error)):
+                raise
+            log.warning("%s was sent the same id twice", table)
+            continue
         copied = database.count(spark, table)
         if copied == rows:
             log.info("published %d rows to %s", rows, table)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planledger.sources import storage
+from planledger.sources.files import BINARY_FILE_SCHEMA
 
 MONTH = "ano_mes"
 
@@ -128,6 +129,14 @@ class MonthlyTable:
         """The greatest stored id, or 0 for an empty table."""
         return self.read().agg(F.max("id")).first()[0] or 0
 
+    def scattered_months(self, file_bytes: int, spare_files: int) -> set[str | None]:
+        """The months with over `spare_files` more files than they would fill at `file_bytes` each."""
+        if self.read().isEmpty():
+            return set()
+        files = self.spark.read.load(self.location, format="binaryFile", schema=f"{BINARY_FILE_SCHEMA}, {MONTH} string")
+        months = files.groupBy(MONTH).agg((F.count("*") - F.ceil(F.sum("length") / file_bytes)).alias("spare"))
+        return {row[MONTH] for row in months.where(F.col("spare") > spare_files).collect()}
+
     @property
     def _definition(self) -> str:
         return f"{self.location}/_columns.sql"

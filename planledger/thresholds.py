@@ -1,5 +1,7 @@
 """Business thresholds. Reports take them as keyword arguments and default to these values."""
 
+from typing import NamedTuple
+
 # Below this many covered lives, one costly event swings a loss ratio too far to trust it.
 MIN_LIVES = 30
 
@@ -9,3 +11,11 @@ DEFICIT_PCT = 100
 
 # A monthly rise in cost per life above this percentage raises an alert.
 COST_RISE_PCT = 10
+
+
+class Thresholds(NamedTuple):
+    """The alert thresholds that a publishing job applies to all its reports alike."""
+
+    min_lives: int = MIN_LIVES
+    loss_pct: float = HIGH_LOSS_PCT
+    rise_pct: float = COST_RISE_PCT

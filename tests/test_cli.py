@@ -1,11 +1,14 @@
+import re
 import uuid
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from planledger.cli import main
+from planledger.history import read_history
 from planledger.queries.catalog import QUERIES
-from tests.builders import line, lines_table, row, write_files
+from tests.builders import fact_table, line, lines_table, row, sheet_table, write_files
 from tests.compare import values
 from tests.workbook_writer import workbook
 
@@ -26,6 +29,11 @@ def test_list_and_help_describe_everything(run, capsys):
     assert "merge-corrections" in capsys.readouterr().out
 
 
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE) == list(QUERIES)
+
+
 def test_a_workbook_goes_through_csv_into_the_warehouse_and_its_reports(spark, run, tmp_path):
     write_files(tmp_path, {"fechamento.xlsx": workbook([row(" alfa", custo=1234), row("idle", receita=0, custo=0)])})
     warehouse = ("--warehouse", tmp_path / "warehouse", "--database", f"test_{uuid.uuid4().hex}")
@@ -47,3 +55,30 @@ def test_named_queries_and_streams_run(spark, run, awkward_dir, tmp_path):
     run("query", "check_row_count", "--data", awkward_dir, "--output", tmp_path / "count")
     assert values(spark.read.parquet(str(tmp_path / "count"))) == [(1270,)]
     assert "redelivered" in run("watch-arrivals", f"{awkward_dir}/remessas.parquet", "--output", tmp_path / "monitor")
+
+
+def test_a_warehouse_can_be_verified_and_remembers_its_finished_jobs(spark, run, tmp_path):
+    folder = tmp_path / "warehouse"
+    warehouse = ("--warehouse", folder, "--database", f"test_{uuid.uuid4().hex}")
+    pq.write_table(sheet_table([row(), row(uf="xyz")]), tmp_path / "flawed.parquet")
+    pq.write_table(sheet_table([row()]), tmp_path / "sound.parquet")
+    with pytest.raises(FileNotFoundError):
+        run("load-csv", tmp_path / "missing", *warehouse)
+    assert not folder.exists()
+
+    run("replace", tmp_path / "flawed.parquet", *warehouse)
+    with pytest.raises(SystemExit, match="uf is longer than 2 characters: 1 rows"):
+        run("verify", *warehouse)
+    run("reload-months", tmp_path / "sound.parquet", *warehouse)
+    run("compact", *warehouse)
+    assert "is sound" in run("verify", *warehouse)
+
+    assert values(read_history(spark, str(folder)), "job") == [("compact",), ("reload-months",), ("replace",)]
+    assert "'rows_stored': 2" in run("history", folder)
+
+
+def test_thresholds_can_be_set_per_run(spark, run, tmp_path):
+    pq.write_table(fact_table([row(custo=800), row(periodo="2024-02", custo=840)]), tmp_path / "fact.parquet")
+    run("reports", tmp_path / "fact.parquet", "--output", tmp_path, "--min-lives", 51, "--rise-pct", 4.5)
+    assert spark.read.parquet(str(tmp_path / "reports" / "low_volume_segments")).count() == 2
+    assert values(spark.read.parquet(str(tmp_path / "reports" / "cost_increases")), "variacao_pct") == [(5.0,)]

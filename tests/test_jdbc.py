@@ -41,6 +41,24 @@ def test_rows_doubled_by_a_repeated_task_are_never_left_unnoticed(spark, databas
             jdbc.copy_fact(fact(spark, row()), database, "fato")
 
 
+@pytest.mark.parametrize("doubled_attempts", [1, 3])
+def test_a_repeated_task_that_trips_the_primary_key_restarts_the_copy(spark, database, monkeypatch, doubled_attempts):
+    connection = spark._jvm.java.sql.DriverManager.getConnection(database.url)
+    rows = fact(spark, row()).select("id", "vidas")
+    connection.createStatement().execute('CREATE TABLE fato ("id" bigint PRIMARY KEY, "vidas" int)')
+    connection.close()
+
+    overwrite, doubling = jdbc._overwrite, iter([True] * doubled_attempts + [False])
+    monkeypatch.setattr(
+        jdbc, "_overwrite", lambda sent, *rest: overwrite(sent.union(sent) if next(doubling) else sent, *rest)
+    )
+    if doubled_attempts == 1:
+        assert values(jdbc.copy_fact(rows, database, "fato")[0]) == [(1, 50)]
+    else:
+        with pytest.raises(Py4JJavaError, match="duplicate key"):
+            jdbc.copy_fact(rows, database, "fato")
+
+
 def test_a_database_error_stops_the_job(spark):
     with pytest.raises(Py4JJavaError, match="not found"):
         jdbc.copy_fact(fact(spark, row()), jdbc.Database("jdbc:derby:memory:absent"), "fato")

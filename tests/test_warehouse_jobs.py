@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from planledger.operators.cleaning import row_kpis
 from planledger.operators.kpis import segment_totals
 from planledger.plans import loads, maintenance, publishing
+from planledger.reports.quality import fact_integrity
 from planledger.sources.monthly_table import MonthlyTable
 from planledger.sources.storage import own_folder
 from planledger.sources.tables import read_fact
@@ -130,6 +131,21 @@ def test_feeds_load_once_and_default_omitted_measures_but_keep_supplied_nulls(sp
         loads.load_feed(partial.drop("ano_mes"), later)
 
 
+def test_rows_of_a_feed_that_share_an_id_are_refused(spark, warehouse):
+    feed = fact(spark, row("ONE", id=7), row("OTHER", id=7), row("SOUND", id=8), row("LONG", id=8, uf="XYZ"))
+    assert dict(values(fact_integrity(feed).where("violations > 0"))) == {
+        "id is repeated": 4,
+        "uf is longer than 2 characters": 1,
+    }
+    loads.load_feed(feed, warehouse)
+    assert stored(warehouse, "id", "produto") == [(8, "SOUND")]
+    assert dict(values(warehouse.read_aside(loads.REFUSED_FEED_ROWS), "produto", "reason")) == {
+        "ONE": "id is repeated",
+        "OTHER": "id is repeated",
+        "LONG": "uf is longer than 2 characters",
+    }
+
+
 def test_the_typed_table_itself_refuses_overlong_text(spark, warehouse):
     warehouse.replace_typed_fact(fact(spark, row()))
     with pytest.raises(PySparkException, match="EXCEED_LIMIT_LENGTH"):
@@ -249,6 +265,19 @@ def test_overlapping_deliveries_append_each_line_once(spark, loaded):
     assert values(loaded.read_aside(maintenance.REFUSED_NEW_LINES), "linha_id") == [(5,)]
 
 
+def test_compaction_rewrites_only_scattered_months_and_forgets_no_line(spark, loaded):
+    maintenance.append_new_lines(lines(spark, *NEW_LINES), loaded)
+    before, february = stored(loaded), files_of(loaded.fact, "2024-02")
+    assert maintenance.compact_fact(loaded) == set()
+    assert maintenance.compact_fact(loaded, spare_files=0) == {"2024-01"}
+    assert len(files_of(loaded.fact, "2024-01")) == 1 and files_of(loaded.fact, "2024-02") == february
+    assert maintenance.append_new_lines(lines(spark, *NEW_LINES), loaded) == 0
+    assert stored(loaded) == before
+
+    loaded.replace_fact(fact(spark))
+    assert maintenance.compact_fact(loaded, spare_files=0) == set()
+
+
 @pytest.mark.parametrize("progress", ["nothing written", "one month committed", "tasks done but no commit"])
 def test_an_append_that_stops_adds_no_line_twice(spark, loaded, monkeypatch, progress):
     def append_partly(table, rows):
