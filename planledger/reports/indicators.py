@@ -87,6 +87,14 @@ def product_loss_ratio_rounded(fact: DataFrame) -> DataFrame:
     return listing.orderBy("ano_mes", F.asc_nulls_last("produto"))
 
 
+def _sorted_after_window(listing: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort the few rows that a window has picked out.
+
+    A sort reads its input twice, first to sample it. Shuffling the few rows costs less than a second run of the window.
+    """
+    return listing.hint("rebalance", "produto", "ano_mes").orderBy(*order)
+
+
 def cost_increases(rows: DataFrame, *, rise_pct: float = COST_RISE_PCT) -> DataFrame:
     """Every product-month whose cost per life rose sharply, however few its lives."""
     risen = with_previous(monthly_totals(rows, "produto")).where(COST_CHANGE.exceeds(rise_pct))
@@ -97,7 +105,7 @@ def cost_increases(rows: DataFrame, *, rise_pct: float = COST_RISE_PCT) -> DataF
         PREVIOUS.cost_per_life.rounded(2).alias("custo_mes_anterior"),
         COST_CHANGE.rounded(1).alias("variacao_pct"),
     )
-    return listing.orderBy(F.desc("variacao_pct"), "ano_mes", F.asc_nulls_last("produto"))
+    return _sorted_after_window(listing, F.desc("variacao_pct"), "ano_mes", F.asc_nulls_last("produto"))
 
 
 def _with_preceding_lives(segments: DataFrame, wanted: Column) -> DataFrame:
@@ -140,4 +148,4 @@ def growth_with_high_loss(segments: DataFrame, *, loss_pct: float = HIGH_LOSS_PC
         LIVES_GROWTH.rounded(1).alias("crescimento_vidas_pct"),
         *shown("sinistralidade_pct"),
     )
-    return listing.orderBy(*_worst_first("ano_mes", "produto"))
+    return _sorted_after_window(listing, *_worst_first("ano_mes", "produto"))
