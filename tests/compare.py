@@ -2,17 +2,16 @@
 
 import math
 from numbers import Number
+from pathlib import Path
 
 import duckdb
 
-_TABLES = ("base_bruta", "fato_assistencial", "remessas", "planilhas", "arquivos_csv")
-
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a data folder."""
     with duckdb.connect() as connection:
-        for table in _TABLES:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
