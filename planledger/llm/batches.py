@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from planledger.llm.corpus import unused_name, whole_text
+from planledger.llm.corpus import whole_text
 
 SLICE_BYTES = 2**21
 SLICE_ROWS = 2**13
@@ -39,8 +39,10 @@ def map_texts(
     """
     added = StructType.fromDDL(returns)
     carried = [f"`{name.replace('`', '``')}`" for name in keep if name.lower() not in added.names]
-    narrow = rows.select(*carried, whole_text().cast("binary").alias(unused_name(rows, "utf8")))
-    schema = StructType(narrow.schema.fields[:-1] + added.fields)
+    narrow = rows.select(*carried, whole_text().cast("binary"))
+    # Arrow functions take no column whose name needs quoting.
+    plain = narrow.toDF(*(f"_{place}" for place in range(len(carried) + 1)))
+    schema = StructType(plain.schema.fields[:-1] + added.fields)
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,7 +51,7 @@ def map_texts(
                 *columns, texts = batch[part].columns
                 yield pa.record_batch([*columns, *kernel(texts.to_pylist())], names=names)
 
-    return narrow.mapInArrow(run, schema)
+    return plain.mapInArrow(run, schema).toDF(*narrow.columns[:-1], *added.names)
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

@@ -37,7 +37,7 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that are equal but for white space, and the one that stays."""
-    return exact_dedup.exact_duplicate_groups(read_table(spark, data_dir, "documents")).drop("row_key")
+    return exact_dedup.exact_duplicate_groups(read_table(spark, data_dir, "documents")).drop("n_chunks", "row_key")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
