@@ -10,6 +10,7 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -50,6 +51,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, and so drops from unions and joins."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def text_bytes(rows: DataFrame) -> int:
     """Measure `rows` by their size as text."""
     return rows.selectExpr("sum(octet_length(string(struct(*))))").first()[0] or 0

@@ -1,8 +1,8 @@
 """The fifteen-column CSV that database loaders take: UTF-8, a header, doubled quotes, empty for null."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from planledger.runtime import side_by_side
 from planledger.schema import FACT_COLUMNS, ddl
 
 _DIALECT = {
@@ -19,10 +19,11 @@ _RECORDS_PER_FILE = 2_000_000
 
 
 def write_fact_csv(fact: DataFrame, folder: str) -> int:
-    """Write the fact as part files in place of an earlier export, and return the number of rows."""
-    writer = fact.select(*FACT_COLUMNS).write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_RECORDS_PER_FILE)
-    rows, _ = side_by_side(fact.sparkSession, fact.count, lambda: writer.csv(folder, mode="overwrite"))
-    return rows
+    """Write the fact as part files in place of an earlier export, and return the number of rows written."""
+    written = Observation()
+    rows = fact.select(*FACT_COLUMNS).observe(written, F.count("*").alias("rows"))
+    rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder, mode="overwrite")
+    return written.get["rows"]
 
 
 def read_fact_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from planledger.functions.parsing import parse_date, parse_number
 from planledger.runtime import checkpoint
 from planledger.schema import CALENDAR_COLUMNS, FACT_COLUMNS, TEXT_LIMITS
 from planledger.sources.csv_records import OPEN_QUOTED
-from planledger.sources.files import Intake, without_refused
+from planledger.sources.files import HIDDEN_NAME, Intake, without_refused
 
 SHAPE = "shape"
 
@@ -34,13 +34,14 @@ def _typed(column: str) -> Column:
 
 
 def _checked(records: DataFrame) -> DataFrame:
-    """Each record's typed fields and its `problem`: `shape`, the first offending column, or null."""
+    """Each record's typed fields and its `problem`: `hidden_name`, `shape`, the first offending column, or null."""
     typed = records.withColumn("fields", _fields()).withColumns({column: _typed(column) for column in FACT_COLUMNS})
     offences = " ".join(
         f"WHEN {column} IS NULL AND ({column in CALENDAR_COLUMNS} OR fields[{index}] <> '') THEN '{column}'"
         for index, column in enumerate(FACT_COLUMNS)
     )
-    problem = F.expr(f"CASE WHEN fields IS NULL THEN '{SHAPE}' {offences} END")
+    unreadable = f"WHEN record IS NULL THEN '{HIDDEN_NAME}' WHEN fields IS NULL THEN '{SHAPE}'"
+    problem = F.expr(f"CASE {unreadable} WHEN record_no = 0 THEN NULL {offences} END")
     return typed.select("arquivo", "record_no", *FACT_COLUMNS, computed_once(problem).alias("problem"))
 
 
@@ -61,4 +62,4 @@ def parse_records(records: DataFrame) -> Intake:
             F.min_by("problem", "record_no").alias("problem"),
         )
     )
-    return without_refused(checked.drop("problem"), refused)
+    return without_refused(checked.where("record_no > 0").drop("problem"), refused)

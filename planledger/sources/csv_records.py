@@ -3,12 +3,16 @@
 Spark's CSV reader repairs broken quoting, doesn't number records, and gives a whole file to one task once
 fields may hold line breaks. Here a small file is cut by one regular expression, and a large one is read
 line by line in parallel blocks, whose lines are then joined up where a quoted field runs on.
+
+A header is no record. But one that leaves a quote open may have swallowed some, and is passed on as record 0. A file
+that Spark won't open because of its name is a record 0 without text.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from planledger.runtime import checkpoint, lookup_side, task_count
+from planledger.runtime import checkpoint, task_count
+from planledger.schema import FACT_COLUMNS, TEXT_LIMITS
 from planledger.sources import files
 
 EXTENSION = "csv"
@@ -22,10 +26,6 @@ _ENDS_IN_QUOTES = rf"\A(?:{_ANY_FIELD},)*+{OPEN_QUOTED}\z"
 
 _WHOLE_FILE_BYTES = 64 * 2**20
 
-# The text limits allow a sound record some 400 line breaks. One with far more has a quote that was never
-# closed, and is reported without being put together.
-_RUNAWAY_LINES = 10_000
-
 
 def read_records(spark: SparkSession, location: str, *, whole_file_bytes: int = _WHOLE_FILE_BYTES) -> DataFrame:
     """The records after the header of each CSV file in a folder or an archive table, counted from 1."""
@@ -33,6 +33,9 @@ def read_records(spark: SparkSession, location: str, *, whole_file_bytes: int =
     if files.is_archive(location):
         # An archived file of any size is a single value. Cutting it is cheap, and typing its records is shared out.
         return small.repartition(task_count(spark), "arquivo", "record_no")
+    small = small.unionByName(
+        files.hidden_files(spark, location, EXTENSION).withColumn("record_no", F.lit(0)), allowMissingColumns=True
+    )
     text = spark.read.text(location, lineSep="\n", pathGlobFilter=files.name_filter(EXTENSION))
     lines = text.where(F.col("_metadata.file_size") > whole_file_bytes).select(
         files.file_name(),
@@ -47,7 +50,7 @@ def split_files(contents: DataFrame) -> DataFrame:
     """The records of files that are given whole, as `arquivo` and `conteudo`."""
     records = F.posexplode(F.regexp_extract_all("conteudo", F.lit(_RECORD), 0)).alias("number", "record")
     numbered = contents.select("arquivo", records).selectExpr("arquivo", "bigint(number) AS record_no", "record")
-    return numbered.where("record_no > 0")
+    return numbered.where((F.col("record_no") > 0) | F.substring_index("record", "\n", 1).rlike(_ENDS_IN_QUOTES))
 
 
 def _chained(pieces: DataFrame, order: WindowSpec) -> DataFrame:
@@ -71,7 +74,7 @@ def _before(amount: Column, order: WindowSpec) -> Column:
 
 
 def _numbered_lines(lines: DataFrame) -> DataFrame:
-    """Give each line its `record_no`, and say whether it is a `whole` record.
+    """Give each line its `record_no`, and say whether it is a `whole` record, or `continues` one.
 
     Each block is worked out for both states that it might start in. One row per block then settles which
     applies, and how many records the earlier blocks hold.
@@ -95,20 +98,34 @@ def _numbered_lines(lines: DataFrame) -> DataFrame:
 
     is_open = F.expr("if(starts_open, open_if_open, open_if_closed)")
     settled = chained.join(offsets, ["arquivo", "block"]).withColumn("open", is_open)
-    return settled.withColumns(
+    numbered = settled.withColumns(
         {
             "record_no": F.col("offset") + _before(F.expr("int(NOT open)"), in_block),
-            "whole": ~F.col("open") & ~F.coalesce(F.lag("open").over(in_block), "starts_open"),
+            "continues": F.coalesce(F.lag("open").over(in_block), "starts_open"),
         }
-    ).where("record_no > 0")
+    )
+    return numbered.withColumn("whole", F.expr("NOT (open OR continues)"))
+
+
+def _deciding_lines(parts: DataFrame, *within: str) -> DataFrame:
+    """Leave out the lines of a record that can't change what is found wrong with it. A sound record has none.
+
+    A field with more line breaks than all text limits together is too long, however it goes on. And each line that
+    isn't wholly inside a field starts a new one or ends the record, so too many of those mean too many fields.
+    """
+    in_order = Window.partitionBy(*within).orderBy("block", "serial")
+    inside = F.col("continues") & F.concat(F.lit('"'), "line").rlike(rf"\A{OPEN_QUOTED}\z")
+    counted = parts.withColumn("edges", F.count_if(~inside).over(in_order))
+    place = F.row_number().over(Window.partitionBy(*within, "edges").orderBy("block", "serial"))
+    deciding = (F.col("edges") <= len(FACT_COLUMNS) + 1) & (F.col("place") <= sum(TEXT_LIMITS.values()) + 1)
+    return counted.withColumn("place", place).where(deciding).select(parts.columns)
 
 
 def _join_lines(numbered: DataFrame) -> DataFrame:
     keys = ["arquivo", "record_no"]
-    parts = checkpoint(numbered.where("NOT whole").select(*keys, F.struct("block", "serial", "line").alias("part")))
-    runaway = parts.groupBy(keys).count().where(F.col("count") > _RUNAWAY_LINES).select(keys)
-    joined = parts.join(lookup_side(runaway), keys, "left_anti").groupBy(keys).agg(
-        F.array_join(F.sort_array(F.collect_list("part"))["line"], "\n").alias("record")
-    )
-    whole = numbered.where("whole").select(*keys, F.col("line").alias("record"))
-    return whole.unionByName(joined).unionByName(runaway, allowMissingColumns=True)
+    parts = numbered.where("NOT whole").select(*keys, "block", "serial", "continues", "line")
+    # Each block thins out its own lines first, so a quote that runs on to the end of a huge file swamps no task.
+    deciding = _deciding_lines(_deciding_lines(parts, *keys, "block"), *keys)
+    in_order = F.sort_array(F.collect_list(F.struct("block", "serial", "line")))
+    joined = deciding.groupBy(keys).agg(F.array_join(in_order["line"], "\n").alias("record"))
+    return numbered.where("whole AND record_no > 0").select(*keys, F.col("line").alias("record")).unionByName(joined)

@@ -6,7 +6,6 @@ many files into those two columns. An archive spares the cluster from listing mi
 
 import re
 from typing import NamedTuple
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -18,6 +17,9 @@ from planledger.sources import storage
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Why a file whose name starts with an underscore or a dot is refused: Spark takes it for bookkeeping and won't open it.
+HIDDEN_NAME = "hidden_name"
+
 
 def is_archive(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
@@ -28,9 +30,9 @@ def name_filter(extension: str) -> str:
     return "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
 
 
-def file_name() -> Column:
+def file_name(reported: str = "_metadata.file_name") -> Column:
     """The name of the file that a row was read from. Spark reports it with URL escapes."""
-    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS arquivo")
+    return F.expr(f"url_decode(replace({reported}, '+', '%2B')) AS arquivo")
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -58,16 +60,26 @@ def read_files(
     return loose.select(file_name(), F.col("content").cast(content_type).alias("conteudo"))
 
 
-def with_empty_files(loose: DataFrame) -> DataFrame:
-    """Add the files of no bytes, which Spark lists but doesn't read, so that a failed upload gets noticed."""
-    names = [unquote(path.rpartition("/")[2]) for path in loose.inputFiles()]
-    listed = loose.sparkSession.createDataFrame(pa.table({"arquivo": pa.array(names, pa.string())}))
-    empty = listed.join(loose.select("arquivo"), "arquivo", "left_anti")
-    return loose.unionByName(empty.withColumn("conteudo", F.lit(b"")))
+def hidden_files(spark: SparkSession, location: str, extension: str) -> DataFrame:
+    """The `arquivo` of each loose file at `location` that has a `HIDDEN_NAME`."""
+    pattern = location if storage.is_file(spark, location) else f"{location}/[_.]{name_filter(extension)}"
+    names = [] if is_archive(location) else [name for name in storage.matching(spark, pattern) if name[0] in "_."]
+    return spark.createDataFrame(pa.table({"arquivo": pa.array(names, pa.string())}))
+
+
+def passed_over_files(spark: SparkSession, location: str, extension: str) -> DataFrame:
+    """The loose files that Spark's readers skip in silence: empty ones, and with null content, hidden ones."""
+    hidden = hidden_files(spark, location, extension).withColumn("conteudo", F.lit(None).cast("binary"))
+    if is_archive(location):
+        return hidden
+    loose = _loose_files(spark.read, location, extension)
+    listed = storage.listed_paths(loose).select(file_name("substring_index(value, '/', -1)"))
+    empty = listed.join(loose.select(file_name()), "arquivo", "left_anti")
+    return hidden.unionByName(empty.withColumn("conteudo", F.lit(b"")))
 
 
 def stream_files(spark: SparkSession, reader: DataStreamReader, location: str, extension: str) -> DataFrame:
-    """The files at `location` as they arrive. A file stream passes over loose files of no bytes."""
+    """The files at `location` as they arrive, except the `passed_over_files`."""
     storage.require(spark, location)
     path = stream_path(spark, location)
     if is_archive(location):

@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CLAIMS = "_planledger"
 
@@ -42,6 +42,20 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files that match a glob. The others never leave the file system's client."""
+    system, location = _resolve(spark, pattern)
+    return [status.getPath().getName() for status in system.globStatus(location) or () if status.isFile()]
+
+
+def listed_paths(files: DataFrame) -> DataFrame:
+    """Spark's own listing of the files behind a DataFrame, as the column `value`, without passing through Python."""
+    spark = files.sparkSession
+    paths = spark._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toList()
+    listing = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark)
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     system, location = _resolve(spark, path)
     stream = system.create(location)

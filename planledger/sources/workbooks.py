@@ -10,7 +10,7 @@ from planledger.functions.parsing import parse_date, parse_number, serial_date
 from planledger.runtime import checkpoint, lookup_side, task_count
 from planledger.schema import MEASURES, SHEET_COLUMNS
 from planledger.sources import xlsx
-from planledger.sources.files import Intake, is_archive, read_files, with_empty_files, without_refused
+from planledger.sources.files import Intake, passed_over_files, read_files, without_refused
 
 EXTENSION = "xlsx"
 SHEET_NAME = "base"
@@ -25,8 +25,7 @@ REFUSAL_COLUMNS = "arquivo string, status string, first_bad_row int"
 
 def read_workbooks(spark: SparkSession, location: str) -> DataFrame:
     """The workbook files of a folder or an archive table."""
-    files = read_files(spark, location, EXTENSION)
-    return files if is_archive(location) else with_empty_files(files)
+    return read_files(spark, location, EXTENSION).unionByName(passed_over_files(spark, location, EXTENSION))
 
 
 def _typed_cell(column: str) -> Column:
@@ -83,4 +82,4 @@ def intake_report(files: DataFrame, sheet_name: str = SHEET_NAME) -> DataFrame:
     digests = checkpoint(files.select("arquivo", F.sha2("conteudo", 256).alias("digest")))
     originals = lookup_side(digests.groupBy("digest").agg(F.min("arquivo").alias("original")))
     copies = digests.join(originals, "digest").select("arquivo", F.nullif("original", "arquivo").alias("copy_of"))
-    return _verdicts(_records(files, sheet_name)).join(copies, "arquivo")
+    return _verdicts(_records(files, sheet_name)).join(copies, "arquivo", "left")

@@ -15,9 +15,12 @@ from itertools import chain, islice, pairwise, zip_longest
 from string import digits
 from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pyarrow as pa
 
+from planledger.sources.files import HIDDEN_NAME
+
 UNREADABLE = "unreadable"
 NO_SHEET = "no_sheet"
 MISSING_COLUMN = "missing_column"
@@ -31,6 +34,7 @@ _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     ElementTree.ParseError,
+    expat.ExpatError,
     EOFError,
     LookupError,
     ValueError,
@@ -38,9 +42,6 @@ _DAMAGE = (
     OSError,
 )
 
-_ROW_END = re.compile(rb"</((?:\w+:)?row)>")
-_ROW_START = rb"""<%b\b(?:[^>]*?\sr=["'](\d{1,10}))?"""
-_WHOLE_VALUE = re.compile(rb"v>(\d+)<")
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
 
@@ -107,18 +108,80 @@ def _links(package: zipfile.ZipFile, part: str) -> dict[str, str]:
     return links
 
 
-def _row_runs(sheet: BinaryIO, piece_bytes: int) -> Iterator[tuple[bytes, int]]:
-    """Runs of whole rows, each behind the sheet's opening and header row, with the row number reached before it."""
-    head, pending, rows_before = b"", sheet.read(piece_bytes), 0
+def _shared_strings(table: BinaryIO) -> list[str]:
+    """The workbook's table of strings. Each item's XML is let go once its text is known."""
+    strings, events = [], ElementTree.iterparse(table, ("start", "end"))
+    _, root = next(events)
+    for event, element in events:
+        if event == "end" and element.tag.endswith("}si"):
+            strings.append(_text(element))
+            root.clear()
+    return strings
+
+
+def _row_number(attributes: dict[str, str], previous: int) -> int:
+    number = int(attributes.get("r", previous + 1))
+    if not 1 <= number <= _LAST_ROW:
+        raise ValueError(f"no sheet has a row {number}")
+    return number
+
+
+class _RowStart(NamedTuple):
+    """Where a row starts in the sheet's bytes, the row number reached before it, and its shared strings' indexes."""
+
+    offset: int
+    rows_before: int
+    indexes: list[str]
+
+
+class _RowFinder:
+    """Follows a sheet with the XML parser, but builds nothing: it only notes the `rows`."""
+
+    def __init__(self):
+        self.rows: list[_RowStart] = []
+        self.parser = expat.ParserCreate(namespace_separator="}")
+        self.parser.StartElementHandler = self._start
+        self._row_tag, self._number, self._is_shared = None, 0, False
+
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
+        if tag.endswith("}v"):
+            if self._is_shared and self.rows:
+                self.rows[-1].indexes.append("")
+                self.parser.CharacterDataHandler, self.parser.EndElementHandler = self._digits, self._end_value
+        elif tag.endswith("}c"):
+            self._is_shared = attributes.get("t") == "s"
+        elif tag.endswith("}row") and self._row_tag in (None, tag):
+            self.rows.append(_RowStart(self.parser.CurrentByteIndex, self._number, []))
+            self._row_tag, self._number = tag, _row_number(attributes, self._number)
+
+    def _digits(self, text: str) -> None:
+        self.rows[-1].indexes[-1] += text
+
+    def _end_value(self, _: str) -> None:
+        self.parser.CharacterDataHandler = self.parser.EndElementHandler = None
+
+
+def _row_runs(sheet: BinaryIO, piece_bytes: int) -> Iterator[tuple[bytes, int, set[int]]]:
+    """Runs of whole rows, each behind the sheet's opening and header row.
+
+    With each come the row number reached before it and the indexes of the shared strings that it needs.
+    """
+    finder, head, pending, start, rows_before = _RowFinder(), b"", b"", 0, 0
+
+    def indexes(rows: list[_RowStart]) -> set[int]:
+        return {int(index) for row in rows for index in row.indexes if index}
+
     while block := sheet.read(piece_bytes):
-        if first_end := _ROW_END.search(pending):
-            rows, row_end, pending = pending.rpartition(first_end[0])
-            yield head + rows + row_end, rows_before
-            head = head or rows[: first_end.start()] + row_end
-            for stated in re.findall(_ROW_START % first_end[1], rows):
-                rows_before = int(stated or rows_before + 1)
+        finder.parser.Parse(block)
         pending += block
-    yield head + pending, rows_before
+        if len(finder.rows) > 2:
+            *whole, unfinished = finder.rows
+            run, pending = pending[: unfinished.offset - start], pending[unfinished.offset - start :]
+            yield head + run, rows_before, indexes(whole)
+            head, start, rows_before = head or run[: whole[1].offset], unfinished.offset, unfinished.rows_before
+            del finder.rows[1:-1]
+    finder.parser.Parse(b"", True)
+    yield head + pending, rows_before, indexes(finder.rows)
 
 
 def _pieces(name: str, content: bytes, sheet_name: str, piece_bytes: int) -> Iterator[Piece]:
@@ -132,13 +195,14 @@ def _pieces(name: str, content: bytes, sheet_name: str, piece_bytes: int) -> Ite
 
     (sheet_link,) = (value for key, value in sheets[0].items() if key.endswith("}id"))
     is_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.iterfind("{*}workbookPr"))
-    items = ElementTree.fromstring(package.read(links["sharedStrings"])) if "sharedStrings" in links else ()
-    shared = [_text(item) for item in items]
-    runs = _row_runs(package.open(links[sheet_link]), piece_bytes)
-    for (xml, rows_before), following in pairwise(chain(runs, [None])):
-        is_whole_sheet = not (rows_before or following)
-        mentioned = range(len(shared)) if is_whole_sheet else set(map(int, _WHOLE_VALUE.findall(xml)))
-        strings = [(index, shared[index]) for index in mentioned if index < len(shared)]
+    shared = _shared_strings(package.open(links["sharedStrings"])) if "sharedStrings" in links else []
+    sheet = package.getinfo(links[sheet_link])
+    if sheet.file_size <= piece_bytes:
+        runs = [(package.read(sheet), 0, range(len(shared)))]
+    else:
+        runs = _row_runs(package.open(sheet), piece_bytes)
+    for (xml, rows_before, indexes), following in pairwise(chain(runs, [None])):
+        strings = [(index, shared[index]) for index in indexes if 0 <= index < len(shared)]
         yield Piece(name, None, xml, rows_before, following is None, is_1904, strings)
 
 
@@ -155,7 +219,9 @@ def cut_sheets(files: Iterator[pa.RecordBatch], sheet_name: str, piece_bytes: in
     def pieces() -> Iterator[Piece]:
         for file in chain.from_iterable(zip(*batch.columns) for batch in files):
             name, content = (value.as_py() for value in file)
-            if len(content) <= piece_bytes:
+            if content is None:
+                yield Piece(name, HIDDEN_NAME)
+            elif len(content) <= piece_bytes:
                 yield Piece(name, zipped=content)
             else:
                 yield from _cut(name, content, sheet_name, piece_bytes)
@@ -191,19 +257,16 @@ def _rows(piece: Piece) -> Iterator[tuple[int, dict[int, tuple[str, bool]]]]:
     if piece.is_last:
         parser.close()
     number, shared = 0, dict(piece.shared_strings)
-    for _, element in parser.read_events():
-        if element.tag.endswith("}row"):
-            number = int(element.get("r", number + 1))
-            if not 1 <= number <= _LAST_ROW:
-                raise ValueError(f"no sheet has a row {number}")
-            yield number, _cells(element, shared)
-            number = max(number, piece.rows_before)
+    rows = (element for _, element in parser.read_events() if element.tag.endswith("}row"))
+    for place, row in enumerate(rows):
+        number = _row_number(row.attrib, piece.rows_before if place == 1 and piece.rows_before else number)
+        yield number, _cells(row, shared)
 
 
 def _records(piece: Piece, headers: Sequence[str]) -> Iterator[tuple]:
     columns = None
-    for number, cells in _rows(piece):
-        if number == 1:
+    for place, (number, cells) in enumerate(_rows(piece)):
+        if place == 0 and number == 1:
             found = {text.lower(): column for column, (text, _) in reversed(cells.items())}
             columns = [found[header] for header in headers] if found.keys() >= set(headers) else None
         elif columns:

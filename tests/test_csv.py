@@ -145,6 +145,33 @@ def test_a_quote_that_swallows_a_large_file_is_one_bad_record(spark, tmp_path):
     assert found == [("a.csv", 2, "shape")]
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**9], ids=["in blocks", "whole"])
+def test_verdicts_on_long_records_and_broken_headers_ignore_file_size(spark, tmp_path, whole_file_bytes):
+    long_field = '"' + 'a ""line""\n' * 10_050 + '"'
+    files = {
+        "long field.csv": csv_file(record(produto=long_field), record(vidas="x")),
+        "long number.csv": csv_file(record(cidade='"A\nB\nC"', custo=long_field)),
+        "long and wide.csv": csv_file(record(produto=long_field) + ","),
+        "all fields broken.csv": csv_file(",".join(['"a\nb"'] * 15), ",".join(['"a\nb"'] * 40)),
+        "open header.csv": '"' + csv_file(record(), record()),
+        "header on two lines.csv": csv_file(record()).replace("produto", '"pro\nduto"'),
+        "_hidden.csv": csv_file(record()),
+    }
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        records = csv_records.read_records(spark, write_files(tmp_path, files), whole_file_bytes=whole_file_bytes)
+        assert sorted(values(csv_import.load_errors(records))) == [
+            ("_hidden.csv", 0, "hidden_name"),
+            ("all fields broken.csv", 1, "periodo"),
+            ("all fields broken.csv", 2, "shape"),
+            ("long and wide.csv", 1, "shape"),
+            ("long field.csv", 1, "produto"),
+            ("long field.csv", 2, "vidas"),
+            ("long number.csv", 1, "custo"),
+            ("open header.csv", 0, "shape"),
+        ]
+        assert values(csv_import.parse_records(records).rows, "arquivo") == [("header on two lines.csv",)]
+
+
 def test_a_load_refuses_bad_files_whole_and_loads_none_twice(tmp_path, warehouse):
     sound = csv_file(record(), record())
     folder = write_files(

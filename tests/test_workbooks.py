@@ -80,6 +80,23 @@ def test_a_sheet_read_in_pieces_equals_one_read_whole(spark, monkeypatch, piece_
         assert_same_rows(values(frame), expected)
 
 
+@pytest.mark.parametrize("piece_bytes", [100, 3000, workbooks.PIECE_BYTES])
+def test_any_spelling_of_the_same_xml_reads_the_same_at_every_size(spark, monkeypatch, piece_bytes):
+    spellings = {
+        "attribute": lambda xml: xml.replace("<v>", '<v xml:space="preserve">'),
+        "character data": lambda xml: xml.replace("<v>", "<v><![CDATA[").replace("</v>", "]]></v >"),
+        "reference": lambda xml: xml.replace("<v>1", "<v>&#49;"),
+        "comment": lambda xml: xml.replace("</c>", '</c><!-- </row><row r="9"> -->').replace(' r="', ' r = "'),
+    }
+    rows = [row(f"product {number}") for number in range(40)]
+    files = {name: workbook(rows, respell=respell) for name, respell in spellings.items()}
+    monkeypatch.setattr(workbooks, "PIECE_BYTES", piece_bytes)
+    assert_same_rows(
+        values(workbooks.parse_workbooks(delivered(spark, files)).rows, "arquivo", "linha", "produto"),
+        [(name, number + 2, f"product {number}") for name in files for number in range(40)],
+    )
+
+
 def test_cells_are_typed(spark):
     cases = [
         ("periodo", 45292.99, date(2024, 1, 1)),
@@ -165,10 +182,14 @@ def test_no_damage_to_a_file_stops_the_job(spark):
     assert len(statuses) == len(files) and set(statuses) == {("ok",), ("unreadable",)}
 
 
-def test_an_empty_file_in_a_folder_is_reported(spark, tmp_path):
-    folder = write_files(tmp_path, {"empty.xlsx": b"", "sound.xlsx": workbook([row()])})
+def test_empty_and_hidden_files_in_a_folder_are_reported(spark, tmp_path):
+    folder = write_files(tmp_path, {"vazio + ç%.xlsx": b"", "são +.xlsx": workbook([]), "_b.xlsx": workbook([])})
     report = workbooks.intake_report(workbooks.read_workbooks(spark, folder))
-    assert_same_rows(values(report, "arquivo", "status"), [("empty.xlsx", "unreadable"), ("sound.xlsx", "ok")])
+    assert dict(values(report, "arquivo", "status")) == {
+        "vazio + ç%.xlsx": "unreadable",
+        "são +.xlsx": "ok",
+        "_b.xlsx": "hidden_name",
+    }
 
 
 def test_a_faulty_workbook_is_an_error_where_all_must_be_sound(spark, tmp_path):

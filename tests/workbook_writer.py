@@ -44,9 +44,12 @@ def _links(*links: tuple[str, str]) -> str:
 
 
 def workbook(
-    rows, *, headers=HEADERS, sheet="base", inline=False, is_1904=False, addresses=True, cut_short=False
+    rows, *, headers=HEADERS, sheet="base", inline=False, is_1904=False, addresses=True, cut_short=False, respell=str
 ) -> bytes:
-    """A workbook whose second sheet holds `rows`, which are dicts keyed by lower-case header."""
+    """A workbook whose second sheet holds `rows`, which are dicts keyed by lower-case header.
+
+    `respell` can rewrite the XML of the rows.
+    """
     shared = None if inline else []
     grid = [headers, *([values.get(header.lower()) for header in headers] for values in rows)]
     body = "".join(
@@ -68,7 +71,7 @@ def workbook(
         f'<sheet name="capa" sheetId="1" r:id="r0"/><sheet name="{sheet}" sheetId="2" r:id="r1"/></sheets></workbook>',
         "xl/_rels/workbook.xml.rels": _links(*links, *([] if inline else [("sharedStrings", "strings.xml")])),
         "xl/worksheets/cover.xml": f"<worksheet {_MAIN}><sheetData/></worksheet>",
-        "xl/worksheets/data.xml": f"<worksheet {_MAIN}><sheetData>{body}" + (
+        "xl/worksheets/data.xml": f"<worksheet {_MAIN}><sheetData>{respell(body)}" + (
             "" if cut_short else "</sheetData></worksheet>"
         ),
         "xl/strings.xml": f"<sst {_MAIN}>{''.join(f'<si>{text}</si>' for text in shared or ())}</sst>",
