@@ -9,25 +9,26 @@ from planledger.operators.sent_lines import new_lines
 from planledger.runtime import side_by_side
 from planledger.schema import FACT_COLUMNS, ddl
 from planledger.sources.workbooks import REFUSAL_COLUMNS, parse_workbooks
-from planledger.streaming.runner import RunningJob, start
+from planledger.streaming.runner import ArrivingFiles, RunningJob, start
 from planledger.streaming.sinks import BatchLog
 
 
-def ingest_workbooks(files: DataFrame, folder: str, *, every: str | None = None) -> RunningJob:
+def ingest_workbooks(files: ArrivingFiles, folder: str, *, every: str | None = None) -> RunningJob:
     """Append the cleaned rows of arriving workbooks to `rows`. Faulty ones are listed in `quarantine`."""
-    spark, columns = files.sparkSession, ("arquivo", "linha", *FACT_COLUMNS)
+    spark, columns = files.stream.sparkSession, ("arquivo", "linha", *FACT_COLUMNS)
     table = BatchLog(spark, folder, "rows", StructType.fromDDL(ddl(*columns)), "ano_mes")
     quarantine = BatchLog(spark, folder, "quarantine", StructType.fromDDL(REFUSAL_COLUMNS))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        rows, refused = parse_workbooks(batch)
+        unlisted = files.passed_over().join(quarantine.before(batch_id), "arquivo", "left_anti")
+        rows, refused = parse_workbooks(batch.unionByName(unlisted))
         side_by_side(
             spark,
             lambda: table.write(drop_inactive_rows(standardize(rows)).select(*columns), batch_id),
             lambda: quarantine.write(refused, batch_id),
         )
 
-    return RunningJob(start(files, store, folder, every), table.read)
+    return RunningJob(start(files.stream, store, folder, every), table.read)
 
 
 def ingest_new_lines(lines: DataFrame, folder: str, *, every: str | None = None) -> RunningJob:

@@ -1,35 +1,59 @@
-"""Finding rows of a large table by id, batch after batch, without shuffling the table each time."""
+"""Finding rows of a large table by id, batch after batch, without scanning or shuffling the table each time."""
 
 import hashlib
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planledger.runtime import BROADCAST_LIMIT_BYTES, task_count
+from planledger.runtime import BROADCAST_LIMIT_BYTES, no_rows, task_count
 from planledger.sources import storage
 from planledger.sources.monthly_table import sql_string
 
 _ID_BYTES = 8
 
+# Ids that agree in all but this many low bits lie in the same part.
+RANGE_BITS = 16
+
+
+def part_of_id(parts: int) -> Column:
+    """Deal ranges of ids out over `parts`. Rows loaded together stay together, and gaps in the ids don't matter."""
+    return F.pmod(F.xxhash64(F.shiftright("id", RANGE_BITS)), F.lit(parts))
+
 
 class IdLookup:
     """Lookups in `rows`, which must not change meanwhile.
 
-    Few ids are broadcast to a scan of the rows. Too many would make each batch shuffle the whole table, so the
-    first such batch stores that shuffle as a bucketed table in `parent`, and later ones shuffle only their ids.
+    Few ids are broadcast to a scan of just their parts, in a copy of the rows that the first such batch stores in
+    `parent`. Too many would make each batch shuffle the whole table, so the first such batch stores that shuffle as a
+    bucketed table, and later ones shuffle only their ids.
     """
 
-    def __init__(self, rows: DataFrame, parent: str, name: str):
+    def __init__(self, rows: DataFrame, parent: str, name: str, parts: int = 1):
         self.rows = rows
+        self.part = part_of_id(parts).alias("part")
         self.spark = rows.sparkSession
         self.folder = storage.absolute(self.spark, storage.own_folder(self.spark, parent, name))
+        self.parts_folder = storage.own_folder(self.spark, parent, f"{name}_range")
 
     def find(self, ids: DataFrame) -> DataFrame:
         """The rows whose `id` is among the distinct `ids`."""
         if ids.count() * _ID_BYTES <= BROADCAST_LIMIT_BYTES:
-            return self.rows.join(F.broadcast(ids), "id", "left_semi")
+            return self._parts_with(ids).join(F.broadcast(ids), "id", "left_semi")
         return self._bucketed().join(ids.hint("shuffle_hash"), "id", "left_semi")
 
+    def _parts_with(self, ids: DataFrame) -> DataFrame:
+        if not storage.exists(self.spark, f"{self.parts_folder}/_stored"):
+            arranged = self.rows.select("*", self.part).hint("rebalance", "part").sortWithinPartitions("part", "id")
+            writer = arranged.write.option("partitionOverwriteMode", "static")
+            writer.parquet(self.parts_folder, mode="overwrite", partitionBy="part")
+            storage.write_text(self.spark, f"{self.parts_folder}/_stored")
+        parts, first, last = ids.agg(F.collect_set(self.part), F.min("id"), F.max("id")).first()
+        wanted = (f"{self.parts_folder}/part={part}" for part in parts)
+        if not (folders := [folder for folder in wanted if storage.exists(self.spark, folder)]):
+            return no_rows(self.spark, self.rows.schema)
+        stored = self.spark.read.schema(self.rows.schema).parquet(*folders, recursiveFileLookup=True)
+        return stored.where(F.col("id").between(first, last))
+
     def _bucketed(self) -> DataFrame:
         table = f"planledger_by_id_{hashlib.sha256(self.folder.encode()).hexdigest()[:32]}"
         marker = f"{self.folder}/_buckets"

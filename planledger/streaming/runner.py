@@ -9,10 +9,13 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from planledger.runtime import session_settings
 from planledger.schema import SENT_LINE_COLUMNS, ddl
 from planledger.sources import workbooks
-from planledger.sources.files import stream_files, stream_path
+from planledger.sources.files import passed_over_files, stream_files, stream_path
 
 _BYTES_PER_BATCH = 32 * 2**30
 
+# A moved or synchronised file keeps its old modification time. By default Spark ignores one that is a week behind.
+_ANY_FILE_AGE = "365000d"
+
 # The ids of all lines ever seen outgrow any heap, so state goes to disk unless the session chose a store.
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
@@ -33,10 +36,18 @@ class RunningJob(NamedTuple):
         return self.read()
 
 
+class ArrivingFiles(NamedTuple):
+    """A stream of delivered files, and a way to list those in its folder that a file stream never reads."""
+
+    stream: DataFrame
+    passed_over: Callable[[], DataFrame]
+
+
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return spark.readStream.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
 
 
 def stream_sent_lines(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
@@ -44,9 +55,10 @@ def stream_sent_lines(spark: SparkSession, location: str, files_per_batch: int |
     return _reader(spark, files_per_batch).schema(ddl(*SENT_LINE_COLUMNS)).parquet(stream_path(spark, location))
 
 
-def stream_workbooks(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_workbooks(spark: SparkSession, location: str, files_per_batch: int | None = None) -> ArrivingFiles:
     """The workbooks in a folder or an archive table, as they arrive."""
-    return stream_files(spark, _reader(spark, files_per_batch), location, workbooks.EXTENSION)
+    stream = stream_files(spark, _reader(spark, files_per_batch), location, workbooks.EXTENSION)
+    return ArrivingFiles(stream, lambda: passed_over_files(spark, location, workbooks.EXTENSION))
 
 
 def start(

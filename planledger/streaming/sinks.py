@@ -1,17 +1,21 @@
 """Parquet outputs for `foreachBatch` that a replayed batch leaves unchanged."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Collection
+from contextlib import suppress
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from planledger.runtime import checkpoint, no_rows
 from planledger.sources import storage
 
 BEFORE_FIRST_BATCH = -1
 
-# How many batches a compacted log keeps apart before it folds them into its base.
-RECENT_BATCHES = 16
+# About how many rows a batch has to read, or rewrite, for each key that it touches.
+ROWS_PER_PART = 2_000_000
 
 _SUMMARY = "summary"
 _SLOTS = ("a", "b")
@@ -21,10 +25,6 @@ class LostProgressError(RuntimeError):
     """An output and the record of its stream's progress disagree, so part of one of them was lost."""
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-
-
 class BatchLog:
     """A table that grows by one `batch` partition at a time. A replayed batch overwrites its own."""
 
@@ -42,10 +42,17 @@ class BatchLog:
         writer = rows.hint("rebalance", *self.partition_by).write.option("partitionOverwriteMode", "static")
         writer.parquet(folder, mode="overwrite", partitionBy=list(self.partition_by))
 
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows of the batches before this one."""
+        if not storage.exists(self.spark, self.folder):
+            return no_rows(self.spark, self.schema)
+        numbered = self.spark.read.schema(f"{self.schema.toDDL()}, batch bigint").parquet(self.folder)
+        return numbered.where(F.col("batch") < batch_id).select(*self.schema.names)
+
     def read(self) -> DataFrame:
         """The rows of all batches so far."""
         if not storage.exists(self.spark, self.folder):
-            return _no_rows(self.spark, self.schema)
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.folder).select(*self.schema.names)
 
 
@@ -55,6 +62,10 @@ def _versions(spark: SparkSession, folder: str) -> dict[int, str]:
     return {int(name): slot for slot in slots for name in storage.children(spark, f"{slot}/_batch")}
 
 
+def _other_slot(slot: str | None) -> str:
+    return _SLOTS[1] if slot == _SLOTS[0] else _SLOTS[0]
+
+
 def _write_version(rows: DataFrame, slot: str, batch_id: int) -> None:
     rows.write.parquet(slot, mode="overwrite")
     storage.write_text(rows.sparkSession, f"{slot}/_batch/{batch_id}")
@@ -67,7 +78,10 @@ def _refuse_if_past(versions: dict[int, str], batch_id: int) -> None:
 
 def read_summary(spark: SparkSession, job_folder: str) -> DataFrame:
     """The current summary that a streaming job keeps in `job_folder`, for readers in any session."""
-    versions = _versions(spark, f"{job_folder}/{_SUMMARY}")
+    folder = f"{job_folder}/{_SUMMARY}"
+    if manifest := _manifest(spark, folder):
+        return _read_parts(spark, folder, manifest)
+    versions = _versions(spark, folder)
     if not versions:
         raise FileNotFoundError(f"no summary has been stored in {job_folder} yet")
     return spark.read.parquet(versions[max(versions)])
@@ -97,7 +111,7 @@ class Summary:
         """The current version; no rows before the first."""
         versions = _versions(self.spark, self.folder)
         if not versions:
-            return _no_rows(self.spark, self.schema)
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(versions[max(versions)])
 
     def publish(self, rows: DataFrame, batch_id: int) -> None:
@@ -112,43 +126,72 @@ class Summary:
         _write_version(rows, min({f"{self.folder}/{slot}" for slot in _SLOTS} - {current}), batch_id)
 
 
-class CompactedLog:
-    """What a job must remember of all its batches, in a fixed number of folders however long it runs.
+def _manifest(spark: SparkSession, folder: str) -> dict | None:
+    """The newer of a parted table's two manifests. One that a stop cut short doesn't count."""
+    manifests = []
+    for slot in storage.children(spark, f"{folder}/_manifests"):
+        with suppress(json.JSONDecodeError):
+            manifests.append(json.loads(storage.read_text(spark, f"{folder}/_manifests/{slot}")) | {"slot": slot})
+    return max(manifests, key=itemgetter("batch"), default=None)
+
 
-    Batches take turns in a ring of folders. Before the ring comes round, `fold` merges them into a base, which
-    must then stand for them: their sums, say, or the winners among them.
+def _read_parts(spark: SparkSession, folder: str, manifest: dict, parts: Collection[int] | None = None) -> DataFrame:
+    schema, slots = StructType.fromJson(manifest["schema"]), manifest["slots"]
+    wanted = slots if parts is None else slots.keys() & set(map(str, parts))
+    folders = [f"{folder}/part={part}/slot={slots[part]}" for part in wanted]
+    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True) if folders else no_rows(spark, schema)
+
+
+class PartedTable:
+    """A table in numbered parts, of which a batch reads and replaces only those that it touches.
+
+    `part` gives each row its number. A part's versions alternate between two folders, and a manifest written last
+    says which are current. The current table thus stays readable while the next is written, and never needs tidying.
     """
 
-    def __init__(
-        self, spark: SparkSession, parent: str, name: str, schema: StructType, fold: Callable[[DataFrame], DataFrame]
-    ):
-        folder = storage.own_folder(spark, parent, name)
+    def __init__(self, spark: SparkSession, parent: str, part: Column, name: str = _SUMMARY):
         self.spark = spark
-        self.base = Summary(spark, folder, schema)
-        self.ring = f"{folder}/recent"
-        self.fold = fold
-
-    def start_from(self, rows: DataFrame) -> DataFrame:
-        """Store what is known before the first batch, and return it as stored."""
-        self.base.publish(rows, BEFORE_FIRST_BATCH)
-        return self.base.read()
-
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch and return it as stored, so that joins can choose a strategy by its file size."""
-        _refuse_if_past(_versions(self.spark, self.ring), batch_id)
-        if batch_id - RECENT_BATCHES > self.base.batch():
-            self.base.publish(self.fold(self.before(batch_id)), batch_id - 1)
-        slot = f"{self.ring}/{batch_id % RECENT_BATCHES}"
-        _write_version(rows, slot, batch_id)
-        return self._read(slot)
+        self.folder = storage.own_folder(spark, parent, name)
+        self.part = part
 
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows that stand for all earlier batches."""
-        recent, unfolded = _versions(self.spark, self.ring), range(self.base.batch() + 1, batch_id)
-        if lost := [batch for batch in unfolded if batch not in recent]:
-            raise LostProgressError(f"{self.ring} lacks batch {lost[0]}; start afresh in a new folder")
-        base = self.base.read()
-        return base.unionByName(self._read(*(recent[batch] for batch in unfolded))) if unfolded else base
-
-    def _read(self, *slots: str) -> DataFrame:
-        return self.spark.read.schema(self.base.schema).parquet(*slots)
+    def exists(self) -> bool:
+        """Whether any version has been published."""
+        return _manifest(self.spark, self.folder) is not None
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts that `rows` belong to."""
+        return {part for (part,) in rows.select(self.part).distinct().collect()}
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows of some parts, or of all."""
+        if not (manifest := _manifest(self.spark, self.folder)):
+            raise LostProgressError(f"{self.folder} has no version; start afresh in a new folder")
+        return _read_parts(self.spark, self.folder, manifest, parts)
+
+    def publish(self, rows: DataFrame, batch_id: int, parts: Collection[int] = ()) -> None:
+        """Make `rows` the content of their parts and empty the rest of `parts`, unless this batch is already in."""
+        current = _manifest(self.spark, self.folder) or {"batch": batch_id - 1, "slots": {}, "slot": _SLOTS[1]}
+        _refuse_if_past({current["batch"]: self.folder}, batch_id)
+        if current["batch"] == batch_id:
+            return
+        if current["batch"] < batch_id - 1:
+            raise LostProgressError(f"{self.folder} lacks batch {current['batch'] + 1}; start afresh in a new folder")
+
+        rows, slots = checkpoint(rows), current["slots"]
+        filled = {str(part): _other_slot(slots.get(str(part))) for part in self.parts_of(rows)}
+        in_first = F.col("part").isin([int(part) for part, slot in filled.items() if slot == _SLOTS[0]])
+        placed = rows.withColumn("part", self.part).withColumn("slot", F.when(in_first, _SLOTS[0]).otherwise(_SLOTS[1]))
+        writer = placed.hint("rebalance", "part").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder, mode="overwrite", partitionBy=["part", "slot"])
+
+        untouched = {part: slot for part, slot in slots.items() if int(part) not in parts}
+        manifest = {"batch": batch_id, "schema": rows.schema.jsonValue(), "slots": untouched | filled}
+        storage.write_text(self.spark, f"{self.folder}/_manifests/{_other_slot(current['slot'])}", json.dumps(manifest))
+
+
+def part_count(spark: SparkSession, job_folder: str, rows: Callable[[], int]) -> int:
+    """Into how many parts a job cuts its tables. Its first start works that out from their `rows`, for good."""
+    marker = f"{job_folder}/_parts"
+    if not storage.children(spark, marker):
+        storage.write_text(spark, f"{marker}/{rows() // ROWS_PER_PART + 1}")
+    return int(storage.children(spark, marker)[0])

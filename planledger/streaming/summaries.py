@@ -12,9 +12,10 @@ from planledger.operators.kpis import MAIN_TOTALS, monthly_totals, sum_measures
 from planledger.operators.sent_lines import corrections, latest_corrections, new_lines, once_per_line, version
 from planledger.operators.views import REGIONAL_VIEW
 from planledger.reports.trends import cost_spikes
-from planledger.streaming.lookup import IdLookup
+from planledger.runtime import checkpoint, no_rows
+from planledger.streaming.lookup import IdLookup, part_of_id
 from planledger.streaming.runner import RunningJob, start
-from planledger.streaming.sinks import BEFORE_FIRST_BATCH, CompactedLog, Summary
+from planledger.streaming.sinks import BEFORE_FIRST_BATCH, PartedTable, Summary, part_count
 
 # A line is late if it is sent this many calendar months after its period, or more.
 LATE_MONTHS = 2
@@ -59,8 +60,8 @@ def arrival_monitor(lines: DataFrame, folder: str, *, every: str | None = None)
 def cost_alerts(lines: DataFrame, fact: DataFrame, folder: str, *, every: str | None = None) -> RunningJob:
     """Cost-per-life alerts over the loaded `fact` and the new lines, raised, revised and withdrawn.
 
-    The fact is summed once, when the job first starts. After that a batch stores its own product totals
-    and works out afresh the alerts of the products that it touched.
+    The fact is summed once, when the job first starts. Totals and alerts are kept in parts by product, and a batch
+    reads and rewrites only the parts of the products that it touches.
     """
 
     def product_totals(rows: DataFrame) -> DataFrame:
@@ -68,17 +69,17 @@ def cost_alerts(lines: DataFrame, fact: DataFrame, folder: str, *, every: str |
         return monthly_totals(needed, "produto")
 
     spark, history = lines.sparkSession, product_totals(fact)
-    totals = CompactedLog(spark, folder, "totals", history.schema, fold=lambda rows: monthly_totals(rows, "produto"))
-    alerts = Summary(spark, folder, cost_spikes(history).schema)
+    part = F.pmod(F.xxhash64("produto"), F.lit(part_count(spark, folder, history.count)))
+    totals, alerts = PartedTable(spark, folder, part, "totals"), PartedTable(spark, folder, part)
     if not alerts.exists():
-        alerts.publish(cost_spikes(totals.start_from(history)), BEFORE_FIRST_BATCH)
+        totals.publish(history, BEFORE_FIRST_BATCH)
+        alerts.publish(cost_spikes(totals.read()), BEFORE_FIRST_BATCH)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        arrived = totals.add(product_totals(batch), batch_id)
-        touched, same_product = arrived.select(F.col("produto").alias("touched")), F.expr("produto <=> touched")
-        standing = alerts.read().join(touched, same_product, "left_anti")
-        revised = cost_spikes(totals.before(batch_id).join(touched, same_product, "left_semi").unionByName(arrived))
-        alerts.publish(standing.unionByName(revised), batch_id)
+        arrived = checkpoint(product_totals(batch))
+        parts = totals.parts_of(arrived)
+        totals.publish(monthly_totals(totals.read(parts).unionByName(arrived), "produto"), batch_id, parts)
+        alerts.publish(cost_spikes(totals.read(parts)), batch_id, parts)
 
     return RunningJob(start(valid_rows(new_lines(lines)), store, folder, every), alerts.read)
 
@@ -110,26 +111,30 @@ def _revisions(known: DataFrame, arrived: DataFrame) -> DataFrame:
 def corrected_totals(lines: DataFrame, fact: DataFrame, folder: str, *, every: str | None = None) -> RunningJob:
     """The contract-type summary of `fact` as corrections arrive in any order.
 
-    A stored row counts as the oldest version of its id. A batch looks up only the ids that it names, so
-    the fact is summed once, when the job first starts. `fact` must not change while the job is in use.
+    A stored row counts as the oldest version of its id. The fact is summed once, when the job first starts. It and
+    the winning corrections are kept in parts by id, and a batch reads and rewrites only the parts of the ids that it
+    names. `fact` must not change while the job is in use.
     """
     spark, sent = lines.sparkSession, valid_rows(corrections(lines))
     kept = ("id", month_label("periodo").alias("ano_mes"), "tipo", *_SUMMED)
     originals = fact.select(*kept, F.expr("1L AS weight"))
     slim = sent.select(*kept, (~is_inactive()).cast("long").alias("weight"), "enviado_em", "linha_id")
     history = _contract_summary(_entries(originals))
-    loaded = IdLookup(originals, folder, "fact_by_id")
-    received = CompactedLog(spark, folder, "corrections", slim.schema, fold=latest_corrections)
+    count = part_count(spark, folder, fact.count)
+    loaded = IdLookup(originals, folder, "fact_by_id", count)
+    received = PartedTable(spark, folder, part_of_id(count), "corrections")
     summary = Summary(spark, folder, history.schema)
     if not summary.exists():
+        received.publish(no_rows(spark, slim.schema), BEFORE_FIRST_BATCH)
         summary.publish(history, BEFORE_FIRST_BATCH)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        arrived = received.add(latest_corrections(batch), batch_id)
-        named = arrived.select("id")
-        earlier = received.before(batch_id).join(named, "id", "left_semi")
-        known = earlier.unionByName(loaded.find(named), allowMissingColumns=True)
+        arrived = checkpoint(latest_corrections(batch))
+        named, earlier = arrived.select("id"), received.read(received.parts_of(arrived))
+        known = earlier.join(named, "id", "left_semi").unionByName(loaded.find(named), allowMissingColumns=True)
         entries = summary.read().drop("sinistralidade_pct").unionByName(_revisions(known, arrived))
+        # The summary goes first: a replay could no longer take back what the stored corrections have replaced.
         summary.publish(_contract_summary(entries), batch_id)
+        received.publish(latest_corrections(earlier.unionByName(arrived)), batch_id)
 
     return RunningJob(start(slim, store, folder, every), summary.read)

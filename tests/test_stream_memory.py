@@ -1,41 +1,85 @@
-"""What long-running streams remember stays compact, and large lookups don't shuffle the fact."""
+"""What long-running streams remember stays compact, and a batch costs what it holds."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from planledger.streaming import lookup, sinks
+from planledger.streaming import lookup, sinks, summaries
+from tests.builders import fact, line, lines_table, row
 from tests.compare import values
+from tests.test_streaming import Feed
 
 
 @pytest.fixture
-def log_of_sums(spark, tmp_path, monkeypatch) -> sinks.CompactedLog:
-    monkeypatch.setattr(sinks, "RECENT_BATCHES", 3)
-    schema = spark.range(0).schema
-    return sinks.CompactedLog(spark, str(tmp_path), "log", schema, fold=lambda rows: rows.agg(F.sum("id").alias("id")))
+def by_last_digit(spark, tmp_path) -> sinks.PartedTable:
+    table = sinks.PartedTable(spark, str(tmp_path), F.col("id") % 10)
+    table.publish(spark.range(3), sinks.BEFORE_FIRST_BATCH)
+    return table
 
 
-def number(spark, value: int):
-    return spark.range(value, value + 1, numPartitions=1)
+def test_a_parted_table_takes_each_batch_once_in_a_fixed_number_of_folders(spark, tmp_path, by_last_digit):
+    for batch_id in (0, 1, 1, 2, 3, 3):
+        by_last_digit.publish(by_last_digit.read([1]).selectExpr("id + 10 AS id"), batch_id, parts=[1, 2])
+        assert sorted(values(sinks.read_summary(spark, str(tmp_path)))) == [(0,), (11 + 10 * batch_id,)]
+    assert len(list(tmp_path.glob("summary/part=*/slot=*"))) == 3 + 1
 
 
-def test_a_compacted_log_counts_each_batch_once_in_a_fixed_number_of_folders(spark, tmp_path, log_of_sums):
-    log_of_sums.start_from(number(spark, 1))
-    for batch_id in (0, 1, 2, 2, 3, 3, 4, 5, 6, 7):
-        assert values(log_of_sums.add(number(spark, 2**batch_id), batch_id)) == [(2**batch_id,)]
-        earlier = [value for (value,) in values(log_of_sums.before(batch_id))]
-        assert sum(earlier) == 2**batch_id and len(earlier) <= 3
-    assert len(list(tmp_path.glob("log/*/*/_batch"))) == 3 + 2
+def test_a_manifest_that_a_stop_cut_short_leaves_the_version_before(spark, tmp_path, by_last_digit):
+    by_last_digit.publish(spark.range(11, 12), 0)
+    (tmp_path / "summary" / "_manifests" / "b").write_text("")
+    assert sorted(values(by_last_digit.read())) == [(0,), (1,), (2,)]
 
 
-def test_a_compacted_log_refuses_a_stream_that_is_behind_or_ahead_of_it(spark, log_of_sums):
+def test_a_parted_table_refuses_a_stream_that_is_behind_or_ahead_of_it(spark, by_last_digit):
     for batch_id in (0, 1):
-        log_of_sums.add(number(spark, 1), batch_id)
+        by_last_digit.publish(spark.range(1), batch_id)
     with pytest.raises(sinks.LostProgressError, match="already past batch 0"):
-        log_of_sums.add(number(spark, 1), 0)
+        by_last_digit.publish(spark.range(1), 0)
     with pytest.raises(sinks.LostProgressError, match="lacks batch 2"):
-        log_of_sums.add(number(spark, 1), 3)
+        by_last_digit.publish(spark.range(1), 3)
+
+
+def part_files(folder: Path) -> dict[Path, str]:
+    return {path: re.search(r"part=(\d+)", str(path))[1] for path in folder.glob("*/part=*/**/*.parquet")}
+
+
+@pytest.mark.parametrize(
+    ("job", "replaces", "column", "expected"),
+    [
+        pytest.param(summaries.cost_alerts, None, "variacao_pct", 39 * 25 + 100, id="alerts"),
+        pytest.param(summaries.corrected_totals, 1, "total_custo", 40 * 1800 - 600, id="corrections"),
+    ],
+)
+def test_a_one_line_batch_reads_and_rewrites_only_its_own_part(
+    spark, tmp_path, monkeypatch, job, replaces, column, expected
+):
+    monkeypatch.setattr(sinks, "ROWS_PER_PART", 20)
+    monkeypatch.setattr(lookup, "RANGE_BITS", 2)
+    costs = (("2024-01", 800), ("2024-02", 1000))
+    history = fact(spark, *(row(f"P{number}", month, custo=cost) for number in range(40) for month, cost in costs))
+    feed, output = Feed(spark, tmp_path / "feed"), tmp_path / "out"
+
+    def run(number: int):
+        sent = line(number, row("P0", "2024-02", None, None, 200), replaces=replaces)
+        started = job(feed.deliver(lines_table([sent])), history, str(output))
+        started.query.awaitTermination()
+        return started
+
+    run(1)
+    before = part_files(output)
+    run(2)
+    (own,) = {part for path, part in part_files(output).items() if path not in before}
+    others = {path: path.read_bytes() for path, part in before.items() if part != own}
+    for path, content in others.items():
+        # The other parts are corrupted on purpose, so that reading one would fail the batch.
+        path.write_bytes(bytes(len(content)))
+    finished = run(3)
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert len(others) >= 3
+    assert finished.read().agg(F.sum(column)).first()[0] == expected
 
 
 def test_many_ids_are_looked_up_in_a_bucketed_copy_that_outlives_the_catalog(spark, tmp_path, monkeypatch, capsys):

@@ -1,6 +1,8 @@
 """Streaming results depend on neither batching nor restarts nor replayed batches."""
 
+import os
 import shutil
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -74,10 +76,11 @@ def test_batches_a_restart_and_a_replay_give_the_batch_answer(spark, awkward_dir
         pytest.param(summaries.corrected_totals, streams_sql.STREAM_CORRECTED_TOTALS, id="corrections"),
     ],
 )
-def test_compaction_and_batches_too_large_to_broadcast_give_the_batch_answer(
+def test_many_parts_and_batches_too_large_to_broadcast_give_the_batch_answer(
     spark, awkward_dir, feed, tmp_path, monkeypatch, job, sql
 ):
-    monkeypatch.setattr(sinks, "RECENT_BATCHES", 1)
+    monkeypatch.setattr(sinks, "ROWS_PER_PART", 100)
+    monkeypatch.setattr(lookup, "RANGE_BITS", 4)
     monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 0)
     sent, loaded = pq.read_table(f"{awkward_dir}/remessas.parquet"), read_fact(spark, awkward_dir)
 
@@ -170,3 +173,35 @@ def test_each_workbook_loads_once_and_a_faulty_one_stops_nothing(spark, tmp_path
         (name, product) for name in names for product in ("A", "UNDATED")
     ]
     assert values(spark.read.parquet(str(output / "quarantine")), "arquivo", "status") == [("faulty.xlsx", "bad_cell")]
+
+
+def backdate(path: Path) -> None:
+    """Give a file the old modification time that moving or synchronising it would keep."""
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(path, (a_year_ago, a_year_ago))
+
+
+def test_a_file_of_lines_with_an_old_modification_time_loads_once(feed, tmp_path):
+    ingest.ingest_new_lines(feed.deliver(lines_table([line(1, row())])), str(tmp_path / "out")).result()
+    feed.deliver(lines_table([line(2, row())]))
+    backdate(feed.folder / "1.parquet")
+    for _ in range(2):
+        stored = ingest.ingest_new_lines(feed.stream(), str(tmp_path / "out")).result()
+        assert sorted(values(stored, "linha_id")) == [(1,), (2,)]
+
+
+def test_every_arriving_workbook_is_loaded_or_quarantined_once(spark, tmp_path):
+    def run():
+        return ingest.ingest_workbooks(stream_workbooks(spark, str(tmp_path / "in")), str(tmp_path / "out")).result()
+
+    write_files(tmp_path / "in", {"new.xlsx": workbook([row()]), "_hidden.xlsx": workbook([row()])})
+    run()
+    write_files(tmp_path / "in", {"empty.xlsx": b""})
+    run()
+    write_files(tmp_path / "in", {"old.xlsx": workbook([row()])})
+    backdate(tmp_path / "in" / "old.xlsx")
+    assert sorted(values(run(), "arquivo")) == [("new.xlsx",), ("old.xlsx",)]
+    assert sorted(values(spark.read.parquet(str(tmp_path / "out" / "quarantine")), "batch", "arquivo", "status")) == [
+        (0, "_hidden.xlsx", "hidden_name"),
+        (1, "empty.xlsx", "unreadable"),
+    ]
