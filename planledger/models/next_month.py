@@ -138,7 +138,8 @@ def predict_product_deficit(fact: DataFrame) -> Predictions:
     scored = _deficit_probabilities(_product_months(fact))
     quality = scored.selectExpr("avg(label) AS deficit_share", "avg(probability) AS mean_probability").first().asDict()
     has_both_outcomes = 0 < (quality["deficit_share"] or 0) < 1
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored) if has_both_outcomes else None
+    unbinned = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
+    area = unbinned.evaluate(scored) if has_both_outcomes else None
     rows = scored.selectExpr("produto", "ano_mes", "label = 1 AS deficitario", "probability")
     return reported("deficit prediction", rows, quality | {"area_under_roc": area})
 
@@ -155,4 +156,5 @@ def next_month_outlook(fact: DataFrame) -> DataFrame:
     )
     costs = _cost_forecasts(series).select("produto", "ano_mes", "last_known", "forecast")
     deficits = _deficit_probabilities(series).selectExpr("produto", "ano_mes", "probability AS deficit_probability")
-    return costs.join(deficits, ["produto", "ano_mes"], "full")
+    keys = ["produto", "ano_mes"]
+    return series.where("held_out").select(keys).join(costs, keys, "left").join(deficits, keys, "left")

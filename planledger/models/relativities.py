@@ -3,7 +3,8 @@
 The factors are balanced by marginal totals: for every product, region and contract type, fitted cost
 adds up to actual cost. That is the maximum of a Poisson likelihood. Given the other two, a product's
 factor has a closed form, so products never leave the executors and only the few region and contract
-factors are searched for, by Newton's method, in a handful of scans.
+factors are searched for, by Newton's method, in a handful of scans. A scan costs what the cells hold, and memory
+grows only with the square of the number of regions and contract types.
 """
 
 import logging
@@ -14,20 +15,19 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from planledger.operators.kpis import sum_measures
-from planledger.runtime import checkpoint, lookup_side
+from planledger.runtime import broadcast_if_small, checkpoint
 
 log = logging.getLogger(__name__)
 
 FACTORS = ("produto", "regiao", "tipo")
 
-# A market is a region and contract type. Beyond this many, the factors are scaled in turn with joins.
-_MAX_MARKETS = 400
 _MAX_ROUNDS = 500
-_MAX_LOG_STEP = 2.0
+# How far a step may move a log factor. The limit doubles while steps succeed, and starts again when one overshoots.
+_FIRST_REACH, _MAX_REACH = 2.0, 64.0
 _NOISE = 1e-12
 
 _FITTED_PER_LIFE = " * ".join(f"{name}_factor" for name in FACTORS)
@@ -51,33 +51,37 @@ class Relativities(NamedTuple):
 
     def factors(self) -> DataFrame:
         """One row per `dimension` and `value`, with its `factor`."""
-        return _by_level(self.cells).agg(F.max("factor").alias("factor"))
-
-
-def _by_level(cells: DataFrame) -> GroupedData:
-    """The cells grouped by each product, each region and each contract type."""
-    levels = ", ".join(f"'{name}', {name}, {name}_factor" for name in FACTORS)
-    return cells.selectExpr("*", f"stack(3, {levels}) AS (dimension, value, factor)").groupBy("dimension", "value")
-
-
-def _task_terms(batches: Iterator[pa.RecordBatch], rates: np.ndarray, design: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One task's part of the log-likelihood, of each market's fitted cost, and of the curvature."""
-    markets, levels = design.shape
-    likelihood, fitted, overlap = 0.0, np.zeros(markets), np.zeros((levels, levels))
+        levels = ", ".join(f"'{name}', {name}, {name}_factor" for name in FACTORS)
+        stacked = self.cells.selectExpr(f"stack(3, {levels}) AS (dimension, value, factor)")
+        return stacked.groupBy("dimension", "value").agg(F.max("factor").alias("factor"))
+
+
+def _add_overlap(overlap: np.ndarray, product: np.ndarray, level: np.ndarray, share: np.ndarray) -> None:
+    """Add to the upper triangle, for each product, its `share` in one of its levels times that in another."""
+    keys, entry = np.unique(product * len(overlap) + level, return_inverse=True)
+    (product, level), share = np.divmod(keys, len(overlap)), np.bincount(entry, share)
+    first = second = np.arange(len(keys))
+    while len(first):
+        np.add.at(overlap, (level[first], level[second]), share[first] * share[second])
+        goes_on = np.append(product, -1)[second + 1] == product[first]
+        first, second = first[goes_on], second[goes_on] + 1
+
+
+def _task_terms(batches: Iterator[pa.RecordBatch], logs: np.ndarray, levels: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One task's part of the log-likelihood, of each market's fitted cost, and of the curvature; zeros left out."""
+    rates = np.exp(logs[levels].sum(axis=1))
+    likelihood, fitted, overlap = 0.0, np.zeros(len(levels)), np.zeros((len(logs), len(logs)))
     for products in batches:
-        cost = products["cost"].to_numpy()
-        lives = np.zeros((len(cost), markets))
-        product, market = products["markets"].value_parent_indices(), products["markets"].flatten()
-        lives[product.to_numpy(), market.to_numpy()] = products["lives"].flatten().to_numpy()
-
-        rated_lives = lives @ rates
-        market_shares = lives * rates / rated_lives[:, None]
-        level_shares = market_shares @ design
+        cost, market = products["cost"].to_numpy(), products["markets"].flatten().to_numpy()
+        product = products["markets"].value_parent_indices().to_numpy()
+        rated = products["lives"].flatten().to_numpy() * rates[market]
+        rated_lives = np.bincount(product, rated)
+        share = rated / rated_lives[product]
         likelihood -= cost @ np.log(rated_lives)
-        fitted += cost @ market_shares
-        overlap += (level_shares.T * cost) @ level_shares
+        fitted += np.bincount(market, cost[product] * share, len(levels))
+        _add_overlap(overlap, product.repeat(2), levels[market].ravel(), (np.sqrt(cost[product]) * share).repeat(2))
     terms = np.concatenate([[likelihood], fitted, overlap.ravel()])
-    yield pa.record_batch({"slot": np.arange(len(terms)), "term": terms})
+    yield pa.record_batch({"slot": np.flatnonzero(terms), "term": terms[terms != 0]})
 
 
 class _Point(NamedTuple):
@@ -89,48 +93,53 @@ class _Point(NamedTuple):
     curvature: np.ndarray
 
 
-def _evaluate(products: DataFrame, design: np.ndarray, actual: np.ndarray, logs: np.ndarray) -> _Point:
-    """Scan the products once. `design` says which region and contract type (columns) each market (row) has."""
-    markets, levels = design.shape
-    task_terms = partial(_task_terms, rates=np.exp(design @ logs), design=design)
-    sums = products.mapInArrow(task_terms, "slot bigint, term double").groupBy("slot").sum("term")
-    (likelihood,), fitted, overlap = np.split([term for _, term in sorted(sums.collect())], [1, 1 + markets])
-    curvature = (design.T * fitted) @ design - overlap.reshape(levels, levels)
-    return _Point(logs, likelihood + actual @ logs, actual - fitted @ design, curvature)
+def _level_sums(levels: np.ndarray, per_market: np.ndarray) -> np.ndarray:
+    return np.bincount(levels.ravel(), per_market.repeat(2))
+
 
+def _evaluate(products: DataFrame, levels: np.ndarray, actual: np.ndarray, logs: np.ndarray) -> _Point:
+    """Scan the products once. A market is a region and contract type; `levels` gives their places among `logs`."""
+    parts = products.mapInArrow(partial(_task_terms, logs=logs, levels=levels), "slot bigint, term double")
+    slots, sums = parts.groupBy("slot").sum("term").toArrow().columns
+    terms = np.bincount(slots, sums, 1 + len(levels) + len(logs) ** 2)
+    (likelihood,), fitted, overlap = np.split(terms, [1, 1 + len(levels)])
+    upper = np.diag(_level_sums(levels, fitted)) - overlap.reshape(len(logs), len(logs))
+    upper[levels[:, 0], levels[:, 1]] += fitted
+    return _Point(logs, likelihood + actual @ logs, actual - _level_sums(levels, fitted), upper + np.triu(upper, 1).T)
 
-def _newton_step(point: _Point, actual: np.ndarray) -> np.ndarray:
+
+def _newton_step(point: _Point, actual: np.ndarray, reach: float) -> np.ndarray:
     scale = actual**-0.5
     # Factors are fixed only up to a common scale, so the curvature is singular without a slight ridge.
     curvature = point.curvature * np.outer(scale, scale) + _NOISE * np.eye(len(scale))
     step = np.linalg.solve(curvature, point.gap * scale) * scale
-    return step * _MAX_LOG_STEP / max(_MAX_LOG_STEP, np.abs(step).max())
+    return step * reach / max(reach, np.abs(step).max())
 
 
 def _newton(
-    products: DataFrame, design: np.ndarray, actual: np.ndarray, tolerance: float
+    products: DataFrame, levels: np.ndarray, actual: np.ndarray, tolerance: float
 ) -> tuple[np.ndarray, int, float]:
     """The log factors that meet the `actual` costs, the scans taken, and the imbalance left."""
-    best, logs = None, np.zeros(len(actual))
+    best, logs, reach = None, np.zeros(len(actual)), _FIRST_REACH
     for rounds in range(1, _MAX_ROUNDS + 1):
-        point = _evaluate(products, design, actual, logs)
+        point = _evaluate(products, levels, actual, logs)
         imbalance = float(np.abs(point.gap / actual).max())
         if imbalance <= tolerance:
             return logs, rounds, imbalance
         overshot = best and point.likelihood < best.likelihood - _NOISE * abs(best.likelihood)
         if overshot:
-            logs = (best.logs + logs) / 2
+            logs, reach = (best.logs + logs) / 2, _FIRST_REACH
         else:
-            best, logs = point, logs + _newton_step(point, actual)
+            best, logs, reach = point, logs + _newton_step(point, actual, reach), min(2 * reach, _MAX_REACH)
     raise NotBalancedError(f"an imbalance of {imbalance:.2g} is left after {_MAX_ROUNDS} rounds")
 
 
 def _with_market_columns(cells: DataFrame, markets: pd.DataFrame, **columns: np.ndarray) -> DataFrame:
     known = pa.Table.from_pandas(markets[["regiao", "tipo"]].assign(**columns))
-    return cells.join(F.broadcast(cells.sparkSession.createDataFrame(known)), ["regiao", "tipo"])
+    return cells.join(broadcast_if_small(cells.sparkSession.createDataFrame(known), known.nbytes), ["regiao", "tipo"])
 
 
-def _fit_few_markets(cells: DataFrame, markets: pd.DataFrame, tolerance: float) -> Relativities:
+def _balanced(cells: DataFrame, markets: pd.DataFrame, tolerance: float) -> Relativities:
     numbered = _with_market_columns(cells, markets, market=np.arange(len(markets)))
     grouped = numbered.groupBy("produto").agg(
         F.expr("double(sum(total_custo)) AS cost"),
@@ -138,42 +147,26 @@ def _fit_few_markets(cells: DataFrame, markets: pd.DataFrame, tolerance: float)
     )
     products = checkpoint(grouped.selectExpr("cost", "spread.market AS markets", "spread.total_vidas AS lives"))
 
-    regions, contracts = (pd.get_dummies(markets[name]).to_numpy(float) for name in ("regiao", "tipo"))
-    design = np.hstack([regions, contracts])
-    logs, rounds, imbalance = _newton(products, design, markets["cost"].to_numpy() @ design, tolerance)
-    by_region, by_contract = np.split(np.exp(logs), [regions.shape[1]])
+    regions, contracts = (pd.factorize(markets[name])[0] for name in ("regiao", "tipo"))
+    levels = np.column_stack([regions, contracts + regions.max() + 1])
+    logs, rounds, imbalance = _newton(products, levels, _level_sums(levels, markets["cost"].to_numpy()), tolerance)
+    by_region, by_contract = np.exp(logs[levels]).T
 
-    rated = _with_market_columns(cells, markets, regiao_factor=regions @ by_region, tipo_factor=contracts @ by_contract)
+    rated = _with_market_columns(cells, markets, regiao_factor=by_region, tipo_factor=by_contract)
     product = Window.partitionBy("produto")
     rated_lives = F.sum(F.expr("total_vidas * regiao_factor * tipo_factor")).over(product)
     balanced = rated.withColumn("produto_factor", F.sum("total_custo").over(product) / rated_lives)
     return Relativities(balanced, rounds, imbalance)
 
 
-def _fit_in_turn(cells: DataFrame, tolerance: float) -> Relativities:
-    """Scale each set of factors to its actual totals in turn. Slower, but nothing is ever collected."""
-    correction = F.expr(f"double(sum(total_custo)) / sum(total_vidas * {_FITTED_PER_LIFE}) AS correction")
-    cells = cells.withColumns({f"{name}_factor": F.lit(1.0) for name in FACTORS})
-    for rounds in range(_MAX_ROUNDS):
-        imbalance = _by_level(cells).agg(correction).agg(F.expr("max(abs(1 / correction - 1))")).first()[0] or 0.0
-        if imbalance <= tolerance:
-            return Relativities(cells, rounds, imbalance)
-        for name in FACTORS:
-            joined = cells.join(lookup_side(cells.groupBy(name).agg(correction)), name)
-            corrected = joined.withColumn(f"{name}_factor", F.expr(f"{name}_factor * correction"))
-            cells = checkpoint(corrected.drop("correction"))
-    raise NotBalancedError(f"an imbalance of {imbalance:.2g} is left after {_MAX_ROUNDS} rounds")
-
-
-def fit_cost_relativities(fact: DataFrame, *, tolerance: float = 1e-8, max_markets: int = _MAX_MARKETS) -> Relativities:
+def fit_cost_relativities(fact: DataFrame, *, tolerance: float = 1e-8) -> Relativities:
     """Fit the cells of product, region and contract type that have both lives and cost."""
     known = fact.select(*FACTORS, "vidas", "custo").dropna(subset=list(FACTORS))
     cells = checkpoint(sum_measures(known, FACTORS).where("total_vidas > 0 AND total_custo > 0"))
     market_costs = cells.groupBy("regiao", "tipo").agg(F.expr("double(sum(total_custo)) AS cost"))
-    markets = pd.DataFrame(sorted(market_costs.take(max_markets + 1)), columns=market_costs.columns)
-    if 0 < len(markets) <= max_markets:
-        fit = _fit_few_markets(cells, markets, tolerance)
-    else:
-        fit = _fit_in_turn(cells, tolerance)
+    markets = pd.DataFrame(sorted(market_costs.collect()), columns=market_costs.columns)
+    if markets.empty:
+        return Relativities(cells.withColumns({f"{name}_factor": F.lit(1.0) for name in FACTORS}), 0, 0.0)
+    fit = _balanced(cells, markets, tolerance)
     log.info("balanced the cost relativities in %d rounds, to within %.2g", fit.rounds, fit.imbalance)
     return fit

@@ -22,8 +22,10 @@ _GROUPINGS = (("vertical", "tipo"), ("uf",), ("produto",))
 _MONTHLY_FADE = 0.9
 # The evidence at which an effect counts half.
 _HALF_EVIDENCE = 10.0
-# Trend and season can only be told apart with more than a year of history.
-_MONTHS_FOR_SEASON = 13
+# Ridge penalties on the level, the trend and the two seasonal terms. A short history thus stays near its mean.
+_PENALTIES = (0.0, 10.0, 0.5, 0.5)
+# The trend levels off smoothly, so that however far ahead a row lies, it adds no more than this many months' worth.
+_TREND_REACH = 24.0
 
 
 def _month_levels(history: DataFrame) -> tuple[dict[int, float], float | None]:
@@ -41,14 +43,13 @@ def _month_levels(history: DataFrame) -> tuple[dict[int, float], float | None]:
 def _level_ahead(levels: dict[int, float]) -> Column:
     """The month levels carried forward to each row's `month` along their trend and yearly cycle."""
     months, last = np.array(list(levels)), max(levels)
-    if len(months) < _MONTHS_FOR_SEASON:
-        return F.lit(levels[last])
     angles = months * MONTH_ANGLE
     terms = np.column_stack([np.ones(len(months)), months - last, np.sin(angles), np.cos(angles)])
-    base, trend, sine, cosine = np.linalg.lstsq(terms, list(levels.values()), rcond=1e-6)[0].tolist()
+    penalised = terms.T @ terms + np.diag(_PENALTIES)
+    base, trend, sine, cosine = np.linalg.solve(penalised, terms.T @ list(levels.values())).tolist()
 
     angle = F.col("month") * MONTH_ANGLE
-    months_ahead = F.expr(f"greatest(0, least(month - {last}, 12))")
+    months_ahead = _TREND_REACH * F.tanh((F.col("month") - last) / _TREND_REACH)
     return base + trend * months_ahead + sine * F.sin(angle) + cosine * F.cos(angle)
 
 

@@ -9,6 +9,7 @@ and no task holds more of a hot product than its tail.
 from functools import reduce
 from math import isqrt
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,34 +21,39 @@ from planledger.schema import MONEY_TOTAL
 
 _SLICES = 64
 _TAIL_PER_SLICE = 2_000
+_NO_FLOOR = -(2**63)
 _OUTCOME = pa.struct({"ceiling": pa.int64(), "rounds": pa.int32(), "settled": pa.bool_()})
 
 
-def _trim(sums: list, floor: int | None, values: list[int], counts: list[int], sigmas: int) -> tuple[int, int, bool]:
-    """Trim one product in whole numbers, and return the ceiling reached, the rounds taken and whether it is settled.
+def _trim(sums: pa.Array, floor: pa.Array, tails: pa.Array, tail_counts: pa.Array, sigmas: int) -> pa.Array:
+    """Trim a batch of products at once: each one's ceiling reached, the rounds taken and whether it is settled.
 
-    `sums` holds its number of rows and the sums of their values and squares. The tail's distinct `values`
-    ascend and occur `counts` times. `floor` is the highest value outside the tail, if there is one.
+    `sums` holds a product's number of rows and the sums of their values and squares, which outgrow 64 bits. Its tail's
+    distinct values ascend and occur `tail_counts` times. `floor` is the highest value outside the tail, if any.
     """
-    rows, total, squares = map(int, sums)
-    rounds, ceiling = 0, values[-1]
-    while True:
-        ceiling = min(ceiling, (total + isqrt(sigmas**2 * (rows * squares - total**2))) // rows)
-        if floor is not None and floor > ceiling:
-            return ceiling, rounds + 1, False
-        if not values or values[-1] <= ceiling:
-            return ceiling, rounds, True
-        rounds += 1
-        while values and values[-1] > ceiling:
-            value, count = values.pop(), counts.pop()
-            rows, total, squares = rows - count, total - count * value, squares - count * value**2
+    rows, total, squares = np.array([int(value) for value in sums.flatten().to_pylist()], object).reshape(-1, 3).T
+    values, counts = tails.flatten().to_numpy(), tail_counts.flatten().to_numpy()
+    owners, floors = tails.value_parent_indices().to_numpy(), floor.fill_null(_NO_FLOOR).to_numpy()
+    ceilings, rounds = values[np.cumsum(tails.value_lengths()) - 1], np.zeros(len(tails), np.int32)
+    active = np.arange(len(tails))
+    while len(active):
+        spread = np.frompyfunc(isqrt, 1, 1)(sigmas**2 * (rows[active] * squares[active] - total[active] ** 2))
+        ceilings[active] = np.minimum(ceilings[active], (total[active] + spread) // rows[active])
+        cut = values > ceilings[owners]
+        for power, summed in enumerate((rows, total, squares)):
+            np.subtract.at(summed, owners[cut], counts[cut].astype(object) * values[cut].astype(object) ** power)
+        trimmed = np.bincount(owners[cut], minlength=len(tails)) > 0
+        rounds[active] += (trimmed | (floors > ceilings))[active]
+        goes_on = trimmed & (floors <= ceilings)
+        stays = ~cut & goes_on[owners]
+        active, values, counts, owners = np.flatnonzero(goes_on), values[stays], counts[stays], owners[stays]
+    return pa.StructArray.from_arrays([ceilings, rounds, floors <= ceilings], fields=list(_OUTCOME))
 
 
 def _trim_outcome(sigmas: int) -> Column:
     @F.arrow_udf(from_arrow_type(_OUTCOME))
     def outcome(sums: pa.Array, floor: pa.Array, values: pa.Array, counts: pa.Array) -> pa.Array:
-        products = zip(sums, floor, values, counts)
-        return pa.array([_trim(*(part.as_py() for part in product), sigmas) for product in products], _OUTCOME)
+        return _trim(sums, floor, values, counts, sigmas)
 
     return outcome(F.array("rows", "total", "squares"), "floor", "tail.cents", "tail.rows")
 

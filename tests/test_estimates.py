@@ -166,13 +166,13 @@ def test_relativities_cope_with_unconnected_and_very_unequal_cells(spark):
         assert sums["cost"].to_numpy() == pytest.approx(sums["total_custo"].to_numpy(), rel=1e-6)
 
 
-def test_too_many_markets_are_fitted_without_collecting_them(spark):
-    cells = [(product, region, tipo) for product in "AB" for region in ("SUL", "NORTE") for tipo in "XY"]
-    rows = fact(
-        spark, *(row(p, vidas=50 + n, custo=100 + n * n, regiao=r, tipo=t) for n, (p, r, t) in enumerate(cells))
-    )
-    fitted = fit_cost_relativities(rows, tolerance=1e-6, max_markets=3).fitted().toPandas()
-    assert fitted["fitted_per_life"].to_numpy() == pytest.approx(balanced_by_hand(fitted), rel=1e-5)
+def test_a_long_chain_of_weakly_linked_markets_is_balanced_in_few_rounds(spark):
+    # Each product is large in one region and has one life in the next. Such a chain fits every cell exactly.
+    cells = [(n, n + step, lives) for n in range(450) for step, lives in ((0, 10_000), (1, 1))]
+    rows = [row(f"P{p}", vidas=n, custo=n * (10 + p % 7) * (1 + r % 5), regiao=f"R{r}") for p, r, n in cells]
+    fit = fit_cost_relativities(fact(spark, *rows))
+    cost, lives, fitted = np.array(values(fit.fitted(), "total_custo", "member_months", "fitted_per_life"), float).T
+    assert fitted == pytest.approx(cost / lives, rel=1e-4) and fit.rounds < 20
 
 
 @pytest.mark.parametrize(

@@ -117,6 +117,22 @@ def test_the_outlook_made_a_month_ago_is_what_the_held_out_tests_measure(spark,
         assert [predicted[product] for product in shared] == pytest.approx([tested[product] for product in shared])
 
 
+def test_the_outlook_lists_every_current_product_even_without_a_prediction(spark):
+    rows = fact(spark, *steady("A"), *steady("YOUNG")[-2:], *steady("NO COST", custo=None), *steady("ENDED", 5))
+    assert sorted(values(next_month_outlook(rows), "produto", "ano_mes", "forecast", "deficit_probability")) == [
+        ("A", "2024-07", 16.0, 0.0),
+        ("NO COST", "2024-07", None, None),
+        ("YOUNG", "2024-07", None, None),
+    ]
+
+
+def test_a_short_history_has_a_trend_too_which_stays_finite_far_ahead(spark):
+    rising = [row("A", f"2024-{month:02d}", custo=1000 + 50 * month) for month in range(1, 12)]
+    ahead = [row("A", period, ano_mes="2024-12") for period in ("2024-12", "9999-12")]
+    (_, soon), (_, far) = sorted(values(expected_row_cost(fact(spark, *rising, *ahead)).rows, "id", "expected_cost"))
+    assert soon == pytest.approx(1600, rel=0.05) and soon < far < 5000
+
+
 def test_a_constant_history_is_simply_continued(spark):
     rows = fact(spark, *steady("A"), *steady("YOUNG")[-3:])
     assert values(forecast_cost_per_life(rows).rows, "produto", "forecast") == [("A", 16.0)]
