@@ -9,7 +9,7 @@ from planledger.analysis.deficits import premium_increase
 from planledger.functions.indicators import TOTAL
 from planledger.functions.months import month_number
 from planledger.functions.ratio import Ratio
-from planledger.operators.kpis import sum_measures
+from planledger.operators.kpis import MAIN_TOTALS, sum_measures
 from planledger.operators.periods import calendar_totals, trailing_months
 from planledger.operators.ranking import with_position
 from planledger.runtime import checkpoint, lookup_side
@@ -35,6 +35,7 @@ def _against_peers(rows: DataFrame) -> DataFrame:
     month, peer_group = month_number("periodo"), F.struct("regiao", "vertical", "tipo").alias("peers")
     span = (F.min(month).alias("first"), F.max(month).alias("last"))
     cells = checkpoint(sum_measures(rows, ["produto", peer_group], *span))
+    latest = cells.agg(F.max("last")).first()[0]
     rates = sum_measures(cells, ["peers"]).select(
         "peers",
         TOTAL.revenue_per_life.value().alias("peer_price"),
@@ -45,6 +46,8 @@ def _against_peers(rows: DataFrame) -> DataFrame:
         cells.join(lookup_side(rates), "peers"),
         ["produto", F.col("peers.regiao").alias("regiao")],
         F.expr("max(last) - min(first) + 1 AS months"),
+        (F.max("last") == latest).alias("is_current"),
+        F.expr("count(total_custo) > 0 AS has_cost"),
         F.expr("sum(total_vidas * peer_price) AS expected_revenue"),
         F.expr("sum(total_vidas * peer_use) AS expected_procedures"),
         F.expr("sum(total_procedimentos * peer_unit_cost) AS expected_cost"),
@@ -56,7 +59,8 @@ def _action(policy: ActionPolicy) -> Column:
     heavy_use, dear_network = F.col("use_index") > policy.excess_index, F.col("unit_cost_index") > policy.excess_index
     too_little_to_judge = (F.col("total_vidas") < F.col("months") * policy.min_lives) | (F.col("total_receita") <= 0)
     return (
-        F.when(too_little_to_judge, "monitor")
+        F.when(~F.col("is_current"), "inactive")
+        .when(too_little_to_judge | ~F.col("has_cost"), "monitor")
         .when(~TOTAL.loss_ratio.exceeds(policy.expand_up_to_pct), "expand")
         .when(~TOTAL.loss_ratio.exceeds(policy.target_pct), "maintain")
         .when(TOTAL.loss_ratio.exceeds(policy.withdraw_above_pct), "withdraw")
@@ -72,8 +76,8 @@ def portfolio_action_plan(fact: DataFrame, policy: ActionPolicy = ActionPolicy()
 
     A healthy loss ratio means expand or maintain, and a hopeless one withdraw. In between, the cause
     decides: more procedures per life than peers calls for managing use, dearer procedures for
-    renegotiating the network, both for a redesign, and neither for a new price. Too few lives or no
-    revenue means monitor.
+    renegotiating the network, both for a redesign, and neither for a new price. Too few lives, no
+    revenue or no known cost means monitor. An offer without a row in the latest month is inactive.
     """
     figures = {
         "sinistralidade_pct": TOTAL.loss_ratio,
@@ -109,13 +113,15 @@ def sales_priorities(
 
     An offer qualifies if it is still sold in the latest month, has earned more than it cost, and has a record
     to trust: over `sound_share` of its last months had enough lives, revenue, and a loss ratio within `loss_pct`.
+    A month whose cost is unknown counts neither towards the record nor towards the margin.
     """
     offer = ("produto", "regiao", "tipo")
     is_sizeable = (F.col("total_vidas") >= min_lives) & (F.col("total_receita") > 0)
+    monthly = calendar_totals(trailing_months(fact, months), *offer, zero_fill=False)
     offers = sum_measures(
-        calendar_totals(trailing_months(fact, months), *offer),
+        monthly.withColumns({name: F.when(F.isnotnull("total_custo"), F.col(name)) for name in MAIN_TOTALS}),
         offer,
-        F.expr("int(count(*)) AS months"),
+        F.expr("int(count(total_custo)) AS months"),
         F.count_if(is_sizeable & ~TOTAL.loss_ratio.exceeds(loss_pct)).cast("int").alias("sound_months"),
         F.max("month").alias("last"),
     )

@@ -1,8 +1,12 @@
 """Text normalisation."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from planledger.schema import MISSING_TEXT
+
 # Every character with Unicode's White_Space property, as inclusive ranges of code points.
 _WHITE_SPACE_RANGES = (
     (0x0009, 0x000D),
@@ -18,6 +22,11 @@ _WHITE_SPACE_RANGES = (
 )
 WHITE_SPACE = "".join(chr(point) for first, last in _WHITE_SPACE_RANGES for point in range(first, last + 1))
 
+# Each Latin letter that is composed of a plain letter and accents, and that plain letter.
+_LATIN = [chr(point) for point in (*range(0xC0, 0x250), *range(0x1E00, 0x1F00))]
+_ACCENTED = "".join(letter for letter in _LATIN if unicodedata.normalize("NFD", letter) != letter)
+_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+
 
 def normalized(column: str) -> Column:
     """The column as text without outer white space and in upper case. Accents and inner spacing stay."""
@@ -25,3 +34,14 @@ def normalized(column: str) -> Column:
     # Trimming a set of characters is slow, and text that starts and ends in a visible ASCII character needs none.
     is_trimmed = f"{text} >= '!' AND {text} < '~' AND substring(binary({text}), -1) BETWEEN X'21' AND X'7E'"
     return F.expr(f"upper(if({is_trimmed}, {text}, btrim({text}, '{WHITE_SPACE}')))")
+
+
+def folded(column: str) -> Column:
+    """Text without accents, however they are encoded, without outer white space, and with single inner spaces."""
+    unmarked = F.translate(F.regexp_replace(column, r"\p{M}", ""), _ACCENTED, _UNACCENTED)
+    return F.trim(F.regexp_replace(unmarked, r"(?U)\s+", " "))
+
+
+def is_named(column: str) -> Column:
+    """Whether a text names something: it isn't null, blank or the marker for missing text. Never null."""
+    return ~F.coalesce(folded(column), F.lit("")).isin("", MISSING_TEXT)

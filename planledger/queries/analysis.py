@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from planledger.analysis import actions, comparisons, costs, deficits, growth, reliability, results
+from planledger.analysis import actions, cohorts, comparisons, costs, deficits, growth, reliability, results
 from planledger.sources.tables import read_fact, read_sent_lines
 
 
@@ -124,3 +124,8 @@ def high_cost_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where to sell first: steadily sound products by region and contract type, ranked by margin per life."""
     return actions.sales_priorities(read_fact(spark, data_dir))
+
+
+def entry_cohort_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the markets entered in each month keep their lives and pay their way as they age."""
+    return cohorts.entry_cohort_performance(read_fact(spark, data_dir))

@@ -273,11 +273,12 @@ FROM months
 
 SALES_PRIORITIES = f"""
 WITH offers AS (
-    SELECT produto, regiao, tipo, count(*)::INT AS months, max(ano_mes) AS last_month,
+    SELECT produto, regiao, tipo, count(total_custo)::INT AS months, max(ano_mes) AS last_month,
         (count(*) FILTER (total_vidas >= 30 AND total_receita > 0 AND total_custo * 10 <= total_receita * 9))::INT
             AS sound_months,
-        sum(total_vidas)::BIGINT AS member_months, sum(total_receita) AS revenue, sum(total_custo) AS cost
-    FROM {sql.totals("produto, regiao, tipo, ano_mes", _LAST_YEAR, "0")} GROUP BY ALL
+        (sum(total_vidas) FILTER (total_custo IS NOT NULL))::BIGINT AS member_months,
+        sum(total_receita) FILTER (total_custo IS NOT NULL) AS revenue, sum(total_custo) AS cost
+    FROM {sql.totals("produto, regiao, tipo, ano_mes", _LAST_YEAR)} GROUP BY ALL
 ), priced AS (
     SELECT produto, regiao, tipo, months, sound_months, member_months,
         {sql.quotient("cost", "revenue", 100)} AS sinistralidade_pct,
@@ -288,3 +289,28 @@ WITH offers AS (
 )
 SELECT row_number() OVER (ORDER BY margin_per_life DESC, produto, regiao, tipo) AS position, * FROM priced
 """
+
+ENTRY_COHORT_PERFORMANCE = f"""
+WITH monthly AS (
+    SELECT * FROM {sql.totals("produto, uf, cidade, date_trunc('month', periodo)::DATE AS month", empty="0")}
+    WHERE produto NOT IN ('', 'NAN') AND uf NOT IN ('', 'NAN') AND cidade NOT IN ('', 'NAN')
+), entries AS (
+    SELECT produto, uf, cidade, min(month) AS entered FROM monthly WHERE total_vidas > 0 GROUP BY ALL
+), ages AS (
+    SELECT entered, unnest(range(date_diff('month', entered, (SELECT max(periodo) FROM fato_assistencial)) + 1)) AS age
+    FROM (SELECT DISTINCT entered FROM entries)
+), cells AS (
+    SELECT ages.*, total_vidas AS vidas, total_receita AS receita, total_custo AS custo, 0 AS usuarios,
+        0 AS procedimentos
+    FROM ages LEFT JOIN (
+        SELECT *, date_diff('month', entered, month) AS age FROM monthly JOIN entries USING (produto, uf, cidade)
+    ) USING (entered, age)
+)
+SELECT strftime(entered, '%Y-%m') AS cohort, strftime(entered + to_months(age::INT), '%Y-%m') AS ano_mes,
+    age::INT AS age, entered = (SELECT date_trunc('month', min(periodo)) FROM fato_assistencial) AS opening,
+    markets, {sql.THREE_TOTALS},
+    {sql.quotient("total_vidas", "first_value(total_vidas) OVER so_far", 100)} AS lives_index,
+    {sql.quotient("sum(total_custo) OVER so_far", "sum(total_receita) OVER so_far", 100)} AS cumulative_pct
+FROM {sql.totals("entered, age, count(*) FILTER (vidas > 0) AS markets", "cells", "0")}
+WINDOW so_far AS (PARTITION BY entered ORDER BY age)
+"""

@@ -190,19 +190,18 @@ WHERE NOT coalesce(
 )
 """
 
-SPELLING_VARIANTS = rf"""
+SPELLING_VARIANTS = f"""
 SELECT produto, first_value(produto) OVER same_name AS usual_produto, total_linhas, {sql.THREE_TOTALS}
 FROM {sql.totals("produto, count(*) AS total_linhas")}
-WINDOW same_name AS (
-    PARTITION BY regexp_replace(strip_accents(produto), '[\s\pZ]+', ' ', 'g') ORDER BY total_linhas DESC, produto
-)
+WINDOW same_name AS (PARTITION BY {sql.folded("produto")} ORDER BY total_linhas DESC, produto)
 QUALIFY produto <> usual_produto
 """
 
 REGION_MISMATCHES = f"""
 SELECT uf, regiao, first_value(regiao) OVER (PARTITION BY uf ORDER BY total_linhas DESC, regiao) AS usual_regiao,
     total_linhas, {sql.THREE_TOTALS}
-FROM {sql.totals("uf, regiao, count(*) AS total_linhas")} WHERE uf IS NOT NULL AND regiao IS NOT NULL
+FROM {sql.totals("uf, regiao, count(*) AS total_linhas")}
+WHERE {sql.folded("uf")} NOT IN ('', 'NAN') AND {sql.folded("regiao")} NOT IN ('', 'NAN')
 QUALIFY regiao <> usual_regiao
 """
 

@@ -23,6 +23,10 @@ def standard_text(column: str) -> str:
     return f"upper(replace(regexp_replace({column}, '^{space}|{space}$', '', 'g'), 'ß', 'SS'))"
 
 
+def folded(column: str) -> str:
+    return rf"trim(regexp_replace(strip_accents({column}), '[\s\pZ\x{{0B}}\x{{85}}]+', ' ', 'g'))"
+
+
 def standard_texts(missing: str = "NULL") -> str:
     return ", ".join(f"coalesce({standard_text(name)}, {missing}) AS {name}" for name in TEXTS)
 

@@ -1,22 +1,16 @@
 """Flaws in the stored fact that distort the reports, listed so that senders and operators can fix them."""
 
-import unicodedata
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planledger.functions.months import month_label
-from planledger.functions.text import normalized
+from planledger.functions.text import folded, is_named, normalized
 from planledger.operators.cleaning import is_inactive
 from planledger.operators.constraints import TABLE_RULES, repeated_ids
 from planledger.operators.kpis import MAIN_TOTALS, sum_measures
 from planledger.runtime import checkpoint, lookup_side
 from planledger.schema import TEXT_COLUMNS
 
-# Each accented capital of Latin-1, and the letter that it is built on.
-_ACCENTED = "".join(letter for letter in map(chr, range(0xC0, 0xDF)) if unicodedata.decomposition(letter))
-_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
-
 _ANOMALIES = {
     "missing_measure": "vidas IS NULL OR receita IS NULL OR custo IS NULL OR usuarios IS NULL OR procedimentos IS NULL",
     "negative_measure": "least(vidas, receita, custo, usuarios, procedimentos) < 0",
@@ -26,15 +20,9 @@ _ANOMALIES = {
 }
 
 
-def _folded(text: str) -> Column:
-    """Upper-case text without accents, however they are encoded, and with single inner spaces."""
-    unmarked = F.translate(F.regexp_replace(text, r"\p{M}", ""), _ACCENTED, _UNACCENTED)
-    return F.regexp_replace(unmarked, r"(?U)\s+", " ")
-
-
 def _minorities(totals: DataFrame, group: str, value: str) -> DataFrame:
-    """The rows whose `value` isn't their `group`'s most frequent one, with that as `usual_<value>`."""
-    totals, usual = checkpoint(totals), f"usual_{value}"
+    """The stored `totals` whose `value` isn't their `group`'s most frequent one, with that as `usual_<value>`."""
+    usual = f"usual_{value}"
     leaders = totals.groupBy(group).agg(F.expr(f"min_by({value}, struct(-total_linhas, {value})) AS {usual}"))
     return totals.join(lookup_side(leaders), group).where(f"{value} <> {usual}")
 
@@ -42,14 +30,17 @@ def _minorities(totals: DataFrame, group: str, value: str) -> DataFrame:
 def spelling_variants(fact: DataFrame, column: str = "produto") -> DataFrame:
     """Rarer spellings of a name, differing only in accents or spacing, which split its totals and series."""
     spellings = sum_measures(fact.where(f"{column} IS NOT NULL"), [column], F.count("*").alias("total_linhas"))
-    variants = _minorities(spellings.withColumn("folded", _folded(column)), "folded", column)
+    variants = _minorities(checkpoint(spellings.withColumn("folded", folded(column))), "folded", column)
     return variants.select(column, f"usual_{column}", "total_linhas", *MAIN_TOTALS)
 
 
 def region_mismatches(fact: DataFrame) -> DataFrame:
-    """What is booked under another region than most rows of its state are, and so blurs regional reports."""
-    placed = fact.where("uf IS NOT NULL AND regiao IS NOT NULL")
-    pairs = sum_measures(placed, ["uf", "regiao"], F.count("*").alias("total_linhas"))
+    """What is booked under another region than most rows of its state are, and so blurs regional reports.
+
+    A missing state or region, in any of its forms, is no place and so no mismatch.
+    """
+    booked = sum_measures(fact, ["uf", "regiao"], F.count("*").alias("total_linhas"))
+    pairs = checkpoint(booked).where(is_named("uf") & is_named("regiao"))
     return _minorities(pairs, "uf", "regiao").select("uf", "regiao", "usual_regiao", "total_linhas", *MAIN_TOTALS)
 
 

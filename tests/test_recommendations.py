@@ -93,3 +93,16 @@ def test_only_current_offers_with_a_sound_record_are_sales_priorities(spark):
         (2, "ONE BAD MONTH", 6.0),
         (3, "ON THE LIMIT", 2.0),
     ]
+
+
+def test_an_ended_offer_is_inactive_and_unknown_cost_is_only_monitored(spark):
+    rows = [row("ENDED", "2024-05", custo=1), row("NO COST", "2024-06", custo=None), row("FREE", "2024-06", custo=0)]
+    plan = dict(values(portfolio_action_plan(fact(spark, *rows)), "produto", "action"))
+    assert plan == {"ENDED": "inactive", "NO COST": "monitor", "FREE": "expand"}
+
+
+def test_a_month_of_unknown_cost_counts_towards_neither_record_nor_margin(spark):
+    costs = {"UNKNOWN": [None] * 8, "TOO FEW": [500] * 5 + [None] * 3, "GAPS": [None, *[500] * 6, None]}
+    rows = [row(name, f"2024-0{n}", custo=cost) for name, series in costs.items() for n, cost in enumerate(series, 1)]
+    found = sales_priorities(fact(spark, *rows))
+    assert values(found, "produto", "months", "member_months", "margin_per_life") == [("GAPS", 6, 300, 10.0)]
