@@ -14,13 +14,13 @@ from planledger.models.relativities import Relativities, fit_cost_relativities
 from planledger.operators.cleaning import clean_fact
 from planledger.operators.kpis import segment_totals, snapshot_grains
 from planledger.operators.views import register_views
-from planledger.reports import bi, checks, dashboard, indicators
+from planledger.reports import archive, bi, checks, dashboard, indicators
 from planledger.runtime import checkpoint, map_concurrently
 from planledger.schema import MISSING_TEXT
 from planledger.sources.csv_export import write_fact_csv
 from planledger.sources.jdbc import Database, copy_fact
-from planledger.sources.json_datasets import write_datasets
-from planledger.sources.storage import own_folder
+from planledger.sources.json_datasets import write_archive, write_datasets
+from planledger.sources.storage import children, own_folder
 from planledger.thresholds import Thresholds
 
 log = logging.getLogger(__name__)
@@ -43,17 +43,30 @@ def export_dashboard(sheet: DataFrame, source_name: str, output: str, thresholds
     return folder
 
 
+def archive_dashboard(sheet: DataFrame, source_name: str, output: str, thresholds: Thresholds = Thresholds()) -> str:
+    """Publish the dashboard as it stood in each month, all from one scan of the sheet. Returns the archive's folder."""
+    folder = own_folder(sheet.sparkSession, output, "dashboard_archive")
+    grains = snapshot_grains(dashboard.dashboard_fact(sheet), zero_fill=True)
+    months = sorted(month for (month,) in grains.portfolio.select("ano_mes").collect())
+    write_archive(archive.datasets_by_snapshot(grains, months, source_name, thresholds), months, folder)
+    log.info("archived %d dashboard snapshots in %s", len(months), folder)
+    return folder
+
+
 def publish_to_database(fact: DataFrame, database: Database, table: str) -> DataFrame:
     """Replace a database table with the fact; return the copy's first monthly loss ratios and its row count."""
-    copy, rows = copy_fact(fact, database, table)
-    return checkpoint(checks.first_months(copy).withColumn("total_linhas", F.lit(rows).cast("bigint")))
+    _, rows = copy_fact(fact, database, table)
+    months = database.monthly_money(fact.sparkSession, table)
+    return checkpoint(checks.first_months(months).withColumn("total_linhas", F.lit(rows).cast("bigint")))
 
 
 def refresh_charts(fact: DataFrame, output: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """Store the eight BI charts' datasets from one scan of the fact, in one commit, and return them."""
+    """Store the eight BI charts' datasets from one scan of the fact, empty ones too, and return them."""
     folder = own_folder(fact.sparkSession, output, "charts")
     points = bi.chart_points(snapshot_grains(fact), rise_pct=thresholds.rise_pct, min_lives=thresholds.min_lives)
     points.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("chart").parquet(folder)
+    for chart in {f"chart={number}" for number in bi.CHARTS} - set(children(fact.sparkSession, folder)):
+        points.drop("chart").limit(0).write.parquet(f"{folder}/{chart}")
     log.info("refreshed the charts in %s", folder)
     return fact.sparkSession.read.schema(points.schema).parquet(folder).select(*points.columns)
 

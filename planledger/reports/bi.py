@@ -13,6 +13,7 @@ from planledger.operators.ranking import top, with_position
 from planledger.thresholds import COST_RISE_PCT, MIN_LIVES
 
 TOP_PRODUCTS = 12
+CHARTS = range(1, 9)
 
 
 def _loss_ratio() -> Column:
@@ -74,5 +75,5 @@ def chart_points(grains: MonthlyGrains, *, rise_pct: float = COST_RISE_PCT, min_
         (with_previous(grains.products).where(is_cost_spike(rise_pct, min_lives)), "produto", COST_CHANGE),
         (latest.products.where(F.col("total_vidas") < min_lives), "produto", TOTAL.loss_ratio),
     ]
-    points = (_points(number, *chart) for number, chart in enumerate(charts, start=1))
+    points = (_points(number, *chart) for number, chart in zip(CHARTS, charts, strict=True))
     return with_indicators(reduce(DataFrame.unionByName, points))

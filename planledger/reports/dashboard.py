@@ -5,6 +5,8 @@ Nothing is rounded until it is formatted. Each dataset takes zero-filled monthly
 of the latest month alone where its parameter says so.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,13 @@ _CARDS = (
 )
 
 
+class Ranking(NamedTuple):
+    """The rows that qualify for a top list, and the order in which it takes them."""
+
+    rows: DataFrame
+    order: list[Column]
+
+
 def dashboard_fact(sheet: DataFrame) -> DataFrame:
     """The cleaned, dated sheet rows that the dashboard is built from."""
     return dated(clean_fact(sheet, missing_text=MISSING_TEXT))
@@ -63,7 +72,8 @@ def format_kpi_table(totals: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _worst_first(*ties: str) -> list[Column]:
+def worst_first(*ties: str) -> list[Column]:
+    """The order of highest loss ratio first, then by `ties`."""
     return [F.desc("sinistralidade_pct"), *map(F.asc, ties)]
 
 
@@ -73,14 +83,19 @@ def meta(portfolio: DataFrame, source_name: str) -> DataFrame:
     return latest.withColumn("generatedFrom", F.lit(source_name))
 
 
-def cards(portfolio: DataFrame) -> DataFrame:
-    """The six formatted headline figures of the latest month."""
-    latest = format_kpi_table(portfolio.orderBy(F.desc("ano_mes")).limit(1), "ano_mes")
+def monthly_cards(portfolio: DataFrame) -> DataFrame:
+    """The six formatted headline figures of each month."""
     deck = (
         F.struct(F.lit(position), F.lit(label), F.col(value).alias("value"), F.format_string(hint, "ano_mes"))
         for position, (label, value, hint) in enumerate(_CARDS, start=1)
     )
-    return latest.select(F.inline(F.array(*deck))).toDF("position", "label", "value", "hint")
+    dealt = format_kpi_table(portfolio, "ano_mes").select("ano_mes", F.inline(F.array(*deck)))
+    return dealt.toDF("ano_mes", "position", "label", "value", "hint")
+
+
+def cards(portfolio: DataFrame) -> DataFrame:
+    """The six formatted headline figures of the latest month."""
+    return monthly_cards(portfolio.orderBy(F.desc("ano_mes")).limit(1)).drop("ano_mes")
 
 
 def monthly(portfolio: DataFrame) -> DataFrame:
@@ -90,7 +105,7 @@ def monthly(portfolio: DataFrame) -> DataFrame:
 
 def region_latest(latest_regions: DataFrame) -> DataFrame:
     """Regions in the latest month, worst first."""
-    return kpi_table(latest_regions).orderBy(*_worst_first("regiao"))
+    return kpi_table(latest_regions).orderBy(*worst_first("regiao"))
 
 
 def contract_latest(latest_contracts: DataFrame) -> DataFrame:
@@ -100,7 +115,7 @@ def contract_latest(latest_contracts: DataFrame) -> DataFrame:
 
 def product_latest(latest_products: DataFrame) -> DataFrame:
     """Every product of the latest month with its deficit flag, worst first."""
-    return flag_deficit(kpi_table(latest_products)).orderBy(*_worst_first("produto"))
+    return flag_deficit(kpi_table(latest_products)).orderBy(*worst_first("produto"))
 
 
 def deficit_products(latest_products: DataFrame) -> DataFrame:
@@ -108,10 +123,15 @@ def deficit_products(latest_products: DataFrame) -> DataFrame:
     return product_latest(latest_products.where(is_deficit()))
 
 
+def smallest_first(products: DataFrame, min_lives: int) -> Ranking:
+    """The products whose loss ratio is unreliable for lack of lives."""
+    small = flag_deficit(kpi_table(products.where(F.col("total_vidas") < min_lives)))
+    return Ranking(small, [F.asc("total_vidas"), *worst_first("produto")])
+
+
 def low_lives(latest_products: DataFrame, *, min_lives: int = MIN_LIVES, count: int = ALERT_ROWS) -> DataFrame:
     """The smallest products of the latest month, whose loss ratio is unreliable."""
-    small = flag_deficit(kpi_table(latest_products.where(F.col("total_vidas") < min_lives)))
-    return top(small, [F.asc("total_vidas"), *_worst_first("produto")], count)
+    return top(*smallest_first(latest_products, min_lives), count)
 
 
 def top_products(latest_products: DataFrame, *, min_lives: int = MIN_LIVES, count: int = CHART_PRODUCTS) -> DataFrame:
@@ -132,22 +152,32 @@ def _alert_table(series: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
-def cost_alerts(
-    products: DataFrame, *, rise_pct: float = COST_RISE_PCT, min_lives: int = MIN_LIVES, count: int = ALERT_ROWS
-) -> DataFrame:
-    """The sharpest monthly rises in cost per life among sizeable products, over all months."""
+def sharpest_rises_first(products: DataFrame, rise_pct: float, min_lives: int) -> Ranking:
+    """The sizeable product-months whose cost per life rose sharply."""
     spikes = _alert_table(with_previous(products).where(is_cost_spike(rise_pct, min_lives)))
-    return top(spikes, [F.desc("variacao_custo_pct"), F.asc("ano_mes"), F.asc("produto")], count)
+    return Ranking(spikes, [F.desc("variacao_custo_pct"), F.asc("ano_mes"), F.asc("produto")])
 
 
-def growth_alerts(products: DataFrame, *, loss_pct: float = HIGH_LOSS_PCT, count: int = ALERT_ROWS) -> DataFrame:
-    """The worst product-months that gained lives at a high loss ratio, over all months."""
+def riskiest_growth_first(products: DataFrame, loss_pct: float) -> Ranking:
+    """The product-months that gained lives at a high loss ratio."""
     risky = _alert_table(
         with_previous(products).where(is_risky_growth(loss_pct)),
         F.col("previous_vidas").alias("vidas_anterior"),
         LIVES_GROWTH.value().alias("crescimento_vidas_pct"),
     )
-    return top(risky, _worst_first("ano_mes", "produto"), count)
+    return Ranking(risky, worst_first("ano_mes", "produto"))
+
+
+def cost_alerts(
+    products: DataFrame, *, rise_pct: float = COST_RISE_PCT, min_lives: int = MIN_LIVES, count: int = ALERT_ROWS
+) -> DataFrame:
+    """The sharpest monthly rises in cost per life among sizeable products, over all months."""
+    return top(*sharpest_rises_first(products, rise_pct, min_lives), count)
+
+
+def growth_alerts(products: DataFrame, *, loss_pct: float = HIGH_LOSS_PCT, count: int = ALERT_ROWS) -> DataFrame:
+    """The worst product-months that gained lives at a high loss ratio, over all months."""
+    return top(*riskiest_growth_first(products, loss_pct), count)
 
 
 def watchlist(products: DataFrame, *, min_lives: int = MIN_LIVES) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +18,6 @@ _EMBEDDED_URL = "jdbc:derby:memory:planledger_trial;create=true"
 _ROWS_PER_REQUEST = 10_000
 _ATTEMPTS = 3
 
-# The SQLSTATE codes of a repeated key: the standard one, and the more general one that MySQL gives.
-_REPEATED_KEY = ("23505", "23000")
-
 
 class IncompleteCopyError(RuntimeError):
     """The database doesn't hold the rows that were sent to it."""
@@ -48,6 +44,18 @@ class Database:
         counted = spark.read.jdbc(self.url, f"(SELECT COUNT(*) AS n FROM {table}) counted", properties=self.properties)
         return int(counted.first()[0])
 
+    def monthly_money(self, spark: SparkSession, table: str) -> DataFrame:
+        """`receita` and `custo` per `ano_mes` of a copy of the fact, summed by the database."""
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        names = spark.read.jdbc(self.url, table, properties=self.properties).columns
+        quoted = {name.lower(): dialect.quoteIdentifier(name) for name in names}
+        # Text may be stored as a large object, which can't be grouped by. Every database can cast it to CHAR.
+        month = f"CAST({quoted['ano_mes']} AS CHAR(254))"
+        revenue, cost = (f"SUM(CAST({quoted[name]} AS DECIMAL(25, 2)))" for name in ("receita", "custo"))
+        query = f"(SELECT {month} AS m, {revenue} AS r, {cost} AS c FROM {table} GROUP BY {month}) summed"
+        summed = spark.read.jdbc(self.url, query, properties=self.properties).toDF("ano_mes", "receita", "custo")
+        return summed.withColumn("ano_mes", F.rtrim("ano_mes"))
+
     def read(self, spark: SparkSession, table: str, first_id: int, last_id: int) -> DataFrame:
         """All of `table`, read in one range of ids per connection."""
         reader = spark.read.option("fetchsize", _ROWS_PER_REQUEST)
@@ -60,32 +68,17 @@ def _overwrite(fact: DataFrame, database: Database, table: str) -> None:
     writer.jdbc(database.url, table, mode="overwrite", properties=database.properties)
 
 
-def _is_repeated_key(error: Py4JJavaError) -> bool:
-    cause = error.java_exception
-    while cause is not None:
-        if "getSQLState" in dir(cause) and cause.getSQLState() in _REPEATED_KEY:
-            return True
-        cause = cause.getCause()
-    return False
-
-
 def copy_fact(fact: DataFrame, database: Database, table: str) -> tuple[DataFrame, int]:
     """Replace the rows of `table` with `fact`, and return the copy and its number of rows.
 
     Each task writes in one transaction, but a task whose executor is lost just after its commit is run
-    again and doubles its rows. The table's primary key or else its row count shows that, and the copy is then
-    made afresh. Any other database error stops the job at once.
+    again and doubles its rows. Where only the row count shows that, the copy is made afresh. Any database error,
+    a repeated primary key included, stops the job at once.
     """
     spark = fact.sparkSession
     rows, low, high = fact.agg(F.count("*"), F.min("id"), F.max("id")).first()
-    for attempts_left in reversed(range(_ATTEMPTS)):
-        try:
-            _overwrite(fact, database, table)
-        except Py4JJavaError as error:
-            if not (attempts_left and _is_repeated_key(error)):
-                raise
-            log.warning("%s was sent the same id twice", table)
-            continue
+    for _ in range(_ATTEMPTS):
+        _overwrite(fact, database, table)
         copied = database.count(spark, table)
         if copied == rows:
             log.info("published %d rows to %s", rows, table)

@@ -1,37 +1,98 @@
-"""A set of named, ordered datasets published as JSON Lines, one folder per dataset."""
+"""Named, ordered datasets published as JSON Lines, one folder per dataset.
 
+Accents stay unescaped and null fields present. A long dataset spans several files, so each record is led by its
+`position`. An empty dataset is an empty file. A snapshot's list of its datasets is written last, and marks it as whole.
+"""
+
+from collections.abc import Collection, Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planledger.operators.ranking import with_position
+from planledger.runtime import map_concurrently
+from planledger.sources import storage
+
+_CONTENTS = "_datasets"
+_PLACE = ("snapshot", "position")
+
+
+def _json_objects(datasets: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+    def of(name: str, rows: DataFrame) -> DataFrame:
+        record = F.to_json(F.struct(*rows.drop(*_PLACE).columns), {"ignoreNullFields": "false"})
+        place = [column for column in _PLACE if column in rows.columns]
+        return rows.select(*place, F.lit(name).alias("dataset"), record.alias("record"))
 
+    return reduce(DataFrame.unionByName, (of(name, rows) for name, rows in datasets))
 
-def _json_objects(name: str, ordered: DataFrame) -> DataFrame:
-    fields = [column for column in ordered.columns if column != "position"]
-    record = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-    return ordered.select(F.lit(name).alias("dataset"), record.alias("record"))
+
+def _write_lines(records: DataFrame, folder: str, *levels: str) -> None:
+    ordered = records.sortWithinPartitions(*levels, "position")
+    lines = ordered.selectExpr(*levels, """concat('{"position":', position, ',', substring(record, 2))""")
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*levels).text(folder)
+
+
+def _complete(spark: SparkSession, snapshot_folder: str, names: Collection[str]) -> None:
+    for empty in {f"dataset={name}" for name in names} - set(storage.children(spark, snapshot_folder)):
+        storage.write_text(spark, f"{snapshot_folder}/{empty}/part-empty.txt")
+    storage.write_text(spark, f"{snapshot_folder}/{_CONTENTS}", "\n".join(names))
 
 
 def write_datasets(datasets: dict[str, DataFrame], folder: str) -> None:
-    """Replace the snapshot in `folder`, keeping accents unescaped and null fields present.
+    """Replace the snapshot in `folder`. A dataset either has a `position` or is sorted."""
+    numbered = [_json_objects([item]) for item in datasets.items() if "position" in item[1].columns]
+    if only_sorted := [item for item in datasets.items() if "position" not in item[1].columns]:
+        numbered.append(with_position(_json_objects(only_sorted), "dataset"))
+    _write_lines(reduce(DataFrame.unionByName, numbered), folder, "dataset")
+    _complete(numbered[0].sparkSession, folder, datasets)
+
 
-    One write commits all datasets together. A long dataset spans several files, so each record is led by
-    its `position`.
-    """
-    records = reduce(DataFrame.unionByName, (_json_objects(name, rows) for name, rows in datasets.items()))
-    numbered = with_position(records, "dataset").sortWithinPartitions("dataset", "position")
-    lines = numbered.selectExpr("dataset", """concat('{"position":', position, ',', substring(record, 2))""")
-    lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("dataset").text(folder)
+def write_archive(datasets: dict[str, DataFrame], snapshots: Collection[str], folder: str) -> None:
+    """Replace the archive in `folder` with a subfolder per snapshot. Every row has its `snapshot` and `position`."""
+    records = _json_objects(datasets.items())
+    spark = records.sparkSession
+    _write_lines(records, folder, "snapshot", "dataset")
+    map_concurrently(spark, lambda snapshot: _complete(spark, f"{folder}/snapshot={snapshot}", datasets), snapshots)
+
+
+def dataset_names(spark: SparkSession, snapshot_folder: str) -> list[str]:
+    """The datasets of a snapshot. Fails if it wasn't written to its end, or has lost one since."""
+    storage.require(spark, f"{snapshot_folder}/{_CONTENTS}")
+    names = storage.read_text(spark, f"{snapshot_folder}/{_CONTENTS}").split("\n")
+    if absent := {f"dataset={name}" for name in names} - set(storage.children(spark, snapshot_folder)):
+        raise FileNotFoundError(f"the snapshot {snapshot_folder} lacks {', '.join(sorted(absent))}")
+    return names
+
+
+def _folder_value(level: str) -> Column:
+    return F.url_decode(F.regexp_extract("_metadata.file_path", f".*/{level}=([^/]+)/", 1)).alias(level)
+
+
+def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Each JSON `record` with its `snapshot`, `dataset` and `position`. An empty dataset is one row, at position 0."""
+    snapshots = [name for name in storage.children(spark, folder) if name.startswith("snapshot=")]
+    names = map_concurrently(spark, lambda snapshot: dataset_names(spark, f"{folder}/{snapshot}"), snapshots)
+    listing = {
+        "snapshot": pa.array([snapshot.removeprefix("snapshot=") for snapshot in snapshots], pa.string()),
+        "names": pa.array(names, pa.list_(pa.string())),
+    }
+    stored = spark.createDataFrame(pa.table(listing)).select("snapshot", F.explode("names").alias("dataset"))
+    records = spark.read.text(folder, recursiveFileLookup=True).select(
+        _folder_value("snapshot"),
+        _folder_value("dataset"),
+        F.regexp_extract("value", r"\d+", 0).cast("bigint").alias("position"),
+        F.col("value").alias("record"),
+    )
+    empty = stored.subtract(records.select("snapshot", "dataset").distinct()).withColumn("position", F.lit(0))
+    return records.unionByName(empty, allowMissingColumns=True)
 
 
 def read_fields(spark: SparkSession, folder: str) -> DataFrame:
     """A snapshot as one row per dataset, record and field, with numbers and text in separate columns."""
-    records = spark.read.text(folder).select(
-        F.regexp_extract("_metadata.file_path", "/dataset=([^/]+)/[^/]+$", 1).alias("dataset"),
-        F.parse_json("value").cast("map<string, variant>").alias("record"),
-    )
+    lines = spark.read.text([f"{folder}/dataset={name}" for name in dataset_names(spark, folder)])
+    records = lines.select(_folder_value("dataset"), F.parse_json("value").cast("map<string, variant>").alias("record"))
     fields = records.selectExpr("dataset", "bigint(record.position) AS position", "explode(record) AS (field, value)")
     is_text = "schema_of_variant(value) IN ('STRING', 'BOOLEAN')"
     return fields.where("field <> 'position'").selectExpr(

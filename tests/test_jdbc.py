@@ -41,22 +41,21 @@ def test_rows_doubled_by_a_repeated_task_are_never_left_unnoticed(spark, databas
             jdbc.copy_fact(fact(spark, row()), database, "fato")
 
 
-@pytest.mark.parametrize("doubled_attempts", [1, 3])
-def test_a_repeated_task_that_trips_the_primary_key_restarts_the_copy(spark, database, monkeypatch, doubled_attempts):
+def test_a_broken_constraint_stops_the_job_at_the_first_attempt(spark, database, monkeypatch):
     connection = spark._jvm.java.sql.DriverManager.getConnection(database.url)
-    rows = fact(spark, row()).select("id", "vidas")
     connection.createStatement().execute('CREATE TABLE fato ("id" bigint PRIMARY KEY, "vidas" int)')
     connection.close()
 
-    overwrite, doubling = jdbc._overwrite, iter([True] * doubled_attempts + [False])
-    monkeypatch.setattr(
-        jdbc, "_overwrite", lambda sent, *rest: overwrite(sent.union(sent) if next(doubling) else sent, *rest)
-    )
-    if doubled_attempts == 1:
-        assert values(jdbc.copy_fact(rows, database, "fato")[0]) == [(1, 50)]
-    else:
-        with pytest.raises(Py4JJavaError, match="duplicate key"):
-            jdbc.copy_fact(rows, database, "fato")
+    overwrite, attempts = jdbc._overwrite, []
+    monkeypatch.setattr(jdbc, "_overwrite", lambda *arguments: attempts.append(1) or overwrite(*arguments))
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        jdbc.copy_fact(fact(spark, row(id=1), row(id=1)).select("id", "vidas"), database, "fato")
+    assert len(attempts) == 1
+
+
+def test_the_database_sums_the_months_itself(spark, database):
+    jdbc.copy_fact(fact(spark, *[row(receita=9e12, custo=None)] * 3, row(periodo="2024-02")), database, "fato")
+    assert sorted(values(database.monthly_money(spark, "fato"))) == [("2024-01", 27e12, None), ("2024-02", 1000, 800)]
 
 
 def test_a_database_error_stops_the_job(spark):

@@ -162,4 +162,4 @@ def test_a_snapshot_keeps_accents_and_nulls_and_replaces_the_last_one_whole(spar
     (alert,) = (path.read_text(encoding="utf-8") for path in folder.glob("dataset=growthAlerts/part-*"))
     assert '"produto":"AÇÃO"' in alert
     assert json.loads(alert)["variacao_custo_pct"] is None
-    assert not (folder / "dataset=lowLives").exists()
+    assert spark.read.json(str(folder / "dataset=lowLives")).collect() == []
