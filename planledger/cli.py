@@ -5,12 +5,13 @@ import json
 import logging
 import posixpath
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from planledger.history import read_history, recorded
-from planledger.plans import loads, maintenance, publishing, star_schema
+from planledger.plans import loads, maintenance, monthly_close, publishing, repairs, star_schema, version_history
 from planledger.queries.catalog import QUERIES
 from planledger.reports.quality import fact_integrity
 from planledger.session import build_session
@@ -57,6 +58,7 @@ _WAREHOUSE_JOBS = {
     "reload-months": (_sheet, maintenance.reload_months),
     "merge-corrections": (_table, maintenance.merge_corrections),
     "append-lines": (_table, maintenance.append_new_lines),
+    "conform": (_table, repairs.store_conformed_fact),
     "store-for-lookups": (_table, loads.store_for_lookups),
     "store-totals": (_table, maintenance.store_segment_totals),
     "add-to-totals": (_table, maintenance.add_to_segment_totals),
@@ -73,6 +75,9 @@ _OUTPUT_JOBS = {
 # Command: the job that takes the fact, an output folder and alert thresholds.
 _REPORT_JOBS = {"reports": publishing.store_reports, "charts": publishing.refresh_charts}
 
+# Command: the job that takes a sheet, its name, an output folder and alert thresholds.
+_DASHBOARD_JOBS = {"export-dashboard": publishing.export_dashboard, "archive-dashboard": publishing.archive_dashboard}
+
 # Command: the stream it reads, its job, and whether that needs the loaded fact.
 _STREAM_JOBS = {
     "watch-workbooks": (runner.stream_workbooks, ingest.ingest_workbooks, False),
@@ -115,11 +120,28 @@ def _run_stream_job(spark: SparkSession, options: argparse.Namespace) -> DataFra
     return job(*inputs, options.output, every=options.every).result()
 
 
-def _export_dashboard(spark: SparkSession, options: argparse.Namespace) -> str:
+def _run_dashboard_job(spark: SparkSession, options: argparse.Namespace) -> str:
     source_name = posixpath.basename(options.input.rstrip("/"))
     with recorded(spark, options.output, options.command, options.input):
         sheet = _sheet(spark, options.input)
-        return publishing.export_dashboard(sheet, source_name, options.output, _thresholds(options))
+        return _DASHBOARD_JOBS[options.command](sheet, source_name, options.output, _thresholds(options))
+
+
+def _close_month(spark: SparkSession, options: argparse.Namespace) -> None:
+    with recorded(spark, options.warehouse, options.command, f"{options.input}, {options.extract}"):
+        inputs = _table(spark, options.input), _sheet(spark, options.extract)
+        monthly_close.close_month(*inputs, _warehouse(spark, options))
+
+
+def _keep_versions(spark: SparkSession, options: argparse.Namespace) -> None:
+    with recorded(spark, options.warehouse, options.command, options.input):
+        inputs = _table(spark, options.input), _table(spark, options.fact)
+        version_history.store_history(*inputs, _warehouse(spark, options))
+
+
+def _as_of(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    rows = version_history.fact_as_of(_warehouse(spark, options), options.moment)
+    return rows.write.parquet(options.output) if options.output else rows
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -195,6 +217,13 @@ def _parser() -> argparse.ArgumentParser:
     for name, (read, job) in _WAREHOUSE_JOBS.items():
         in_warehouse(add(name, job, _run_warehouse_job, _INPUT_HELP[read]))
     in_warehouse(add("sql", _sql, _sql)).add_argument("statement")
+    close = in_warehouse(add("close-month", monthly_close.close_month, _close_month, f"the sent lines: {_TABLE_HELP}"))
+    close.add_argument("--extract", required=True, help=_SHEET_HELP)
+    versions = in_warehouse(add("keep-versions", version_history.store_history, _keep_versions, _TABLE_HELP))
+    versions.add_argument("--fact", required=True, help=f"the fact before any of the lines: {_TABLE_HELP}")
+    as_of = in_warehouse(add("as-of", version_history.fact_as_of, _as_of))
+    as_of.add_argument("moment", type=datetime.fromisoformat, help="a date and time, such as 2025-08-31T23:59")
+    as_of.add_argument("--output", help="a new folder for the rows, as Parquet")
     in_warehouse(add("compact", maintenance.compact_fact, _compact))
     in_warehouse(add("verify", _verify, _verify))
     add("history", _history, _history, "a warehouse or an output folder")
@@ -203,7 +232,8 @@ def _parser() -> argparse.ArgumentParser:
         with_output(add(name, job, _run_output_job, _INPUT_HELP[read]))
     for name, job in _REPORT_JOBS.items():
         with_thresholds(with_output(add(name, job, _run_report_job, _TABLE_HELP)))
-    with_thresholds(with_output(add("export-dashboard", publishing.export_dashboard, _export_dashboard, _SHEET_HELP)))
+    for name, job in _DASHBOARD_JOBS.items():
+        with_thresholds(with_output(add(name, job, _run_dashboard_job, _SHEET_HELP)))
 
     publish = add("publish", publishing.publish_to_database, _publish, _TABLE_HELP)
     publish.add_argument("--url", required=True, help="the JDBC address")

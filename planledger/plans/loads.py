@@ -8,7 +8,6 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from planledger.operators.cleaning import clean_fact, cleaning_audit, row_kpis, verify_measures
 from planledger.operators.constraints import (
@@ -133,10 +132,10 @@ def store_for_lookups(fact: DataFrame, warehouse: Warehouse) -> MonthlyTable:
     return table
 
 
-def _append_without_ids(rows: DataFrame, changes: StagedChanges, warehouse: Warehouse) -> None:
+def _append_without_ids(rows: DataFrame, changes: StagedChanges) -> None:
     """Number the rows and append them, unless the very same rows were appended before."""
-    count, digest = rows.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))).first()
-    changes.append(assign_ids_by_month(rows, after=warehouse.fact.max_id()), name=f"feed_{count}_{digest}")
+    _, digest = checks.fingerprint(rows)
+    changes.append(assign_ids_by_month(rows, after=changes.last_id()), name=f"feed_{digest}")
 
 
 def load_feed(feed: DataFrame, warehouse: Warehouse) -> None:
@@ -159,7 +158,7 @@ def load_feed(feed: DataFrame, warehouse: Warehouse) -> None:
     side_by_side(
         warehouse.spark,
         lambda: warehouse.add_aside(REFUSED_FEED_ROWS, refused),
-        lambda: table.append_new_ids(rows) if "id" in feed.columns else _append_without_ids(rows, changes, warehouse),
+        lambda: table.append_new_ids(rows) if "id" in feed.columns else _append_without_ids(rows, changes),
     )
     warehouse.define_views()
 

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planledger.operators.cleaning import ROW_KPI_COLUMNS, drop_inactive_rows, is_inactive, row_kpis, standardize
-from planledger.operators.constraints import PERIOD_RULES, invalid_rows, valid_rows
+from planledger.operators.constraints import CLEANED_ROW_RULES, PERIOD_RULES, invalid_rows, valid_rows
 from planledger.operators.kpis import segment_totals
 from planledger.operators.ranking import assign_ids_by_month
 from planledger.operators.sent_lines import corrections, latest_corrections, new_lines
+from planledger.reports.checks import fingerprint
 from planledger.runtime import BROADCAST_LIMIT_BYTES, checkpoint, side_by_side, text_bytes
 from planledger.schema import FACT_COLUMNS, SEGMENT_KEYS, STORED_FACT_COLUMNS
+from planledger.sources import id_journal
 from planledger.sources.monthly_table import MonthlyTable, by_month, in_months
 from planledger.sources.staging import StagedChanges, months_of
 from planledger.sources.warehouse import Warehouse
@@ -21,7 +23,7 @@ log = logging.getLogger(__name__)
 
 REFUSED_CORRECTIONS = "corrections"
 REFUSED_NEW_LINES = "new_lines"
-UNDATED_ROWS = "undated_rows"
+REFUSED_EXTRACT_ROWS = "extract_rows"
 SEGMENT_TOTALS = "totais_segmento"
 
 _SAME_LINE = "taken.linha_id = sent.linha_id"
@@ -37,6 +39,14 @@ class MergeCounts(NamedTuple):
     deleted: int
 
 
+class Reload(NamedTuple):
+    """The months that an extract covers, and the rows that reloading them added and removed."""
+
+    months: set[str]
+    added: int
+    removed: int
+
+
 def _changes_by_id(warehouse: Warehouse) -> StagedChanges:
     if "id" not in warehouse.fact.read().columns:
         raise ValueError(f"{warehouse.fact.name} has no ids; sent lines can only be applied to the typed fact")
@@ -45,20 +55,22 @@ def _changes_by_id(warehouse: Warehouse) -> StagedChanges:
 
 def _winning_corrections(lines: DataFrame, changes: StagedChanges, warehouse: Warehouse) -> DataFrame:
     """Each id's latest valid correction, unless an earlier run took a later one, and whether it `deletes`."""
-    sent = corrections(lines)
+    sent, replaced = corrections(lines), id_journal.replaced_ids(changes)
     newest = changes.unless_taken(latest_corrections(valid_rows(sent)), _SUPERSEDED)
+    too_late = newest.join(replaced, "id", "left_semi").withColumn("reason", F.lit("the row was replaced by a reload"))
     winners, _ = side_by_side(
         warehouse.spark,
-        lambda: checkpoint(newest.withColumn("deletes", is_inactive())),
-        lambda: warehouse.add_aside(REFUSED_CORRECTIONS, invalid_rows(sent).distinct()),
+        lambda: checkpoint(newest.join(replaced, "id", "left_anti").withColumn("deletes", is_inactive())),
+        lambda: warehouse.add_aside(REFUSED_CORRECTIONS, invalid_rows(sent).distinct().unionByName(too_late)),
     )
     return winners
 
 
-def merge_corrections(lines: DataFrame, warehouse: Warehouse) -> MergeCounts:
+def merge_corrections(lines: DataFrame, warehouse: Warehouse, *, journal: bool = False) -> MergeCounts:
     """Apply each id's latest valid correction: replace its row, insert it, or delete it if inactive.
 
     The table remembers which corrections it has taken, so one that arrives after a newer one changes nothing.
+    With `journal`, here and in the other jobs, the ids added and the rows removed are kept in the `id_journal`.
     """
     changes = _changes_by_id(warehouse)
     winners = _winning_corrections(lines, changes, warehouse)
@@ -70,14 +82,22 @@ def merge_corrections(lines: DataFrame, warehouse: Warehouse) -> MergeCounts:
     few = sent.rows * _WINNER_KEY_BYTES <= BROADCAST_LIMIT_BYTES
     corrected = (F.broadcast(winners) if few else winners).select("id", "deletes")
     fact = warehouse.fact.read()
-    found = fact.join(corrected, "id").agg(*tally, F.collect_set(F.struct("ano_mes")).alias("months")).first()
+    extent = (F.collect_set(F.struct("ano_mes")).alias("months"), F.max("id").alias("last_id"))
+    found = fact.join(corrected, "id").agg(*tally, *extent).first()
+    if found.deletions:
+        changes.retire_ids(found.last_id)
 
     months = {*sent.months, *(month for (month,) in found.months)}
-    untouched = fact.where(in_months(months)).join(corrected, "id", "left_anti")
+    touched_months = fact.where(in_months(months))
+    untouched = touched_months.join(corrected, "id", "left_anti")
     replacements = winners.where("NOT deletes").select(*STORED_FACT_COLUMNS)
     # Past a broadcast join, the untouched rows still lie by month as they were read and need no shuffle.
     merged = untouched.unionByName(by_month(replacements)) if few else by_month(untouched.unionByName(replacements))
-    changes.replace_months(merged, months, lines=winners)
+    records = {"lines": winners.select("linha_id", "enviado_em", "id")}
+    if journal:
+        records |= id_journal.added(changes, replacements.join(touched_months, "id", "left_anti"), "correction")
+        records |= id_journal.removed(changes, touched_months.join(corrected.where("deletes"), "id"), "deleted")
+    changes.replace_months(merged, months, **records)
 
     updated = found.rows - found.deletions
     counts = MergeCounts(updated, inserted=sent.rows - sent.deletions - updated, deleted=found.deletions)
@@ -91,40 +111,52 @@ def _unseen_valid_lines(lines: DataFrame, changes: StagedChanges, warehouse: War
     return valid_rows(unseen)
 
 
-def append_new_lines(lines: DataFrame, warehouse: Warehouse) -> int:
-    """Append the valid new lines that no earlier run loaded, under the next free ids. Returns how many."""
+def append_new_lines(lines: DataFrame, warehouse: Warehouse, *, journal: bool = False) -> int:
+    """Append the valid new lines that no earlier run loaded, under ids never used before. Returns how many."""
     changes = _changes_by_id(warehouse)
     fresh = _unseen_valid_lines(lines, changes, warehouse)
     if added := fresh.count():
-        changes.append(assign_ids_by_month(fresh, after=warehouse.fact.max_id()).drop("linha_id"), lines=fresh)
+        numbered = assign_ids_by_month(fresh, after=changes.last_id())
+        records = id_journal.added(changes, numbered, "line") if journal else {}
+        changes.append(numbered.drop("linha_id"), lines=fresh.select("linha_id"), **records)
     log.info("appended %d lines to %s", added, warehouse.fact.name)
     return added
 
 
-def reload_months(sheet: DataFrame, warehouse: Warehouse) -> set[str]:
-    """Replace the months that an extract covers and return them; older history stays as it is.
+def reload_months(sheet: DataFrame, warehouse: Warehouse, *, journal: bool = False) -> Reload:
+    """Replace the months that an extract covers; older history stays as it is.
 
-    A month counts as covered even if cleaning leaves it no rows. The new content doesn't depend on the
-    old, so a rerun after a stop replaces every covered month whole, with the same ids.
+    A month counts as covered even if cleaning leaves it no rows. Undated rows are set aside, and so are overlong ones
+    if the table limits lengths. New rows get ids never used before. Reloading an extract whose rows are still exactly
+    what its months hold changes nothing, ids included.
     """
-    StagedChanges.resume(warehouse.fact)
+    table = warehouse.fact
+    changes = _changes_by_id(warehouse) if journal else StagedChanges.resume(table)
+    rules = CLEANED_ROW_RULES if table.limits_lengths() else PERIOD_RULES
     rows = standardize(sheet).select(*FACT_COLUMNS)
-    extract = valid_rows(rows, PERIOD_RULES)
-    coverage, _ = side_by_side(
+    replacement = valid_rows(drop_inactive_rows(rows), rules)
+    months, (added, digest), _ = side_by_side(
         warehouse.spark,
-        lambda: extract.groupBy("ano_mes").agg(F.bool_and(is_inactive()).alias("emptied")).collect(),
-        lambda: warehouse.add_aside(UNDATED_ROWS, invalid_rows(drop_inactive_rows(rows), PERIOD_RULES)),
+        lambda: months_of(valid_rows(rows, PERIOD_RULES)),
+        lambda: fingerprint(replacement),
+        lambda: warehouse.add_aside(REFUSED_EXTRACT_ROWS, invalid_rows(drop_inactive_rows(rows), rules)),
     )
-    months = {month.ano_mes for month in coverage}
-    fact, replacement = warehouse.fact.read(), drop_inactive_rows(extract)
-    if "id" in fact.columns:
-        last_kept_id = fact.where(~in_months(months) | F.isnull("ano_mes")).agg(F.max("id")).first()[0]
-        arranged = assign_ids_by_month(replacement, after=last_kept_id or 0)
+    covered, prefix = table.read().where(in_months(months)), f"reload_{digest}_"
+    seen_before = any(name.startswith(prefix) for name in changes.names())
+    if not months or (seen_before and fingerprint(covered.select(*FACT_COLUMNS)) == (added, digest)):
+        return Reload(months, 0, 0)
+
+    if "id" in covered.columns:
+        changes.retire_ids(last_id := changes.last_id())
+        arranged = assign_ids_by_month(replacement, after=last_id)
     else:
-        arranged = by_month(row_kpis(replacement) if set(fact.columns) == set(ROW_KPI_COLUMNS) else replacement)
-    warehouse.fact.replace_months(arranged, emptied=[month.ano_mes for month in coverage if month.emptied])
-    log.info("reloaded %d months of %s", len(months), warehouse.fact.name)
-    return months
+        arranged = by_month(row_kpis(replacement) if set(covered.columns) == set(ROW_KPI_COLUMNS) else replacement)
+    reload, records = Reload(months, added, covered.count()), {}
+    if journal:
+        records = id_journal.added(changes, arranged, "extract") | id_journal.removed(changes, covered, "replaced")
+    changes.replace_months(arranged, months, prefix=prefix, **records)
+    log.info("reloaded %d months of %s: %d rows for %d", len(months), table.name, reload.added, reload.removed)
+    return reload
 
 
 def compact_fact(warehouse: Warehouse, *, file_bytes: int = 16 * 2**20, spare_files: int = 4) -> set[str | None]:
@@ -165,6 +197,7 @@ def add_to_segment_totals(lines: DataFrame, warehouse: Warehouse) -> MonthlyTabl
     fresh = _unseen_valid_lines(lines, changes, warehouse)
     added = checkpoint(segment_totals(fresh))
     if months := months_of(added):
-        changes.replace_months(_with_added(table.read().where(in_months(months)), added), months, lines=fresh)
+        summed = _with_added(table.read().where(in_months(months)), added)
+        changes.replace_months(summed, months, lines=fresh.select("linha_id"))
     log.info("refreshed %d months of %s", len(months), table.name)
     return table

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from planledger.functions.indicators import TOTAL
 from planledger.operators.cleaning import ROW_KPI_COLUMNS
 from planledger.operators.kpis import MAIN_TOTALS, TOTALS
-from planledger.plans import loads, maintenance, publishing, star_schema
-from planledger.reports import checks
+from planledger.operators.versions import VERSION_COLUMNS
+from planledger.plans import loads, maintenance, monthly_close, publishing, repairs, star_schema, version_history
+from planledger.reports import archive, checks
 from planledger.runtime import new_folder
 from planledger.schema import FACT_COLUMNS, SEGMENT_KEYS, STORED_FACT_COLUMNS
-from planledger.sources import csv_import, csv_records, workbooks
+from planledger.sources import csv_import, csv_records, id_journal, workbooks
 from planledger.sources.csv_export import read_fact_csv
 from planledger.sources.jdbc import Database
-from planledger.sources.json_datasets import read_fields
+from planledger.sources.json_datasets import read_archive, read_fields
 from planledger.sources.monthly_table import by_month
 from planledger.sources.tables import (
     CSV_FILES,
@@ -25,7 +26,7 @@ from planledger.sources.tables import (
     read_sheet,
     table_path,
 )
-from planledger.sources.warehouse import Warehouse
+from planledger.sources.warehouse import TYPED_FACT_COLUMNS, Warehouse
 
 SAMPLE_LOOKUPS = {
     "periodo": "periodo BETWEEN date'2024-03-10' AND date'2024-04-01'",
@@ -36,10 +37,10 @@ SAMPLE_LOOKUPS = {
 }
 
 
-def _working_copy(spark: SparkSession, data_dir: str) -> Warehouse:
+def _working_copy(spark: SparkSession, data_dir: str, columns: str | None = None) -> Warehouse:
     """A trial warehouse that holds the folder's fact, for jobs that change the fact."""
     warehouse = Warehouse.trial(spark)
-    warehouse.fact.replace(by_month(read_fact(spark, data_dir)))
+    warehouse.fact.replace(by_month(read_fact(spark, data_dir)), columns)
     return warehouse
 
 
@@ -115,11 +116,30 @@ def append_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months of the fact after reloading those that the sheet covers."""
     warehouse = _working_copy(spark, data_dir)
-    reloaded = maintenance.reload_months(read_sheet(spark, data_dir), warehouse)
+    reloaded = maintenance.reload_months(read_sheet(spark, data_dir), warehouse).months
     months = checks.contents(warehouse.fact.read(), "ano_mes")
     return months.select("ano_mes", F.col("ano_mes").isin(reloaded).alias("reloaded"), "total_linhas", *MAIN_TOTALS)
 
 
+def run_monthly_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every id that the typed fact held during a monthly close, with where it came from and what became of it."""
+    warehouse = _working_copy(spark, data_dir, TYPED_FACT_COLUMNS)
+    monthly_close.close_month(read_sent_lines(spark, data_dir), read_sheet(spark, data_dir), warehouse)
+    return id_journal.register(warehouse.fact)
+
+
+def keep_fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each fact row, with the time in which it was in force."""
+    fact, lines = read_fact(spark, data_dir), read_sent_lines(spark, data_dir)
+    return version_history.store_history(lines, fact, Warehouse.trial(spark)).read().select(*VERSION_COLUMNS)
+
+
+def conform_fact_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact with one spelling per name, one region per state and null for missing text, and what changed."""
+    repaired = repairs.store_conformed_fact(read_fact(spark, data_dir), Warehouse.trial(spark))
+    return repaired.read().select(*STORED_FACT_COLUMNS, "changed")
+
+
 def refresh_indicators_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored segment totals after adding the new lines to them."""
     warehouse = Warehouse.trial(spark)
@@ -140,6 +160,12 @@ def export_dashboard_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_fields(spark, folder)
 
 
+def archive_dashboard_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's archived snapshots, one for each month, read back record by record."""
+    folder = publishing.archive_dashboard(read_sheet(spark, data_dir), SHEET, new_folder(spark, "export"))
+    return archive.headlines(read_archive(spark, folder))
+
+
 def refresh_bi_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the eight stored BI charts."""
     points = publishing.refresh_charts(read_fact(spark, data_dir), new_folder(spark, "export"))

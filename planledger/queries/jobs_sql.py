@@ -60,6 +60,45 @@ RELOAD_MONTHS = f"""
 SELECT ano_mes, reloaded, total_linhas, {sql.THREE_TOTALS} FROM {sql.totals(f"reloaded, {_COUNTS}", _RELOADED_FACT)}
 """
 
+KEEP_FACT_HISTORY = f"""
+WITH sent AS (
+    SELECT fato_id AS id, enviado_em AS valid_from, linha_id, {sql.FACT_COLUMNS}, {sql.ACTIVE} AS opens
+    FROM {sql.standardized("remessas")} WHERE fato_id IS NOT NULL AND {sql.VALID}
+    QUALIFY row_number() OVER (PARTITION BY fato_id, enviado_em ORDER BY linha_id DESC) = 1
+), events AS (
+    SELECT *, if(opens, to_json(struct_pack({sql.FACT_COLUMNS}))::VARCHAR, '') AS content
+    FROM (SELECT *, true AS opens FROM fato_assistencial UNION ALL BY NAME SELECT * FROM sent)
+), changes AS (
+    SELECT * FROM events QUALIFY content <> lag(content, 1, '') OVER (PARTITION BY id ORDER BY valid_from NULLS FIRST)
+)
+SELECT id, (sum(opens::INT) OVER in_time)::INT AS version, valid_from, lead(valid_from) OVER in_time AS valid_to,
+    linha_id, {sql.FACT_COLUMNS}
+FROM changes WINDOW in_time AS (PARTITION BY id ORDER BY valid_from NULLS FIRST) QUALIFY opens
+"""
+
+
+def _usual(rows: str, column: str, group: str, applies: str) -> str:
+    """`rows`, with `column` set to its most frequent value within `group` wherever `applies` holds."""
+    commonest = f"first_value({column}) OVER (PARTITION BY {group} ORDER BY n DESC, {column})"
+    counted = f"SELECT *, count({column}) OVER (PARTITION BY {group}, {column}) AS n FROM {rows}"
+    return f"(SELECT * EXCLUDE (n) REPLACE (if({applies}, {commonest}, {column}) AS {column}) FROM ({counted}))"
+
+
+def _conformed() -> str:
+    named = ", ".join(f"if({sql.folded(name)} IN ('', 'NAN'), NULL, {name}) AS {name}" for name in sql.TEXTS)
+    rows = f"(SELECT * REPLACE ({named}) FROM fato_assistencial)"
+    for name in ("tipo", "vertical", "uf", "regiao", "produto"):
+        rows = _usual(rows, name, sql.folded(name), "true")
+    return _usual(_usual(rows, "cidade", f"uf, {sql.folded('cidade')}", "true"), "regiao", "uf", "uf IS NOT NULL")
+
+
+_CHANGED = ", ".join(f"if(repaired.{name} IS DISTINCT FROM source.{name}, '{name}', NULL)" for name in sql.TEXTS)
+
+CONFORM_FACT_DIMENSIONS = f"""
+SELECT repaired.*, concat_ws(',', {_CHANGED}) AS changed
+FROM {_conformed()} repaired JOIN fato_assistencial source USING (id)
+"""
+
 REFRESH_INDICATORS_INCREMENTALLY = f"""
 SELECT *, {_LOSS_RATIO} AS sinistralidade_pct FROM {sql.totals(sql.SEGMENT, _EXTENDED_FACT)}
 """

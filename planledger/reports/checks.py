@@ -33,6 +33,12 @@ def row_count(fact: DataFrame) -> DataFrame:
     return fact.agg(F.count("*").alias("total_linhas"))
 
 
+def fingerprint(rows: DataFrame) -> tuple[int, str]:
+    """The number of rows, and a digest of them that depends on neither their order nor their partitioning."""
+    count, digest = rows.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))).first()
+    return count, f"{count}_{digest}"
+
+
 def first_months(fact: DataFrame, *, count: int = 5) -> DataFrame:
     """The portfolio's loss ratio in its earliest months."""
     earliest = monthly_totals(fact).orderBy(F.asc_nulls_last("ano_mes")).limit(count)

@@ -125,6 +125,10 @@ class MonthlyTable:
         stored = self.read()
         self.append(by_month(rows if stored.isEmpty() else rows.join(stored, "id", "left_anti")))
 
+    def limits_lengths(self) -> bool:
+        """Whether the table declares how long its texts may be, and so refuses longer ones."""
+        return "varchar" in storage.read_text(self.spark, self._definition)
+
     def max_id(self) -> int:
         """The greatest stored id, or 0 for an empty table."""
         return self.read().agg(F.max("id")).first()[0] or 0

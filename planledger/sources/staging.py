@@ -4,6 +4,7 @@ A merge can't simply be run again after a stop, because the months that it had h
 it would read. So a change is first written aside in full and marked as staged, and only then applied.
 The next job on the table finishes a staged change before it starts its own.
 
+A change can carry records, such as the sent lines that it took in, which count from the moment that it is staged.
 All of this lives in the table's `_changes` folder, which readers ignore and a full reload replaces.
 """
 
@@ -14,7 +15,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planledger.runtime import map_concurrently
+from planledger.runtime import map_concurrently, no_rows
 from planledger.schema import ddl
 from planledger.sources import storage
 from planledger.sources.monthly_table import MONTH, MonthlyTable
@@ -44,39 +45,51 @@ class StagedChanges:
             changes._apply(change, resuming=True)
         return changes
 
+    def names(self) -> set[str]:
+        """The names of all changes so far."""
+        return self._marked("staged")
+
+    def records(self, kind: str, schema: str) -> DataFrame:
+        """What all changes so far have recorded under `kind`."""
+        folders = [f"{self._folder}/{kind}/{change}" for change in self._marked(kind) & self.names()]
+        return self._spark.read.schema(schema).parquet(*folders) if folders else no_rows(self._spark, schema)
+
+    def retire_ids(self, up_to: int) -> None:
+        """Note that no id up to this one may be handed out, before a change removes any of them."""
+        storage.write_text(self._spark, f"{self._folder}/retired/{up_to}")
+
+    def last_id(self) -> int:
+        """The greatest id that the table has held since its last full load. New rows are numbered on from it."""
+        return max([self._table.max_id(), *map(int, self._marked("retired"))])
+
     def unless_taken(self, lines: DataFrame, condition: str) -> DataFrame:
         """Drop each `sent` line that meets an SQL `condition` with a line `taken` in by an earlier change."""
-        folders = [f"{self._folder}/lines/{change}" for change in self._marked("lines") & self._marked("staged")]
-        if not folders:
-            return lines
-        taken = self._spark.read.schema(ddl(*_REMEMBERED)).parquet(*folders)
+        taken = self.records("lines", ddl(*_REMEMBERED))
         return lines.alias("sent").join(taken.alias("taken"), F.expr(condition), "left_anti")
 
-    def append(self, arranged: DataFrame, lines: DataFrame | None = None, *, name: str | None = None) -> None:
-        """Add rows with new ids, and remember the sent `lines` that they came from. A `name` is appended once."""
+    def append(self, arranged: DataFrame, *, name: str | None = None, **records: DataFrame) -> None:
+        """Add rows with new ids, and keep the `records` of that, each under its kind. A `name` is appended once."""
         change = name or uuid.uuid4().hex
-        if change not in self._marked("staged"):
-            self._stage(change, arranged, lines, months=None)
+        if change not in self.names():
+            self._stage(change, arranged, records, months=None)
             self._apply(change)
 
     def replace_months(
-        self, arranged: DataFrame, months: Collection[str | None], lines: DataFrame | None = None
+        self, arranged: DataFrame, months: Collection[str | None], *, prefix: str = "", **records: DataFrame
     ) -> None:
-        """Make the rows the whole content of `months`, and remember the sent `lines` that went into them."""
-        change = uuid.uuid4().hex
-        self._stage(change, arranged, lines, list(months))
+        """Make the rows the whole content of `months`, in a change whose name starts with `prefix`."""
+        change = prefix + uuid.uuid4().hex
+        self._stage(change, arranged, records, list(months))
         self._apply(change)
 
     def _marked(self, state: str) -> set[str]:
         return set(storage.children(self._spark, f"{self._folder}/{state}"))
 
-    def _stage(self, change: str, rows: DataFrame, lines: DataFrame | None, months: list | None) -> None:
+    def _stage(self, change: str, rows: DataFrame, records: dict[str, DataFrame], months: list | None) -> None:
         def write(name: str) -> None:
             outputs[name].write.parquet(f"{self._folder}/{name}", mode="overwrite")
 
-        outputs = {"rows": rows}
-        if lines is not None:
-            outputs[f"lines/{change}"] = lines.select(*(name for name in _REMEMBERED if name in lines.columns))
+        outputs = {"rows": rows} | {f"{kind}/{change}": kept for kind, kept in records.items()}
         map_concurrently(self._spark, write, outputs)
         storage.write_text(self._spark, f"{self._folder}/months.json", json.dumps(months))
         storage.write_text(self._spark, f"{self._folder}/staged/{change}")

@@ -82,3 +82,19 @@ def test_thresholds_can_be_set_per_run(spark, run, tmp_path):
     run("reports", tmp_path / "fact.parquet", "--output", tmp_path, "--min-lives", 51, "--rise-pct", 4.5)
     assert spark.read.parquet(str(tmp_path / "reports" / "low_volume_segments")).count() == 2
     assert values(spark.read.parquet(str(tmp_path / "reports" / "cost_increases")), "variacao_pct") == [(5.0,)]
+
+
+def test_the_close_the_history_and_the_archive_have_commands(spark, run, tmp_path):
+    warehouse = ("--warehouse", tmp_path / "warehouse", "--database", f"test_{uuid.uuid4().hex}")
+    loaded, sent, extract = (tmp_path / f"{name}.parquet" for name in ("fact", "lines", "extract"))
+    pq.write_table(fact_table([row("BEFORE")]), loaded)
+    pq.write_table(lines_table([line(1, row("after"), replaces=1, sent="2024-06-01")]), sent)
+    pq.write_table(sheet_table([row("closing", "2024-02")]), extract)
+
+    run("load-feed", loaded, *warehouse)
+    run("close-month", sent, "--extract", extract, *warehouse)
+    assert "AFTER CLOSING" in run("sql", "SELECT min(produto) || ' ' || max(produto) FROM vw_indicadores", *warehouse)
+    run("keep-versions", sent, "--fact", loaded, *warehouse)
+    assert "BEFORE" in run("as-of", "2024-05-31T23:59", *warehouse)
+    run("archive-dashboard", extract, "--output", tmp_path)
+    assert (tmp_path / "dashboard_archive" / "snapshot=2024-02").is_dir()

@@ -300,10 +300,16 @@ def test_reloading_months_empties_a_covered_month_and_keeps_the_rest(spark, load
         spark, row("idle", "2024-02", receita=0, custo=0), *[row("new", "2024-03-09")] * 2, row("undated", None)
     )
     for _ in range(2):
-        assert maintenance.reload_months(extract, loaded) == {"2024-02", "2024-03"}
-        assert stored(loaded, "id", "produto") == [(1, "A"), (2, "B"), (3, "NEW"), (4, "NEW")]
+        assert maintenance.reload_months(extract, loaded).months == {"2024-02", "2024-03"}
+        assert stored(loaded, "id", "produto") == [(1, "A"), (2, "B"), (5, "NEW"), (6, "NEW")]
     assert files_of(loaded.fact, "2024-01") == january
-    assert values(loaded.read_aside(maintenance.UNDATED_ROWS), "produto") == [("UNDATED",)]
+    assert values(loaded.read_aside(maintenance.REFUSED_EXTRACT_ROWS), "produto") == [("UNDATED",)]
+
+
+def test_an_earlier_extract_can_be_reloaded_over_a_later_one(spark, loaded):
+    for product in ("first", "second", "first"):
+        maintenance.reload_months(sheet(spark, row(product, "2024-03")), loaded)
+    assert stored(loaded, "id", "produto")[-2:] == [(3, "C"), (7, "FIRST")]
 
 
 def test_a_fact_with_row_indicators_can_reload_months_but_takes_no_sent_lines(spark, warehouse):
