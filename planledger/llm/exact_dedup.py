@@ -42,7 +42,10 @@ def _chunk_rows(docs: DataFrame, min_bytes: int, max_bytes: int, fingerprint_bit
     normalised = F.regexp_replace(whole_text(), f"[{WHITE_SPACE}]+", "")
     texts = docs.select("doc_id", "text", computed_once(normalised).alias("normalised"))
     document = F.struct(
-        row_key().alias("row_key"), F.length(whole_text()).alias("length"), F.sha2("normalised", 256).alias("sha256")
+        row_key().alias("row_key"),
+        F.spark_partition_id().alias("origin"),
+        F.length(whole_text()).alias("length"),
+        F.sha2("normalised", 256).alias("sha256"),
     )
     described = texts.select("normalised", computed_once(document).alias("document"))
     pieces = F.posexplode_outer(content_chunks(F.col("normalised"), min_bytes, max_bytes)).alias("place", "piece")
@@ -60,8 +63,9 @@ def _variants(chunks: DataFrame) -> DataFrame:
 def chunk_recipes(
     docs: DataFrame, *, min_bytes: int = MIN_CHUNK_BYTES, max_bytes: int = MAX_CHUNK_BYTES, fingerprint_bits: int = 64
 ) -> DataFrame:
-    """Per distinct id and text: `row_key`, `length`, `sha256`, its number of `rows` and its `recipe`.
+    """Each row's `row_key`, `length`, `sha256` and `recipe`.
 
+    Rows with the same id and text are counted as `rows` within their partition of `origin`, so they never all meet.
     An identifier is a chunk's fingerprint and its variant among the chunks with that fingerprint, so equal
     identifiers mean equal bytes at any `fingerprint_bits`. Chunk sizes change the recipes, never which are equal.
     """
@@ -86,15 +90,16 @@ def exact_duplicate_groups(docs: DataFrame, **chunking: int) -> DataFrame:
     and exactly one row of a group is kept. Other columns are ignored, and an empty table gives an empty result.
     """
     recipes = checkpoint(chunk_recipes(docs, **chunking))
-    rank = F.struct(-F.col("length"), F.col("row_key.doc_id").isNull(), "row_key")
-    groups = recipes.groupBy("recipe").agg(F.sum("rows").alias("size"), F.min_by("row_key", rank).alias("winner"))
+    own = F.struct("row_key.*", "origin")
+    rank = F.struct(-F.col("length"), F.col("row_key.doc_id").isNull(), own)
+    groups = recipes.groupBy("recipe").agg(F.sum("rows").alias("size"), F.min_by(own, rank).alias("winner"))
     judged = recipes.join(lookup_side(groups.where("size > 1")), "recipe", "left")
-    winner = F.coalesce("winner", "row_key")
+    winner = F.coalesce("winner", own)
     return judged.withColumn("repeat", F.explode(F.sequence(F.lit(1), "rows"))).select(
         "row_key.doc_id",
         winner["doc_id"].alias("keep_id"),
         F.coalesce("size", "rows").alias("group_size"),
-        ((winner == F.col("row_key")) & (F.col("repeat") == 1)).alias("kept"),
+        ((winner == own) & (F.col("repeat") == 1)).alias("kept"),
         F.col("sha256").alias("text_sha256"),
         F.size("recipe").alias("n_chunks"),
         "row_key",

@@ -68,3 +68,28 @@ def find_matches(text: Column, pattern: str) -> Column:
 
     fenced = F.regexp_replace(F.replace(text, F.lit(_FENCE), F.lit(_STAND_IN)), pattern, f"{_FENCE}$0{_FENCE}")
     return F.when(text.rlike(pattern), bind(F.split(fenced, _FENCE), of_parts)).otherwise(F.array())
+
+
+def replace_spans(text: Column, spans: Column) -> Column:
+    """`text` with `[kind]` in place of each span (`kind`, `start`, `end`). Spans that overlap take the first's kind."""
+
+    def rebuilt(characters: Column, opened: Column, ends: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(characters, start + 1, end - start), "")
+
+        # With starts and ends each in order, the text from one end to the next start lies in no span.
+        def up_to_and_including(span: Column, at: Column) -> Column:
+            label = F.concat(F.lit("["), span["kind"], F.lit("]"))
+            return F.when(span["start"] >= ends[at], F.concat(between(ends[at], span["start"]), label))
+
+        rest = between(F.element_at(ends, -1), F.length(text))
+        return F.concat(F.array_join(F.transform(opened, up_to_and_including), ""), rest)
+
+    # A substring would count its way through the text from the beginning for every span.
+    prepared = F.struct(
+        F.split(text, "").alias("characters"),
+        F.array_sort(F.arrays_zip(spans["start"].alias("start"), spans["kind"].alias("kind"))).alias("opened"),
+        F.array_prepend(F.array_sort(spans["end"]), 0).alias("ends"),
+    )
+    replaced = bind(prepared, lambda parts: rebuilt(parts["characters"], parts["opened"], parts["ends"]))
+    return F.when(F.size(spans) > 0, replaced).otherwise(text)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from planledger.llm.checksums import digits, passes_cpf, passes_luhn, passes_mod97
 from planledger.llm.corpus import whole_text
-from planledger.llm.matches import any_word, bind, find_matches
+from planledger.llm.matches import any_word, bind, find_matches, replace_spans
 
 MIN_SCORE = 0.5
 
@@ -163,3 +163,11 @@ def find_personal_data(
     columns are ignored, and an empty table gives an empty result.
     """
     return docs.select("doc_id", personal_data_spans(whole_text(), recognizers, min_score).alias("spans"))
+
+
+def redact_personal_data(
+    docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """`docs` with all its columns, and `[kind]` in place of each span of `find_personal_data`. Null stays null."""
+    spans = personal_data_spans(whole_text(), recognizers, min_score)
+    return docs.withColumn("text", bind(spans, lambda found: replace_spans(F.col("text"), found)))

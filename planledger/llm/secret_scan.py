@@ -17,9 +17,12 @@ MAX_TRAINING_FINDINGS = 20_000
 
 _SHOWN_CHARS = 3
 
-# Either a long run of the characters that keys are written in, or a shorter value that is assigned in quotes.
 _KEY_SIGN = "[A-Za-z0-9+/_-]"
-CANDIDATE = rf"""(?<!{_KEY_SIGN})(?:(?<=["'])(?<=[=:] ?["'])[^\s"']{{8,19}}+(?=["'])|{_KEY_SIGN}{{20,}}+={{0,2}})"""
+_QUOTED_VALUE = r"""(?<=["'])(?<=[=:] ?["'])[^\s"']{8,}+(?=["'])"""
+_BARE_VALUE = r"""(?<==)[^\s"'=&;,]{8,}+=*+"""
+_PASSWORD_IN_URL = r"(?<=:)[^\s/:@]{8,}+(?=@)"
+_LONG_RUN = f"{_KEY_SIGN}{{20,}}+={{0,2}}"
+CANDIDATE = f"(?<!{_KEY_SIGN})(?:{_QUOTED_VALUE}|{_BARE_VALUE}|{_PASSWORD_IN_URL}|{_LONG_RUN})"
 
 # Words that names, paths and placeholders are made of, and that random keys rarely spell.
 DICTIONARY = """
@@ -67,6 +70,7 @@ def _features() -> dict[str, Column]:
         "vowel_transitions": rate("(?i)[aeiou](?=[b-df-hj-np-tv-z])|[b-df-hj-np-tv-z](?=[aeiou])"),
         "repeats": rate(r"(.)(?=\1)"),
         "dictionary_coverage": 1 - F.length(F.regexp_replace(value, words, "")) / length,
+        "in_url": before.rlike(r"://[^\s/:@]++:\z") | value.rlike(r"://[^/:@]++:[^/:@]++@"),
         "issuer_prefix": value.rlike(_ISSUER_PREFIX),
         "settings_path": path.rlike(any_word(_SETTINGS_PATHS)),
         "harmless_path": path.rlike(any_word(_HARMLESS_PATHS)),

@@ -30,7 +30,8 @@ def test_odd_rows_equal_brute_force(spark):
         *enumerate(["a b", "ab", "a\tb", " a\r\n\x0b\x0cb", "A b", "a\u00a0b", None, "", " \n"]),
         *enumerate([long, long.replace(" ", "\n"), long + "x", long[::-1], "x" * 50_000, "x" * 50_001], start=10),
         *[(20, "é😀 "), (21, "é😀"), (19, " é😀"), (None, "é😀 "), (None, "alone")],
-        *[(30, "repeated"), (30, "repeated"), (30, "same id"), (31, "repeated")],
+        *[(30, "same id"), (31, "repeated")],
+        *[(30, "repeated")] * 40,
     ]
     found = exact_duplicate_groups(with_clashing_columns(documents(spark, *rows)))
     assert_same_rows(values(found, *COLUMNS), by_brute_force(rows))

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from planledger.llm.pii import find_personal_data
+from planledger.llm.pii import find_personal_data, redact_personal_data
 from tests.compare import values
 from tests.llm.builders import documents, numbered, with_clashing_columns
 
@@ -85,6 +85,19 @@ def test_long_runs_and_many_matches_take_neither_quadratic_time_nor_a_deep_stack
     assert [span[:3] for span in many] == by_plain_patterns(texts[4])
 
 
+def test_redaction_replaces_overlapping_spans_once_and_keeps_everything_else(spark):
+    cases = {
+        "😀 a@b.c\n1.2.3.4": "😀 [email]\n[ip]",
+        "x a@1.2.3.4.org y": "x [email] y",
+        "1.2.3.4+49 30 123456!": "[ip][phone]!",
+        "é a@b.c" * 20_000: "é [email]" * 20_000,
+        "nothing": "nothing",
+        None: None,
+    }
+    redacted = redact_personal_data(with_clashing_columns(numbered(spark, cases)))
+    assert values(redacted, "text", "spans") == [(text, "theirs") for text in cases.values()]
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, (1, None), (2, ""), *[(None, "a@b.c")] * 2))
     assert values(find_personal_data(docs)) == [(1, []), (2, []), *[(None, [("email", 0, 5, 0.85)])] * 2]

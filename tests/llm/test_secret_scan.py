@@ -41,9 +41,9 @@ def forest(spark):
 
 
 def test_candidates_are_long_runs_and_assigned_values(spark):
-    text = f"😀 short words, pwd='p4ss!w0rd' \"not assigned\" {'A1' * 10}== {'b' * 19}"
+    text = f"😀 pwd='p4ss!w0rd' \"not assigned\" {'A1' * 10}== {'b' * 19} X=n0t-r3al db://me:m4de.up!@host"
     found = values(secret_candidates(numbered(spark, [text])), "start", "end", "value")
-    assert [value for *_, value in found] == ["p4ss!w0rd", "A1" * 10 + "=="]
+    assert [value for *_, value in found] == ["p4ss!w0rd", "A1" * 10 + "==", "n0t-r3al", "m4de.up!"]
     assert all(text[start:end] == value for start, end, value in found)
 
 
