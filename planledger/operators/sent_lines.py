@@ -1,7 +1,5 @@
 """Sheet lines that branches send after a load: new lines add to the fact, corrections replace a row of it."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,10 +9,10 @@ from planledger.operators.cleaning import drop_inactive_rows, standardize
 from planledger.schema import FACT_COLUMNS
 
 
-def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, firsts = np.unique(batch["linha_id"].to_numpy(zero_copy_only=False), return_index=True)
-        yield batch.take(firsts)
+def _is_first_in_batch(line_ids: pa.Array) -> pa.Array:
+    first = np.zeros(len(line_ids), bool)
+    first[np.unique(line_ids.to_numpy(zero_copy_only=False), return_index=True)[1]] = True
+    return pa.array(first)
 
 
 def once_per_line(lines: DataFrame) -> DataFrame:
@@ -22,9 +20,10 @@ def once_per_line(lines: DataFrame) -> DataFrame:
 
     A stream keeps one state key per line and has no watermark, because a copy may come months late. Unlike a
     batch, it shuffles every copy to the task that holds its key, so each task first drops the copies it can see.
+    Only the line numbers go through Python for that.
     """
     if lines.isStreaming:
-        lines = lines.mapInArrow(_without_nearby_copies, lines.schema)
+        lines = lines.where(F.arrow_udf(_is_first_in_batch, "boolean").asNondeterministic()("linha_id"))
     return lines.dropDuplicates(["linha_id"])
 
 
