@@ -5,14 +5,27 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from planledger.llm.corpus import whole_text
 
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
 SLICE_ROWS = 2**13
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * SLICE_BYTES
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few slices at a time, unless the session has chosen a batch size.
+
+    Spark's default suits short rows. With documents, each task would hold tens of megabytes several times over, in
+    Python and outside the executor's heap. The setting is read when a plan runs, so it stays on the session.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES, most_rows: int = SLICE_ROWS) -> Iterator[slice]:
     """Cut non-null `texts` into runs within both bounds. A longer text is a run of its own, and is never cut."""
@@ -37,6 +50,7 @@ def map_texts(
 
     The kernel gets UTF-8 bytes, with null as the empty text. Its columns replace kept ones of the same name.
     """
+    limit_arrow_batches(rows.sparkSession)
     added = StructType.fromDDL(returns)
     carried = [f"`{name.replace('`', '``')}`" for name in keep if name.lower() not in added.names]
     narrow = rows.select(*carried, whole_text().cast("binary"))

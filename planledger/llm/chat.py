@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from planledger.llm.batches import as_strings, slices
+from planledger.llm.batches import as_strings, limit_arrow_batches, slices
 from planledger.llm.bpe import Tokenizer
 from planledger.llm.chat_template import TURN_END, escape, header, parse_turns, unescape
 from planledger.llm.corpus import whole_text
@@ -170,6 +170,7 @@ def format_conversations(turns: DataFrame, tokenizer: Tokenizer, budget: WindowB
         segments = groupby(_counted_turns(batches, tokenizer), itemgetter("conv_id", "segment"))
         return _as_batches(chain.from_iterable(_windows(list(rows), budget) for _, rows in segments), _WINDOW)
 
+    limit_arrow_batches(turns.sparkSession)
     plain = turns.select(
         F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("conversation"),
         "turn",

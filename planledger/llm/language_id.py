@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planledger.functions.evaluation import computed_once
-from planledger.llm.batches import as_lists, as_strings, slices
+from planledger.llm.batches import as_lists, as_strings, limit_arrow_batches, slices
 from planledger.llm.corpus import unused_name, whole_text
 
 UNDETERMINED = "und"
@@ -135,6 +135,7 @@ def fit_languages(docs: DataFrame, encoder: Encoder = Encoder()) -> LanguageMode
     Tasks add up their own texts and shuffle one vector per language. The sums are whole numbers, so the model
     doesn't depend on partitioning. More than `MAX_LANGUAGES` labels are taken for a mistake and refused.
     """
+    limit_arrow_batches(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull())
     languages = tuple(sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1)))
     if len(languages) > MAX_LANGUAGES:
@@ -168,6 +169,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     goes to the first language in order. Null and repeated ids pass through, other columns are ignored, and an empty
     table gives an empty result.
     """
+    limit_arrow_batches(docs.sparkSession)
     return docs.select("doc_id", model.predict(whole_text()).alias("nearest")).select("doc_id", "nearest.*")
 
 
@@ -178,6 +180,7 @@ def keep_identified(
 
     By default any learned language will do, with any score that chance can't explain. Nothing is shuffled.
     """
+    limit_arrow_batches(docs.sparkSession)
     name = unused_name(docs, "nearest")
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     confident = F.col(name)["score"] >= (model.chance_score if min_score is None else min_score)
