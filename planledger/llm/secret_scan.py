@@ -68,6 +68,7 @@ def _features() -> dict[str, Column]:
         "letter_digit_transitions": rate("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"),
         "case_transitions": rate("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
         "vowel_transitions": rate("(?i)[aeiou](?=[b-df-hj-np-tv-z])|[b-df-hj-np-tv-z](?=[aeiou])"),
+        "lower_case_transitions": rate("[a-z](?=[a-z])"),
         "repeats": rate(r"(.)(?=\1)"),
         "dictionary_coverage": 1 - F.length(F.regexp_replace(value, words, "")) / length,
         "in_url": before.rlike(r"://[^\s/:@]++:\z") | value.rlike(r"://[^/:@]++:[^/:@]++@"),
