@@ -1,6 +1,7 @@
 """Every query that SQL can state gives DuckDB's rows, on realistic, awkward, extreme and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +17,9 @@ STATEMENTS = {
     if name.isupper() and not name.startswith("_")
 }
 
+# The column names and types that readers of each query rely on.
+SCHEMAS = dict(line.split(": ") for line in Path(__file__).with_name("result_schemas.txt").read_text().splitlines())
+
 # The columns whose sequence a report promises.
 ORDERS = {
     "base_indicators": ("ano_mes", "sinistralidade_pct"),
@@ -41,10 +45,16 @@ ORDERS = {
 }
 
 
+def with_promised_schema(name: str, result):
+    assert ", ".join(map(" ".join, result.dtypes)) == SCHEMAS[name]
+    return result
+
+
 def compare(spark, name: str, tables: str, folder: str) -> None:
     session = spark.newSession()
     session.conf.set(TRIAL_URL_SETTING, f"jdbc:derby:memory:{tables};create=true")
-    assert_matches_sql(QUERIES[name](session, folder), folder, STATEMENTS[name], ORDERS.get(name, ()))
+    result = with_promised_schema(name, QUERIES[name](session, folder))
+    assert_matches_sql(result, folder, STATEMENTS[name], ORDERS.get(name, ()))
 
 
 @pytest.fixture(scope="module")
@@ -65,4 +75,4 @@ def test_query_matches_sql(comparisons, name, tables):
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
 def test_query_without_sql_gives_no_rows_for_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+    assert with_promised_schema(name, QUERIES[name](spark, empty_dir)).collect() == []
