@@ -2,7 +2,8 @@
 
 Put each set's members in one order, rarest first. Two sets overlap in no more members than either has from their
 first common one on. So similar sets meet early in both, and a text that only shares boilerplate with thousands of
-others meets none of them. No pair at or above the threshold is lost.
+others meets none of them. Of the sets that do meet, those whose bitmaps differ too much never become a row. No pair
+at or above the threshold is lost.
 """
 
 from fractions import Fraction
@@ -12,10 +13,18 @@ from pyspark.sql import functions as F
 
 from planledger.runtime import checkpoint, lookup_side
 
+_BITMAP_WORDS = 8
 
-def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+
+def _bitmaps(members: DataFrame) -> DataFrame:
+    """Each member flips one bit of its set's bitmap, so two bitmaps differ in no more bits than the sets in members."""
+    hashed = members.selectExpr("node", f"pmod(xxhash64(member), {64 * _BITMAP_WORDS}) AS bit")
+    words = (f"bit_xor(if(bit div 64 = {word}, shiftleft(1L, int(bit % 64)), 0L))" for word in range(_BITMAP_WORDS))
+    return hashed.groupBy("node").agg(F.array(*map(F.expr, words)).alias("bitmap"))
+
+
+def _prefixes(members: DataFrame, threshold: Fraction) -> DataFrame:
     """The members at which a set can first meet a partner, each with its `reach`: that partner's greatest size."""
-    members = sets.select("node", "component", F.size("members").alias("size"), F.explode("members").alias("member"))
     spread = members.groupBy("member").agg(
         F.count("*").alias("holders"), (F.min("component") < F.max("component")).alias("bridges")
     )
@@ -35,7 +44,8 @@ def pairs_across_components(sets: DataFrame, threshold: Fraction) -> DataFrame:
     Among the sets that meet at a member, those of the largest component are never paired with each other, so a
     large group of near copies costs its size, not its square.
     """
-    prefixes = checkpoint(_prefixes(sets, threshold))
+    members = sets.select("node", "component", F.size("members").alias("size"), F.explode("members").alias("member"))
+    prefixes = checkpoint(_prefixes(members, threshold))
     per_component = prefixes.groupBy("member", "component").agg(
         F.count("*").alias("sets"), F.min("size").alias("size"), F.max("reach").alias("reach")
     )
@@ -46,10 +56,14 @@ def pairs_across_components(sets: DataFrame, threshold: Fraction) -> DataFrame:
         F.max("reach").alias("best_reach"),
     )
     met = prefixes.join(lookup_side(meetings.where("components > 1")), "member")
-    hopeful = checkpoint(met.where("reach >= least_size AND size <= best_reach"))
+    within_reach = met.where("reach >= least_size AND size <= best_reach")
+    hopeful = checkpoint(within_reach.join(lookup_side(_bitmaps(members)), "node"))
     outsiders, others = hopeful.where("component != largest").alias("a"), hopeful.alias("b")
+    part, whole = threshold.as_integer_ratio()
+    differing = " + ".join(f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])" for word in range(_BITMAP_WORDS))
     can_link = F.expr(
         "a.member = b.member AND a.component != b.component AND a.size <= b.reach AND b.size <= a.reach"
         " AND (b.component = b.largest OR a.node < b.node)"
+        f" AND ({differing}) * {whole + part}L <= (a.size + b.size) * {whole - part}L"
     )
     return outsiders.join(others, can_link).selectExpr("b.node AS left", "a.node AS right").distinct()

@@ -114,6 +114,13 @@ def test_boilerplate_alone_makes_no_pairs(spark):
     assert pairs_across_components(table, Fraction(4, 5)).count() == 0
 
 
+def test_copies_that_each_lack_other_parts_of_one_original_make_few_pairs(spark):
+    generator = random.Random(4)
+    rows = [(node, node, generator.sample(range(150), 120)) for node in range(300)]
+    table = spark.createDataFrame(rows, "node bigint, component bigint, members array<bigint>")
+    assert pairs_across_components(table, Fraction(4, 5)).count() < len(rows)
+
+
 def test_components_of_a_long_chain_and_a_large_star(spark):
     chain = spark.range(300).selectExpr("id AS left", "id + 1 AS right")
     star = spark.range(1001, 6000).selectExpr("id AS left", "1000L AS right")
