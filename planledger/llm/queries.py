@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planledger.functions.evaluation import computed_once
-from planledger.llm import bpe, exact_dedup, language_id, mixing, near_dedup, neighbours, pii, quality
+from planledger.llm import bpe, chat, exact_dedup, language_id, mixing, near_dedup, neighbours, pii, quality
 from planledger.llm.corpus import in_fold
 from planledger.runtime import checkpoint
 from planledger.sources.tables import table_path
@@ -24,6 +24,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicate_groups(read_table(spark, data_dir, "documents"), similarity).drop("row_key")
 
 
+def training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations as formatted windows within a token budget, with the spans that the loss applies to."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"), bpe.Tokenizer.from_file())
+
+
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), bpe.Tokenizer.from_file(), decode_again=True)

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from planledger.llm import queries, queries_sql
+from planledger.llm.__main__ import main
 from tests.compare import assert_matches_sql, assert_same_rows, values
 from tests.llm import test_near_dedup, test_neighbours, test_pii
 from tests.llm.test_bpe import library_encoding
@@ -73,3 +74,9 @@ def test_nearest_embeddings(spark, data_root):
     vectors = np.stack(pd.read_parquet(folder / "embeddings.parquet").sort_values("vec_id").embedding).astype(float)
     truth = test_neighbours.by_brute_force(vectors, range(0, len(vectors), 100))
     assert test_neighbours.recall(values(queries.nearest_embeddings(spark, str(folder))), truth) >= 0.9
+
+
+def test_the_command_line_stores_a_result(spark, data_dir, tmp_path):
+    main(["training_windows", "--data", data_dir, "--output", str(tmp_path / "windows")])
+    conversations = set(pd.read_parquet(f"{data_dir}/conversations.parquet").conv_id)
+    assert set(pd.read_parquet(tmp_path / "windows").conv_id) == conversations
