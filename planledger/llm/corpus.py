@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planledger.runtime import lookup_side
+from planledger.runtime import checkpoint, lookup_side
 
 # The characters that separate words, for use inside a character class.
 WHITE_SPACE = r"\x20\x09-\x0D"
@@ -35,18 +35,20 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def bounded_sample(rows: DataFrame, bound: int, seed: int = 0) -> DataFrame:
+def bounded_sample(rows: DataFrame, bound: int, seed: int = 0, *, row_count: int | None = None) -> DataFrame:
     """The `bound` rows with the smallest seeded hash, in that order; all rows if there are fewer.
 
-    The choice depends on neither row order nor partitioning. A filter sized from the row count comes first, so
+    The choice depends on neither row order nor partitioning. A filter sized from the `row_count` comes first, so
     that all tasks together pass on about twice `bound` rows, however many tasks there are.
     """
     draw = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(_SAMPLE_DRAWS))
-    share = (2 * bound + _SPARE_DRAWS) / max(rows.count(), 1)
-    likely = rows.where(draw < share * _SAMPLE_DRAWS)
-    # Identical rows pass or fail the filter together, and can leave it short.
-    enough = share < 1 and likely.count() >= bound
-    return (likely if enough else rows).orderBy(draw).limit(bound)
+    share = (2 * bound + _SPARE_DRAWS) / (row_count or rows.count() or 1)
+    if share < 1:
+        likely = checkpoint(rows.where(draw < share * _SAMPLE_DRAWS))
+        # Identical rows pass or fail the filter together, and can leave it short.
+        if likely.count() >= bound:
+            rows = likely
+    return rows.orderBy(draw).limit(bound)
 
 
 def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def _halves(vectors: np.ndarray) -> list[np.ndarray]:
 
 @dataclass(frozen=True, eq=False)
 class Codebooks:
-    """The centroids of the vectors' `first` halves, which name the index's rows, and `second` halves, its columns."""
+    """The centroids of the vectors' `first` and `second` halves: the rows and columns of a grid of numbered cells."""
 
     first: np.ndarray
     second: np.ndarray
@@ -53,22 +53,23 @@ class Codebooks:
         return self.first.shape[1] + self.second.shape[1]
 
     @property
-    def shape(self) -> tuple[int, int]:
-        return len(self.first), len(self.second)
+    def cell_count(self) -> int:
+        return len(self.first) * len(self.second)
 
-    def cells(self, vectors: np.ndarray) -> list[np.ndarray]:
-        """The row and the column of each vector's cell."""
-        return [_nearest(half, centroids) for half, centroids in zip(_halves(vectors), (self.first, self.second))]
+    def cells(self, vectors: np.ndarray) -> np.ndarray:
+        """The number of each vector's cell."""
+        rows, columns = map(_nearest, _halves(vectors), (self.first, self.second))
+        return rows * len(self.second) + columns
 
     def _distances(self, query: np.ndarray) -> list[np.ndarray]:
         return [((book - half) ** 2).sum(axis=1) for book, half in zip((self.first, self.second), _halves(query))]
 
-    def depth_of(self, query: np.ndarray, row: int, column: int) -> int:
+    def depth_of(self, query: np.ndarray, cell: int) -> int:
         """After how many cells of `traverse` the given one is sure to have come."""
-        summed = np.add.outer(*self._distances(query))
-        return int((summed <= summed[row, column]).sum())
+        summed = np.add.outer(*self._distances(query)).ravel()
+        return int((summed <= summed[cell]).sum())
 
-    def traverse(self, query: np.ndarray) -> Iterator[tuple[int, int]]:
+    def traverse(self, query: np.ndarray) -> Iterator[int]:
         """All cells, nearest to `query` first.
 
         With rows and columns each in order of distance, a cell is never nearer than the one to its left or above. So
@@ -80,7 +81,7 @@ class Codebooks:
         heap = [(down[0] + across[0], 0, 0)]
         while heap:
             _, row, column = heapq.heappop(heap)
-            yield rows[row], columns[column]
+            yield rows[row] * len(columns) + columns[column]
             if column + 1 < len(columns):
                 heapq.heappush(heap, (down[row] + across[column + 1], row, column + 1))
             if column == 0 and row + 1 < len(rows):

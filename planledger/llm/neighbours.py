@@ -4,8 +4,8 @@ Every vector is filed in a cell. A query walks the cells from the nearest on, an
 reranked by their exact distance. How far to walk is not guessed: it is measured against brute force on a sample of
 the vectors, so clustered data is searched shallowly and shapeless data as deeply as the wanted recall needs.
 
-A row of cells is cut into shards of bounded size, and the queries into blocks of bounded size. A task meets one
-shard with those queries of one block that visit it, so neither a crowded cell nor many queries overload any task.
+The cells are laid end to end and cut into shards of equal size, so small cells share one and a crowded cell spans many.
+A task meets one shard with a bounded block of the queries that visit it.
 """
 
 import math
@@ -15,14 +15,14 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from planledger.llm.batches import as_lists, as_matrix
+from planledger.llm.batches import as_matrix
 from planledger.llm.corpus import bounded_sample
 from planledger.llm.multi_index import Codebooks
-from planledger.runtime import checkpoint
+from planledger.runtime import checkpoint, lookup_side, task_count
 
 MAX_TRAINING_VECTORS = 32_768
 CALIBRATION_QUERIES = 256
@@ -30,18 +30,16 @@ MAX_CENTROIDS = 1024
 
 _ENTRIES_PER_CELL = 8
 _MIN_CENTROIDS = 16
-_QUERIES_AT_ONCE = 128
-_ROUNDING = 1e-12
-_FOUND = "query_id bigint, vec_id bigint, score double"
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "cell": pa.int32()})
 
 
 @dataclass(frozen=True, eq=False)
 class MultiIndex:
-    """Stored `entries` (`vec_id`, `vector`, `row`, `column`), the size of each row, and how many cells to visit."""
+    """Stored `entries` (`vec_id`, `vector`, `cell`), the size of each cell, and how many cells a query visits."""
 
     entries: DataFrame
     codebooks: Codebooks
-    row_sizes: np.ndarray
+    cell_sizes: np.ndarray
     depth: int
 
 
@@ -52,38 +50,42 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
 
 
-def _as_queries(vectors: DataFrame, dimensions: int) -> DataFrame:
-    fitting = vectors.where(F.size("vector") == dimensions)
+def _as_queries(embeddings: DataFrame, dimensions: int) -> DataFrame:
+    fitting = _usable(embeddings).where(F.size("vector") == dimensions)
     return fitting.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("query"))
 
 
-def _rerank(entries: pa.Table, queries: pa.Table, count: int, dimensions: int) -> Iterator[pa.RecordBatch]:
-    """The `count` entries nearest to each query, among the columns that it `visits` if it names any.
-
-    A matrix product draws up a shortlist, with a margin for its rounding. Differences then give the exact distances.
-    """
-    ids, vectors = entries["vec_id"].to_numpy(), as_matrix(entries["vector"], dimensions)
-    columns, norms = entries["column"].to_numpy(), (vectors**2).sum(axis=1)
-    for block in queries.to_batches(_QUERIES_AT_ONCE) if len(ids) else ():
-        query_ids, points = block["query_id"].to_numpy(), as_matrix(block["query"], dimensions)
-        eligible = query_ids[:, None] != ids
-        if "visits" in block.column_names:
-            eligible &= np.asarray(pc.list_flatten(block["visits"])).reshape(len(block), -1)[:, columns]
-        rough = np.where(eligible, norms - 2 * points @ vectors.T, np.inf)
-        margin = _ROUNDING * (norms.max() + (points**2).sum(axis=1))
-        last = min(count, len(ids)) - 1
-        shortlists = eligible & ~(rough > (np.partition(rough, last, axis=1)[:, last] + margin)[:, None])
-        found = []
-        for query_id, point, shortlist in zip(query_ids, points, shortlists):
-            scores = np.sqrt(((vectors[shortlist] - point) ** 2).sum(axis=1))
-            best = np.lexsort((ids[shortlist], scores))[:count]
-            found.append((np.full(len(best), query_id), ids[shortlist][best], scores[best]))
-        yield pa.record_batch([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All whole numbers from each start up to its end, one range after the other."""
+    lengths = ends - starts
+    return np.arange(lengths.sum()) + np.repeat(ends - np.cumsum(lengths), lengths)
+
+
+def _rerank(entries: pa.Table, queries: pa.Table, count: int, dimensions: int) -> pa.Table:
+    """The `count` entries nearest to each query, among those in its `cells` if the queries name any."""
+    entries, found = entries.sort_by("cell"), []
+    ids, cells = entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
+    vectors, points = as_matrix(entries["vector"], dimensions), as_matrix(queries["query"], dimensions)
+    for place, query_id in enumerate(queries["query_id"].to_numpy()):
+        if "cells" in queries.column_names:
+            visited = queries["cells"][place].values.to_numpy()
+            chosen = _ranges(np.searchsorted(cells, visited), np.searchsorted(cells, visited, side="right"))
+        else:
+            chosen = np.arange(len(ids))
+        chosen = chosen[ids[chosen] != query_id]
+        gaps = vectors[chosen]
+        gaps -= points[place]
+        scores = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
+        near = np.flatnonzero(scores <= np.sort(scores)[:count].max(initial=0))
+        best = near[np.lexsort((ids[chosen[near]], scores[near]))[:count]]
+        columns = [np.full(len(best), query_id), ids[chosen[best]], scores[best], cells[chosen[best]]]
+        found.append(pa.record_batch(columns, schema=_FOUND))
+    return pa.Table.from_batches(found, _FOUND).combine_chunks()
 
 
 def _ranked(found: DataFrame, count: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score", "cell").where(F.col("rank") <= count)
 
 
 def _brute_force(index: MultiIndex, queries: pa.Table, count: int) -> DataFrame:
@@ -92,18 +94,16 @@ def _brute_force(index: MultiIndex, queries: pa.Table, count: int) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _rerank(pa.table(batch), queries, count, dimensions)
+            yield from _rerank(pa.table(batch), queries, count, dimensions).to_batches()
 
-    return _ranked(index.entries.mapInArrow(scan, _FOUND), count)
+    return _ranked(index.entries.mapInArrow(scan, from_arrow_schema(_FOUND)), count)
 
 
 def _depth_for_recall(index: MultiIndex, sample: pa.Table, recall: float, count: int) -> int:
     """How many cells a query must visit to reach the share `recall` of its `count` true neighbours."""
     points = dict(zip(sample["vec_id"].to_pylist(), as_matrix(sample["vector"], index.codebooks.dimensions)))
-    queries = pa.table({"query_id": list(points), "query": list(points.values())})
-    truth = F.broadcast(_brute_force(index, queries, count))
-    cells = index.entries.join(truth, "vec_id").groupBy("query_id", "rank").agg(F.min(F.array("row", "column")))
-    depths = [index.codebooks.depth_of(points[query_id], *cell) for query_id, _, cell in cells.collect()]
+    truth = _brute_force(index, pa.table({"query_id": list(points), "query": list(points.values())}), count)
+    depths = [index.codebooks.depth_of(points[neighbour.query_id], neighbour.cell) for neighbour in truth.collect()]
     return int(np.quantile(depths, recall, method="higher")) if depths else index.depth
 
 
@@ -128,60 +128,68 @@ def build_index(
     lengths = vectors.groupBy(F.size("vector").alias("length")).count()
     dimensions, total = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     vectors = vectors.where(F.size("vector") == dimensions)
-    sample = bounded_sample(vectors, max_training_vectors, seed).toArrow()
+    sample = bounded_sample(vectors, max_training_vectors, seed, row_count=total).toArrow()
     centroids = centroids or min(max(math.isqrt(total // _ENTRIES_PER_CELL), _MIN_CENTROIDS), MAX_CENTROIDS)
     codebooks = Codebooks.fit(as_matrix(sample["vector"], dimensions) if total else np.zeros((1, 1)), centroids, seed)
 
-    @F.arrow_udf("struct<row: bigint, column: bigint>")
+    @F.arrow_udf("int")
     def cell(values: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(codebooks.cells(as_matrix(values, dimensions)), ["row", "column"])
+        return pa.array(codebooks.cells(as_matrix(values, dimensions)), pa.int32())
 
-    entries = checkpoint(vectors.withColumn("cell", cell("vector")).select("vec_id", "vector", "cell.*"))
-    row_sizes = np.zeros(len(codebooks.first), np.int64)
-    for row, size in entries.groupBy("row").count().collect():
-        row_sizes[row] = size
-    index = MultiIndex(entries, codebooks, row_sizes, depth=math.prod(codebooks.shape))
+    entries = checkpoint(vectors.withColumn("cell", cell("vector")))
+    cell_sizes = np.zeros(codebooks.cell_count, np.int64)
+    filled, sizes = entries.groupBy("cell").count().toArrow().columns
+    cell_sizes[filled.to_numpy()] = sizes.to_numpy()
+    index = MultiIndex(entries, codebooks, cell_sizes, depth=codebooks.cell_count)
     if recall >= 1 or not total:
         return index
     return replace(index, depth=_depth_for_recall(index, sample.slice(0, CALIBRATION_QUERIES), recall, count))
 
 
-def _visits(queries: DataFrame, index: MultiIndex, depth: int) -> DataFrame:
-    """A line for each query and each `row` that it reaches within `depth` cells, with the columns that it `visits`."""
-    codebooks = index.codebooks
+def _sharded(index: MultiIndex, shard_rows: int) -> DataFrame:
+    """Give each entry its `shard`, by a pseudo-random place among those of its cell."""
+    sizes, ends = index.cell_sizes, np.cumsum(index.cell_sizes)
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (block for batch in batches for block in pa.table(batch).to_batches(_QUERIES_AT_ONCE)):
-            lines = []
-            for number, point in enumerate(as_matrix(block["query"], codebooks.dimensions)):
-                visited = np.zeros(codebooks.shape, bool)
-                visited[tuple(zip(*islice(codebooks.traverse(point), depth)))] = True
-                rows = np.flatnonzero(visited.any(axis=1))
-                lines.append((np.full(len(rows), number), rows, visited[rows]))
-            numbers, rows, visits = map(np.concatenate, zip(*lines))
-            yield block.take(numbers).append_column("row", pa.array(rows)).append_column("visits", as_lists(visits))
+    @F.arrow_udf("bigint")
+    def shard(cells: pa.Array, draws: pa.Array) -> pa.Array:
+        return pa.array((ends[cells.to_numpy()] - 1 - draws.to_numpy() % sizes[cells.to_numpy()]) // shard_rows)
 
-    return queries.mapInArrow(walk, "query_id bigint, query array<double>, row bigint, visits array<boolean>")
+    drawn = index.entries.withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
+    return drawn.withColumn("shard", shard("cell", "draw")).drop("draw")
 
 
-def _search(index: MultiIndex, queries: DataFrame, depth: int, count: int, group_rows: int) -> DataFrame:
-    dimensions = index.codebooks.dimensions
-    blocks = max(math.ceil(queries.count() / group_rows), 1)
-    shards = F.lit(np.maximum(-(-index.row_sizes // group_rows), 1).tolist())[F.col("row").cast("int")]
+def _visits(index: MultiIndex, queries: DataFrame, shard_rows: int) -> DataFrame:
+    """A row for each query and each `shard` that it reaches, with the `cells` that it visits there."""
+    codebooks, depth, sizes, ends = index.codebooks, index.depth, index.cell_sizes, np.cumsum(index.cell_sizes)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, point in enumerate(as_matrix(batch["query"], codebooks.dimensions)):
+                cells = np.sort(np.fromiter(islice(codebooks.traverse(point), depth), np.int32))
+                cells = cells[sizes[cells] > 0]
+                first, last = (ends[cells] - sizes[cells]) // shard_rows, (ends[cells] - 1) // shard_rows
+                shards, counts = np.unique(_ranges(first, last + 1), return_counts=True)
+                in_shard = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), cells.repeat(last + 1 - first))
+                query = batch.take(np.full(len(shards), place))
+                yield query.append_column("shard", pa.array(shards)).append_column("cells", in_shard)
+
+    return queries.mapInArrow(walk, "query_id bigint, query array<double>, shard bigint, cells array<int>")
+
 
-    def each_of(number: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), number.cast("bigint") - 1))
+def _search(index: MultiIndex, queries: DataFrame, count: int, group_rows: int) -> DataFrame:
+    dimensions, tasks = index.codebooks.dimensions, task_count(queries.sparkSession)
+    shard_rows = min(group_rows, int(index.cell_sizes.sum()) // tasks + 1)
+    visits = checkpoint(_visits(index, queries.repartition(tasks, "query_id"), shard_rows))
+    blocks = lookup_side(visits.groupBy("shard").agg(F.ceil(F.count("*") / group_rows).alias("blocks")))
+    visitors = visits.join(blocks, "shard").withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks"))
+    entries = _sharded(index, shard_rows).join(blocks.toDF("shard", "copies"), "shard")
+    copies = entries.withColumn("block", F.expr("explode(sequence(0L, copies - 1))"))
 
-    def rerank(entries: pa.Table, visitors: pa.Table) -> pa.Table:
-        schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-        return pa.Table.from_batches(_rerank(entries, visitors, count, dimensions), schema)
+    def rerank(in_shard: pa.Table, in_block: pa.Table) -> pa.Table:
+        return _rerank(in_shard, in_block, count, dimensions)
 
-    filed = index.entries.withColumn("shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), shards))
-    filed = filed.withColumn("block", each_of(F.lit(blocks)))
-    visiting = _visits(queries, index, depth).withColumn("shard", each_of(shards))
-    visiting = visiting.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
-    keys = ("row", "shard", "block")
-    return _ranked(filed.groupBy(*keys).cogroup(visiting.groupBy(*keys)).applyInArrow(rerank, _FOUND), count)
+    meetings = copies.groupBy("shard", "block").cogroup(visitors.groupBy("shard", "block"))
+    return _ranked(meetings.applyInArrow(rerank, from_arrow_schema(_FOUND)), count).drop("cell")
 
 
 def nearest_neighbours(index: MultiIndex, queries: DataFrame, *, count: int = 10, group_rows: int = 8192) -> DataFrame:
@@ -189,24 +197,23 @@ def nearest_neighbours(index: MultiIndex, queries: DataFrame, *, count: int = 10
 
     `score` is the exact Euclidean distance, and ties go to the smaller id. Entries with the query's own id are left
     out. A query whose cells hold too few entries visits all cells, so it gets `count` neighbours if there are as many.
-    `group_rows` is about how many entries, and how many queries, a task holds at once.
+    `group_rows` is about the most entries, and the most queries, that a task holds at once.
 
     Queries are usable by the rules of `build_index`; of several with one id, the least vector is searched. An empty
     index or no usable query gives an empty result.
     """
-    queries = checkpoint(_as_queries(_usable(queries), index.codebooks.dimensions))
-    found = checkpoint(_search(index, queries, index.depth, count, group_rows))
-    served = found.where(F.col("rank") == count).select("query_id")
-    short = checkpoint(queries.join(served, "query_id", "left_anti"))
+    queries = checkpoint(_as_queries(queries, index.codebooks.dimensions))
+    found = checkpoint(_search(index, queries, count, group_rows))
+    short = checkpoint(queries.join(found.where(F.col("rank") == count), "query_id", "left_anti"))
     if not short.count():
         return found
-    exhaustive = _search(index, short, math.prod(index.codebooks.shape), count, group_rows)
+    exhaustive = _search(replace(index, depth=index.codebooks.cell_count), short, count, group_rows)
     return found.join(short, "query_id", "left_anti").unionByName(exhaustive)
 
 
 def measure_recall(index: MultiIndex, queries: DataFrame, *, count: int = 10, max_queries: int = 1024) -> float:
     """The share of the true neighbours that the index finds, for a sample of `queries`; 1 if there are none."""
-    chosen = checkpoint(bounded_sample(_as_queries(_usable(queries), index.codebooks.dimensions), max_queries))
+    chosen = checkpoint(bounded_sample(_as_queries(queries, index.codebooks.dimensions), max_queries))
     found = nearest_neighbours(index, chosen.toDF("vec_id", "embedding"), count=count)
     truth = checkpoint(_brute_force(index, chosen.toArrow(), count))
     missed = truth.join(found, ["query_id", "vec_id"], "left_anti").count()

@@ -33,9 +33,11 @@ def test_the_heap_visits_every_cell_once_by_summed_distance():
     generator = np.random.default_rng(1)
     books, query = Codebooks(generator.normal(size=(7, 3)), generator.normal(size=(5, 2))), generator.normal(size=5)
     cells = list(books.traverse(query))
-    distances = [np.linalg.norm(np.append(books.first[row], books.second[column]) - query) for row, column in cells]
+    centres = np.array([np.append(books.first[cell // 5], books.second[cell % 5]) for cell in cells])
+    distances = np.linalg.norm(centres - query, axis=1).tolist()
+    assert books.cells(centres).tolist() == cells
     assert len(set(cells)) == len(cells) == 35 and distances == sorted(distances)
-    assert [books.depth_of(query, *cell) for cell in cells] == list(range(1, 36))
+    assert [books.depth_of(query, cell) for cell in cells] == list(range(1, 36))
 
 
 @pytest.mark.parametrize(("spread", "most_visited"), [(0, 0.9), (6, 0.1)], ids=["shapeless", "clustered"])
@@ -46,7 +48,7 @@ def test_the_depth_adapts_to_the_data_and_reaches_the_recall(spark, spread, most
     index, queries = build_index(table, max_training_vectors=1500), table.where("vec_id % 50 = 0")
     reached = recall(values(nearest_neighbours(index, queries)), by_brute_force(vectors, range(0, 4000, 50)))
     assert reached >= 0.95 and measure_recall(index, queries) == pytest.approx(reached)
-    assert index.entries.count() == 4000 and index.depth < most_visited * math.prod(index.codebooks.shape)
+    assert index.entries.count() == 4000 and index.depth < most_visited * index.codebooks.cell_count
 
 
 def test_shards_blocks_and_a_mass_of_copies_change_no_exact_result(spark):
