@@ -47,6 +47,10 @@ class Tokenizer:
         first_pieces = np.cumsum([0, *map(len, split)])
         return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
 
+    def byte_lengths(self, ids: pa.Array) -> np.ndarray:
+        """How many bytes each of the known `ids` stands for."""
+        return pc.binary_length(self._tokens.take(ids)).to_numpy()
+
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids; null for a null list, or one with an id that is null or unknown."""
         flat = ids.flatten()

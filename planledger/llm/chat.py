@@ -10,15 +10,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
 from itertools import accumulate, batched, chain, groupby
-from operator import itemgetter
+from operator import attrgetter, itemgetter
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from planledger.llm.batches import as_strings, limit_arrow_batches, slices
+from planledger.llm.batches import limit_arrow_batches, slices
 from planledger.llm.bpe import Tokenizer
 from planledger.llm.chat_template import TURN_END, escape, header, parse_turns, unescape
 from planledger.llm.corpus import whole_text
@@ -78,6 +80,19 @@ class WindowBudget:
             start = end
 
 
+class _Turn(NamedTuple):
+    """A rendered turn, perhaps `copied` from an earlier segment as history or because it `opens` the conversation."""
+
+    conv_id: int | None
+    segment: int
+    copied: bool
+    opens: bool
+    role: str
+    header: str
+    text: str
+    tokens: int
+
+
 def _turn_order() -> list[Column]:
     return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
 
@@ -107,40 +122,40 @@ def _segments(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     return whole.join(long, "conversation", "left_anti").unionByName(cut)
 
 
-def _counted_turns(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer) -> Iterator[dict]:
+def _counted_turns(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer) -> Iterator[_Turn]:
     for batch in batches:
-        rendered = pc.binary_join_element_wise(batch["header"], batch["body"], TURN_END, "").cast(pa.binary())
+        rendered = pc.binary_join_element_wise(batch["header"], batch["body"], TURN_END, "")
         for part in slices(rendered):
-            texts = as_strings(rendered[part].to_pylist())
+            texts = rendered[part].to_pylist()
             counts = tokenizer.encode(texts).value_lengths().to_pylist()
-            for turn, text, count in zip(batch[part].drop_columns("body").to_pylist(), texts, counts):
-                yield turn | {"text": text, "tokens": count}
+            for fields, text, count in zip(batch[part].drop_columns("body").to_pylist(), texts, counts):
+                yield _Turn(**fields, text=text, tokens=count)
 
 
-def _window(repeated: list[dict], new: list[dict], first_turn: int) -> dict:
+def _window(repeated: list[_Turn], new: list[_Turn], first_turn: int) -> dict:
     turns = repeated + new
-    ends = list(accumulate(len(turn["text"]) for turn in turns))[len(repeated) :]
+    ends = list(accumulate(len(turn.text) for turn in turns))[len(repeated) :]
     return {
-        "conv_id": new[0]["conv_id"],
+        "conv_id": new[0].conv_id,
         "first_turn": first_turn,
         "repeated_turns": len(repeated),
-        "text": "".join(turn["text"] for turn in turns),
-        "n_tokens": sum(turn["tokens"] for turn in turns),
+        "text": "".join(turn.text for turn in turns),
+        "n_tokens": sum(turn.tokens for turn in turns),
         "loss_spans": [
-            {"start": end - len(turn["text"]) + len(turn["header"]), "end": end - len(TURN_END)}
+            {"start": end - len(turn.text) + len(turn.header), "end": end - len(TURN_END)}
             for turn, end in zip(new, ends)
-            if turn["role"] == ASSISTANT
+            if turn.role == ASSISTANT
         ],
     }
 
 
-def _windows(segment: list[dict], budget: WindowBudget) -> Iterator[dict]:
+def _windows(segment: list[_Turn], budget: WindowBudget) -> Iterator[dict]:
     """The windows of one segment, whose copied turns come first."""
-    head, first_turn = segment[0], segment[0]["segment"]
-    system = [head] if head["opens"] or (first_turn == 0 and head["role"] == SYSTEM) else []
+    head, first_turn = segment[0], segment[0].segment
+    system = [head] if head.opens or (first_turn == 0 and head.role == SYSTEM) else []
     turns = segment[len(system) :]
-    tokens, copied = [turn["tokens"] for turn in turns], sum(turn["copied"] for turn in turns)
-    spans = budget.spans(tokens, copied, sum(turn["tokens"] for turn in system)) if turns else [(0, 0, 0)]
+    tokens, copied = [turn.tokens for turn in turns], sum(turn.copied for turn in turns)
+    spans = budget.spans(tokens, copied, sum(turn.tokens for turn in system)) if turns else [(0, 0, 0)]
     for first, start, end in spans:
         repeated, new = system + turns[first:start], turns[start:end]
         if first_turn == 0:
@@ -167,7 +182,7 @@ def format_conversations(turns: DataFrame, tokenizer: Tokenizer, budget: WindowB
     """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments = groupby(_counted_turns(batches, tokenizer), itemgetter("conv_id", "segment"))
+        segments = groupby(_counted_turns(batches, tokenizer), attrgetter("conv_id", "segment"))
         return _as_batches(chain.from_iterable(_windows(list(rows), budget) for _, rows in segments), _WINDOW)
 
     limit_arrow_batches(turns.sparkSession)
@@ -185,6 +200,27 @@ def format_conversations(turns: DataFrame, tokenizer: Tokenizer, budget: WindowB
     return rendered.mapInArrow(windows, from_arrow_schema(_WINDOW))
 
 
+def with_token_mask(windows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Give windows what a trainer reads: `token_ids`, and a `loss_mask` of the tokens that overlap a loss span."""
+
+    def masked(text: str, ids: pa.Array, spans: list[dict]) -> np.ndarray:
+        is_target = np.zeros(len(text), bool)
+        for span in spans:
+            is_target[span["start"] : span["end"]] = True
+        starts_a_character = np.frombuffer(text.encode(), np.uint8) >> 6 != 0b10
+        per_byte, lengths = is_target[np.cumsum(starts_a_character) - 1], tokenizer.byte_lengths(ids)
+        return np.logical_or.reduceat(per_byte, np.cumsum(lengths) - lengths)
+
+    @F.arrow_udf("struct<token_ids: array<int>, loss_mask: array<boolean>>")
+    def tokenised(column: pa.Array, loss_spans: pa.Array) -> pa.Array:
+        texts = column.to_pylist()
+        ids = tokenizer.encode(texts)
+        masks = map(masked, texts, (row.values for row in ids), loss_spans.to_pylist())
+        return pa.StructArray.from_arrays([ids, pa.array(masks, pa.list_(pa.bool_()))], ["token_ids", "loss_mask"])
+
+    return windows.withColumn("tokens", tokenised("text", "loss_spans")).select(*windows.columns, "tokens.*")
+
+
 def _digest(conv_id: int | None, windows: Iterator[dict]) -> dict:
     turns, loss = sha256(), sha256()
     counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_windows"], 0)

@@ -71,31 +71,41 @@ def water_fill(sources: DataFrame, mixture: Mixture) -> DataFrame:
         level = raised
 
 
-def _plan(sized: DataFrame, weights: DataFrame, mixture: Mixture) -> DataFrame:
-    """Per source: `source_size`, `target`, its whole `epochs`, and the `last_draw` that is read once more.
+def _weighted_sources(slices: DataFrame, weights: DataFrame) -> DataFrame:
+    usable = weights.where((F.col("weight") >= 0) & (F.col("weight") < float("inf")))
+    summed = usable.groupBy("source").agg(F.sum(F.col("weight").cast("double")).alias("weight"))
+    sources = slices.groupBy("source").agg(F.sum("words").alias("source_size"))
+    return checkpoint(_by_source(sources, summed).fillna(0.0, "weight"))
+
+
+def _last_draws(sliced: DataFrame, slices: DataFrame, fractions: DataFrame) -> DataFrame:
+    """Per source, the `last_draw` up to which its documents add up most nearly to the words of its `fraction`.
 
     Running totals over slices of the draws find the one slice in which the fraction ends. Only that slice's
     documents are put in order, so a source with most of the corpus is never sorted by one task.
     """
+    in_source = Window.partitionBy("source")
+    before = F.sum("words").over(in_source.orderBy("slice")) - F.col("words")
+    wanted = _by_source(slices, fractions).withColumn("wanted", F.col("fraction") - before)
+    ends = lookup_side(wanted.where("wanted > 0 AND wanted <= words").selectExpr("source", "slice AS end", "wanted"))
+
+    in_last_slice = _by_source(sliced, ends).where("slice = end")
+    draws = in_last_slice.groupBy("source", "draw", "wanted").agg(F.sum("size").alias("size"))
+    midpoint = F.sum("size").over(in_source.orderBy("draw")) - F.col("size") / 2
+    judged = draws.withColumn("is_read", midpoint <= F.col("wanted"))
+    last_draw = F.coalesce(F.max(F.when(F.col("is_read"), F.col("draw"))), F.try_subtract(F.min("draw"), F.lit(1)))
+    return judged.groupBy("source").agg(last_draw.alias("last_draw"))
+
+
+def _plan(sized: DataFrame, weights: DataFrame, mixture: Mixture) -> DataFrame:
+    """Per source: `source_size`, `target`, its whole `epochs`, and the `last_draw` that is read once more."""
     bits = max(_MIN_SLICE_BITS, task_count(sized.sparkSession).bit_length())
     sliced = sized.withColumn("slice", F.shiftright("draw", 64 - bits))
     slices = checkpoint(sliced.groupBy("source", "slice").agg(F.sum("size").alias("words")))
-    usable = F.col("weight").between(0, float("inf")) & (F.col("weight") != float("inf"))
-    per_source = weights.where(usable).groupBy("source").agg(F.sum(F.col("weight").cast("double")).alias("weight"))
-    sources = _by_source(slices.groupBy("source").agg(F.sum("words").alias("source_size")), per_source)
-    targets = water_fill(checkpoint(sources.fillna(0.0, "weight")), mixture)
-    targets = targets.withColumn("epochs", F.expr("coalesce(floor(try_divide(target, source_size)), 0)"))
-
-    fractions = targets.selectExpr("source", "target - epochs * source_size AS fraction")
-    before = F.sum("words").over(Window.partitionBy("source").orderBy("slice")) - F.col("words")
-    wanted = _by_source(slices, fractions).withColumn("wanted", F.col("fraction") - before)
-    ends = lookup_side(wanted.where("wanted > 0 AND wanted <= words").selectExpr("source", "slice AS end", "wanted"))
-    draws = _by_source(sliced, ends).where("slice = end").groupBy("source", "draw", "wanted").sum("size")
-    size = F.col("sum(size)")
-    midpoint = F.sum(size).over(Window.partitionBy("source").orderBy("draw")) - size / 2
-    last_draw = F.coalesce(F.max(F.when(F.col("read"), F.col("draw"))), F.try_subtract(F.min("draw"), F.lit(1)))
-    cuts = draws.withColumn("read", midpoint <= F.col("wanted")).groupBy("source").agg(last_draw.alias("last_draw"))
-    return lookup_side(_by_source(targets, cuts).drop("weight"))
+    targets = water_fill(_weighted_sources(slices, weights), mixture).drop("weight")
+    planned = targets.withColumn("epochs", F.expr("coalesce(floor(try_divide(target, source_size)), 0)"))
+    fractions = planned.selectExpr("source", "target - epochs * source_size AS fraction")
+    return lookup_side(_by_source(planned, _last_draws(sliced, slices, fractions)))
 
 
 def _copies(draw: Column, epochs: Column, last_draw: Column) -> Column:

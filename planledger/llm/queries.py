@@ -25,8 +25,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The conversations as formatted windows within a token budget, with the spans that the loss applies to."""
-    return chat.format_conversations(read_table(spark, data_dir, "conversations"), bpe.Tokenizer.from_file())
+    """The conversations as formatted windows within a token budget, with their token ids and loss masks."""
+    turns, tokenizer = read_table(spark, data_dir, "conversations"), bpe.Tokenizer.from_file()
+    return chat.with_token_mask(chat.format_conversations(turns, tokenizer), tokenizer)
 
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def test_odd_texts_encode_as_tiktoken_does(name):
 
 
 @settings(deadline=None, derandomize=True, database=None)
-@given(texts=st.lists(st.text(st.characters(max_codepoint=0x7FF)) | st.text("ab t'sé\n1.")))
+@given(texts=st.lists(st.text(st.characters(exclude_categories=["Cn", "Cs"])) | st.text("ab t'sé\n1.")))
 def test_any_texts_encode_as_tiktoken_does_and_decode_again(tokenizer, texts):
     ids = tokenizer.encode(texts)
     assert ids.to_pylist() == [library_encoding().encode_ordinary(text) for text in texts]

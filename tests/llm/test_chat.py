@@ -2,10 +2,11 @@
 
 import random
 from hashlib import sha256
+from itertools import compress
 
 import pytest
 
-from planledger.llm.chat import WindowBudget, format_conversations, read_back
+from planledger.llm.chat import WindowBudget, format_conversations, read_back, with_token_mask
 from planledger.llm.chat_template import TURN_END, TURN_START, parse_turns, unescape
 from tests.compare import assert_same_rows, values
 from tests.llm.builders import with_clashing_columns, words
@@ -40,6 +41,13 @@ def test_a_short_conversation_is_one_window(spark, tokenizer):
     assert [window.text[start:end] for start, end in window.loss_spans] == ["ok😀"]
 
 
+def test_the_token_mask_covers_the_tokens_of_new_assistant_text(spark, tokenizer):
+    rows = [(1, 0, "user", "日本語?"), (1, 1, "assistant", "é ok"), (1, 2, "assistant", None), (1, 3, "assistant", "no")]
+    window = with_token_mask(format_conversations(table(spark, rows), tokenizer), tokenizer).first()
+    assert window.token_ids == library_encoding().encode_ordinary(window.text)
+    assert library_encoding().decode(list(compress(window.token_ids, window.loss_mask))) == " é ok no"
+
+
 @pytest.mark.parametrize("segment_turns", [7, 1024], ids=["shared by tasks", "in one task"])
 def test_windows_fit_keep_the_system_turn_and_mask_each_target_once(spark, tokenizer, segment_turns):
     generator = random.Random(1)
