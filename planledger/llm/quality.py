@@ -4,19 +4,22 @@ Texts are read once, into a few statistics each. The model is fitted on those, a
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from planledger.llm.batches import as_lists, as_matrix, as_strings, map_texts
 from planledger.llm.corpus import bounded_sample
 from planledger.llm.positive_unlabelled import estimate_prior, minimise_risk
 from planledger.llm.text_shape import FEATURES, text_shapes
+from planledger.runtime import checkpoint
 
-MAX_TRAINING_ROWS = 50_000
+MAX_TRUSTED_ROWS = 20_000
+BLOCK_ROWS = 10_000
 
 _UNKNOWN_PRIOR = 0.5
 _PRIOR_RANGE = (0.01, 0.99)
@@ -41,29 +44,72 @@ def quality_features(docs: DataFrame) -> DataFrame:
     return map_texts(docs, kernel, "features array<float>", keep=["doc_id"])
 
 
-def _sample(rows: DataFrame, bound: int) -> np.ndarray:
-    sample = bounded_sample(rows.select("doc_id", "features").where(F.array_max("features") > 0), bound)
-    return as_matrix(sample.toArrow()["features"], len(FEATURES)).astype(np.float64)
+def _has_words() -> Column:
+    return F.array_max("features") > 0
+
+
+class _Examples:
+    """The trusted rows and one block of unlabelled ones, standardised by that block, with a constant last column."""
+
+    def __init__(self, trusted: np.ndarray, block: np.ndarray):
+        self._centre, self._spread = block.mean(axis=0), np.maximum(block.std(axis=0), _MIN_SPREAD)
+        self.positives, self.unlabelled = (
+            np.column_stack([(rows - self._centre) / self._spread, np.ones(len(rows))]) for rows in (trusted, block)
+        )
+
+    def prior(self) -> list[float]:
+        return [estimate_prior(self.positives, self.unlabelled)]
+
+    def coefficients(self, prior: float) -> list[float]:
+        """The weights of least risk on the features' own scale, then the intercept."""
+        *standardised, intercept = minimise_risk(self.positives, self.unlabelled, prior)
+        weights = standardised / self._spread
+        return [*weights, intercept - weights @ self._centre]
+
+
+def _mean_over_blocks(blocks: GroupedData, trusted: np.ndarray, fit: Callable[[_Examples], list[float]]) -> list[float]:
+    """Fit each block in a task of its own, and average in decimals, which no order of summing can change."""
+
+    def fit_block(block: pa.Table) -> pa.Table:
+        rows = as_matrix(block["features"], len(FEATURES)).astype(np.float64)
+        values = fit(_Examples(trusted, rows[np.lexsort(rows.T)]))
+        return pa.table({"place": range(len(values)), "value": values})
+
+    fits = blocks.applyInArrow(fit_block, "place bigint, value double")
+    means = fits.groupBy("place").agg(F.avg(F.col("value").cast("decimal(24,12)")))
+    return [float(mean) for _, mean in sorted(means.collect())]
 
 
 def fit_quality(
-    trusted: DataFrame, unlabelled: DataFrame, *, prior: float | None = None, max_rows: int = MAX_TRAINING_ROWS
+    trusted: DataFrame,
+    unlabelled: DataFrame,
+    *,
+    prior: float | None = None,
+    max_trusted: int = MAX_TRUSTED_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> QualityModel:
-    """Minimise the non-negative risk on the `quality_features` of at most `max_rows` rows of each kind.
+    """Minimise the non-negative risk on the `quality_features` of at most `max_trusted` rows and all unlabelled ones.
 
-    `prior` is the share of good documents among the unlabelled ones, and is estimated unless given. Texts without
-    words take no part. If either kind has no rows, the model gives every text the prior, or else one half.
+    The unlabelled rows are dealt by hash into blocks of about `block_rows`, each a fair sample, and the blocks' fits
+    are averaged. `prior` is the share of good documents among them, and is estimated likewise unless given.
+
+    Texts without words take no part, and a repeated unlabelled row counts once. If either kind has no rows, the model
+    gives every text the prior, or else one half.
     """
-    positives, mixed = _sample(trusted, max_rows), _sample(unlabelled, max_rows)
-    if not len(positives) or not len(mixed):
+    trusted, unlabelled = (rows.select("doc_id", "features").where(_has_words()) for rows in (trusted, unlabelled))
+    positives = as_matrix(bounded_sample(trusted, max_trusted).toArrow()["features"], len(FEATURES))
+    unlabelled = checkpoint(unlabelled.distinct())
+    block_count = math.ceil(unlabelled.count() / block_rows)
+    if not len(positives) or not block_count:
         prior = float(np.clip(_UNKNOWN_PRIOR if prior is None else prior, *_PRIOR_RANGE))
         return QualityModel((0.0,) * len(FEATURES), math.log(prior / (1 - prior)), prior)
-    centre, spread = mixed.mean(axis=0), np.maximum(mixed.std(axis=0), _MIN_SPREAD)
-    positives, mixed = (np.column_stack([(rows - centre) / spread, np.ones(len(rows))]) for rows in (positives, mixed))
-    prior = float(np.clip(estimate_prior(positives, mixed) if prior is None else prior, *_PRIOR_RANGE))
-    *standardised, intercept = minimise_risk(positives, mixed, prior)
-    weights = standardised / spread
-    return QualityModel(tuple(weights.tolist()), float(intercept - weights @ centre), prior)
+
+    blocks = unlabelled.withColumn("block", F.pmod(F.xxhash64("doc_id", "features"), block_count)).groupBy("block")
+    if prior is None:
+        (prior,) = _mean_over_blocks(blocks, positives, _Examples.prior)
+    prior = float(np.clip(prior, *_PRIOR_RANGE))
+    *weights, intercept = _mean_over_blocks(blocks, positives, lambda examples: examples.coefficients(prior))
+    return QualityModel(tuple(weights), intercept, prior)
 
 
 def score_quality(features: DataFrame, model: QualityModel) -> DataFrame:
@@ -73,5 +119,5 @@ def score_quality(features: DataFrame, model: QualityModel) -> DataFrame:
     table gives an empty result.
     """
     margin = sum((F.col("features")[at] * weight for at, weight in enumerate(model.weights)), F.lit(model.intercept))
-    score = F.when(F.array_max("features") > 0, 0.5 + 0.5 * F.tanh(margin / 2)).otherwise(0.0)
+    score = F.when(_has_words(), 0.5 + 0.5 * F.tanh(margin / 2)).otherwise(0.0)
     return features.select("doc_id", score.alias("score"))

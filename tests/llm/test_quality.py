@@ -33,7 +33,7 @@ def features(spark):
 
 @pytest.fixture(scope="module")
 def model(features):
-    return fit_quality(features.where("doc_id % 10 > 6"), features, max_rows=2000)
+    return fit_quality(features.where("doc_id % 10 > 6"), features, block_rows=2000)
 
 
 def test_features_worked_out_by_hand():
@@ -74,7 +74,7 @@ def test_held_out_junk_is_told_from_prose(spark, model):
 
 def test_the_model_ignores_partitioning(features, model):
     shuffled = features.repartition(5)
-    assert fit_quality(shuffled.where("doc_id % 10 > 6"), shuffled, max_rows=2000) == model
+    assert fit_quality(shuffled.where("doc_id % 10 > 6"), shuffled, block_rows=2000) == model
 
 
 def test_odd_rows(spark, model):
