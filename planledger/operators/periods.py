@@ -25,9 +25,15 @@ def latest_period(rows: DataFrame, month: str | None = None) -> DataFrame:
 
 
 def trailing_months(fact: DataFrame, months: int = 12) -> DataFrame:
-    """The fact rows of the last `months` calendar months, up to the latest one present."""
-    first_day = fact.agg(F.add_months(F.trunc(F.max("periodo"), "month"), 1 - months)).scalar()
-    return fact.where(F.col("periodo") >= first_day)
+    """The fact rows of the last `months` calendar months, up to the latest one present.
+
+    The pass that finds their first day also finds their least label, which prunes month partitions.
+    """
+    ends = fact.groupBy("ano_mes").agg(F.max("periodo").alias("end"))
+    first_day = F.add_months(F.trunc(F.max("end").over(Window.partitionBy()), "month"), 1 - months)
+    recent = ends.withColumn("day", first_day).where("end >= day")
+    first = recent.agg(F.struct(F.min("day").alias("day"), F.min("ano_mes").alias("label"))).scalar()
+    return fact.where(F.isnull("ano_mes") | (F.col("ano_mes") >= first.label)).where(F.col("periodo") >= first.day)
 
 
 def calendar_totals(fact: DataFrame, *keys: str, zero_fill: bool = True) -> DataFrame:

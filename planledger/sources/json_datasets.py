@@ -67,7 +67,7 @@ def dataset_names(spark: SparkSession, snapshot_folder: str) -> list[str]:
 
 
 def _folder_value(level: str) -> Column:
-    return F.url_decode(F.regexp_extract("_metadata.file_path", f".*/{level}=([^/]+)/", 1)).alias(level)
+    return F.regexp_extract("_metadata.file_path", f".*/{level}=([^/]+)/", 1).alias(level)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:

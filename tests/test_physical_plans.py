@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from planledger.operators.periods import latest_period
+from planledger.operators.periods import latest_period, trailing_months
 from planledger.operators.ranking import assign_ids
 from planledger.queries.catalog import QUERIES
 from planledger.reports import bi
@@ -85,6 +85,12 @@ def test_lookups_prune_months_and_push_filters_into_the_files(spark, awkward_dir
     )
 
 
+def test_the_last_twelve_months_prune_month_partitions(spark, awkward_dir, warehouse, plan_of):
+    warehouse.replace_fact(read_fact(spark, awkward_dir))
+    plan = plan_of(trailing_months(warehouse.fact.read()))
+    assert re.search(r"PartitionFilters: \[[^]]*ano_mes#\d+ >= \w*Subquery", plan)
+
+
 def test_a_named_latest_month_needs_no_subquery(spark, awkward_dir, plan_of):
     plan = plan_of(latest_period(read_fact(spark, awkward_dir), "2025-02"))
     assert "EqualTo(ano_mes,2025-02)" in plan and "Subquery" not in plan
