@@ -61,6 +61,6 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     per_key = verdicts.groupBy(F.col("row_key").alias(key)).agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     in_question = lookup_side(per_key.where("NOT kept OR rows > 1").drop("rows"))
     keyed = docs.select(row_key().alias(key), F.struct("*").alias("document"))
-    repeated = keyed.join(in_question.where("kept"), key, "left_semi")
+    repeated = keyed.join(lookup_side(in_question.where("kept")), key, "left_semi")
     once = repeated.groupBy(key).agg(F.min_by("document", F.col("document").cast("string")).alias("document"))
     return keyed.join(in_question, key, "left_anti").unionByName(once).select("document.*")
