@@ -163,10 +163,12 @@ def compact_fact(warehouse: Warehouse, *, file_bytes: int = 16 * 2**20, spare_fi
     """Rewrite the months that appends have scattered over many small files, and return them.
 
     Late lines add a file to each month that they touch, and every scan pays for opening it. Rows and ids stay.
+    The table's memory of the lines that it has taken is gathered too.
     """
     changes = StagedChanges.resume(warehouse.fact)
     if months := warehouse.fact.scattered_months(file_bytes, spare_files):
         changes.replace_months(by_month(warehouse.fact.read().where(in_months(months))), months)
+    changes.fold_taken_lines()
     log.info("compacted %d months of %s", len(months), warehouse.fact.name)
     return months
 

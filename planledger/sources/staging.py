@@ -21,6 +21,7 @@ from planledger.sources import storage
 from planledger.sources.monthly_table import MONTH, MonthlyTable
 
 _REMEMBERED = ("linha_id", "enviado_em", "id")
+_FOLD = "fold_"
 
 
 def months_of(rows: DataFrame) -> set[str]:
@@ -51,7 +52,7 @@ class StagedChanges:
 
     def records(self, kind: str, schema: str) -> DataFrame:
         """What all changes so far have recorded under `kind`."""
-        folders = [f"{self._folder}/{kind}/{change}" for change in self._marked(kind) & self.names()]
+        folders = [f"{self._folder}/{kind}/{change}" for change in self._recorded(kind)]
         return self._spark.read.schema(schema).parquet(*folders) if folders else no_rows(self._spark, schema)
 
     def retire_ids(self, up_to: int) -> None:
@@ -67,6 +68,15 @@ class StagedChanges:
         taken = self.records("lines", ddl(*_REMEMBERED))
         return lines.alias("sent").join(taken.alias("taken"), F.expr(condition), "left_anti")
 
+    def fold_taken_lines(self) -> None:
+        """Gather the lines taken so far into one folder, which is then read in place of one for each change."""
+        if len(parts := self._recorded("lines")) > 1:
+            change = _FOLD + uuid.uuid4().hex
+            self.records("lines", ddl(*_REMEMBERED)).hint("rebalance").write.parquet(f"{self._folder}/lines/{change}")
+            storage.write_text(self._spark, f"{self._folder}/lines/{change}/_parts.json", json.dumps(sorted(parts)))
+            for state in ("applied", "staged"):
+                storage.write_text(self._spark, f"{self._folder}/{state}/{change}")
+
     def append(self, arranged: DataFrame, *, name: str | None = None, **records: DataFrame) -> None:
         """Add rows with new ids, and keep the `records` of that, each under its kind. A `name` is appended once."""
         change = name or uuid.uuid4().hex
@@ -85,6 +95,12 @@ class StagedChanges:
     def _marked(self, state: str) -> set[str]:
         return set(storage.children(self._spark, f"{self._folder}/{state}"))
 
+    def _recorded(self, kind: str) -> set[str]:
+        """The changes with records of `kind` that no later fold stands for."""
+        changes = self._marked(kind) & self.names()
+        folds = (f"{self._folder}/{kind}/{change}/_parts.json" for change in changes if change.startswith(_FOLD))
+        return changes.difference(*(json.loads(storage.read_text(self._spark, fold)) for fold in folds))
+
     def _stage(self, change: str, rows: DataFrame, records: dict[str, DataFrame], months: list | None) -> None:
         def write(name: str) -> None:
             outputs[name].write.parquet(f"{self._folder}/{name}", mode="overwrite")

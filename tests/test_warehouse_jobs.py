@@ -14,6 +14,7 @@ from planledger.operators.kpis import segment_totals
 from planledger.plans import loads, maintenance, publishing
 from planledger.reports.quality import fact_integrity
 from planledger.sources.monthly_table import MonthlyTable
+from planledger.sources.staging import StagedChanges
 from planledger.sources.storage import own_folder
 from planledger.sources.tables import read_fact
 from planledger.sources.warehouse import Warehouse
@@ -278,6 +279,14 @@ def test_compaction_rewrites_only_scattered_months_and_forgets_no_line(spark, lo
     assert maintenance.compact_fact(loaded, spare_files=0) == set()
 
 
+def test_compaction_gathers_the_lines_taken_into_one_folder(spark, loaded):
+    for number in (1, 2, 3):
+        maintenance.append_new_lines(lines(spark, NEW_LINES[number]), loaded)
+        maintenance.compact_fact(loaded)
+    taken = StagedChanges.resume(loaded.fact).records("lines", "linha_id bigint")
+    assert sorted(values(taken)) == [(1,), (2,), (3,)] and len(taken.inputFiles()) == 1
+
+
 @pytest.mark.parametrize("progress", ["nothing written", "one month committed", "tasks done but no commit"])
 def test_an_append_that_stops_adds_no_line_twice(spark, loaded, monkeypatch, progress):
     def append_partly(table, rows):
