@@ -6,7 +6,7 @@ assistant turns only, so each is a target exactly once.
 """
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256
 from itertools import accumulate, batched, chain, groupby
@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from planledger.llm.batches import limit_arrow_batches, slices
 from planledger.llm.bpe import Tokenizer
@@ -32,7 +32,6 @@ SYSTEM, ASSISTANT = "system", "assistant"
 _ROWS_PER_BATCH = 256
 _WINDOW = pa.schema(
     {
-        "conv_id": pa.int64(),
         "first_turn": pa.int64(),
         "repeated_turns": pa.int32(),
         "text": pa.string(),
@@ -42,7 +41,6 @@ _WINDOW = pa.schema(
 )
 _DIGEST = pa.schema(
     {
-        "conv_id": pa.int64(),
         "n_turns": pa.int64(),
         "turns_sha256": pa.string(),
         "loss_chars": pa.int64(),
@@ -83,7 +81,7 @@ class WindowBudget:
 class _Turn(NamedTuple):
     """A rendered turn, perhaps `copied` from an earlier segment as history or because it `opens` the conversation."""
 
-    conv_id: int | None
+    conv_id: int | str | None
     segment: int
     copied: bool
     opens: bool
@@ -164,8 +162,17 @@ def _windows(segment: list[_Turn], budget: WindowBudget) -> Iterator[dict]:
         first_turn += len(new)
 
 
-def _as_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    return (pa.RecordBatch.from_pylist(list(part), schema) for part in batched(rows, _ROWS_PER_BATCH))
+def _streamed(
+    rows: DataFrame, records: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], fields: pa.Schema
+) -> DataFrame:
+    """Stream each partition through `records`, which yields a `conv_id` of the rows' own type and `fields`."""
+    schema = fields.insert(0, pa.field("conv_id", to_arrow_type(rows.schema["conv_id"].dataType)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batched(records(batches), _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(part), schema)
+
+    return rows.mapInArrow(run, from_arrow_schema(schema))
 
 
 def format_conversations(turns: DataFrame, tokenizer: Tokenizer, budget: WindowBudget = WindowBudget()) -> DataFrame:
@@ -181,13 +188,13 @@ def format_conversations(turns: DataFrame, tokenizer: Tokenizer, budget: WindowB
     empty result.
     """
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         segments = groupby(_counted_turns(batches, tokenizer), attrgetter("conv_id", "segment"))
-        return _as_batches(chain.from_iterable(_windows(list(rows), budget) for _, rows in segments), _WINDOW)
+        return chain.from_iterable(_windows(list(rows), budget) for _, rows in segments)
 
     limit_arrow_batches(turns.sparkSession)
     plain = turns.select(
-        F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("conversation"),
+        F.struct("conv_id").alias("conversation"),
         "turn",
         F.make_valid_utf8(F.coalesce("role", F.lit(""))).alias("role"),
         F.make_valid_utf8(whole_text()).alias("text"),
@@ -197,7 +204,7 @@ def format_conversations(turns: DataFrame, tokenizer: Tokenizer, budget: WindowB
     ordered = together.sortWithinPartitions("conversation", "segment", *copies_first, *_turn_order())
     template = [header(F.col("role")).alias("header"), escape(F.col("text")).alias("body")]
     rendered = ordered.select("conversation.conv_id", "segment", "copied", "opens", "role", *template)
-    return rendered.mapInArrow(windows, from_arrow_schema(_WINDOW))
+    return _streamed(rendered, windows, _WINDOW)
 
 
 def with_token_mask(windows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -221,7 +228,7 @@ def with_token_mask(windows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return windows.withColumn("tokens", tokenised("text", "loss_spans")).select(*windows.columns, "tokens.*")
 
 
-def _digest(conv_id: int | None, windows: Iterator[dict]) -> dict:
+def _digest(conv_id: int | str | None, windows: Iterator[dict]) -> dict:
     turns, loss = sha256(), sha256()
     counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_windows"], 0)
     for window in windows:
@@ -242,9 +249,9 @@ def read_back(windows: DataFrame) -> DataFrame:
     each conversation, a window at a time.
     """
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         rows = (row for batch in batches for part in slices(batch["text"]) for row in batch[part].to_pylist())
-        return _as_batches((_digest(*group) for group in groupby(rows, itemgetter("conv_id"))), _DIGEST)
+        return (_digest(*group) for group in groupby(rows, itemgetter("conv_id")))
 
     ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return ordered.mapInArrow(digests, from_arrow_schema(_DIGEST))
+    return _streamed(ordered, digests, _DIGEST)

@@ -178,8 +178,11 @@ def keep_identified(
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, that are in one of `languages` with at least `min_score`.
 
-    By default any learned language will do, with any score that chance can't explain. Nothing is shuffled.
+    By default any learned language will do, with any score that chance can't explain. A model that has learned no
+    language then rejects only the texts without a letter. Nothing is shuffled.
     """
+    if not model.languages and languages is None:
+        return docs.where(whole_text().rlike(r"\p{L}"))
     limit_arrow_batches(docs.sparkSession)
     name = unused_name(docs, "nearest")
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}

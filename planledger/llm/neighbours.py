@@ -73,9 +73,7 @@ def _rerank(entries: pa.Table, queries: pa.Table, count: int, dimensions: int) -
         else:
             chosen = np.arange(len(ids))
         chosen = chosen[ids[chosen] != query_id]
-        gaps = vectors[chosen]
-        gaps -= points[place]
-        scores = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
+        scores = np.sqrt(((vectors[chosen] - points[place]) ** 2).sum(axis=1))
         near = np.flatnonzero(scores <= np.sort(scores)[:count].max(initial=0))
         best = near[np.lexsort((ids[chosen[near]], scores[near]))[:count]]
         columns = [np.full(len(best), query_id), ids[chosen[best]], scores[best], cells[chosen[best]]]

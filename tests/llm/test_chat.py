@@ -5,6 +5,7 @@ from hashlib import sha256
 from itertools import compress
 
 import pytest
+from pyspark.sql import functions as F
 
 from planledger.llm.chat import WindowBudget, format_conversations, read_back, with_token_mask
 from planledger.llm.chat_template import TURN_END, TURN_START, parse_turns, unescape
@@ -17,7 +18,7 @@ def table(spark, rows: list[tuple]):
     return spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
 
 
-def digests(conv_id: int | None, turns: list[tuple[str, str]]) -> tuple:
+def digests(conv_id: int | str | None, turns: list[tuple[str, str]]) -> tuple:
     spoken = "".join(f"{role}\n{text}\n" for role, text in turns)
     targets = "".join(text for role, text in turns if role == "assistant")
     return conv_id, len(turns), sha256(spoken.encode()).hexdigest(), len(targets), sha256(targets.encode()).hexdigest()
@@ -100,5 +101,10 @@ def test_odd_rows_have_a_defined_place(spark, tokenizer):
     assert values(windows.where("n_tokens > 2048"), "conv_id", "first_turn", "repeated_turns") == [(3, 2, 1)]
 
 
+def test_conversations_can_be_named_by_text(spark, tokenizer):
+    named = table(spark, [(1, 0, "assistant", "ok")]).withColumn("conv_id", F.lit("first"))
+    assert audited(format_conversations(named, tokenizer)) == [digests("first", [("assistant", "ok")])]
+
+
 def test_an_empty_table_stays_empty(spark, tokenizer):
     assert audited(format_conversations(table(spark, []), tokenizer)) == []

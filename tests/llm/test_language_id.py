@@ -66,7 +66,7 @@ def test_a_tie_goes_to_the_first_language_and_no_language_gives_und(spark):
     assert values(identify_languages(numbered(spark, ["same"]), tied)) == [(0, "yy", 1.0)]
     untrained = fit_languages(documents(spark))
     assert values(identify_languages(numbered(spark, ["same"]), untrained)) == [(0, "und", 0.0)]
-    assert keep_identified(numbered(spark, ["same"]), untrained).collect() == []
+    assert values(keep_identified(numbered(spark, ["same", "1", None]), untrained), "text") == [("same",)]
     assert identify_languages(documents(spark), tied).collect() == []
 
 
