@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_BYTES = 16 * 2**20
 
 _CONCURRENT_ACTIONS = 8
+_TEXT_BYTES = "sum(octet_length(string(struct(*))))"
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -51,6 +52,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_measured(rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, int]:
+    """`checkpoint`, with an SQL aggregate of the rows taken in the same pass; 0 where that is null."""
+    observation = Observation()
+    stored = checkpoint(rows.observe(observation, F.expr(measure).alias("value")))
+    return stored, observation.get["value"] or 0
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, and so drops from unions and joins."""
     return spark.createDataFrame([], schema).limit(0)
@@ -58,7 +66,7 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def text_bytes(rows: DataFrame) -> int:
     """Measure `rows` by their size as text."""
-    return rows.selectExpr("sum(octet_length(string(struct(*))))").first()[0] or 0
+    return rows.selectExpr(_TEXT_BYTES).first()[0] or 0
 
 
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
@@ -72,8 +80,7 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     They are stored and measured, and broadcast if they are small. If not, storing them still matters: adaptive
     execution splits a hot key's join task only when neither side is the direct output of an aggregation.
     """
-    stored = checkpoint(rows)
-    return broadcast_if_small(stored, text_bytes(stored))
+    return broadcast_if_small(*checkpoint_measured(rows, _TEXT_BYTES))
 
 
 def task_count(spark: SparkSession) -> int:
