@@ -1,11 +1,12 @@
 """Connected components by repeated contraction, entirely in joins and aggregations."""
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planledger.runtime import checkpoint, lookup_side
+from planledger.runtime import checkpoint_measured, lookup_side
 
 # A star collapses in two rounds under one order of the nodes; redrawing the order shortens chains geometrically.
 _ROUNDS_PER_ORDER = 4
@@ -32,25 +33,32 @@ def _contracted(links: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links (`left`, `right`): each linked `node` and its `component`, which is named after one of its nodes.
+    """For stored links (`left`, `right`): each linked `node` and its `component`, named after one of its nodes.
 
     Rounds grow with the logarithm of a component's size, and each is stored in the shared folder. A node with very
     many links is combined before each shuffle and split in each join. The result is ready to be joined.
     """
-    links, steps = checkpoint(links.select("left", "right")), []
+    steps = []
     for round_number in count():
         steps.append(lookup_side(_least_neighbours(links, round_number // _ROUNDS_PER_ORDER)))
-        links = checkpoint(_contracted(links, steps[-1]))
-        if not links.count():
+        links, remaining = checkpoint_measured(_contracted(links, steps[-1]))
+        if not remaining:
             break
-    components = steps.pop()
-    for step in reversed(steps):
-        components = lookup_side(with_component(step, components, "component"))
-    return components.select("node", "component")
+    components = reduce(lambda so_far, step: with_component(so_far, step, "component"), steps)
+    return lookup_side(components.select("node", "component"))
+
+
+def still_apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs (`left`, `right`) whose nodes lie in different components."""
+    placed = with_component(with_component(pairs, components, "left", "of_left"), components, "right", "of_right")
+    return placed.where("of_left != of_right").select("left", "right")
 
 
 def joined_by(components: DataFrame, links: DataFrame) -> DataFrame:
     """`components` after further `links`, at the cost of those links alone."""
-    merged = connected_components(_contracted(links, components))
+    bridges, found = checkpoint_measured(_contracted(links, components))
+    if not found:
+        return components
+    merged = connected_components(bridges)
     newly_linked = merged.join(components, "node", "left_anti")
     return lookup_side(with_component(components, merged, "component").unionByName(newly_linked))

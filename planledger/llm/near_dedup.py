@@ -1,7 +1,8 @@
 """Near-duplicate groups from banded SetSketch registers, a joint likelihood estimate and an exact check.
 
 1. Every text is sketched where it lies. Identical texts become one node.
-2. Nodes that agree in a band of registers share a bucket, and each is paired with the bucket's hub only.
+2. Nodes that agree in a band of registers share a bucket, and each is paired with the bucket's hub only. A node tries
+   the hub of its largest bucket first, and then only those that it isn't yet connected with.
 3. A pair goes on unless its registers make the threshold implausible, and is then checked on its full shingle sets.
 4. Where a bucket still spans several components, a prefix filter finds every other pair that could join them, and
    those take step 3 too. No bucket is capped, and none is expanded into all its pairs.
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from planledger.llm.batches import map_texts
-from planledger.llm.components import connected_components, joined_by, with_component
+from planledger.llm.components import connected_components, joined_by, still_apart, with_component
 from planledger.llm.corpus import kept_rows, row_key
 from planledger.llm.prefix_filter import pairs_across_components
 from planledger.llm.setsketch import REGISTER, JointLikelihood, SetSketch
@@ -85,10 +86,16 @@ def _shared_buckets(nodes: DataFrame, sketch: SetSketch) -> DataFrame:
 
 
 def _pairs_with_hubs(buckets: DataFrame) -> DataFrame:
-    """Pair each node with the hubs of its buckets. The node with most company is nearest to what all there share."""
+    """Pair each node with the hubs of its buckets, and mark the pair from its largest bucket as `is_main`.
+
+    A bucket's hub is the node with most company, which is the nearest to what all there share.
+    """
     centrality = F.struct("company", -F.col("n_shingles"), "node")
     hubs = lookup_side(buckets.groupBy("bucket").agg(F.max_by("node", centrality).alias("hub")))
-    return buckets.join(hubs, "bucket").where("node != hub").selectExpr("node AS left", "hub AS right").distinct()
+    ends = buckets.join(hubs, "bucket").where("node != hub").selectExpr("node AS left", "hub AS right", "size")
+    pairs = ends.repartition("left").groupBy("left", "right").agg(F.max("size").alias("size"))
+    place = F.row_number().over(Window.partitionBy("left").orderBy(F.desc("size"), "right"))
+    return pairs.select("left", "right", (place == 1).alias("is_main"))
 
 
 def _both_ends(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
@@ -162,13 +169,14 @@ def _linked_nodes(docs: DataFrame, nodes: DataFrame, similarity: Similarity) ->
     def links(pairs: DataFrame) -> DataFrame:
         return _verified(_plausible(pairs, suspects, similarity), texts, similarity)
 
-    components = connected_components(links(_pairs_with_hubs(buckets)))
+    pairs = checkpoint(_pairs_with_hubs(buckets))
+    components = connected_components(checkpoint(links(pairs.where("is_main"))))
+    components = joined_by(components, links(still_apart(pairs.where("NOT is_main"), components)))
     unsettled = lookup_side(_unsettled(buckets, components))
     if unsettled.isEmpty():
         return components
     sets = checkpoint(_shingle_sets(texts.join(unsettled, "node"), similarity.shingle_words))
-    further = checkpoint(links(pairs_across_components(sets, similarity.exact_threshold)))
-    return joined_by(components, further) if further.count() else components
+    return joined_by(components, links(pairs_across_components(sets, similarity.exact_threshold)))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
