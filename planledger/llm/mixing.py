@@ -2,7 +2,8 @@
 
 Sources share a budget of words by weight. One whose share exceeds its greatest number of epochs is clamped there,
 and the others share its excess by weight, until none is above. A source then repeats all its documents for its
-whole epochs, and a seeded sample of them once more for the fraction.
+whole epochs, and a seeded sample of them once more for the fraction. Where a long document leaves that sample too
+short or too long, further rounds add or take back shorter ones.
 """
 
 from collections.abc import Sequence
@@ -16,22 +17,30 @@ from planledger.operators.ranking import with_position
 from planledger.runtime import checkpoint, lookup_side, task_count
 
 _MIN_SLICE_BITS = 8
+_SAMPLING_ROUNDS = 4
+
+# Each round decides whether a source's documents under `size_limit` with a ticket up to `last_ticket` are `sampled`.
+_RULES = "array<struct<round: int, size_limit: double, last_ticket: bigint, sampled: boolean>>"
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """A mix of `budget` times the corpus's words, in which no source is read more than `max_epochs` times."""
+    """A mix of `budget` times the corpus's words, in which no source is read more than `max_epochs` times.
+
+    A source's sample is corrected if it misses the target by more than the share `tolerance`.
+    """
 
     budget: float = 1.0
     max_epochs: float = 2.0
     seed: int = 1
+    tolerance: float = 0.002
 
     def __post_init__(self) -> None:
-        if self.budget < 0 or self.max_epochs < 0:
-            raise ValueError("the budget and the epochs can't be negative")
+        if min(self.budget, self.max_epochs, self.tolerance) < 0:
+            raise ValueError("the budget, the epochs and the tolerance can't be negative")
 
     def draw(self) -> Column:
-        """A document's place in the seeded order in which its source's fractional epoch is read."""
+        """A document's seeded random number, from which each round of sampling derives its ticket."""
         return F.xxhash64(F.lit(self.seed), "doc_id", whole_text())
 
 
@@ -48,9 +57,12 @@ def _by_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
     return rows.join(other, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
 
 
+def _word_count() -> Column:
+    return F.regexp_count(whole_text(), F.lit(f"[^{WHITE_SPACE}]+")).cast("bigint")
+
+
 def _sized(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    size = F.regexp_count(whole_text(), F.lit(f"[^{WHITE_SPACE}]+")).cast("bigint")
-    return checkpoint(docs.select("doc_id", "source", size.alias("size"), mixture.draw().alias("draw")))
+    return checkpoint(docs.select("doc_id", "source", _word_count().alias("size"), mixture.draw().alias("draw")))
 
 
 def water_fill(sources: DataFrame, mixture: Mixture) -> DataFrame:
@@ -71,60 +83,92 @@ def water_fill(sources: DataFrame, mixture: Mixture) -> DataFrame:
         level = raised
 
 
-def _weighted_sources(slices: DataFrame, weights: DataFrame) -> DataFrame:
+def _weighted_sources(sized: DataFrame, weights: DataFrame) -> DataFrame:
     usable = weights.where((F.col("weight") >= 0) & (F.col("weight") < float("inf")))
     summed = usable.groupBy("source").agg(F.sum(F.col("weight").cast("double")).alias("weight"))
-    sources = slices.groupBy("source").agg(F.sum("words").alias("source_size"))
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     return checkpoint(_by_source(sources, summed).fillna(0.0, "weight"))
 
 
-def _last_draws(sliced: DataFrame, slices: DataFrame, fractions: DataFrame) -> DataFrame:
-    """Per source, the `last_draw` up to which its documents add up most nearly to the words of its `fraction`.
+def _nearest_cuts(movable: DataFrame) -> DataFrame:
+    """Per source, the `last_ticket` up to which its documents add up most nearly to its `gap`, and the words `moved`.
 
-    Running totals over slices of the draws find the one slice in which the fraction ends. Only that slice's
+    Running totals over slices of the tickets find the one slice in which the gap is closed. Only that slice's
     documents are put in order, so a source with most of the corpus is never sorted by one task.
     """
+    bits = max(_MIN_SLICE_BITS, task_count(movable.sparkSession).bit_length())
+    sliced = movable.withColumn("slice", F.shiftright("ticket", 64 - bits))
+    slices = sliced.groupBy("source", "gap", "slice").agg(F.sum("size").alias("words"))
     in_source = Window.partitionBy("source")
     before = F.sum("words").over(in_source.orderBy("slice")) - F.col("words")
-    wanted = _by_source(slices, fractions).withColumn("wanted", F.col("fraction") - before)
-    ends = lookup_side(wanted.where("wanted > 0 AND wanted <= words").selectExpr("source", "slice AS end", "wanted"))
+    wanted = F.least(F.abs("gap"), F.sum("words").over(in_source))
+    totals = slices.withColumns({"before": before, "wanted": wanted})
+    closing = totals.where("before < wanted AND wanted <= before + words")
+    ends = lookup_side(closing.selectExpr("source", "slice AS end", "before", "wanted"))
 
     in_last_slice = _by_source(sliced, ends).where("slice = end")
-    draws = in_last_slice.groupBy("source", "draw", "wanted").agg(F.sum("size").alias("size"))
-    midpoint = F.sum("size").over(in_source.orderBy("draw")) - F.col("size") / 2
-    judged = draws.withColumn("is_read", midpoint <= F.col("wanted"))
-    last_draw = F.coalesce(F.max(F.when(F.col("is_read"), F.col("draw"))), F.try_subtract(F.min("draw"), F.lit(1)))
-    return judged.groupBy("source").agg(last_draw.alias("last_draw"))
+    tickets = in_last_slice.groupBy("source", "ticket", "before", "wanted").agg(F.sum("size").alias("size"))
+    midpoint = F.col("before") + F.sum("size").over(in_source.orderBy("ticket")) - F.col("size") / 2
+    judged = tickets.withColumn("moves", midpoint <= F.col("wanted"))
+    return judged.groupBy("source").agg(
+        F.expr("coalesce(max(ticket) FILTER (WHERE moves), try_subtract(min(ticket), 1)) AS last_ticket"),
+        F.expr("max(before) + sum(if(moves, size, 0)) AS moved"),
+    )
+
+
+def _is_sampled(rules: Column, draw: Column, size: Column) -> Column:
+    """Whether a document is read once more than its source's whole epochs. The last rule that covers it decides."""
+
+    def decided(so_far: Column, rule: Column) -> Column:
+        covered = (F.xxhash64(draw, rule["round"]) <= rule["last_ticket"]) & (size < rule["size_limit"])
+        return F.when(covered, rule["sampled"]).otherwise(so_far)
+
+    return F.aggregate(rules, F.lit(False), decided)
+
+
+def _after_round(plan: DataFrame, unmet: DataFrame, sized: DataFrame, number: int) -> DataFrame:
+    """Move documents into or out of the sample of each `unmet` source: only such as would narrow its gap alone."""
+    sampled, size_limit = _is_sampled(F.col("rules"), F.col("draw"), F.col("size")), 2 * F.abs("gap")
+    falls_short = F.col("gap") > 0
+    movable = _by_source(sized, unmet).where((F.col("size") < size_limit) & (sampled != falls_short))
+    cuts = _nearest_cuts(movable.select("source", "gap", "size", F.xxhash64("draw", F.lit(number)).alias("ticket")))
+    rule = F.array(F.struct(F.lit(number), size_limit, "last_ticket", falls_short)).cast(_RULES)
+    gap = F.expr("gap - sign(gap) * coalesce(moved, 0)")
+    return _by_source(plan, cuts).withColumns({"rules": F.concat("rules", rule), "gap": gap}).select(plan.columns)
 
 
 def _plan(sized: DataFrame, weights: DataFrame, mixture: Mixture) -> DataFrame:
-    """Per source: `source_size`, `target`, its whole `epochs`, and the `last_draw` that is read once more."""
-    bits = max(_MIN_SLICE_BITS, task_count(sized.sparkSession).bit_length())
-    sliced = sized.withColumn("slice", F.shiftright("draw", 64 - bits))
-    slices = checkpoint(sliced.groupBy("source", "slice").agg(F.sum("size").alias("words")))
-    targets = water_fill(_weighted_sources(slices, weights), mixture).drop("weight")
-    planned = targets.withColumn("epochs", F.expr("coalesce(floor(try_divide(target, source_size)), 0)"))
-    fractions = planned.selectExpr("source", "target - epochs * source_size AS fraction")
-    return lookup_side(_by_source(planned, _last_draws(sliced, slices, fractions)))
+    """Per source: `source_size`, `target`, its whole `epochs`, the `rules` of its sample, and the `gap` they leave."""
+    targets = water_fill(_weighted_sources(sized, weights), mixture).drop("weight")
+    whole = targets.withColumn("epochs", F.expr("coalesce(floor(try_divide(target, source_size)), 0)"))
+    unsampled = whole.withColumns({"gap": F.expr("target - epochs * source_size"), "rules": F.array().cast(_RULES)})
+    plan = unmet = lookup_side(unsampled)
+    for number in range(_SAMPLING_ROUNDS):
+        if unmet.isEmpty():
+            break
+        plan = lookup_side(_after_round(plan, unmet, sized, number))
+        unmet = plan.where(F.abs("gap") > F.greatest(F.col("target") * mixture.tolerance, F.lit(0.5)))
+    return plan
 
 
-def _copies(draw: Column, epochs: Column, last_draw: Column) -> Column:
-    return epochs + F.when(draw <= last_draw, 1).otherwise(0)
+def _copies(epochs: Column, rules: Column, draw: Column, size: Column) -> Column:
+    return epochs + _is_sampled(rules, draw, size).cast("int")
 
 
 def repetitions(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `size`, `source_size`, `target`, `taken`, `source` and `copies`.
 
     `weights` has the columns `source` and `weight`. Sizes are words, and `taken` is `size` times `copies`. Documents
-    are taken whole, so a source meets its target within half a document. The same seed gives the same mix under any
-    partitioning. If the caps can't hold the budget, every weighted source gets its cap.
+    are taken whole, so a source misses its target by half a document at most, and by far less if it has short ones.
+    The same seed gives the same mix under any partitioning. If the caps can't hold the budget, every weighted source
+    gets its cap.
 
     A null or blank text has size 0, and null is a source of its own. A source whose weight is missing, negative or
     not finite gets nothing; several weights for one source add up. Rows with the same id and text each count, and are
     drawn together. Other columns are ignored, and an empty table gives an empty result.
     """
     sized = _sized(docs, mixture)
-    copies = _copies(F.col("draw"), F.col("epochs"), F.col("last_draw"))
+    copies = _copies(F.col("epochs"), F.col("rules"), F.col("draw"), F.col("size"))
     planned = _by_source(sized, _plan(sized, weights, mixture)).withColumn("copies", copies)
     return planned.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
@@ -137,5 +181,5 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture(
     name = unused_name(docs, "plan")
     plans, plan = _plan(_sized(docs, mixture), weights, mixture).select(F.struct("*").alias(name)), F.col(name)
     planned = docs.join(plans, F.col("source").eqNullSafe(plan["source"]))
-    copies = _copies(mixture.draw(), plan["epochs"], plan["last_draw"]).cast("int")
+    copies = _copies(plan["epochs"], plan["rules"], mixture.draw(), _word_count()).cast("int")
     return planned.withColumn(name, F.explode(F.array_repeat(F.lit(True), copies))).drop(name)

@@ -54,6 +54,25 @@ def test_each_source_meets_its_target_within_half_a_document_under_any_partition
     assert mixed == Counter(dict(values(mix, "doc_id", "copies")))
 
 
+def test_short_documents_make_up_for_a_long_one_that_falls_on_the_cut(spark):
+    sizes = [3000, *[10] * 300]
+    rows = [(n, f"{source} " * size, None, source) for source in "abcdefgh" for n, size in enumerate(sizes)]
+    docs = documents(spark, *rows)
+    wanted = weights(spark, *((source, 1.0) for source in "abcdefgh"))
+    mix = repetitions(docs, wanted, MIXTURE)
+
+    assert set(values(mix.groupBy("source", "target").sum("taken").drop("source"))) == {(9000.0, 9000)}
+    assert set(values(mix.where("doc_id = 0"), "copies")) == {(1,), (2,)}
+    planned = {(doc_id, source): copies for doc_id, source, copies in values(mix, "doc_id", "source", "copies")}
+    assert Counter(values(mix_sources(docs, wanted, MIXTURE), "doc_id", "source")) == planned
+
+
+@pytest.mark.parametrize(("budget", "copies"), [(1.4, 1), (1.6, 2)])
+def test_a_lone_document_is_read_the_nearest_whole_number_of_times(spark, budget, copies):
+    docs = documents(spark, (1, "w " * 100, None, "a"))
+    assert values(repetitions(docs, weights(spark, ("a", 1.0)), Mixture(budget)), "copies") == [(copies,)]
+
+
 def test_odd_rows_and_weights(spark):
     rows = [
         *[(1, None, None, "blank"), (2, " \t", None, "blank")],
