@@ -21,6 +21,15 @@ DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _ENCODED = "token_ids array<int>, n_tokens bigint"
+_LETTER_OR_DIGIT = regex.compile(r"[\p{L}\p{N}]")
+_SIGN = "\N{REPLACEMENT CHARACTER}"
+
+
+def _recent_characters(texts: list[str]) -> list[str]:
+    """The letters and digits in `texts` that `regex` knows, but not yet Arrow, whose Unicode tables are tiktoken's."""
+    alphabet = "".join(set().union(*(text for text in texts if not text.isascii())))
+    found = pa.array(_LETTER_OR_DIGIT.findall(alphabet), pa.string())
+    return found.filter(pc.invert(pc.utf8_is_alnum(found))).to_pylist()
 
 
 class Tokenizer:
@@ -39,9 +48,17 @@ class Tokenizer:
             entries = [line.split() for line in lines if line.strip()]
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
+    def split(self, texts: list[str]) -> list[list[str]]:
+        """The pieces of each text. A character that is too recent for other tokenizers is a sign, as it is to them."""
+        as_signs = str.maketrans(dict.fromkeys(_recent_characters(texts), _SIGN))
+        if not as_signs:
+            return [self._pattern.findall(text, concurrent=False) for text in texts]
+        matches = (self._pattern.finditer(text.translate(as_signs)) for text in texts)
+        return [[text[match.start() : match.end()] for match in found] for text, found in zip(texts, matches)]
+
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text. Each distinct piece among the texts is merged once."""
-        split = [self._pattern.findall(text, concurrent=False) for text in texts]
+        split = self.split(texts)
         pieces = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
         ids = self._merger.merge(pieces.dictionary.to_pylist()).take(pieces.indices)
         first_pieces = np.cumsum([0, *map(len, split)])

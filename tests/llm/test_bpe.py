@@ -1,7 +1,9 @@
 import base64
 import os
 import random
+import sys
 from functools import cache
+from itertools import batched
 
 import pytest
 import tiktoken
@@ -37,8 +39,15 @@ def test_odd_texts_encode_as_tiktoken_does(name):
     assert tokenizer.encode(ODD_TEXTS).to_pylist() == library_encoding(name).encode_ordinary_batch(ODD_TEXTS)
 
 
+def test_every_code_point_is_split_as_tiktoken_splits_it(tokenizer):
+    # After a letter or digit, 's is one piece. A sign takes the apostrophe for itself.
+    probes = (f"{chr(point)}'s" for point in range(sys.maxunicode + 1) if not 0xD800 <= point <= 0xDFFF)
+    for text in map("".join, batched(probes, 2**14)):
+        assert tokenizer.encode([text]).to_pylist() == [library_encoding().encode_ordinary(text)], ascii(text[0])
+
+
 @settings(deadline=None, derandomize=True, database=None)
-@given(texts=st.lists(st.text(st.characters(exclude_categories=["Cn", "Cs"])) | st.text("ab t'sé\n1.")))
+@given(texts=st.lists(st.text(st.characters(exclude_categories=["Cs"])) | st.text("ab t'sé\n1.")))
 def test_any_texts_encode_as_tiktoken_does_and_decode_again(tokenizer, texts):
     ids = tokenizer.encode(texts)
     assert ids.to_pylist() == [library_encoding().encode_ordinary(text) for text in texts]
