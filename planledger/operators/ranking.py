@@ -100,8 +100,9 @@ def assign_ids(
     tasks = min(most_tasks, whole.ordinary_rows // _MIN_ROWS_PER_TASK + 1)
     task = f"int(_ordinary_before div {whole.ordinary_rows // tasks + 1}) AS _task"
     ordinary = rows_of(slices.where("NOT _crowded").selectExpr("_slice", "_before", task))
-    so_far = Window.partitionBy("_slice", "_task").orderBy("_hash", *columns).rowsBetween(Window.unboundedPreceding, 0)
-    position = F.col("_before") + F.count("*").over(so_far)
+    # A hash doesn't compress, so it is taken again after the shuffle, where `_before` tells the slices apart.
+    in_slice = Window.partitionBy("_before", "_task").orderBy(_row_hash(rows), *columns)
+    position = F.col("_before") + F.count("*").over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
     numbered = ordinary.repartitionById(tasks, "_task").select((position + after).alias("id"), *columns)
     if not whole.any_crowded:
         return numbered
@@ -115,10 +116,14 @@ def assign_ids(
     return numbered.unionByName(_one_row_per_id(spans, crowded_rows).select("id", *columns))
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    numbers = [name for name, kind in rows.dtypes if kind != "string"] or rows.columns
+    return F.xxhash64(*numbers)
+
+
 def _hashed(rows: DataFrame, group: Column, bits: int) -> DataFrame:
     """Put each row into one of its group's 2^`bits` slices, which ascend with `_group` and `_hash`."""
-    numbers = [name for name, kind in rows.dtypes if kind != "string"] or rows.columns
-    keyed = rows.withColumns({"_group": F.coalesce(group, F.lit(-1)).cast("bigint"), "_hash": F.xxhash64(*numbers)})
+    keyed = rows.withColumns({"_group": F.coalesce(group, F.lit(-1)).cast("bigint"), "_hash": _row_hash(rows)})
     return keyed.withColumn("_slice", F.shiftleft("_group", bits) + F.shiftright("_hash", 64 - bits))
 
 

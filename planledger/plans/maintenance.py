@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from planledger.operators.cleaning import ROW_KPI_COLUMNS, drop_inactive_rows, is_inactive, row_kpis, standardize
 from planledger.operators.constraints import CLEANED_ROW_RULES, PERIOD_RULES, invalid_rows, valid_rows
+from planledger.operators.id_filter import mark_candidates
 from planledger.operators.kpis import segment_totals
 from planledger.operators.ranking import assign_ids_by_month
 from planledger.operators.sent_lines import corrections, latest_corrections, new_lines
@@ -82,22 +83,25 @@ def merge_corrections(lines: DataFrame, warehouse: Warehouse, *, journal: bool =
     few = sent.rows * _WINNER_KEY_BYTES <= BROADCAST_LIMIT_BYTES
     corrected = (F.broadcast(winners) if few else winners).select("id", "deletes")
     fact = warehouse.fact.read()
+    fact = fact.withColumn("candidate", F.lit(True)) if few else mark_candidates(fact, corrected)
+    candidates, others = (fact.where(which).drop("candidate") for which in ("candidate", "NOT candidate"))
     extent = (F.collect_set(F.struct("ano_mes")).alias("months"), F.max("id").alias("last_id"))
-    found = fact.join(corrected, "id").agg(*tally, *extent).first()
+    found = candidates.join(corrected, "id").agg(*tally, *extent).first()
     if found.deletions:
         changes.retire_ids(found.last_id)
 
     months = {*sent.months, *(month for (month,) in found.months)}
-    touched_months = fact.where(in_months(months))
-    untouched = touched_months.join(corrected, "id", "left_anti")
+    candidates, others = candidates.where(in_months(months)), others.where(in_months(months))
+    untouched = candidates.join(corrected, "id", "left_anti")
     replacements = winners.where("NOT deletes").select(*STORED_FACT_COLUMNS)
     # Past a broadcast join, the untouched rows still lie by month as they were read and need no shuffle.
     merged = untouched.unionByName(by_month(replacements)) if few else by_month(untouched.unionByName(replacements))
     records = {"lines": winners.select("linha_id", "enviado_em", "id")}
     if journal:
-        records |= id_journal.added(changes, replacements.join(touched_months, "id", "left_anti"), "correction")
-        records |= id_journal.removed(changes, touched_months.join(corrected.where("deletes"), "id"), "deleted")
-    changes.replace_months(merged, months, **records)
+        matched = candidates.join(corrected, "id")
+        records |= id_journal.added(changes, replacements.join(matched, "id", "left_anti"), "correction")
+        records |= id_journal.removed(changes, matched.where("deletes"), "deleted")
+    changes.replace_months(others.unionByName(merged), months, **records)
 
     updated = found.rows - found.deletions
     counts = MergeCounts(updated, inserted=sent.rows - sent.deletions - updated, deleted=found.deletions)
@@ -117,8 +121,8 @@ def append_new_lines(lines: DataFrame, warehouse: Warehouse, *, journal: bool =
     fresh = _unseen_valid_lines(lines, changes, warehouse)
     if added := fresh.count():
         numbered = assign_ids_by_month(fresh, after=changes.last_id())
-        records = id_journal.added(changes, numbered, "line") if journal else {}
-        changes.append(numbered.drop("linha_id"), lines=fresh.select("linha_id"), **records)
+        records = id_journal.all_added(changes, "line") if journal else {}
+        changes.append(numbered, lines=fresh.select("linha_id"), **records)
     log.info("appended %d lines to %s", added, warehouse.fact.name)
     return added
 
@@ -153,7 +157,7 @@ def reload_months(sheet: DataFrame, warehouse: Warehouse, *, journal: bool = Fal
         arranged = by_month(row_kpis(replacement) if set(covered.columns) == set(ROW_KPI_COLUMNS) else replacement)
     reload, records = Reload(months, added, covered.count()), {}
     if journal:
-        records = id_journal.added(changes, arranged, "extract") | id_journal.removed(changes, covered, "replaced")
+        records = id_journal.all_added(changes, "extract") | id_journal.removed(changes, covered, "replaced")
     changes.replace_months(arranged, months, prefix=prefix, **records)
     log.info("reloaded %d months of %s: %d rows for %d", len(months), table.name, reload.added, reload.removed)
     return reload

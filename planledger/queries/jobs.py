@@ -15,7 +15,6 @@ from planledger.sources import csv_import, csv_records, id_journal, workbooks
 from planledger.sources.csv_export import read_fact_csv
 from planledger.sources.jdbc import Database
 from planledger.sources.json_datasets import read_archive, read_fields
-from planledger.sources.monthly_table import by_month
 from planledger.sources.tables import (
     CSV_FILES,
     FACT,
@@ -40,7 +39,7 @@ SAMPLE_LOOKUPS = {
 def _working_copy(spark: SparkSession, data_dir: str, columns: str | None = None) -> Warehouse:
     """A trial warehouse that holds the folder's fact, for jobs that change the fact."""
     warehouse = Warehouse.trial(spark)
-    warehouse.fact.replace(by_month(read_fact(spark, data_dir)), columns)
+    warehouse.fact.copy_from(read_fact(spark, data_dir), columns)
     return warehouse
 
 

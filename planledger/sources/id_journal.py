@@ -1,15 +1,19 @@
 """Where a fact's ids came from and what became of them, recorded with its staged changes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from planledger.operators.id_filter import mark_candidates
+from planledger.runtime import tasks_for
 from planledger.schema import FACT_COLUMNS, STORED_FACT_COLUMNS, ddl
 from planledger.sources.monthly_table import MonthlyTable
-from planledger.sources.staging import StagedChanges
+from planledger.sources.staging import Record, StagedChanges
 
 _ADDED = f"{ddl('id', 'linha_id')}, origin string, change_no int"
 _REMOVED = f"{ddl(*STORED_FACT_COLUMNS)}, state string, change_no int"
 
+_IDS_PER_TASK = 1_000_000
+
 
 def _in_next_change(changes: StagedChanges, rows: DataFrame) -> DataFrame:
     return rows.withColumn("change_no", F.lit(len(changes.names())))
@@ -21,6 +25,11 @@ def added(changes: StagedChanges, rows: DataFrame, origin: str) -> dict[str, Dat
     return {"added": _in_next_change(changes, ids)}
 
 
+def all_added(changes: StagedChanges, origin: str) -> dict[str, Record]:
+    """`added` for all rows of the next change. Their ids are read from the staged rows, not worked out again."""
+    return {"added": lambda staged: added(changes, staged, origin)["added"]}
+
+
 def removed(changes: StagedChanges, rows: DataFrame, state: str) -> dict[str, DataFrame]:
     """The record, for the next change, of the whole `rows` that it removes."""
     return {"removed": _in_next_change(changes, rows.select(*STORED_FACT_COLUMNS, F.lit(state).alias("state")))}
@@ -31,18 +40,55 @@ def replaced_ids(changes: StagedChanges) -> DataFrame:
     return changes.records("removed", _REMOVED).where("state = 'replaced'").select("id")
 
 
+def _origin_by_run(additions: DataFrame) -> Column:
+    """The origin that an `id` suggests: each append and each reload numbers its rows in one run."""
+    numbered = additions.where("origin IN ('line', 'extract')")
+    origin = F.when(F.isnull("id"), "loaded")
+    for _, name, first, last in numbered.groupBy("change_no", "origin").agg(F.min("id"), F.max("id")).collect():
+        origin = origin.when(F.col("id").between(first, last), name)
+    return origin.otherwise("loaded")
+
+
+def _irregular_ids(events: DataFrame, run: Column) -> DataFrame:
+    """Lines aside, the ids that aren't simply one live or removed row with the origin of its `run`."""
+    # Neighbouring ids travel together, which compresses better.
+    ids = events.where(run != "line").selectExpr("id div 1024 AS block", "id", "origin = 'extract' AS reloaded")
+    blocks = ids.repartition(tasks_for(events, _IDS_PER_TASK), "block")
+    counts = blocks.groupBy("block", "id").agg(
+        F.count_if(F.isnull("reloaded")).alias("held"),
+        F.count("reloaded").alias("additions"),
+        F.count_if("reloaded").alias("reloads"),
+    )
+    in_other_run = F.col("reloads") != (run == "extract").cast("int")
+    return counts.where(F.expr("held <> 1 OR additions <> reloads") | in_other_run).select("id")
+
+
+def _first_and_last(events: DataFrame) -> DataFrame:
+    """Each id's origin at its first event, and its state and values at the last one that has any."""
+    ids = events.groupBy("id").agg(
+        F.min_by(F.struct(F.expr("coalesce(origin, 'loaded') AS origin"), "linha_id"), "change_no").alias("first"),
+        F.max_by(F.struct("state", *FACT_COLUMNS), F.when(F.isnotnull("state"), F.col("change_no"))).alias("last"),
+    )
+    return ids.select("id", "first.*", "last.*")
+
+
 def register(table: MonthlyTable) -> DataFrame:
     """One row per id that the table holds or has journalled, with its last stored values.
 
     `origin` is `correction`, `line` (with `linha_id`) or `extract`, and `loaded` for an id older than the journal.
     `state` is `live`, `deleted` by a correction, or `replaced` by a reload.
+
+    Most ids have one row, loaded or from an extract, which is passed on as it is read. Whole rows are shuffled only
+    for appended lines and for ids with more of a history, which a pass over the ids alone finds.
     """
     changes = StagedChanges.resume(table)
-    events = _in_next_change(changes, table.read().withColumn("state", F.lit("live")))
-    for kind, schema in (("added", _ADDED), ("removed", _REMOVED)):
-        events = events.unionByName(changes.records(kind, schema), allowMissingColumns=True)
-    ids = events.groupBy("id").agg(
-        F.min_by(F.struct(F.expr("coalesce(origin, 'loaded') AS origin"), "linha_id"), "change_no").alias("first"),
-        F.max_by(F.struct("state", *FACT_COLUMNS), F.when(F.isnotnull("state"), F.col("change_no"))).alias("last"),
-    )
-    return ids.select("id", "first.*", "last.*")
+    live = _in_next_change(changes, table.read().withColumn("state", F.lit("live")))
+    held = live.unionByName(changes.records("removed", _REMOVED), allowMissingColumns=True)
+    additions = changes.records("added", _ADDED)
+    events, run = held.unionByName(additions, allowMissingColumns=True), _origin_by_run(additions)
+
+    marked = mark_candidates(events, _irregular_ids(events, run))
+    has_history = F.col("candidate") | (run == "line")
+    plain = marked.where(~has_history & F.isnotnull("state")).withColumn("origin", run)
+    traced = _first_and_last(marked.where(has_history))
+    return traced.unionByName(plain.select(*traced.columns))

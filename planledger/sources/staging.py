@@ -10,7 +10,7 @@ All of this lives in the table's `_changes` folder, which readers ignore and a f
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,9 @@ from planledger.sources.monthly_table import MONTH, MonthlyTable
 _REMEMBERED = ("linha_id", "enviado_em", "id")
 _FOLD = "fold_"
 
+# Rows to keep with a change, or a function that takes them from its rows as staged, so that those are computed once.
+Record = DataFrame | Callable[[DataFrame], DataFrame]
+
 
 def months_of(rows: DataFrame) -> set[str]:
     """The distinct months of `rows`; the calendar bounds their number."""
@@ -77,15 +80,18 @@ class StagedChanges:
             for state in ("applied", "staged"):
                 storage.write_text(self._spark, f"{self._folder}/{state}/{change}")
 
-    def append(self, arranged: DataFrame, *, name: str | None = None, **records: DataFrame) -> None:
-        """Add rows with new ids, and keep the `records` of that, each under its kind. A `name` is appended once."""
+    def append(self, arranged: DataFrame, *, name: str | None = None, **records: Record) -> None:
+        """Add rows with new ids, and keep the `records` of that, each under its kind. A `name` is appended once.
+
+        The rows may bring their `linha_id` for the records; it doesn't reach the table.
+        """
         change = name or uuid.uuid4().hex
         if change not in self.names():
             self._stage(change, arranged, records, months=None)
             self._apply(change)
 
     def replace_months(
-        self, arranged: DataFrame, months: Collection[str | None], *, prefix: str = "", **records: DataFrame
+        self, arranged: DataFrame, months: Collection[str | None], *, prefix: str = "", **records: Record
     ) -> None:
         """Make the rows the whole content of `months`, in a change whose name starts with `prefix`."""
         change = prefix + uuid.uuid4().hex
@@ -101,17 +107,23 @@ class StagedChanges:
         folds = (f"{self._folder}/{kind}/{change}/_parts.json" for change in changes if change.startswith(_FOLD))
         return changes.difference(*(json.loads(storage.read_text(self._spark, fold)) for fold in folds))
 
-    def _stage(self, change: str, rows: DataFrame, records: dict[str, DataFrame], months: list | None) -> None:
+    def _write(self, outputs: dict[str, DataFrame]) -> None:
         def write(name: str) -> None:
-            outputs[name].write.parquet(f"{self._folder}/{name}", mode="overwrite")
+            outputs[name].write.parquet(f"{self._folder}/{name}", mode="overwrite", compression="zstd")
 
-        outputs = {"rows": rows} | {f"{kind}/{change}": kept for kind, kept in records.items()}
         map_concurrently(self._spark, write, outputs)
+
+    def _stage(self, change: str, rows: DataFrame, records: dict[str, Record], months: list | None) -> None:
+        named = {f"{kind}/{change}": record for kind, record in records.items()}
+        given = {name: record for name, record in named.items() if isinstance(record, DataFrame)}
+        self._write({"rows": rows} | given)
+        staged = self._spark.read.schema(rows.schema).parquet(f"{self._folder}/rows")
+        self._write({name: derive(staged) for name, derive in named.items() if name not in given})
         storage.write_text(self._spark, f"{self._folder}/months.json", json.dumps(months))
         storage.write_text(self._spark, f"{self._folder}/staged/{change}")
 
     def _apply(self, change: str, resuming: bool = False) -> None:
-        rows = self._spark.read.parquet(f"{self._folder}/rows")
+        rows = self._spark.read.parquet(f"{self._folder}/rows").drop("linha_id")
         months = json.loads(storage.read_text(self._spark, f"{self._folder}/months.json"))
         if months is not None:
             self._table.replace_months(rows, emptied=set(months) - months_of(rows))
