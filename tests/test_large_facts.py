@@ -1,8 +1,9 @@
-"""What keeps the monthly close within its disk on a large fact."""
+"""What keeps the cube within its memory and the monthly close within its disk on a large fact."""
 
 import pytest
 from pyspark.sql import functions as F
 
+from planledger.operators import kpis
 from planledger.operators.id_filter import mark_candidates
 from planledger.plans import maintenance
 from planledger.plans.monthly_close import close_month
@@ -13,6 +14,16 @@ from tests.builders import fact, line, lines, row, sheet
 from tests.compare import assert_same_rows, values
 
 
+def test_a_larger_cube_takes_more_tasks_instead_of_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(kpis, "_CUBE_ROWS_PER_TASK", 100, raising=False)
+    products = 400 * spark.sparkContext.defaultParallelism
+    names = spark.range(products).selectExpr("string(id) AS produto")
+    cube = kpis.kpi_cube(names.crossJoin(fact(spark, row()).drop("produto")))
+    groups_by_task = dict(values(cube.select(F.spark_partition_id().alias("task")).groupBy("task").count()))
+    assert sum(groups_by_task.values()) == 4 * products + 4
+    assert max(groups_by_task.values()) < 2 * 4 * 100
+
+
 def test_a_close_numbers_each_new_row_once(spark, warehouse, monkeypatch):
     numbered, assign = spark.sparkContext.accumulator(0), maintenance.assign_ids_by_month
     counted = F.udf(lambda id: numbered.add(1) or id, "bigint")
